@@ -1,5 +1,12 @@
 """Preparation, diagnosis and forecasting of many time series at once, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from chronopanel.panel import DAY, MONTH, WEEK, Grain, Panel
 
 __all__ = ["DAY", "MONTH", "WEEK", "Grain", "Panel"]
+
+# Task functions travel with their code, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,25 +11,20 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import chronopanel
 from chronopanel.panel import Panel
 from chronopanel.session import parallelism
 
-# Task functions travel with their code, so the library need not be installed on the executors.
-cloudpickle.register_pickle_by_value(chronopanel)
-
 # The columns of one series in time order. Null numbers are NaN, and dates are datetime64[D].
 Series = Mapping[str, np.ndarray]
 
 
-def spread(df: DataFrame, panel: Panel) -> DataFrame:
+def spread(df: DataFrame, panel: Panel, tasks_per_core: int = 2) -> DataFrame:
     """Deal series out to many tasks before costly fits, which adaptive execution would pack by size."""
-    return df.repartition(parallelism(df.sparkSession, tasks_per_core=2), *panel.keys)
+    return df.repartition(parallelism(df.sparkSession, tasks_per_core), *panel.keys)
 
 
 def map_series(
@@ -70,9 +65,14 @@ def summarise_series(
     compute: Callable[[Series], Mapping[str, Any]],
     schema: str,
 ) -> DataFrame:
-    """`map_series` for a function that returns exactly one row per series."""
+    """`map_series` for a function that returns at most one row per series. A NumPy array becomes a list."""
+
+    def as_cell(value: Any) -> Sequence:
+        if isinstance(value, np.ndarray):
+            return pa.ListArray.from_arrays([0, len(value)], pa.array(value, from_pandas=True))
+        return [value]
 
-    def as_row(series: Series) -> dict[str, list]:
-        return {name: [value] for name, value in compute(series).items()}
+    def as_row(series: Series) -> dict[str, Sequence]:
+        return {name: as_cell(value) for name, value in compute(series).items()}
 
     return map_series(df, panel, columns, as_row, schema)

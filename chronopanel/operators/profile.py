@@ -21,7 +21,7 @@ from chronopanel.sources.storage import materialize
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
-def _per_measure(
+def per_measure(
     df: DataFrame, by: Sequence[str], measures: Sequence[str], describe: Callable[[str], Mapping[str, Column]]
 ) -> DataFrame:
     """One row per group and measure, from a single aggregation over the wide rows."""
@@ -35,6 +35,17 @@ def _per_measure(
     return wide.select(*by, F.inline(F.array(*measures)))
 
 
+def count_nulls(df: DataFrame) -> DataFrame:
+    """For every column of any type: its name as `measure`, its `type`, and how often it is null or NaN."""
+    types = dict(df.dtypes)
+
+    def counts(name: str) -> dict[str, Column]:
+        is_missing = F.isnull(name) | F.isnan(name) if types[name] in ("float", "double") else F.isnull(name)
+        return {"type": F.lit(types[name]), "n_rows": F.count("*"), "n_missing": F.count_if(is_missing)}
+
+    return per_measure(df, [], df.columns, counts)
+
+
 def count_missing(df: DataFrame, by: Sequence[str], measures: Sequence[str], fault_code: float) -> DataFrame:
     """Per group and measure, how many values are missing (null or NaN), infinite, zero or the fault code."""
 
@@ -48,7 +59,7 @@ def count_missing(df: DataFrame, by: Sequence[str], measures: Sequence[str], fau
             "n_fault_code": F.count_if(value == fault_code),
         }
 
-    return _per_measure(df, by, measures, counts).withColumn("missing_share", F.try_divide("n_missing", "n_rows"))
+    return per_measure(df, by, measures, counts).withColumn("missing_share", F.try_divide("n_missing", "n_rows"))
 
 
 def sketch_profile(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -74,7 +85,7 @@ def sketch_profile(df: DataFrame, by: Sequence[str], measures: Sequence[str]) ->
             "max_value": F.max(value),
         }
 
-    return _per_measure(df, by, measures, statistics)
+    return per_measure(df, by, measures, statistics)
 
 
 def count_values(df: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -45,6 +45,29 @@ def intervention_dummies(days: DataFrame, panel: Panel, interventions: DataFrame
     return joined.withColumn("regressor", is_active.cast("double"))
 
 
+def with_intervention_events(days: DataFrame, panel: Panel, interventions: DataFrame) -> DataFrame:
+    """Add `events`: a name for the latest step in force on the row's date, and 'impulse' if one falls on it.
+
+    An effect per stretch between steps says the same as a dummy per step, but takes at most two names per row
+    however many interventions a series has. Impulses share one name, so that past ones inform future ones.
+    """
+    is_step = F.col("effect_kind") == STEP
+    starts = (
+        usable_interventions(interventions)
+        .groupBy(*panel.keys, F.col("start_date").alias(panel.time))
+        .agg(F.bool_or(is_step).alias("_has_step"), F.bool_or(~is_step).alias("_has_impulse"))
+    )
+    latest_step = F.max(F.when(F.col("_has_step"), F.col(panel.time))).over(panel.forward)
+    events = F.array(F.concat(F.lit(f"{STEP} "), latest_step.cast("string")), F.when(F.col("_has_impulse"), IMPULSE))
+    return (
+        days.withColumn("_is_day", F.lit(True))
+        .join(starts, panel.index, "full")
+        .withColumn("events", F.array_compact(events))
+        .where("_is_day")
+        .select(*days.columns, "events")
+    )
+
+
 def with_holidays(days: DataFrame, date: str, calendar: DataFrame) -> DataFrame:
     """Add `holiday_names`: the sorted holidays of the row's `country_code` and date, or an empty list.
 

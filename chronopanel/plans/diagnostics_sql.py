@@ -1,6 +1,14 @@
 """The queries of `chronopanel.plans.diagnostics`, restated in DuckDB SQL."""
 
-from chronopanel.plans.series_sql import DAILY_SERIES, WEEKLY_SERIES, averages, calendar, charted, interpolated
+from chronopanel.plans.series_sql import (
+    DAILY_SERIES,
+    WEEKLY_SERIES,
+    averages,
+    calendar,
+    charted,
+    decomposition,
+    interpolated,
+)
 
 _CENTRED = f"""{DAILY_SERIES},
 centred AS (
@@ -89,28 +97,6 @@ JOIN totals s ON s.site_id = earlier.site_id
 GROUP BY s.site_id, lag_no, n, norm, pearson
 """
 
-
-def decomposition(table: str, keys: str, period: int, remove: str) -> str:
-    """A query for the classical decomposition of `x` in `table`, where `remove` is '-' or '/'."""
-    half = period // 2
-    outer_halves = f"(lag(x, {half}) OVER w + lead(x, {half}) OVER w) / 2" if period % 2 == 0 else "0"
-    return f"""
-    WITH trended AS (
-        SELECT *, (row_number() OVER w - 1) % {period} AS phase,
-            CASE WHEN count(*) OVER centred = {2 * half + 1} THEN (sum(x) OVER centred - {outer_halves}) / {period} END AS trend
-        FROM {table}
-        WINDOW w AS (PARTITION BY {keys} ORDER BY obs_date),
-            centred AS (PARTITION BY {keys} ORDER BY obs_date ROWS BETWEEN {half} PRECEDING AND {half} FOLLOWING)
-        QUALIFY count(*) OVER (PARTITION BY {keys}) >= {2 * period}
-    ),
-    phases AS (
-        SELECT {keys}, phase, mean {remove} avg(mean) OVER (PARTITION BY {keys}) AS seasonal
-        FROM (SELECT {keys}, phase, avg(x {remove} trend) AS mean FROM trended GROUP BY ALL)
-    )
-    SELECT {keys}, obs_date, x AS observed, trend, seasonal, x {remove} trend {remove} seasonal AS residual
-    FROM trended JOIN phases USING ({keys}, phase)"""
-
-
 DECOMPOSE_ADDITIVE = f"""
 WITH {charted("daily_readings")},
 valued AS (SELECT * FROM charted WHERE x IS NOT NULL),

@@ -27,7 +27,7 @@ from chronopanel.plans.series import (
     with_site_holidays,
     without_faults,
 )
-from chronopanel.sources.tables import DAILY_READINGS, HOLIDAY_DATES, INTERVENTIONS, SITES
+from chronopanel.sources.tables import DAILY_READINGS, INTERVENTIONS
 
 
 def series_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def intervention_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's days, marked with the public holidays of its country."""
     days = site_days(DAILY_READINGS.read(spark, data_dir))
-    marked = with_site_holidays(days, SITES.read(spark, data_dir), HOLIDAY_DATES.read(spark, data_dir))
+    marked = with_site_holidays(days, data_dir)
     return marked.withColumn("is_holiday", presence_flag(F.size("holiday_names")))
 
 

@@ -19,11 +19,13 @@ from chronopanel.operators.reshape import as_series
 from chronopanel.operators.rollup import ROW_COUNT, Recipe, means, rollup
 from chronopanel.operators.scoring import latest
 from chronopanel.operators.sequences import WindowLayout, prepare_features
+from chronopanel.operators.splits import CUTOFF
 from chronopanel.panel import WEEK, Panel
-from chronopanel.sources.tables import DAILY_MEASURES, FAULT_CODE, SENSORS
+from chronopanel.sources.tables import DAILY_MEASURES, FAULT_CODE, HOLIDAY_DATES, SENSORS, SITES
 
 SITE_DAYS = Panel(("site_id",), "obs_date")
 SITE_WEEKS = Panel(("site_id",), "week_end", WEEK)
+SITE_FOLDS = SITE_DAYS.by(CUTOFF)
 MEASURE_DAYS = SITE_DAYS.by("measure")
 ROUTE_MONTHS = Panel(("route_name",), "month_text")
 MODEL_ERRORS = Panel(("site_id", "model"), "target_date")
@@ -70,9 +72,14 @@ def dated(hourly: DataFrame) -> DataFrame:
     return with_date(hourly).where(F.isnotnull("obs_date"))
 
 
+def with_time(hourly: DataFrame) -> DataFrame:
+    """All hourly readings, with the start of their hour as `obs_time` where date and hour are real."""
+    return hourly.withColumn("obs_time", hour_start(_reading_date(), "obs_hour"))
+
+
 def timed(hourly: DataFrame) -> DataFrame:
     """The hourly readings with a real date and hour, whose start is `obs_time`."""
-    return hourly.withColumn("obs_time", hour_start(_reading_date(), "obs_hour")).where(F.isnotnull("obs_time"))
+    return with_time(hourly).where(F.isnotnull("obs_time"))
 
 
 def without_faults(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -116,8 +123,9 @@ def model_days(daily: DataFrame, measures: Sequence[str], logged: Sequence[str])
     return days.withColumns({name: F.log(name) for name in measures if name in logged})
 
 
-def with_site_holidays(days: DataFrame, sites: DataFrame, calendar: DataFrame) -> DataFrame:
+def with_site_holidays(days: DataFrame, data_dir: str) -> DataFrame:
     """Add the site's `country_code` and the day's `holiday_names`. An unknown site has no holidays."""
+    sites, calendar = (table.read(days.sparkSession, data_dir) for table in (SITES, HOLIDAY_DATES))
     located = days.join(sites.select("site_id", "country_code"), "site_id", "left")
     return with_holidays(located, "obs_date", calendar)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from chronopanel.sources.tables import DAILY_MEASURES
+
 
 def finite(column: str) -> str:
     """`column` where it is finite."""
@@ -77,6 +79,12 @@ days AS (
 ),
 dense AS ({calendar("days")})"""
 
+DAILY_TABLE = f"""
+days AS (
+    SELECT site_id, obs_date, min(season) AS season, {averages(DAILY_MEASURES)}
+    FROM daily_readings WHERE obs_date IS NOT NULL GROUP BY site_id, obs_date
+)"""
+
 SITE_DAYS = "site_days AS (SELECT DISTINCT site_id, obs_date FROM daily_readings WHERE obs_date IS NOT NULL)"
 
 
@@ -120,3 +128,24 @@ cutoffs AS (
     SELECT site_id, unnest(range(DATE '2015-11-01', max(obs_date), INTERVAL 15 DAY))::DATE AS cutoff_date
     FROM valued GROUP BY site_id
 )"""
+
+
+def decomposition(table: str, keys: str, period: int, remove: str) -> str:
+    """A query for the classical decomposition of `x` in `table`, where `remove` is '-' or '/'."""
+    half = period // 2
+    outer_halves = f"(lag(x, {half}) OVER w + lead(x, {half}) OVER w) / 2" if period % 2 == 0 else "0"
+    return f"""
+    WITH trended AS (
+        SELECT *, (row_number() OVER w - 1) % {period} AS phase,
+            CASE WHEN count(*) OVER centred = {2 * half + 1} THEN (sum(x) OVER centred - {outer_halves}) / {period} END AS trend
+        FROM {table}
+        WINDOW w AS (PARTITION BY {keys} ORDER BY obs_date),
+            centred AS (PARTITION BY {keys} ORDER BY obs_date ROWS BETWEEN {half} PRECEDING AND {half} FOLLOWING)
+        QUALIFY count(*) OVER (PARTITION BY {keys}) >= {2 * period}
+    ),
+    phases AS (
+        SELECT {keys}, phase, mean {remove} avg(mean) OVER (PARTITION BY {keys}) AS seasonal
+        FROM (SELECT {keys}, phase, avg(x {remove} trend) AS mean FROM trended GROUP BY ALL)
+    )
+    SELECT {keys}, obs_date, x AS observed, trend, seasonal, x {remove} trend {remove} seasonal AS residual
+    FROM trended JOIN phases USING ({keys}, phase)"""

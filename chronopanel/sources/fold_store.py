@@ -1,4 +1,4 @@
-"""A store of forecasts with one folder per model and cutoff."""
+"""A store of the forecasts for all sites, with one folder per model and cutoff."""
 
 from __future__ import annotations
 
@@ -11,16 +11,21 @@ from chronopanel.sources.storage import replace_partitions
 FOLD_COLUMNS = ("model", "cutoff_date")
 
 
-def store_folds(forecasts: DataFrame, path: str) -> None:
+def store_folds(forecasts: DataFrame, path: str, replacing: DataFrame | None = None) -> None:
     """Replace the folds that `forecasts` has rows for, so that storing a fold twice keeps it once.
 
-    Model labels are free text, and are percent-encoded to make folder names that any file system takes.
+    A fold that occurs only in `replacing` is emptied. Spark replaces no folder that it has nothing to write to, so
+    such a fold gets one row without a `site_id`, which `read_folds` skips.
     """
+    if replacing is not None:
+        folds, filled = (rows.select(*FOLD_COLUMNS).distinct() for rows in (replacing, forecasts))
+        forecasts = forecasts.unionByName(folds.subtract(filled), allowMissingColumns=True)
+    # Model labels are free text. Percent-encoding makes folder names of them that any file system takes.
     replace_partitions(forecasts.withColumn("model", F.url_encode("model")), path, FOLD_COLUMNS)
 
 
 def read_folds(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Everything in the store. A filter on `cutoff_date` reads only the folders that it needs."""
-    stored = spark.read.schema(schema).parquet(path)
+    stored = spark.read.schema(schema).parquet(path).where(F.isnotnull("site_id"))
     # Spark reads the folder of an empty label back as null.
     return stored.withColumn("model", F.coalesce(F.url_decode("model"), F.lit("")))

@@ -49,6 +49,13 @@ def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Data
     return dict(zip(tables, run_together(spark, writes)))
 
 
+def append_new_rows(df: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Append the rows whose `key` the Parquet table at `path` does not hold yet, creating it if need be."""
+    if list_names(df.sparkSession, path):
+        df = df.join(df.sparkSession.read.schema(df.schema).parquet(path), list(key), "left_anti").select(df.columns)
+    df.write.mode("append").parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that `df` has rows for, and leave the table's other folders untouched.
 

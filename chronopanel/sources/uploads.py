@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronopanel.sources.tables import DAILY_MEASURES, UPLOAD_LINES
 
 UPLOAD_FIELDS = ("obs_date", "season", *DAILY_MEASURES)
+LINE_KEY = ("site_id", "line_id")
 
 
 def _field(content: str) -> str:
@@ -69,3 +70,8 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
         .withColumns(typed)
         .drop("_fields")
     )
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The bad lines of `parse_upload_lines` output as they were uploaded, with the `reason`."""
+    return parsed.where(F.col("status") != "ok").drop(*UPLOAD_FIELDS).withColumnRenamed("status", "reason")

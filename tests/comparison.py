@@ -1,11 +1,13 @@
 """Running DuckDB SQL over a data folder, and comparing whole tables."""
 
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -17,10 +19,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def series_by_key(sql: str, data_dir: str, keys: list[str]) -> dict:
-    """The rows of `sql` as one pandas frame per key, in the order in which the query returns them."""
-    rows = run_sql(sql, data_dir).to_pandas()
-    return {key: group.reset_index(drop=True) for key, group in rows.groupby(keys if keys[1:] else keys[0])}
+def grouped(table: DataFrame | pa.Table, keys: str | list[str], order: str) -> dict[object, pd.DataFrame]:
+    """The rows of a table as one pandas frame per key, sorted by the column `order`."""
+    rows = (table.toArrow() if isinstance(table, DataFrame) else table).to_pandas()
+    return {key: group.sort_values(order, ignore_index=True) for key, group in rows.groupby(keys)}
+
+
+def rows_by(df: DataFrame, *keys: str) -> dict[object, Row]:
+    """The rows of a table by their key, which must be unique."""
+    rows = df.collect()
+    by_key = {itemgetter(*keys)(row): row for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
 
 
 def _kind(data_type: pa.DataType) -> str:
