@@ -12,7 +12,7 @@ from chronopanel.functions.values import finite
 from chronopanel.plans.series import TARGET, time_status
 from chronopanel.session import run_together
 from chronopanel.sources.delimited import read_csv_stream, write_csv
-from chronopanel.sources.storage import append_new_rows, materialize, output_folder
+from chronopanel.sources.storage import append_new_rows, is_file, materialize, output_folder
 from chronopanel.sources.tables import HOURLY_READINGS, UPLOAD_LINES
 from chronopanel.sources.uploads import LINE_KEY, UPLOAD_FIELDS, parse_upload_lines, read_upload_files, rejected_lines
 
@@ -70,7 +70,12 @@ def load_hourly_files(spark: SparkSession, files_dir: str, output_dir: str | Non
 
 
 def hourly_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the hourly table to comma-separated files in `hourly_files`, and load those by `load_hourly_files`."""
+    """Export the hourly table to comma-separated files in `hourly_files`, and load those by `load_hourly_files`.
+
+    A finished export is kept, because a second one would have new file names and count as a new delivery.
+    """
     folder = output_folder(spark, output_dir)
-    write_csv(HOURLY_READINGS.read_checked(spark, data_dir), f"{folder}/hourly_files")
-    return load_hourly_files(spark, f"{folder}/hourly_files", folder)
+    files_dir = f"{folder}/hourly_files"
+    if not is_file(spark, f"{files_dir}/_SUCCESS"):
+        write_csv(HOURLY_READINGS.read_checked(spark, data_dir), files_dir)
+    return load_hourly_files(spark, files_dir, folder)

@@ -87,7 +87,8 @@ def cut_into_blocks(
         further = F.col(BLOCK) + 2**bit
         is_passed = F.get("_cuts", further - 1) <= place
         rows = rows.withColumn(BLOCK, F.when(is_passed, further).otherwise(F.col(BLOCK)))
-    return Blocks(rows.drop("_cuts"), tuple(keys), tuple(order))
+    # A filter pushed down through these steps would triple in size with each. None passes a generator.
+    return Blocks(rows.drop("_cuts").withColumn(BLOCK, F.explode(F.array(BLOCK))), tuple(keys), tuple(order))
 
 
 def running_totals(blocks: Blocks, totals: Mapping[str, str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Delimited text files with a header line.
 
-A trip through these functions changes no value: null is an empty field, NaN and both infinities are
-spelled out, and timestamps keep their microseconds.
+An empty field means null, so an empty text reads back as null. No other value changes on a trip through these
+functions: NaN and both infinities are spelled out, and timestamps keep their microseconds.
 """
 
 from __future__ import annotations

@@ -40,11 +40,11 @@ class UpsertTable:
             return self.spark.createDataFrame([], self.schema)
         return self._read("table")
 
-    def apply(self, load_id: str, changes: DataFrame, merge: Merge) -> None:
-        """Merge `changes` into the partitions that they touch, unless this load was applied before."""
+    def apply(self, load_id: str, changes: DataFrame, merge: Merge) -> bool:
+        """Merge `changes` into the partitions that they touch. If this load was applied before, return False."""
         self._publish_staged()
         if self._is_applied(load_id):
-            return
+            return False
         if self._is_started():
             changes = write_table(changes, f"{self.folder}/arrived")
             touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
@@ -52,6 +52,7 @@ class UpsertTable:
         write_table(changes, f"{self.folder}/staged")
         touch(self.spark, f"{self.folder}/staged/_load/{load_id}")
         self._publish_staged()
+        return True
 
     def _publish_staged(self) -> None:
         for load_id in list_names(self.spark, f"{self.folder}/staged/_load"):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,11 +12,34 @@ from chronopanel.sources.upsert import Merge, UpsertTable
 
 FILES_PER_BATCH = 1000
 
+# Without a watermark, state only grows. RocksDB keeps it on disk, where the default store keeps it on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session lacks. A stream copies its settings when it starts."""
+    lacking = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)
+
 
 def run(spark: SparkSession, writer: DataStreamWriter, folder: str, every_seconds: int | None) -> None:
     """Run a stream until it has caught up, or for good at an interval, with its progress in `folder`."""
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    writer.trigger(**trigger).option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
+    with _state_on_disk(spark):
+        query = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/progress").start()
+    query.awaitTermination()
 
 
 def upsert_stream(
@@ -31,8 +55,12 @@ def upsert_stream(
     A batch's number is its load id, so a batch that is replayed after a stop counts once.
     """
     spark = stream.sparkSession
-    schema = reduce(spark.createDataFrame([], stream.schema)).schema
-    table = UpsertTable(spark, folder, schema, partition_by)
-    writer = stream.writeStream.foreachBatch(lambda batch, number: table.apply(str(number), reduce(batch), merge))
-    run(spark, writer.outputMode("update"), folder, every_seconds)
+    table = UpsertTable(spark, folder, reduce(spark.createDataFrame([], stream.schema)).schema, partition_by)
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        if not table.apply(str(number), reduce(batch), merge):
+            # The table has this batch already, but the stream's own state advances only when it is computed.
+            batch.write.format("noop").mode("append").save()
+
+    run(spark, stream.writeStream.outputMode("update").foreachBatch(upsert), folder, every_seconds)
     return table.read()
