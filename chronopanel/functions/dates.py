@@ -10,12 +10,16 @@ from chronopanel.functions.values import as_column
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def date_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
-    """The date with these parts, or null if they make no real date in the years 1 to 9999."""
+def is_real_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
+    """True if the parts make a date in the years 1 to 9999, else false or null. Cheaper than building the date."""
     year, month, day = as_column(year), as_column(month), as_column(day)
-    in_range = year.between(1, 9999) & month.between(1, 12) & (day >= 1)
     in_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
-    return F.when(in_range, F.when(in_month, F.make_date(year, month, day)))
+    return F.when(year.between(1, 9999) & month.between(1, 12) & (day >= 1), in_month)
+
+
+def date_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
+    """The date with these parts, or null if they make no real date."""
+    return F.when(is_real_date(year, month, day), F.make_date(year, month, day))
 
 
 def hour_start(date: Column | str, hour: Column | str) -> Column:

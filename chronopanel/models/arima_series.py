@@ -8,7 +8,7 @@ from typing import Literal
 import numpy as np
 
 from chronopanel.functions.values import CONSTANT_RANGE
-from chronopanel.models.arma_likelihood import Profile, delayed, divide, innovations, profile_likelihood, whiten
+from chronopanel.models.arma_likelihood import ArmaLikelihood, Profile, delayed, innovations
 from chronopanel.models.newton import Vantage, climb
 
 # The powers of time that each trend adds to the regressors of the differenced series, by term name.
@@ -138,6 +138,7 @@ class ArimaFit:
         scales[np.ptp(known, axis=1) <= CONSTANT_RANGE * scales] = np.inf
         self._is_used = _independent_rows(self._columns[1:, : self.n_obs], np.r_[np.zeros(len(trend)), scales])
         self._columns = self._columns[np.r_[True, self._is_used]]
+        self._likelihood = ArmaLikelihood(self._columns[:, : self.n_obs])
 
         if start is None and (order.q or order.seasonal_q):
             start = ArimaFit(replace(order, q=0, seasonal_q=0), target, regressors, tolerance=tolerance)
@@ -147,7 +148,7 @@ class ArimaFit:
         self.loglik, self.sigma2 = self._best.loglik[0], self._best.sigma2[0]
 
     def _profile(self, coefficients: np.ndarray) -> Profile:
-        return profile_likelihood(self._columns[:, : self.n_obs], *self._order.polynomials(coefficients))
+        return self._likelihood.profile(*self._order.polynomials(coefficients))
 
     def _outset(self, start: ArimaFit | None) -> Vantage:
         if start and start._order == self._order:
@@ -182,8 +183,8 @@ class ArimaFit:
 
     def _whitened_errors(self) -> tuple[np.ndarray, np.ndarray]:
         errors = self._columns[:1] - self._best.slopes @ self._columns[1:]
-        filtered, loadings = whiten(errors, *self._order.polynomials(self._coefficients))
-        return filtered[0, 0], loadings[0]
+        (rows,) = ArmaLikelihood(errors).whiten(*self._order.polynomials(self._coefficients))
+        return rows[0], rows[1:]
 
     def one_step_errors(self) -> tuple[np.ndarray, np.ndarray]:
         """Each value minus its expectation given all earlier ones, plain and standardised.
@@ -207,6 +208,6 @@ class ArimaFit:
         ar, ma = (polynomial[0] for polynomial in self._order.polynomials(self._coefficients))
         for lag in self._order.difference_lags:
             ar = np.r_[ar, np.zeros(lag)] - np.r_[np.zeros(lag), ar]
-        undo = delayed(divide(np.r_[ma, np.zeros(horizon)][None, None, :horizon], ar[None])[0, 0], horizon)
+        undo = np.linalg.solve(*(delayed(np.r_[polynomial, np.zeros(horizon)][:horizon]) for polynomial in (ar, ma)))
         variances = (undo**2).sum(axis=0) + ((unknown_past @ undo) ** 2).sum(axis=0)
         return (expected - filtered[n:]) @ undo, np.sqrt(self.sigma2 * variances)

@@ -1,11 +1,15 @@
 """The exact Gaussian likelihood of one regression with ARMA errors, without a loop over time.
 
-For ar(B) w = ma(B) e, filtering w by ar/ma as if nothing came before it gives a = e + u L. The few values u
-are independent noise that stands for the unseen past, and the loadings L follow from stationarity. So a is
-white noise with a low-rank correction (Ljung and Box, 1979), and everything else is a ridge regression.
+For ar(B) w = ma(B) e, filtering w by ar/ma as if nothing came before it gives a = e + u L. The few values u are
+independent noise that stands for the unseen past, and the loadings L follow from stationarity. So a is white noise
+with a low-rank correction (Ljung and Box, 1979), and everything else is a ridge regression.
 
-A polynomial is a row of coefficients by ascending lag, starting with 1. Functions take a stack of them, so that
-one call serves all the points that a search step looks at. Covariances are in units of the noise variance.
+The filter works on blocks of time: a block's output is linear in its input and in the small state that earlier blocks
+leave. Sums of squares then follow from the states and from products of the inputs, which are the same for all
+parameters, so a search never forms the filtered series itself.
+
+A polynomial is a row of coefficients by ascending lag, starting with 1. Methods take a stack of them, so that one
+call serves all the points that a search step looks at. Covariances are in units of the noise variance.
 """
 
 from __future__ import annotations
@@ -14,7 +18,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_BLOCK = 32
+_DOUBLINGS = 5
+_BLOCK = 2**_DOUBLINGS
 
 
 class Profile(NamedTuple):
@@ -26,78 +31,99 @@ class Profile(NamedTuple):
     regressor_products: np.ndarray
 
 
-def delayed(values: np.ndarray, count: int) -> np.ndarray:
-    """Copies of `values` delayed by 0 to `count` - 1 steps, along a new second-last axis."""
-    padded = np.concatenate([np.zeros((*values.shape[:-1], count)), values], axis=-1)
-    shape, step = (*values.shape[:-1], count, values.shape[-1]), padded.itemsize
-    return np.ndarray(shape, float, padded, count * step, (*padded.strides[:-1], -step, step)).copy()
-
-
-def divide(rows: np.ndarray, polynomials: np.ndarray) -> np.ndarray:
-    """Each stack of `rows` through the recursive filter 1/polynomial: within blocks, then across them."""
-    (count, width, length), order = rows.shape, polynomials.shape[1] - 1
-    if order == 0:
-        return rows
-    # `carry` says what the last outputs of a block add to the next block, and `leap` what they add to its end.
-    leap = np.tile(np.eye(order, k=-1), (count, 1, 1))
-    leap[:, :, -1] = -polynomials[:, :0:-1]
-    carry = leap[:, :, -1:]
-    while (block := carry.shape[2]) < max(_BLOCK, order):
-        carry, leap = np.concatenate([carry, leap @ carry], axis=2), leap @ leap
-    response = np.concatenate([np.ones((count, 1)), carry[:, -1, :-1]], axis=1)
-    weights = np.concatenate([delayed(response, block), carry], axis=1)
-
-    whole, rest = divmod(length, block)
-    blocks = np.zeros((count, width, whole + 1, block + order))
-    blocks[:, :, :-1, :block] = rows[:, :, : length - rest].reshape(count, width, whole, block)
-    blocks[:, :, -1, :rest] = rows[:, :, length - rest :]
-    ends, distance = blocks[:, :, :-1] @ weights[:, None, :, -order:], 1
-    while distance < whole:
-        ends[:, :, distance:] += ends[:, :, :-distance] @ leap[:, None]
-        leap, distance = leap @ leap, 2 * distance
-    blocks[:, :, 1:, block:] = ends
-    return (blocks.reshape(count, -1, block + order) @ weights).reshape(count, width, -1)[:, :, :length]
-
-
-def _past_factor(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """A square root of the covariance of what the unseen past adds to the first values of ar(B) w."""
-    size = max(ar.shape[1], ma.shape[1], 2) - 1
-    transition = np.tile(np.eye(size, k=1), (len(ar), 1, 1))
-    transition[:, : ar.shape[1] - 1, 0] = -ar[:, 1:]
-    gain = transition[:, :, :1].copy()
-    gain[:, : ma.shape[1] - 1, 0] += ma[:, 1:]
-    # A geometric series of matrices, summed by repeated squaring, which stays stable near unit roots.
-    covariance = gain * gain.mT
+def delayed(values: np.ndarray) -> np.ndarray:
+    """The square matrix whose row k is `values` delayed by k steps, for each row of a stack."""
+    size = values.shape[-1]
+    padded = np.concatenate([np.zeros(values.shape), values], axis=-1)
+    strides = (*padded.strides[:-1], -padded.itemsize, padded.itemsize)
+    return np.ndarray((*values.shape, size), float, padded, size * padded.itemsize, strides).copy()
+
+
+def _companion(polynomials: np.ndarray, size: int) -> np.ndarray:
+    """The matrices that advance a state, held as a row, by one step of each polynomial's recursion."""
+    matrices = np.eye(size, k=-1)[None].repeat(len(polynomials), axis=0)
+    matrices[:, 0, : polynomials.shape[1] - 1] = -polynomials[:, 1:]
+    return matrices
+
+
+def _stationary_factor(transition: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    """A square root of the state's covariance. Repeated squaring sums it stably even near unit roots."""
+    covariance = gain.mT * gain
     while 1e-12 < np.vdot(transition, transition) < 1e100:
-        covariance += transition @ covariance @ transition.mT
+        covariance += transition.mT @ covariance @ transition
         transition = transition @ transition
     variances, axes = np.linalg.eigh(covariance)
     return np.sqrt(np.abs(variances))[:, :, None] * axes.mT
 
 
-def whiten(columns: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per pair of polynomials, the rows of `columns` filtered into a, and the loadings L."""
-    rows = np.zeros((len(ar), len(columns) + 1, columns.shape[1]))
-    np.matmul(ar, delayed(columns, ar.shape[1]), out=rows[:, :-1].swapaxes(0, 1))
-    rows[:, -1, 0] = 1
-    rows, factor = divide(rows, ma), _past_factor(ar, ma)
-    return rows[:, :-1], factor @ delayed(rows[:, -1], factor.shape[1])
-
-
-def profile_likelihood(columns: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> Profile:
-    """The likelihood of `columns[0]` regressed on the other rows, under each pair of polynomials."""
-    n = columns.shape[1]
-    filtered, loadings = whiten(columns, ar, ma)
-    precision = np.identity(loadings.shape[1]) + loadings @ loadings.mT
-    past = np.linalg.solve(precision, loadings @ filtered.mT)
-    filtered -= past.mT @ loadings
-    products = filtered @ filtered.mT + past.mT @ past
-    slopes = np.linalg.solve(products[:, 1:, 1:], products[:, 1:, :1])[:, :, 0]
-    # The floor keeps the likelihood finite for a series that its regressors explain perfectly.
-    unexplained = products[:, 0, 0] - np.vecdot(products[:, 0, 1:], slopes)
-    sigma2 = np.maximum(unexplained, 1e-13 * products[:, 0, 0] + 1e-200) / n
-    loglik = -(n * (np.log(2 * np.pi * sigma2) + 1) + np.linalg.slogdet(precision)[1]) / 2
-    return Profile(loglik, slopes, sigma2, products[:, 1:, 1:])
+class ArmaLikelihood:
+    """The likelihood of `columns[0]` regressed on the other rows of `columns`."""
+
+    def __init__(self, columns: np.ndarray) -> None:
+        self._width, self._length = columns.shape
+        whole = self._length - self._length % _BLOCK
+        self._blocks, self._tail = columns[:, :whole].reshape(-1, _BLOCK), columns[:, whole:]
+        by_column = self._blocks.reshape(self._width, -1, _BLOCK)
+        self._input_products = (by_column[:, None].mT @ by_column).reshape(self._width**2, -1).T
+
+    def _filter(self, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The maps from a block's input and state to its output, every whole block's state, and the tail's output.
+
+        There is a row for each column, and then one for each loading, which has a first state but no input.
+        """
+        count, width, size = len(ar), self._width, max(ar.shape[1], ma.shape[1], 2) - 1
+        transition, leap = _companion(ar, size), _companion(ma, size)
+        gain = transition[:, :1] - leap[:, :1]
+        from_state, to_state = -np.eye(size, 1)[None].repeat(count, axis=0), gain
+        for _ in range(_DOUBLINGS):
+            from_state = np.concatenate([from_state, leap @ from_state], axis=2)
+            to_state, leap = np.concatenate([to_state @ leap, to_state], axis=1), leap @ leap
+        from_input = delayed(np.concatenate([np.ones((count, 1)), (gain @ from_state)[:, 0, :-1]], axis=1))
+
+        blocks, rows = len(self._blocks) // width, width + size
+        states = np.zeros((count, blocks + 1, rows, size))
+        states[:, 0, width:] = _stationary_factor(transition, gain)
+        states[:, 1:, :width] = (self._blocks @ to_state).reshape(count, width, blocks, size).swapaxes(1, 2)
+        chain, distance = states.reshape(count, -1, size), rows
+        while distance < chain.shape[1] and np.vdot(leap, leap) > 1e-32:
+            chain[:, distance:] += chain[:, :-distance] @ leap
+            leap, distance = leap @ leap, 2 * distance
+
+        rest = self._tail.shape[1]
+        tail = states[:, -1] @ from_state[:, :, :rest]
+        tail[:, :width] += self._tail @ from_input[:, :rest, :rest]
+        return from_input, from_state, states[:, :-1].swapaxes(1, 2).reshape(count, -1, size), tail
+
+    def profile(self, ar: np.ndarray, ma: np.ndarray) -> Profile:
+        """The likelihood under each pair of polynomials. `ar` must be stationary, and `ma` about invertible."""
+        from_input, from_state, states, tail = self._filter(ar, ma)
+        (count, rows, _), width, n = tail.shape, self._width, self._length
+        # With these, the product of two output rows is weighted . plain + driven . plain + plain . driven + inputs.
+        plain = np.concatenate([states.reshape(count, rows, -1), tail], axis=2)
+        weighted = np.concatenate([(states @ (from_state @ from_state.mT)).reshape(count, rows, -1), tail], axis=2)
+        driven = (self._blocks @ (from_input @ from_state.mT)).reshape(count, width, -1)
+        inputs = ((from_input @ from_input.mT.copy()).reshape(count, -1) @ self._input_products).reshape(count, width, -1)
+
+        with_loadings = weighted[:, width:] @ plain.mT
+        precision = np.identity(rows - width) + with_loadings[:, :, width:]
+        past = np.linalg.solve(precision, with_loadings[:, :, :width] + plain[:, width:, : driven.shape[2]] @ driven.mT)
+        plain, weighted = (side[:, :width] - past.mT @ side[:, width:] for side in (plain, weighted))
+        mixed = plain[:, :, : driven.shape[2]] @ driven.mT
+        products = weighted @ plain.mT + mixed + mixed.mT + inputs + past.mT @ past
+
+        slopes = np.linalg.solve(products[:, 1:, 1:], products[:, 1:, :1])[:, :, 0]
+        # The floor keeps the likelihood finite for a series that the model explains perfectly.
+        unexplained = products[:, 0, 0] - np.vecdot(products[:, 0, 1:], slopes)
+        sigma2 = np.maximum(unexplained, 1e-14 * inputs[:, 0, 0] + 1e-200) / n
+        loglik = -(n * (np.log(2 * np.pi * sigma2) + 1) + np.linalg.slogdet(precision)[1]) / 2
+        return Profile(loglik, slopes, sigma2, products[:, 1:, 1:])
+
+    def whiten(self, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+        """Under each pair of polynomials: every column filtered into a, followed by the loadings L."""
+        from_input, from_state, states, tail = self._filter(ar, ma)
+        outputs = states @ from_state
+        outputs[:, : len(self._blocks)] += self._blocks @ from_input
+        return np.concatenate([outputs.reshape(*tail.shape[:2], -1), tail], axis=2)
 
 
 def innovations(filtered: np.ndarray, loadings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

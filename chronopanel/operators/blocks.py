@@ -62,7 +62,8 @@ def cut_into_blocks(
 ) -> Blocks:
     """Cut each key's rows, which `order` must tell apart, into blocks of `block_rows` on average.
 
-    This runs one small job to choose the cuts: the rows whose hash is among the lowest.
+    This runs one small job to choose the cuts: the rows whose hash is among the lowest. `df` is read
+    several times, so materialize it first if it is costly.
     """
     place = F.struct(*order)
     draw = F.xxhash64(*keys, *order)

@@ -59,31 +59,29 @@ def correlate_pairs(
         # In the shuffled join, adaptive execution splits the partitions of very common values.
         rows = rows.join(F.broadcast(lookup) if is_small else lookup, measure, "left")
 
-    pairs = list(combinations(range(len(measures)), 2))
-    sides = [
-        side
-        for number, (a, b) in enumerate(pairs)
-        for side in (F.lit(number), measures[a], measures[b], F.get(f"_ranks{a}", b), F.get(f"_ranks{b}", a))
-    ]
+    # Each row is expanded into its pairs inside the aggregating stage, so one row per pair leaves a task.
+    places = zip(*combinations(range(len(measures)), 2))
+    every_pair = F.inline(F.arrays_zip(*[F.lit(list(side)).alias(name) for name, side in zip(("_a", "_b"), places)]))
+    a, b = F.col("_a"), F.col("_b")
+    sides = {
+        "pearson": (F.get("_values", a), F.get("_values", b)),
+        "spearman": (F.get(F.get("_ranks", a), b), F.get(F.get("_ranks", b), a)),
+    }
+    all_ranks = F.array(*[f"_ranks{place}" for place in range(len(measures))])
     found = (
-        rows.select(F.stack(F.lit(len(pairs)), *sides).alias("_pair", "a", "b", "rank_a", "rank_b"))
-        .dropna(subset=["a", "b"])
-        .groupBy("_pair")
-        .agg(
-            F.count("*").alias("n"),
-            correlation("a", "b").alias("pearson"),
-            correlation("rank_a", "rank_b").alias("spearman"),
-        )
-    )
-    names = df.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit([[measures[a], measures[b]] for a, b in pairs])).alias("_pair", "_names")
+        rows.select(F.array(*measures).alias("_values"), all_ranks.alias("_ranks"))
+        .select("*", every_pair)
+        .select(a, b, *[side.alias(f"{name}{n}") for name, both in sides.items() for n, side in enumerate(both)])
+        .dropna(subset=["pearson0", "pearson1"])
+        .groupBy(a, b)
+        .agg(F.count("*").alias("n"), *[correlation(f"{name}0", f"{name}1").alias(name) for name in sides])
     )
-    return names.join(found, "_pair", "left").select(
-        F.get("_names", 0).alias("measure_a"),
-        F.get("_names", 1).alias("measure_b"),
+    pairs = df.sparkSession.range(1, numPartitions=1).select(every_pair)
+    return pairs.join(found, ["_a", "_b"], "left").select(
+        F.get(F.lit(measures), a).alias("measure_a"),
+        F.get(F.lit(measures), b).alias("measure_b"),
         F.coalesce("n", F.lit(0)).alias("n"),
-        "pearson",
-        "spearman",
+        *sides,
     )
 
 

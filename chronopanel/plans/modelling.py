@@ -35,6 +35,7 @@ from chronopanel.plans.series import (
     valued_days,
     without_faults,
 )
+from chronopanel.sources.storage import materialize
 from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS, INTERVENTIONS, MONTHLY_COUNTS
 
 # The model of weekly pollution, whose "season" is about a month.
@@ -69,7 +70,7 @@ def backtest_autoregression(
     Gaps are filled inside each fold's training days, so that no later value leaks into a forecast.
     """
     schedule = WalkForward(start, step, horizon)
-    days = valued_days(DAILY_READINGS.read(spark, data_dir))
+    days = materialize(valued_days(DAILY_READINGS.read(spark, data_dir)))
     folds = schedule.folds(days, SITE_DAYS)
     training = fill_gaps(folds.where(is_training()), SITE_FOLDS, TARGET, through=CUTOFF)
     forecasts = forecast_autoregressions(training, SITE_FOLDS, TARGET, orders, horizon)

@@ -27,6 +27,7 @@ from chronopanel.operators.transform import (
     rolling_mean,
     transform_series,
 )
+from chronopanel.panel import WEEK
 from chronopanel.plans.series import (
     ROUTE_MONTHS,
     SITE_DAYS,
@@ -38,7 +39,6 @@ from chronopanel.plans.series import (
     monthly_series,
     valued_days,
 )
-from chronopanel.panel import WEEK
 from chronopanel.sources.tables import DAILY_READINGS, HOURLY_MEASURES, HOURLY_READINGS, MONTHLY_COUNTS, SENSORS
 
 
@@ -70,17 +70,12 @@ def fallback_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
         {"n_backup": (has_any & ~has_main).cast("long"), "n_default": (~has_any).cast("long")}
     )
     recipe = {"pm_final": "mean", **WEATHER_RECIPE, "n_backup": "sum", "n_default": "sum"}
-    days = partial_rollup(readings, SITE_DAYS.index, recipe)
-    longer_periods = stacked(
-        "grain", {"week": {"period_key": week_key("obs_date")}, "month": {"period_key": month_key("obs_date")}}
-    )
+    days = partial_rollup(readings, SITE_DAYS.index, recipe).repartition("site_id")
+    labels = {"day": F.col("obs_date").cast("string"), "week": week_key("obs_date"), "month": month_key("obs_date")}
+    periods = days.select("*", stacked("grain", {grain: {"period_key": label} for grain, label in labels.items()}))
     key = ["site_id", "grain", "period_key"]
-    partials = (
-        days.withColumns({"grain": F.lit("day"), "period_key": F.col("obs_date").cast("string")})
-        .drop("obs_date")
-        .unionByName(merge_partials(days.select("*", longer_periods), key, recipe))
-    )
-    return finish_rollup(partials, recipe).select(*key, "pm_final", *WEATHER_RECIPE, ROW_COUNT, "n_backup", "n_default")
+    rolled = finish_rollup(merge_partials(periods, key, recipe), recipe)
+    return rolled.select(*key, "pm_final", *WEATHER_RECIPE, ROW_COUNT, "n_backup", "n_default")
 
 
 def regular_series_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from chronopanel.operators.gaps import interpolate_blocks
 from chronopanel.operators.reshape import to_long
 from chronopanel.operators.transform import rolling_mean, rolling_std, rolling_sum
 from chronopanel.plans.series import TARGET, dated, timed, with_date
+from chronopanel.sources.storage import materialize
 from chronopanel.sources.tables import HOURLY_READINGS, SENSORS
 
 
@@ -59,8 +60,9 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _site_sequences(hourly: DataFrame, block_rows: int) -> Blocks:
     """Each site's distinct readings in order of time and id, across all of its devices."""
-    readings = timed(hourly).select("site_id", "obs_time", "reading_id", finite(TARGET).alias(TARGET))
-    return cut_into_blocks(readings.distinct(), ["site_id"], ["obs_time", "reading_id"], block_rows)
+    hour_no = (F.unix_date("obs_date") * 24 + F.col("obs_hour")).alias("hour_no")
+    readings = timed(hourly).select("site_id", hour_no, "reading_id", finite(TARGET).alias(TARGET))
+    return cut_into_blocks(materialize(readings.distinct()), ["site_id"], ["hour_no", "reading_id"], block_rows)
 
 
 def interpolate_readings(spark: SparkSession, data_dir: str, *, block_rows: int = BLOCK_ROWS) -> DataFrame:

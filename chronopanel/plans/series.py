@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronopanel.functions.dates import date_from_parts, hour_start, is_month_text
+from chronopanel.functions.dates import date_from_parts, hour_start, is_month_text, is_real_date
 from chronopanel.functions.values import first_finite, is_finite, positive, without
 from chronopanel.operators.gaps import densify, fill_gaps
 from chronopanel.operators.regressors import with_holidays
@@ -49,37 +49,37 @@ OPENING_DAY = date(2010, 1, 1)
 # Where validation starts unless the caller chooses another day.
 FIRST_CUTOFF = date(2015, 11, 1)
 
+DATE_PARTS = ("obs_year", "obs_month", "obs_day")
 FORECAST_KEY = ("site_id", "model", "cutoff_date", "target_date")
 
 
-def _reading_date() -> Column:
-    return date_from_parts("obs_year", "obs_month", "obs_day")
+def _has_real_hour() -> Column:
+    return F.col("obs_hour").between(0, 23)
 
 
 def time_status() -> Column:
     """'ok' for an hourly reading with a possible time, else 'bad_date' or 'bad_hour'."""
-    is_hour = F.col("obs_hour").between(0, 23)
-    return F.when(_reading_date().isNull(), "bad_date").when(is_hour, "ok").otherwise("bad_hour")
+    return F.when(is_real_date(*DATE_PARTS), F.when(_has_real_hour(), "ok").otherwise("bad_hour")).otherwise("bad_date")
 
 
 def with_date(hourly: DataFrame) -> DataFrame:
     """All hourly readings, with `obs_date` where their date parts make a real date."""
-    return hourly.withColumn("obs_date", _reading_date())
+    return hourly.withColumn("obs_date", date_from_parts(*DATE_PARTS))
 
 
 def dated(hourly: DataFrame) -> DataFrame:
     """The hourly readings with a real date, `obs_date`, whatever their hour."""
-    return with_date(hourly).where(F.isnotnull("obs_date"))
+    return with_date(hourly.where(is_real_date(*DATE_PARTS)))
 
 
 def with_time(hourly: DataFrame) -> DataFrame:
     """All hourly readings, with the start of their hour as `obs_time` where date and hour are real."""
-    return hourly.withColumn("obs_time", hour_start(_reading_date(), "obs_hour"))
+    return with_date(hourly).withColumn("obs_time", hour_start("obs_date", "obs_hour"))
 
 
 def timed(hourly: DataFrame) -> DataFrame:
     """The hourly readings with a real date and hour, whose start is `obs_time`."""
-    return with_time(hourly).where(F.isnotnull("obs_time"))
+    return with_time(hourly.where(is_real_date(*DATE_PARTS) & _has_real_hour()))
 
 
 def without_faults(readings: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -105,7 +105,7 @@ def _hourly_rows(rng: np.random.Generator, daily: list[dict]) -> list[dict]:
         {"obs_hour": 24},
         {"obs_hour": -1},
         {"obs_hour": None},
-        {"obs_hour": 2**31 - 1},
+        {"obs_hour": 2**31 - 1, "season": -(2**31)},
     ]
     no_sensor = dict.fromkeys(tables.SENSORS)
     readings = [
