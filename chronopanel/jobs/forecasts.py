@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronopanel.functions.values import presence_flag
-from chronopanel.models.additive import Additive
+from chronopanel.models.additive import YEARLY, Additive
 from chronopanel.models.arima import Arima
 from chronopanel.models.arima_series import ArimaOrder
 from chronopanel.models.validation import FORECAST_COLUMNS, hide_test_values, predict_test_rows, undo_log, with_actuals
 from chronopanel.operators import stationarity
 from chronopanel.operators.autocorrelation import correlogram
-from chronopanel.operators.gaps import extend
+from chronopanel.operators.gaps import with_future
 from chronopanel.operators.regressors import with_intervention_events
 from chronopanel.operators.rollup import means
 from chronopanel.operators.scoring import accuracy, score_caption
 from chronopanel.operators.splits import SPLIT, TEST, TRAIN, split_by_holdout
+from chronopanel.panel import DAY, MONTH, WEEK
 from chronopanel.plans.modelling import WEEKLY_ORDER
 from chronopanel.plans.series import (
     SITE_DAYS,
@@ -36,6 +37,13 @@ from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS, INTERVEN
 
 HOLIDAY_MODEL = Additive(changepoints=20, holidays="holiday_names")
 
+# Each model needs two years of history. Twelve months a year can tell only five harmonics apart.
+OUTLOOK_MODELS = {
+    "day": (DAY, HOLIDAY_MODEL),
+    "week": (WEEK, Additive(seasons=(YEARLY,), min_rows=104)),
+    "month": (MONTH, Additive(seasons=(YEARLY._replace(harmonics=5),), min_rows=24)),
+}
+
 
 def _site_accuracy(predictions: DataFrame) -> DataFrame:
     return accuracy(predictions, ["site_id"]).withColumn("caption", score_caption())
@@ -60,8 +68,7 @@ def weekly_sarima_forecast(
     model's summary and coefficients, and the autocorrelations of its residuals.
     """
     history = materialize(weekly_series(HOURLY_READINGS.read_checked(spark, data_dir)))
-    future = extend(history, SITE_WEEKS, weeks).where(F.col("step") > 0)
-    rows = history.unionByName(future, allowMissingColumns=True)
+    rows = with_future(history, SITE_WEEKS, weeks)
     models = Arima(WEEKLY_ORDER, level=level).fit(rows, SITE_WEEKS, "pm_final").materialized()
     forecasts = models.forecasts()
     outlook = forecasts.select(*SITE_WEEKS.index, *FORECAST_COLUMNS).withColumnRenamed("yhat", "pm_final")
@@ -175,6 +182,32 @@ def additive_regressor_forecast(
     return predictions.select(*SITE_DAYS.index, "actual", *FORECAST_COLUMNS, *components)
 
 
+def additive_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_name: str = "additive_outlook",
+    grain: str = "day",
+    periods: int = 15,
+) -> DataFrame:
+    """Forecast the `periods` days, weeks or months after each site's last value, from all of its history.
+
+    Weekdays and holidays average out of weeks and months, so only the daily model has them. The intervals allow for
+    further bends in the trend. The run's folder gets the predictions with their components.
+    """
+    if grain not in OUTLOOK_MODELS:
+        raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(OUTLOOK_MODELS)}")
+    calendar, model = OUTLOOK_MODELS[grain]
+    panel = replace(SITE_DAYS, grain=calendar)
+    days = valued_days(DAILY_READINGS.read_checked(spark, data_dir))
+    history = materialize(valued_days(days.withColumn("obs_date", calendar.period_end("obs_date"))))
+    rows = with_site_holidays(with_future(history, panel, periods), data_dir)
+    predictions = replace(model, allow_drift=True).predict(rows, panel, TARGET)
+    stored = write_table(predictions, f"{output_folder(spark, output_dir)}/{run_name}/predictions")
+    return stored.select(*SITE_DAYS.index, "step", *FORECAST_COLUMNS)
+
+
 def forecast_components(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_name: str = "components"
 ) -> DataFrame:

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from chronopanel.models.arima import Arima
 from chronopanel.models.arima_series import ArimaOrder
-from chronopanel.operators import stationarity, summaries
+from chronopanel.operators import residuals, stationarity, summaries
 from chronopanel.operators.autocorrelation import correlogram, power_spectrum
 from chronopanel.operators.decompose import decompose, periodic_stl, with_centred_trend, with_season
 from chronopanel.operators.gaps import fill_gaps
+from chronopanel.operators.power import fit_yeo_johnson
 from chronopanel.operators.profile import count_nulls
 from chronopanel.operators.reshape import as_series, stacked
 from chronopanel.operators.rollup import finish_rollup, means, merge_partials, partial_rollup, rollup
-from chronopanel.operators.transform import rolling_mean, rolling_std
+from chronopanel.operators.transform import difference, rolling_mean, rolling_std
 from chronopanel.panel import DAY, MONTH, WEEK, Panel, mixed_grain
 from chronopanel.plans.profiling import monthly_bands, yearly_profiles
 from chronopanel.plans.series import (
@@ -28,7 +29,9 @@ from chronopanel.plans.series import (
     TARGET,
     daily_series,
     dated,
+    model_days,
     per_day,
+    weekly_series,
 )
 from chronopanel.sources.storage import materialize, output_folder, write_tables
 from chronopanel.sources.tables import DAILY_MEASURES, DAILY_READINGS, HOURLY_READINGS
@@ -52,7 +55,7 @@ def exploration_report(
         "description": description.withColumnsRenamed({"n": "n_days", "n_missing": "n_missing_days"}),
         "missing_counts": count_nulls(hourly),
         "histograms": summaries.histogram(days, MEASURE_DAYS, "value"),
-        "box_plots": summaries.box_plots(days, MEASURE_DAYS, "value", summaries.calendar_groupings("obs_date")),
+        "box_plots": summaries.box_plots(days, MEASURE_DAYS, "value"),
         "monthly_bands": monthly_bands(days),
         "decompositions": decompose(unbroken, MEASURE_DAYS, "value", period),
         "periodograms": power_spectrum(unbroken, MEASURE_DAYS, "value"),
@@ -201,3 +204,56 @@ def weekly_arma_review(
     tests = write_tables(f"{output_folder(spark, output_dir)}/weekly_arma", tables)["residual_tests"]
     statistics = tests.select("site_id", "jarque_bera", "ljung_box", "arch")
     return models.summary().drop("bic", "hqic").join(statistics, "site_id", "left")
+
+
+def weekly_identification_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: int = 120, max_lag: int = 50
+) -> DataFrame:
+    """What to look at before choosing a model for each site's weekly pollution; returns one row per series.
+
+    `adf_p_value` and `kpss_p_value` say whether to difference, and a `best_lambda` far from 1 suggests a power
+    transformation. `weekly_identification` also gets the additive decomposition, the periodogram, and the
+    autocorrelations of the differenced series, from which to read the orders.
+    """
+    weeks = materialize(weekly_series(HOURLY_READINGS.read_checked(spark, data_dir)))
+    changes = weeks.withColumn("change", difference("pm_final", SITE_WEEKS.forward)).dropna(subset="change")
+    tables = {
+        "unit_root": stationarity.adf(weeks, SITE_WEEKS, "pm_final"),
+        "level_stationarity": stationarity.kpss(weeks, SITE_WEEKS, "pm_final"),
+        "powers": fit_yeo_johnson(weeks, SITE_WEEKS, "pm_final"),
+        "decompositions": decompose(weeks, SITE_WEEKS, "pm_final", period),
+        "periodograms": power_spectrum(weeks, SITE_WEEKS, "pm_final"),
+        "change_autocorrelations": correlogram(changes, SITE_WEEKS, "change", max_lag),
+    }
+    report = write_tables(f"{output_folder(spark, output_dir)}/weekly_identification", tables)
+    unit_root = report["unit_root"].select("site_id", "n", F.col("p_value").alias("adf_p_value"))
+    level = report["level_stationarity"].select("site_id", F.col("p_value").alias("kpss_p_value"))
+    return unit_root.join(level, "site_id").join(report["powers"], "site_id")
+
+
+def arima_residual_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    order: tuple[int, ...] = (1, 1, 2),
+    regressors: tuple[str, ...] = ("humidity", "precip_cum"),
+    logged: tuple[str, ...] = (TARGET, "humidity"),
+    max_lag: int = 40,
+) -> DataFrame:
+    """Whether an ARIMA model of daily pollution leaves only noise; returns the residual tests of each site.
+
+    `arima_residuals` also gets the numbers behind the four usual diagnostic charts: the standardised residuals, their
+    density, their normal quantile pairs and their autocorrelations.
+    """
+    days = model_days(DAILY_READINGS.read_checked(spark, data_dir), [TARGET, *regressors], logged)
+    models = Arima(ArimaOrder(*order), regressors, min_rows=60).fit(days, SITE_DAYS, TARGET).materialized()
+    errors = models.standardised_residuals()
+    tables = {
+        "residuals": errors,
+        "density": residuals.error_density(errors, SITE_DAYS, "standardised"),
+        "quantile_pairs": residuals.normal_quantile_pairs(errors, SITE_DAYS, "standardised"),
+        "autocorrelations": correlogram(errors, SITE_DAYS, "standardised", max_lag),
+        "tests": models.residual_tests(),
+    }
+    return write_tables(f"{output_folder(spark, output_dir)}/arima_residuals", tables)["tests"]

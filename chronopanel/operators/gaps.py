@@ -58,6 +58,11 @@ def extend(df: DataFrame, panel: Panel, periods: int) -> DataFrame:
     )
 
 
+def with_future(df: DataFrame, panel: Panel, periods: int) -> DataFrame:
+    """The rows of `df`, and for each of the next `periods` periods a row that has only its `step`: a model's input."""
+    return df.unionByName(extend(df, panel, periods).where(F.col("step") > 0), allowMissingColumns=True)
+
+
 def _anchor(position: Column, value: Column) -> Column:
     """A known value and where it lies; null for a missing value."""
     return F.when(value.isNotNull(), F.struct(position.alias("position"), value.alias("value")))

@@ -23,7 +23,7 @@ Series = Mapping[str, np.ndarray]
 
 
 def spread(df: DataFrame, panel: Panel, tasks_per_core: int = 2) -> DataFrame:
-    """Deal series out to many tasks before costly fits, which adaptive execution would pack by size."""
+    """Deal series out to many tasks before costly work, which adaptive execution would pack by size."""
     return df.repartition(parallelism(df.sparkSession, tasks_per_core), *panel.keys)
 
 

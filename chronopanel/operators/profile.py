@@ -66,18 +66,19 @@ def sketch_profile(df: DataFrame, by: Sequence[str], measures: Sequence[str]) ->
     """A one-pass profile of each group's finite values, in bounded memory.
 
     Counts, moments and extremes are exact. `approx_distinct` has a standard error of about 1%, and the
-    quantiles are off by at most 0.2% in rank.
+    quantiles are within about 0.3% in rank.
     """
 
     def statistics(measure: str) -> dict[str, Column]:
         value = finite(measure) + 0.0
-        sketch = F.hll_sketch_agg(F.when(is_finite(measure), F.xxhash64(value)), 13)
-        quantiles = F.percentile_approx(value, list(QUANTILES.values()), 500)
+        distinct = F.hll_sketch_agg(F.when(is_finite(measure), F.xxhash64(value)), 13)
+        ranks = F.when(F.count(value) > 0, F.kll_sketch_agg_double(value, 1000))
+        quantiles = F.kll_sketch_get_quantile_double(ranks, F.lit(list(QUANTILES.values())))
         return {
             "n": F.count(value),
             "n_unusable": F.count_if(F.isnull(value)),
             "n_zero": F.count_if(value == 0),
-            "approx_distinct": F.hll_sketch_estimate(sketch),
+            "approx_distinct": F.hll_sketch_estimate(distinct),
             "mean": F.avg(value),
             "std": F.stddev_samp(value),
             "min_value": F.min(value),

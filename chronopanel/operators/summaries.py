@@ -6,17 +6,14 @@ Null values are skipped.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.functions.aggregates import band, series_length
-from chronopanel.functions.dates import day_bucket, month_key, year_key
+from chronopanel.functions.dates import day_bucket
 from chronopanel.functions.values import NEGLIGIBLE, is_flat
 from chronopanel.operators.per_series import Series, map_series
-from chronopanel.operators.reshape import stacked
 from chronopanel.panel import Panel
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -81,30 +78,37 @@ def histogram(df: DataFrame, panel: Panel, value: str, bins: int = 10) -> DataFr
     )
 
 
-def calendar_groupings(date: str) -> dict[str, Column]:
-    """The ways in which box plots divide a daily series."""
-    return {
-        "year": year_key(date),
-        "month": month_key(date),
-        "day_bucket": day_bucket(date).cast("string"),
-        "weekday": F.weekday(date).cast("string"),
-    }
-
+def box_plots(df: DataFrame, panel: Panel, value: str) -> DataFrame:
+    """Quartiles, whiskers and the outlier count of each daily series, grouped in four ways.
 
-def box_plots(df: DataFrame, panel: Panel, value: str, groupings: Mapping[str, Column]) -> DataFrame:
-    """Quartiles, whiskers and the outlier count per series, `group_kind` and `group_key`."""
-    groups = stacked("group_kind", {kind: {"group_key": key} for kind, key in groupings.items()})
+    `group_kind` and `group_key` are 'year' and yyyy, 'month' and yyyyMM, 'day_bucket' and 1 to 6, or 'weekday' and 0
+    (Monday) to 6.
+    """
+    date = panel.time
+    numbers = {
+        "year": F.year(date),
+        "month": F.year(date) * 100 + F.month(date),
+        "day_bucket": day_bucket(date),
+        "weekday": F.weekday(date),
+    }
+    # Rows are grouped by numbers, which is much faster, and only the groups get labels.
+    kind = F.get(F.lit(list(numbers)), "_kind").alias("group_kind")
+    key = F.lpad(F.col("_number").cast("string"), F.get(F.lit([4, 6, 1, 1]), "_kind"), "0").alias("group_key")
     boxes = (
         df.where(F.isnotnull(value))
-        .select(*panel.keys, groups, value)
-        .groupBy(*panel.keys, "group_kind", "group_key")
+        .select(*panel.keys, F.posexplode(F.array(*numbers.values())).alias("_kind", "_number"), value)
+        .groupBy(*panel.keys, "_kind", "_number")
         .agg(F.count("*").alias("n"), F.sort_array(F.collect_list(value)).alias("_ordered"))
         .withColumns(_quartiles("_ordered"))
         .withColumns(_fences())
         .withColumn("_inside", F.filter("_ordered", _is_inside_fences))
     )
     return boxes.select(
-        *[*panel.keys, "group_kind", "group_key", "n", *QUARTILES],
+        *panel.keys,
+        kind,
+        key,
+        "n",
+        *QUARTILES,
         F.least("q1", F.array_min("_inside")).alias("whisker_low"),
         F.greatest("q3", F.array_max("_inside")).alias("whisker_high"),
         (F.col("n") - F.size("_inside")).alias("n_outliers"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronopanel.functions.dates import month_key
 from chronopanel.operators import profile, summaries
 from chronopanel.operators.correlation import correlate_pairs
+from chronopanel.operators.per_series import spread
 from chronopanel.operators.reshape import stacked
 from chronopanel.plans.series import MEASURE_DAYS, SITE_DAYS, TARGET, charted_series, dated, valued_days
 from chronopanel.sources.tables import (
@@ -68,9 +69,8 @@ def histograms(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFra
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind box plots of daily pollution by year, month, part of the month and weekday."""
-    days = valued_days(DAILY_READINGS.read(spark, data_dir)).repartition("site_id")
-    boxes = summaries.box_plots(days, SITE_DAYS, TARGET, summaries.calendar_groupings("obs_date"))
-    return boxes.withColumnRenamed("n", "n_days")
+    days = spread(valued_days(DAILY_READINGS.read(spark, data_dir)), SITE_DAYS)
+    return summaries.box_plots(days, SITE_DAYS, TARGET).withColumnRenamed("n", "n_days")
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chronopanel.functions.dates import date_from_parts, hour_start, is_month_text, is_real_date
 from chronopanel.functions.values import first_finite, is_finite, positive, without
 from chronopanel.operators.gaps import densify, fill_gaps
+from chronopanel.operators.per_series import spread
 from chronopanel.operators.regressors import with_holidays
 from chronopanel.operators.reshape import as_series
 from chronopanel.operators.rollup import ROW_COUNT, Recipe, means, rollup
@@ -72,14 +73,9 @@ def dated(hourly: DataFrame) -> DataFrame:
     return with_date(hourly.where(is_real_date(*DATE_PARTS)))
 
 
-def with_time(hourly: DataFrame) -> DataFrame:
-    """All hourly readings, with the start of their hour as `obs_time` where date and hour are real."""
-    return with_date(hourly).withColumn("obs_time", hour_start("obs_date", "obs_hour"))
-
-
 def timed(hourly: DataFrame) -> DataFrame:
     """The hourly readings with a real date and hour, whose start is `obs_time`."""
-    return with_time(hourly.where(is_real_date(*DATE_PARTS) & _has_real_hour()))
+    return dated(hourly.where(_has_real_hour())).withColumn("obs_time", hour_start("obs_date", "obs_hour"))
 
 
 def without_faults(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -133,8 +129,8 @@ def with_site_holidays(days: DataFrame, data_dir: str) -> DataFrame:
 def sequence_features(daily: DataFrame, layout: WindowLayout) -> DataFrame:
     """The standardised daily features and target from which sequence windows are cut."""
     measured = [name for name in (*SEQUENCE_FEATURES, TARGET) if name != "obs_month"]
-    days = densify(per_day(without_faults(daily, measured), means(measured)), SITE_DAYS)
-    with_month = days.withColumn("obs_month", F.month("obs_date").cast("double"))
+    days = spread(per_day(without_faults(daily, measured), means(measured)), SITE_DAYS)
+    with_month = densify(days, SITE_DAYS).withColumn("obs_month", F.month("obs_date").cast("double"))
     return prepare_features(with_month, SITE_DAYS, [*SEQUENCE_FEATURES, TARGET], layout)
 
 

@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chronopanel.session import run_together
 
@@ -39,7 +41,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `df` and return what it now holds."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return read_table(df.sparkSession, path, df.schema)
 
 
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -49,11 +51,35 @@ def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Data
     return dict(zip(tables, run_together(spark, writes)))
 
 
-def append_new_rows(df: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Append the rows whose `key` the Parquet table at `path` does not hold yet, creating it if need be."""
-    if list_names(df.sparkSession, path):
-        df = df.join(df.sparkSession.read.schema(df.schema).parquet(path), list(key), "left_anti").select(df.columns)
-    df.write.mode("append").parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at `path`, with its columns in the order of `schema` even if some name its folders.
+
+    A table that has not been written yet has no rows.
+    """
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def append_new_rows(df: DataFrame, path: str, key: Sequence[str], partition_by: str | None = None) -> None:
+    """Add the rows whose `key` the Parquet table at `path` does not hold yet, creating it if need be.
+
+    If the key determines a column with few values, naming it as `partition_by` confines the search to the partitions
+    that `df` touches. Each call writes a folder `load=<id>` of its own; in a shared one, the next commit would publish
+    whatever an interrupted job had left behind.
+    """
+    if exists(df.sparkSession, path):
+        stored = read_table(df.sparkSession, path, df.schema)
+        if partition_by:
+            stored = stored.where(is_touched(df, partition_by))
+        df = df.join(stored, list(key), "left_anti").select(df.columns)
+    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(f"{path}/load={uuid.uuid4()}")
+
+
+def is_touched(changes: DataFrame, partition_by: str) -> Column:
+    """A filter for the partitions that `changes` has rows for. There must be few, as there are of months."""
+    return F.col(partition_by).isin([row[0] for row in changes.select(partition_by).distinct().collect()])
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -71,6 +97,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists and is a file."""
     file_system, location = _locate(spark, path)

@@ -6,10 +6,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronopanel.sources.storage import is_file, list_names, replace_partitions, touch, write_table
+from chronopanel.sources.storage import exists, is_touched, list_names, read_table, replace_partitions, touch, write_table
 
 # Takes the stored rows of the partitions that a load touches and the load; gives their new content.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -36,8 +35,6 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table's rows; none before the first load."""
-        if not self._is_started():
-            return self.spark.createDataFrame([], self.schema)
         return self._read("table")
 
     def apply(self, load_id: str, changes: DataFrame, merge: Merge) -> bool:
@@ -45,10 +42,9 @@ class UpsertTable:
         self._publish_staged()
         if self._is_applied(load_id):
             return False
-        if self._is_started():
+        if exists(self.spark, f"{self.folder}/table"):
             changes = write_table(changes, f"{self.folder}/arrived")
-            touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-            changes = merge(self.read().where(F.col(self.partition_by).isin(touched)), changes)
+            changes = merge(self.read().where(is_touched(changes, self.partition_by)), changes)
         write_table(changes, f"{self.folder}/staged")
         touch(self.spark, f"{self.folder}/staged/_load/{load_id}")
         self._publish_staged()
@@ -58,14 +54,10 @@ class UpsertTable:
         for load_id in list_names(self.spark, f"{self.folder}/staged/_load"):
             if not self._is_applied(load_id):
                 replace_partitions(self._read("staged"), f"{self.folder}/table", [self.partition_by])
-                touch(self.spark, f"{self.folder}/table/_STARTED")
                 touch(self.spark, f"{self.folder}/applied/{load_id}")
 
-    def _is_started(self) -> bool:
-        return is_file(self.spark, f"{self.folder}/table/_STARTED")
-
     def _is_applied(self, load_id: str) -> bool:
-        return is_file(self.spark, f"{self.folder}/applied/{load_id}")
+        return exists(self.spark, f"{self.folder}/applied/{load_id}")
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}").select(*self.schema.names)
+        return read_table(self.spark, f"{self.folder}/{name}", self.schema)

@@ -9,8 +9,8 @@ from chronopanel.functions.aggregates import band
 from chronopanel.functions.values import first_finite, first_finite_name, is_finite
 from chronopanel.operators.rollup import ROW_COUNT, Recipe, means, rollup
 from chronopanel.operators.scoring import latest
-from chronopanel.plans.series import SITE_DAYS, TARGET, dated, time_status, timed, with_time, without_faults
-from chronopanel.sources.storage import output_folder
+from chronopanel.plans.series import DATE_PARTS, SITE_DAYS, TARGET, dated, time_status, timed, without_faults
+from chronopanel.sources.storage import append_new_rows, output_folder, read_table
 from chronopanel.sources.tables import HOURLY_READINGS, SENSORS
 from chronopanel.sources.upsert import replace_by
 from chronopanel.streaming.runner import FILES_PER_BATCH, run, upsert_stream
@@ -26,6 +26,17 @@ DAILY_RECIPE: Recipe = {
 SITE_BUCKETS = 8
 
 
+def _cleaned(readings: DataFrame) -> DataFrame:
+    return timed(readings).select(
+        "reading_id",
+        "site_id",
+        "obs_time",
+        first_finite(SENSORS, 0.0).alias("level"),
+        first_finite_name(SENSORS, "none").alias("sensor"),
+        F.trunc("obs_date", "month").alias("month"),
+    )
+
+
 def stream_clean_readings(
     spark: SparkSession,
     data_dir: str,
@@ -34,30 +45,23 @@ def stream_clean_readings(
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Append each reading once, with the `level` of its first working `sensor`, to `clean_readings`.
+    """Append each reading once, with the `level` of its first working `sensor`, to `clean_readings/table`.
 
-    A reading with an impossible time goes to the table's folder `outcome=quarantined`, with its reason and the time
-    parts that it came with. The stream's state holds only the ids seen so far.
+    A reading with an impossible time goes to `clean_readings/quarantine` with the reason. Remembering every id ever
+    seen would take unbounded state, but a copy falls in the same month as its original, so each batch is checked
+    against the stored ids of its own months instead. That also makes a replayed batch harmless.
     """
     folder = f"{output_folder(spark, output_dir)}/clean_readings"
-    is_clean = F.isnotnull("obs_time")
-    findings = {
-        "level": first_finite(SENSORS, 0.0),
-        "sensor": first_finite_name(SENSORS, "none"),
-        "reason": F.when(~is_clean, time_status()),
-        "time_parts": F.when(~is_clean, F.struct("obs_year", "obs_month", "obs_day", "obs_hour")),
-        "outcome": F.when(is_clean, "clean").otherwise("quarantined"),
-    }
-    rows = (
-        with_time(HOURLY_READINGS.read_stream(spark, data_dir, files_per_batch))
-        .withColumns(findings)
-        .select("reading_id", "site_id", "obs_time", *findings)
-        .dropDuplicates(["reading_id"])
-    )
-    writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/table")
-    run(spark, writer, folder, every_seconds)
-    stored = spark.read.schema(rows.schema).parquet(f"{folder}/table")
-    return stored.where(F.col("outcome") == "clean").drop("outcome", "reason", "time_parts")
+    arriving = HOURLY_READINGS.read_stream(spark, data_dir, files_per_batch)
+    arriving = arriving.select("reading_id", "site_id", *DATE_PARTS, "obs_hour", *SENSORS)
+
+    def append(batch: DataFrame, number: int) -> None:
+        rejected = batch.withColumn("reason", time_status()).where(F.col("reason") != "ok")
+        append_new_rows(_cleaned(batch).distinct(), f"{folder}/table", ["reading_id"], partition_by="month")
+        append_new_rows(rejected.distinct(), f"{folder}/quarantine", ["reading_id"])
+
+    run(spark, arriving.writeStream.foreachBatch(append), folder, every_seconds)
+    return read_table(spark, f"{folder}/table", _cleaned(arriving).schema).drop("month")
 
 
 def stream_daily_rollup(

@@ -1,16 +1,20 @@
 """The trend, season and holiday model, against a slow solver and against effects planted in made-up series."""
 
+import shutil
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pytest
 from numpy.testing import assert_allclose
 
 from chronopanel import Panel
 from chronopanel.jobs import backtests, forecasts
 from chronopanel.models.additive import Additive
 from chronopanel.plans import features_sql, modelling
+from chronopanel.sources.tables import DAILY_READINGS
 from tests import textbook
+from tests.awkward_network import write_rows
 from tests.comparison import grouped, rows_by, run_sql
 from tests.test_arima import folds_of, is_fit_for, scores
 
@@ -117,6 +121,23 @@ def test_trend_changepoints(spark, data_dir):
         assert_allclose([slope_after, slope_after], [rows.slope_before[1:], np.diff(rows.trend) / np.diff(knots)], atol=1e-10)
 
 
+@pytest.mark.parametrize(("grain", "rule"), [("day", "D"), ("week", "W-MON"), ("month", "ME")])
+def test_the_outlook_continues_a_known_pattern(spark, awkward_dir, tmp_path, grain, rule):
+    calendar = pd.date_range("2011-11-01", "2016-12-31")
+    steps = np.arange(len(calendar))
+    truth = pd.Series(50 + steps / 100 + 10 * np.sin(2 * np.pi * steps / 365.25), calendar)
+    known = truth[:"2015-11-30"]
+    noisy = known + np.random.default_rng(2).normal(0, 0.5, len(known))
+    shutil.copytree(awkward_dir, tmp_path, dirs_exist_ok=True)
+    rows = [{"site_id": 404, "obs_date": day.date(), "pm_centre": value} for day, value in noisy.items()]
+    write_rows(tmp_path / "daily_readings.parquet", DAILY_READINGS, rows)
+
+    outlook = grouped(forecasts.additive_outlook(spark, str(tmp_path), grain=grain, periods=6), "site_id", "step")[404]
+    expected = truth["2015-12-01":].resample(rule).mean()[:6]
+    assert list(outlook.obs_date) == list(expected.index.date)
+    assert_allclose(outlook.yhat, expected, atol=0.3)
+
+
 def test_weather_and_interventions_improve_the_holdout_forecast(spark, data_dir):
     plain = forecasts.additive_holdout_forecast(spark, data_dir).toPandas()
     informed = forecasts.additive_regressor_forecast(spark, data_dir).toPandas()

@@ -256,6 +256,20 @@ def test_sarimax_holdout_forecast(spark, data_dir):
         assert_at_a_peak(lambda params: daily_loglik(train, params), params, len(train))
 
 
+def test_arima_residual_report(spark, awkward_dir, tmp_path):
+    tests = rows_by(reports.arima_residual_report(spark, awkward_dir, str(tmp_path)), "site_id")
+    days = weather_days(awkward_dir, "y", "damp", "rain")
+    assert tests.keys() == {site for site, rows in days.items() if is_fit_for(rows.y, 60)}
+    stored = grouped(spark.read.parquet(str(tmp_path / "arima_residuals/residuals")), "site_id", "obs_date")
+    for site, row in tests.items():
+        params = ArimaFit(ArimaOrder(1, 1, 2), days[site].y.to_numpy(), days[site][["damp", "rain"]].to_numpy().T).estimates
+        unexplained, *model = daily_model(days[site], params)
+        errors, _ = textbook.arma_innovations(np.diff(unexplained), *model)
+        assert_allclose(stored[site].standardised, errors, atol=0.01)
+        expected = [formula(errors) for formula in (textbook.jarque_bera, textbook.ljung_box, textbook.arch)]
+        assert_allclose([row.jarque_bera, row.ljung_box, row.arch], expected, rtol=0.01)
+
+
 def test_backtest_sarimax(spark, awkward_dir):
     results = rows_by(backtests.backtest_sarimax(spark, awkward_dir), "site_id", "test_start")
     for site, days in weather_days(awkward_dir, "y", "damp", "rain").items():

@@ -14,6 +14,7 @@ from chronopanel.operators import stationarity
 from chronopanel.plans import diagnostics, evaluation, preparation, profiling, series_sql
 from chronopanel.plans.series import WEATHER
 from tests import textbook
+from tests.awkward_network import ORDINARY, STUCK
 from tests.comparison import grouped, rows_by, run_sql
 
 # Monthly international airline passengers in thousands, 1949 to 1960 (Box and Jenkins, series G).
@@ -179,6 +180,17 @@ def test_stationarity_review(spark, data_dir):
         assert (row.acf_1, row.adf_statistic) == pytest.approx((textbook.acf(values, 1)[1], statistic), abs=1e-7)
 
 
+def test_weekly_identification_report(spark, awkward_dir, tmp_path):
+    weekly = values_by_key(series_sql.WEEKLY_SERIES, "series", awkward_dir, "site_id", "obs_date")
+    results = rows_by(reports.weekly_identification_report(spark, awkward_dir, str(tmp_path)), "site_id")
+    stored = spark.read.parquet(str(tmp_path / "weekly_identification/change_autocorrelations"))
+    assert {site: row.n for site, row in results.items()} == {site: len(values) for site, values in weekly.items()}
+    assert results[STUCK][2:] == (None, None, None) and None not in results[ORDINARY]
+    _, statistic, _ = textbook.adf_by_aic(weekly[ORDINARY])
+    assert_allclose(results[ORDINARY].adf_p_value, stationarity.mackinnon_p_value(statistic))
+    assert_allclose(grouped(stored, "site_id", "lag_no")[ORDINARY].acf, textbook.acf(np.diff(weekly[ORDINARY]), 50))
+
+
 def test_ljung_box_and_arch_tests(spark, data_dir, errors):
     portmanteau = rows_by(evaluation.ljung_box_test(spark, data_dir), "site_id", "model")
     clustering = rows_by(evaluation.arch_test(spark, data_dir), "site_id", "model")
