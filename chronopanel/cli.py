@@ -48,14 +48,16 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         _, source, *others = inspect.signature(function, eval_str=True).parameters.values()
         command.add_argument("source", metavar=source.name, help="the folder to read")
         command.add_argument("output_dir", help="the folder under which to write")
         for parameter in others:
             if parameter.kind is parameter.KEYWORD_ONLY:
-                flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-                command.add_argument(flag, default=default, help=f"default: {default}", **_option_settings(parameter.annotation))
+                settings = {"default": parameter.default, "help": "default: %(default)s"}
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, **settings, **_option_settings(parameter.annotation))
     return parser
 
 

@@ -24,7 +24,7 @@ from chronopanel.models.validation import (
     undo_log,
     with_actuals,
 )
-from chronopanel.operators.scoring import place_by
+from chronopanel.operators.scoring import with_places
 from chronopanel.operators.splits import CUTOFF, WalkForward
 from chronopanel.plans.modelling import DAILY_ORDER
 from chronopanel.plans.series import (
@@ -78,6 +78,8 @@ CONTENDERS = {
         Arima(DAILY_ORDER, ("humidity", "precip_cum"), min_rows=60), _logs_with_weather, is_logged=True
     ),
 }
+# The name under which the additive model is best known.
+CONTENDERS["PROPHET"] = CONTENDERS["ADDITIVE"]
 
 
 def recent_mean(train: pd.DataFrame, future: pd.DataFrame, rows: int) -> float:
@@ -195,5 +197,5 @@ def arima_order_search(
     replace_partitions(scores, f"{output_folder(spark, output_dir)}/order_scores", names)
 
     mean_mape = F.when(F.count("mape") == F.count("*"), F.avg("mape"))
-    ranked = scores.groupBy("site_id", *names).agg(series_length().alias("n_folds"), mean_mape.alias("mean_mape"))
-    return ranked.withColumn("place", place_by("mean_mape", ["site_id"], names))
+    averages = scores.groupBy("site_id", *names).agg(series_length().alias("n_folds"), mean_mape.alias("mean_mape"))
+    return with_places(averages, "mean_mape", ["site_id"], names)

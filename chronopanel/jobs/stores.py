@@ -64,8 +64,8 @@ def _merge_months(stored: DataFrame, load: DataFrame) -> DataFrame:
     return merge_partials(stored.unionByName(load), MONTH_KEY, MONTHLY_RECIPE)
 
 
-def apply_monthly_load(readings: DataFrame, load_no: int, folder: str) -> DataFrame:
-    """Add one load of hourly readings to the monthly rollup stored in `folder`; return the rollup as it then is.
+def apply_monthly_load(readings: DataFrame, load_no: int, folder: str) -> UpsertTable:
+    """Add one load of hourly readings to the monthly rollup stored in `folder`.
 
     The table holds sums and counts, so late readings revise an old month without its earlier readings being read
     again. Only the months that the load touches are rewritten, and a `load_no` seen before changes nothing.
@@ -76,8 +76,7 @@ def apply_monthly_load(readings: DataFrame, load_no: int, folder: str) -> DataFr
     partials = partial_rollup(usable, MONTH_KEY, MONTHLY_RECIPE)
     table = UpsertTable(readings.sparkSession, folder, partials.schema, partition_by="month")
     table.apply(str(load_no), partials, _merge_months)
-    months = finish_rollup(table.read(), MONTHLY_RECIPE)
-    return months.select("site_id", month_key("month", "-").alias("month_key"), ROW_COUNT, *MONTHLY_RECIPE)
+    return table
 
 
 def incremental_monthly_rollup(
@@ -93,13 +92,17 @@ def incremental_monthly_rollup(
     is applied twice, as a retry would, and counts once.
     """
     folder = f"{output_folder(spark, output_dir)}/monthly_rollup_store"
-    hourly, received = HOURLY_READINGS.read_checked(spark, data_dir), F.col("received_at")
-    ends = [F.lit(end).cast("timestamp_ntz") for end in load_ends]
-    for load_no, (start, end) in enumerate(zip([None, *ends], [*ends, None]), start=1):
-        load = hourly if start is None else hourly.where(received >= start)
-        load = load if end is None else load.where(received < end)
-        apply_monthly_load(load, load_no, folder)
-    return apply_monthly_load(load, load_no, folder)
+    hourly = HOURLY_READINGS.read_checked(spark, data_dir)
+    loads, rest = [], hourly
+    for end in load_ends:
+        is_received = F.col("received_at") < F.lit(end).cast("timestamp_ntz")
+        loads.append(rest.where(is_received))
+        rest = hourly.where(~is_received)
+    numbered = list(enumerate([*loads, rest], start=1))
+    for load_no, load in [*numbered, numbered[-1]]:
+        table = apply_monthly_load(load, load_no, folder)
+    months = finish_rollup(table.read(), MONTHLY_RECIPE)
+    return months.select("site_id", month_key("month", "-").alias("month_key"), ROW_COUNT, *MONTHLY_RECIPE)
 
 
 def _merge_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -102,7 +102,8 @@ class ArmaLikelihood:
         plain = np.concatenate([states.reshape(count, rows, -1), tail], axis=2)
         weighted = np.concatenate([(states @ (from_state @ from_state.mT)).reshape(count, rows, -1), tail], axis=2)
         driven = (self._blocks @ (from_input @ from_state.mT)).reshape(count, width, -1)
-        inputs = ((from_input @ from_input.mT.copy()).reshape(count, -1) @ self._input_products).reshape(count, width, -1)
+        input_weights = (from_input @ from_input.mT.copy()).reshape(count, -1)
+        inputs = (input_weights @ self._input_products).reshape(count, width, width)
 
         with_loadings = weighted[:, width:] @ plain.mT
         precision = np.identity(rows - width) + with_loadings[:, :, width:]

@@ -9,19 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.functions.distributions import normal_two_sided
-from chronopanel.operators.least_squares import LeastSquares, lag_matrix
+from chronopanel.operators.least_squares import regress_on_lags
 from chronopanel.operators.per_series import Series, map_series
 from chronopanel.panel import Panel
 
 
-def _regress_on_lags(values: np.ndarray, order: int) -> tuple[LeastSquares, np.ndarray]:
-    """The fit to the series scaled to magnitude 1, and the factors that take its coefficients back."""
-    scale = np.abs(values).max()
-    lags = lag_matrix(values / scale, order)
-    fit = LeastSquares(np.column_stack([np.ones(len(lags)), lags[:, 1:]]), lags[:, 0], scale=1.0)
-    return fit, np.r_[scale, np.ones(order)]
-
-
 def fit_autoregression(df: DataFrame, panel: Panel, value: str, order: int, min_rows: int = 30) -> DataFrame:
     """Per series and term ('const', 'ar1', ...): the estimate, its z-test, and the residual variance.
 
@@ -32,7 +24,7 @@ def fit_autoregression(df: DataFrame, panel: Panel, value: str, order: int, min_
     def compute(series: Series) -> dict[str, Sequence] | None:
         if len(series[value]) < max(min_rows, order + 1):
             return None
-        fit, units = _regress_on_lags(series[value], order)
+        fit, units = regress_on_lags(series[value], order)
         if fit.is_degenerate:
             return None
         return {
@@ -63,7 +55,7 @@ def forecast_autoregressions(
         if len(values) < max(min_rows, max(orders) + 1):
             return None
         for order in orders:
-            fit, units = _regress_on_lags(values, order)
+            fit, units = regress_on_lags(values, order)
             if fit.is_singular:
                 continue
             constant, *weights = fit.estimates * units

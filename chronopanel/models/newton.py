@@ -12,6 +12,7 @@ Batched = Callable[[np.ndarray], np.ndarray]
 
 # Differences are taken over this share of a standard error, in every direction.
 _RESOLUTION = 2e-3
+_SHORTEST_LOOK = 1e-13
 _MAX_ITERATIONS = 200
 
 
@@ -52,6 +53,9 @@ def climb(loglik: Batched, admissible: Batched, start: Vantage, tolerance: float
     here = start
     for _ in range(_MAX_ITERATIONS if len(start.point) else 0):
         values = loglik(admissible(here.stencil()))
+        if here.lengths.min() < _SHORTEST_LOOK or not np.isfinite(values).all():
+            # A series without noise has no peak, and the search has run as far as the arithmetic allows.
+            break
         gradient, hessian = here.derivatives(values)
         is_resolved = np.abs(hessian.diagonal() * here.lengths**2).max() < (10 * _RESOLUTION) ** 2
         curvatures, turn = np.linalg.eigh(-hessian)
@@ -66,7 +70,7 @@ def climb(loglik: Batched, admissible: Batched, start: Vantage, tolerance: float
         steps = np.array([2 * newton, newton, newton / 2, newton / 5, *damped, *off_saddle]) @ here.axes.T
         for shrinkage in (1, 1e-1, 1e-2, 1e-3):
             trials = admissible(here.point + shrinkage * steps)
-            gains = np.nan_to_num(loglik(trials) - values[0], nan=-np.inf)
+            gains = np.nan_to_num(loglik(trials) - values[0], nan=-np.inf, posinf=-np.inf)
             if gains.max() > tolerance / 10:
                 here = here._replace(point=trials[gains.argmax()])
                 break

@@ -59,3 +59,11 @@ class LeastSquares:
     def std_errors(self) -> np.ndarray:
         """The standard errors of the coefficients."""
         return np.sqrt(self.residual_variance) * np.linalg.norm(np.linalg.inv(self._triangle), axis=1)
+
+
+def regress_on_lags(values: np.ndarray, order: int) -> tuple[LeastSquares, np.ndarray]:
+    """The regression on a constant and `order` lags, at magnitude 1, and the factors that scale its terms back."""
+    scale = np.abs(values).max()
+    lags = lag_matrix(values / scale, order)
+    fit = LeastSquares(np.column_stack([np.ones(len(lags)), lags[:, 1:]]), lags[:, 0], scale=1.0)
+    return fit, np.r_[scale, np.ones(order)]

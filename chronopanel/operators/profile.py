@@ -25,14 +25,12 @@ def per_measure(
     df: DataFrame, by: Sequence[str], measures: Sequence[str], describe: Callable[[str], Mapping[str, Column]]
 ) -> DataFrame:
     """One row per group and measure, from a single aggregation over the wide rows."""
-    aggregates = {measure: describe(measure) for measure in measures}
-    wide = df.groupBy(*by).agg(
-        *[
-            F.struct(F.lit(measure).alias("measure"), *[value.alias(name) for name, value in values.items()]).alias(measure)
-            for measure, values in aggregates.items()
-        ]
-    )
-    return wide.select(*by, F.inline(F.array(*measures)))
+
+    def summary(measure: str) -> Column:
+        aggregates = [value.alias(name) for name, value in describe(measure).items()]
+        return F.struct(F.lit(measure).alias("measure"), *aggregates).alias(measure)
+
+    return df.groupBy(*by).agg(*map(summary, measures)).select(*by, F.inline(F.array(*measures)))
 
 
 def count_nulls(df: DataFrame) -> DataFrame:
@@ -165,13 +163,10 @@ def exact_profile(df: DataFrame, measures: Sequence[str], block_rows: int = BLOC
     skewness = F.try_divide(size * F.col("_sum3"), (size - 1) * (size - 2) * variance**1.5)
     peakedness = F.try_divide(size * (size + 1) * F.col("_sum4"), (size - 1) * variance**2)
     kurtosis = F.try_divide(peakedness - 3 * (size - 1) ** 2, (size - 2) * (size - 3))
-    return totals.join(F.broadcast(shape), "measure", "left").select(
-        *["measure", "n", "n_unusable", "n_distinct", "n_zero", "mean"],
-        F.sqrt(variance).alias("std"),
-        *["min_value", *QUANTILES, "max_value"],
-        skewness.alias("skewness"),
-        kurtosis.alias("kurtosis"),
-    )
+    moments = {"std": F.sqrt(variance), "skewness": skewness, "kurtosis": kurtosis}
+    profile = totals.join(F.broadcast(shape), "measure", "left").withColumns(moments)
+    statistics = ["mean", "std", "min_value", *QUANTILES, "max_value", "skewness", "kurtosis"]
+    return profile.select("measure", "n", "n_unusable", "n_distinct", "n_zero", *statistics)
 
 
 def duplicate_row_count(df: DataFrame, identity: Sequence[str] | None = None) -> Column:

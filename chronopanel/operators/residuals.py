@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from chronopanel.functions.aggregates import correlation, is_constant, series_length
 from chronopanel.functions.distributions import chi_squared_tail, normal_density, normal_quantile
 from chronopanel.functions.values import is_flat
+from chronopanel.operators.least_squares import regress_on_lags, varies
+from chronopanel.operators.per_series import Series, summarise_series
 from chronopanel.panel import Panel
 
 MIN_ERRORS = 4
@@ -63,19 +65,27 @@ def jarque_bera(df: DataFrame, panel: Panel, error: str) -> DataFrame:
     )
 
 
-def arch(df: DataFrame, panel: Panel, error: str) -> DataFrame:
-    """Engle's test of whether a large error makes the next one large too."""
-    return (
-        df.withColumn("_square", F.col(error) * F.col(error))
-        .withColumn("_previous", F.lag("_square").over(panel.forward))
-        .groupBy(*panel.keys)
-        .agg(
-            series_length().alias("n"),
-            F.when(_is_testable(error), correlation("_square", "_previous") ** 2).alias("r_squared"),
-        )
-        .withColumn("statistic", (F.col("n") - 1) * F.col("r_squared"))
-        .withColumn("p_value", chi_squared_tail(F.col("statistic"), F.lit(1)))
-    )
+def arch(df: DataFrame, panel: Panel, error: str, lags: int = 1) -> DataFrame:
+    """Engle's test of whether large errors follow large errors, by regressing their squares on `lags` earlier ones."""
+    squares = df.withColumn("_square", F.col(error) * F.col(error))
+
+    def regress(series: Series) -> dict[str, float]:
+        values = series["_square"]
+        if len(values) < MIN_ERRORS + lags or not varies(values[lags:]):
+            return {"n": len(values)}
+        fit, _ = regress_on_lags(values, lags)
+        _, total, *_, unexplained = fit.nested_residual_sums
+        return {"n": len(values), "r_squared": None if fit.is_singular else 1 - unexplained / total}
+
+    if lags == 1:
+        # With one regressor, R squared is a squared correlation, which needs no Python.
+        r_squared = F.when(_is_testable(error), correlation("_square", "_previous") ** 2)
+        pairs = squares.withColumn("_previous", F.lag("_square").over(panel.forward))
+        fits = pairs.groupBy(*panel.keys).agg(series_length().alias("n"), r_squared.alias("r_squared"))
+    else:
+        fits = summarise_series(squares, panel, ["_square"], regress, "n int, r_squared double")
+    statistic = (F.col("n") - lags) * F.col("r_squared")
+    return fits.withColumns({"statistic": statistic, "p_value": chi_squared_tail(statistic, F.lit(lags))})
 
 
 def variance_ratio(df: DataFrame, panel: Panel, error: str) -> DataFrame:
@@ -117,12 +127,12 @@ def error_density(df: DataFrame, panel: Panel, error: str, reach: int = 16, spac
     The grid has `reach` points on each side of zero. The two outer bins also take everything beyond them,
     and the bandwidth follows Scott's rule.
     """
-    nearest = F.floor(F.col("z") / spacing + 0.5)
+    nearest = F.greatest(F.least(F.floor(F.col("z") / spacing + 0.5), F.lit(reach)), F.lit(-reach))
     grid_value, bandwidth = F.col("grid_no") * spacing, F.col("_bandwidth")
     kernel = normal_density((grid_value - F.col("z")) / bandwidth) / bandwidth
     return (
         _standardised(df, panel, error)
-        .withColumns({"_bandwidth": F.col("n") ** -0.2, "_bin": F.greatest(F.least(nearest, F.lit(reach)), F.lit(-reach))})
+        .withColumns({"_bandwidth": F.col("n") ** -0.2, "_bin": nearest})
         .withColumn("grid_no", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
         .groupBy(*panel.keys, "grid_no")
         .agg(F.avg(kernel).alias("kernel_density"), F.count_if(F.col("_bin") == F.col("grid_no")).alias("n_in_bin"))

@@ -42,9 +42,13 @@ def direction_hits(scored: DataFrame, by: Sequence[str], base: str) -> DataFrame
     return hits.withColumn("mda", F.col("n_hits") / F.col("n"))
 
 
-def place_by(score: str, within: Sequence[str], ties: Sequence[str]) -> Column:
-    """Places from 1 by ascending score, nulls last. Scores that differ only by summation order are ties."""
-    return F.row_number().over(Window.partitionBy(*within).orderBy(F.round(score, 10).asc_nulls_last(), *ties))
+def with_places(df: DataFrame, score: str, within: Sequence[str], ties: Sequence[str]) -> DataFrame:
+    """Add `place`, from 1 by ascending score, nulls last.
+
+    Scores are cut to twelve decimals, so that those which differ only by the order of summation are ties.
+    """
+    best_first = Window.partitionBy(*within).orderBy(F.asc_nulls_last(score), *ties)
+    return df.withColumn(score, F.round(score, 12)).withColumn("place", F.row_number().over(best_first))
 
 
 def leaderboard(forecasts: DataFrame, keys: Sequence[str], case: Sequence[str]) -> DataFrame:
@@ -55,15 +59,16 @@ def leaderboard(forecasts: DataFrame, keys: Sequence[str], case: Sequence[str])
     the rows where all models do.
     """
     actual = F.nullif("actual", F.lit(0.0))
+    scores = {"n_cases": F.count(actual), "mae": mae(actual, "yhat"), "mape": mape(actual, "yhat")}
     by_turnout = (
         forecasts.withColumn("_turnout", F.count("*").over(Window.partitionBy(*keys, *case)))
         .groupBy(*keys, "model", "_turnout")
-        .agg(F.count(actual).alias("n_cases"), mae(actual, "yhat").alias("mae"), mape(actual, "yhat").alias("mape"))
+        .agg(*[score.alias(name) for name, score in scores.items()])
     )
     whole = Window.partitionBy(*keys)
-    return (
+    common = (
         by_turnout.withColumn("_model_no", F.dense_rank().over(whole.orderBy("model")))
         .withColumn("_models", F.max("_model_no").over(whole))
         .where((F.col("_turnout") == F.col("_models")) & (F.col("n_cases") > 0))
-        .select(*keys, "model", "n_cases", "mae", "mape", place_by("mape", keys, ["model"]).alias("place"))
     )
+    return with_places(common.select(*keys, "model", *scores), "mape", keys, ["model"])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chronopanel.functions.values import is_flat, is_negligible, offset_log
+from chronopanel.functions.values import CONSTANT_RANGE, is_flat, is_negligible, offset_log
 from chronopanel.operators.gaps import interpolate
 from chronopanel.panel import Panel
 
@@ -42,10 +42,11 @@ def difference(value: str, order: WindowSpec, lag: int = 1) -> Column:
 def relative_change(value: str, order: WindowSpec) -> Column:
     """The change from the previous row as a share of it, after carrying values forward over nulls.
 
-    Null where there is no earlier value or that value is zero.
+    Null where there is no earlier value or that value is zero. Rounding noise counts as no change.
     """
     base = F.last(value, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return F.when(~is_negligible(base), F.try_divide(F.coalesce(value, base), base) - 1)
+    change = F.when(~is_negligible(base), F.try_divide(F.coalesce(value, base), base) - 1)
+    return F.when(F.abs(change) < CONSTANT_RANGE, 0.0).otherwise(change)
 
 
 def log_offset(value: str, panel: Panel) -> Column:

@@ -60,10 +60,11 @@ FROM statistics
 """
 
 PERIODOGRAM = f"""
-WITH {_CENTRED}
+WITH {_CENTRED},
+terms AS (SELECT *, unnest(range(1, n // 2 + 1))::INT AS k FROM centred)
 SELECT site_id, k, k / n AS frequency, n / k AS period_days,
     if(2 * k = n, 1, 2) * (sum(e * cos(angle)) ** 2 + sum(e * sin(angle)) ** 2) / n AS density
-FROM (SELECT *, 2 * pi() * (k * t % n) / n AS angle FROM (SELECT *, unnest(range(1, n // 2 + 1))::INT AS k FROM centred))
+FROM (SELECT *, 2 * pi() * (k * t % n) / n AS angle FROM terms)
 GROUP BY site_id, n, k
 """
 

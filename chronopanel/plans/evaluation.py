@@ -1,4 +1,4 @@
-"""Queries that judge the forecasts bought from outside providers."""
+"""Queries that score the forecasts bought from outside providers."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronopanel.functions.values import NEGLIGIBLE, finite, is_finite
 from chronopanel.operators import residuals, scoring
 from chronopanel.plans.series import (
+    FORECAST_KEY,
     MODEL_ERRORS,
     TARGET,
     actuals,
@@ -46,10 +47,9 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_actual_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast that counts beside what happened, with its error and whether its interval held."""
     is_inside = F.col("actual").between(F.col("yhat_lower") - NEGLIGIBLE, F.col("yhat_upper") + NEGLIGIBLE)
-    return scored_forecasts(*_tables(spark, data_dir)).select(
-        *["forecast_id", "site_id", "model", "cutoff_date", "target_date", "lead_days", "yhat", "actual", "error"],
-        F.when(is_finite("yhat_lower") & is_finite("yhat_upper"), is_inside).alias("is_covered"),
-    )
+    is_covered = F.when(is_finite("yhat_lower") & is_finite("yhat_upper"), is_inside).alias("is_covered")
+    scored = scored_forecasts(*_tables(spark, data_dir))
+    return scored.select("forecast_id", *FORECAST_KEY, "lead_days", "yhat", "actual", "error", is_covered)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ history AS (
         unnest([obs_date, {WEEK_END}, last_day(obs_date)]) AS period_end
     FROM site_days
 ),
-steps AS (SELECT site_id, freq, max(period_end) AS last_end, unnest(range(1, 16))::INT AS step FROM history GROUP BY 1, 2)
+steps AS (
+    SELECT site_id, freq, max(period_end) AS last_end, unnest(range(1, 16))::INT AS step FROM history GROUP BY 1, 2
+)
 SELECT *, 0 AS step FROM history
 UNION ALL
 SELECT site_id, freq,

@@ -34,10 +34,10 @@ def calendar(table: str, keys: str = "site_id", time: str = "obs_date", days: in
 
 def interpolated(column: str, keys: str = "site_id", position: str = "(obs_date - DATE '1970-01-01')") -> str:
     """`column` with inner gaps filled linearly and trailing gaps filled by the last value."""
-    window = f"PARTITION BY {keys} ORDER BY {position} ROWS BETWEEN"
-    known = f"CASE WHEN {column} IS NOT NULL THEN {position} END"
-    x0, t0 = (f"last_value({e} IGNORE NULLS) OVER ({window} UNBOUNDED PRECEDING AND CURRENT ROW)" for e in (column, known))
-    x1, t1 = (f"first_value({e} IGNORE NULLS) OVER ({window} CURRENT ROW AND UNBOUNDED FOLLOWING)" for e in (column, known))
+    order = f"PARTITION BY {keys} ORDER BY {position}"
+    known = [column, f"CASE WHEN {column} IS NOT NULL THEN {position} END"]
+    x0, t0 = (f"last_value({value} IGNORE NULLS) OVER ({order})" for value in known)
+    x1, t1 = (f"last_value({value} IGNORE NULLS) OVER ({order} DESC)" for value in known)
     return f"coalesce({column}, {x0} + ({x1} - {x0}) * ({position} - {t0}) / ({t1} - {t0}), {x0})"
 
 
@@ -137,7 +137,9 @@ def decomposition(table: str, keys: str, period: int, remove: str) -> str:
     return f"""
     WITH trended AS (
         SELECT *, (row_number() OVER w - 1) % {period} AS phase,
-            CASE WHEN count(*) OVER centred = {2 * half + 1} THEN (sum(x) OVER centred - {outer_halves}) / {period} END AS trend
+            CASE WHEN count(*) OVER centred = {2 * half + 1}
+                THEN (sum(x) OVER centred - {outer_halves}) / {period}
+            END AS trend
         FROM {table}
         WINDOW w AS (PARTITION BY {keys} ORDER BY obs_date),
             centred AS (PARTITION BY {keys} ORDER BY obs_date ROWS BETWEEN {half} PRECEDING AND {half} FOLLOWING)

@@ -8,7 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chronopanel.sources.storage import exists, is_touched, list_names, read_table, replace_partitions, touch, write_table
+from chronopanel.sources.storage import (
+    exists,
+    is_touched,
+    list_names,
+    read_table,
+    replace_partitions,
+    touch,
+    write_table,
+)
 
 # Takes the stored rows of the partitions that a load touches and the load; gives their new content.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]

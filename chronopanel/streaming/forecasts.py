@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chronopanel.functions.values import is_finite
 from chronopanel.operators.scoring import accuracy
 from chronopanel.plans.series import FORECAST_KEY, actuals, labelled, latest_issues
-from chronopanel.sources.storage import materialize, output_folder
+from chronopanel.sources.storage import output_folder
 from chronopanel.sources.tables import DAILY_READINGS, ISSUED_FORECASTS
 from chronopanel.streaming.runner import FILES_PER_BATCH, upsert_stream
 
@@ -24,11 +24,14 @@ def stream_forecast_errors(
     """Score forecasts against the stored readings as they arrive; return the errors per model and lead time.
 
     `scored_forecasts` keeps the last issue of each forecast beside its actual. A newer issue replaces it and an older
-    one is ignored, so a superseded forecast leaves no trace in the scores, whenever it arrives.
+    one is ignored, so a superseded forecast leaves no trace in the scores, whenever it arrives. A batch reads only
+    the readings of the dates that it forecasts.
     """
-    observed = materialize(actuals(DAILY_READINGS.read_checked(spark, data_dir)))
+    daily = DAILY_READINGS.read_checked(spark, data_dir)
 
     def score(batch: DataFrame) -> DataFrame:
+        first, last = batch.agg(F.min("target_date"), F.max("target_date")).first()
+        observed = actuals(daily.where(F.col("obs_date").between(first, last)))
         issues = latest_issues(labelled(batch)).select(*FORECAST_KEY, "issued_at", "forecast_id", "yhat")
         scored = issues.join(observed, ["site_id", "target_date"], "left")
         return scored.withColumn("month", F.trunc("cutoff_date", "month"))

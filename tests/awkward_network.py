@@ -4,7 +4,7 @@ All of it is made up for the tests, the deliberately corrupted upload lines incl
 """
 
 from datetime import date, datetime, timedelta
-from itertools import count
+from itertools import count, product
 from math import inf, nan
 from pathlib import Path
 
@@ -91,8 +91,8 @@ def _hourly_rows(rng: np.random.Generator, daily: list[dict]) -> list[dict]:
         day = row["obs_date"]
         parts = {"obs_year": day.year, "obs_month": day.month, "obs_day": day.day} if day else {}
         received = datetime.combine(day or LAST_DAY, datetime.min.time()) + timedelta(rng.exponential(20))
-        hour = int(rng.integers(24))
-        return {**row, **parts, "reading_id": next(ids), "device_id": 1, "obs_hour": hour, "received_at": received, **fixed}
+        parts["obs_hour"] = int(rng.integers(24))
+        return {**row, **parts, "reading_id": next(ids), "device_id": 1, "received_at": received, **fixed}
 
     impossible = [
         {"obs_month": 2, "obs_day": 30},
@@ -119,6 +119,8 @@ def _hourly_rows(rng: np.random.Generator, daily: list[dict]) -> list[dict]:
 
 def _upload_rows() -> list[dict]:
     good = "2015-12-01;4;1;2;3;44.5;-5;60;7;8;0.0;0"
+    bad_dates = ["2015-02-30", "2015-12-1", "01/12/2015", "NA", '" 2015-12-01"']
+    bad_numbers = ["44,5", "4e1", "+4", ".5", "5.", "na", "4 4", '"4', '""4""', "\t4", "\N{ARABIC-INDIC DIGIT FOUR}"]
     texts = [
         "obs_date;season;" + ";".join(tables.DAILY_MEASURES),
         good,
@@ -129,9 +131,9 @@ def _upload_rows() -> list[dict]:
         "",
         good + ";",
         good.rpartition(";")[0],
-        "﻿" + good,
-        *[good.replace("2015-12-01", text) for text in ("2015-02-30", "2015-12-1", "01/12/2015", "NA", '" 2015-12-01"')],
-        *[good.replace("44.5", text) for text in ("44,5", "4e1", "+4", ".5", "5.", "na", "4 4", '"4', '""4""', "\t4", "٤")],
+        "\ufeff" + good,
+        *[good.replace("2015-12-01", text) for text in bad_dates],
+        *[good.replace("44.5", text) for text in bad_numbers],
         *[good.replace(";4;", text) for text in (";44;", ";-4;", ";4.0;")],
         good + "\n",
     ]
@@ -169,10 +171,10 @@ def _forecast_rows(rng: np.random.Generator) -> list[dict]:
             **fixed,
         }
 
-    cutoffs = _days(36)
+    cutoffs, contests = _days(36), product((ORDINARY, CROSSING_ZERO), ("Arima", "net"))
     grid = [(cutoff, lead) for cutoff in cutoffs for lead in (1, 3)]
     return [
-        *[forecast(site, model, *case) for site in (ORDINARY, CROSSING_ZERO) for model in ("Arima", "net") for case in grid],
+        *[forecast(site, model, *case) for site, model in contests for case in grid],
         *[forecast(ORDINARY, "ARIMA", *case) for case in grid[::5]],
         *[forecast(ORDINARY, "arima", *case, hour=5) for case in grid[::7]],
         *[forecast(ORDINARY, "NET", *case, hour=9, yhat=bad) for case, bad in zip(grid, (nan, None, inf))],
@@ -214,7 +216,12 @@ def write_awkward_network(folder: Path) -> None:
     rng = np.random.default_rng(7)
     daily = _daily_rows(rng)
     countries = {ORDINARY: "XA", STUCK: "XA", CROSSING_ZERO: "xa", LATE: "XB", NO_COUNTRY: None, 50: "XA"}
-    holidays = [("XA", 12, 25, "Midwinter"), ("XA", 12, 25, "Émile's day"), ("XA", 5, 1, "Labour"), ("XB", 12, 26, "Rest")]
+    holidays = [
+        ("XA", 12, 25, "Midwinter"),
+        ("XA", 12, 25, "Émile's day"),
+        ("XA", 5, 1, "Labour"),
+        ("XB", 12, 26, "Rest"),
+    ]
     interventions = [
         (ORDINARY, " Step ", date(2012, 6, 1)),
         (ORDINARY, "STEP", date(2012, 6, 1)),

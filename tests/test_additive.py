@@ -23,7 +23,8 @@ def site_days(data_dir: str, value: str = "avg(pm_centre)", usable: str = "true"
     sql = f"""
         SELECT *, obs_date - DATE '1970-01-01' AS day
         FROM (
-            SELECT site_id, obs_date, {value} AS x FROM daily_readings WHERE isfinite(pm_centre) AND {usable} GROUP BY ALL
+            SELECT site_id, obs_date, {value} AS x
+            FROM daily_readings WHERE isfinite(pm_centre) AND {usable} GROUP BY ALL
         ) JOIN ({features_sql.HOLIDAY_FEATURES}) USING (site_id, obs_date)"""
     return grouped(run_sql(sql, data_dir), "site_id", "obs_date")
 
@@ -53,7 +54,9 @@ def test_planted_effects_are_recovered(spark):
     )
     schema = "name string, day date, y double, wind double, feasts array<string>, closures array<string>, bends boolean"
     series = spark.createDataFrame(rows.to_dict("records"), schema)
-    model = Additive(changepoint_flag="bends", holidays="feasts", regressors=("wind",), events="closures", allow_drift=True)
+    model = Additive(
+        changepoint_flag="bends", holidays="feasts", regressors=("wind",), events="closures", allow_drift=True
+    )
     models = model.fit(series, Panel(("name",), "day"), "y")
 
     (bend,), (feast,) = models.changepoints().collect(), models.holiday_effects().collect()
@@ -84,7 +87,8 @@ def test_forecast_components(spark, data_dir):
     for site, rows in results.items():
         parts = [rows.trend, rows.yearly, rows.weekly, rows.holidays]
         assert_allclose(parts, slow_components(days[site], days[site], 20, 0.05), atol=0.005 * days[site].x.std())
-        assert_allclose([rows.actual, rows.additive_terms, rows.yhat], [days[site].x, sum(parts[1:]), sum(parts)], atol=1e-9)
+        totals = [days[site].x, sum(parts[1:]), sum(parts)]
+        assert_allclose([rows.actual, rows.additive_terms, rows.yhat], totals, atol=1e-9)
         assert rows.weekly.nunique() == 7
         assert list(rows.holidays != 0) == [len(names) > 0 for names in days[site].holiday_names]
 
@@ -98,7 +102,8 @@ def test_backtest_additive(spark, data_dir):
             if not len(test) or not is_fit_for(train.x, 730):
                 assert set(row[5:]) == {None}
                 continue
-            assert_allclose(row.predictions, slow_components(train, test, 30, 0.5).sum(axis=0), atol=0.005 * train.x.std())
+            expected = slow_components(train, test, 30, 0.5).sum(axis=0)
+            assert_allclose(row.predictions, expected, atol=0.005 * train.x.std())
             assert_allclose([row.mae, row.rmse, row.mape], scores(np.exp(test.x.to_numpy()), np.exp(row.predictions)))
     assert not results
 
@@ -118,7 +123,8 @@ def test_trend_changepoints(spark, data_dir):
         trend, *_ = textbook.additive_mode(known, values, [[]] * len(known), knots, 0.05)(knots, [[]] * len(knots))
         assert_allclose(rows.trend, trend, atol=0.005 * values.std())
         slope_after = (rows.slope_before + rows.slope_change)[:-1]
-        assert_allclose([slope_after, slope_after], [rows.slope_before[1:], np.diff(rows.trend) / np.diff(knots)], atol=1e-10)
+        assert_allclose(slope_after, rows.slope_before[1:], atol=1e-10)
+        assert_allclose(slope_after, np.diff(rows.trend) / np.diff(knots), atol=1e-10)
 
 
 @pytest.mark.parametrize(("grain", "rule"), [("day", "D"), ("week", "W-MON"), ("month", "ME")])

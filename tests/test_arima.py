@@ -103,6 +103,14 @@ def test_constant_and_repeated_regressors_get_no_slope():
     assert list(np.isnan(fit.std_errors())) == [True, False, True, False, False]
 
 
+@pytest.mark.parametrize("order", [modelling.WEEKLY_ORDER, modelling.DAILY_ORDER, modelling.AIRLINE_ORDER])
+@pytest.mark.parametrize("pattern", [5 + 0.37 * np.arange(130), 3.0 + np.arange(130) % 2], ids=["line", "zigzag"])
+def test_a_series_without_noise_is_simply_continued(order, pattern):
+    with np.errstate(all="ignore"):
+        mean, deviation = ArimaFit(order, pattern[:120], np.empty((0, 130))).forecast()
+    assert_allclose([mean, deviation], [pattern[120:], np.zeros(10)], atol=0.01)
+
+
 @pytest.mark.parametrize("bad", [{"p": -1}, {"seasonal_q": 1}, {"trend": "x"}])
 def test_impossible_orders_are_refused(bad):
     with pytest.raises(ValueError):
@@ -163,8 +171,11 @@ def test_weekly_sarima_forecast(spark, data_dir):
         (params,) = rows[["ar1", "ma1", "seasonal_ar1", "sigma2"]].drop_duplicates().to_numpy()
         assert np.abs(params[:3]).max() <= 1
         assert list(rows.week_end) == [weeks[site].obs_date.max() + timedelta(weeks=step) for step in range(1, 101)]
-        changes = np.diff(values)
-        assert_at_a_peak(lambda at: textbook.arma_loglik(changes, *weekly_polynomials(*at[:3]), at[3]), params, len(values))
+
+        def loglik(at, values=values):
+            return textbook.arma_loglik(np.diff(values), *weekly_polynomials(*at[:3]), at[3])
+
+        assert_at_a_peak(loglik, params, len(values))
         mean, deviation = textbook.arima_forecast(values, 1, *weekly_polynomials(*params[:3]), params[3], 100)
         expected = [mean, mean - 1.959964 * deviation, mean + 1.959964 * deviation]
         assert_allclose([rows.yhat, rows.yhat_lower, rows.yhat_upper], expected, atol=1e-4 * values.std())
@@ -262,8 +273,8 @@ def test_arima_residual_report(spark, awkward_dir, tmp_path):
     assert tests.keys() == {site for site, rows in days.items() if is_fit_for(rows.y, 60)}
     stored = grouped(spark.read.parquet(str(tmp_path / "arima_residuals/residuals")), "site_id", "obs_date")
     for site, row in tests.items():
-        params = ArimaFit(ArimaOrder(1, 1, 2), days[site].y.to_numpy(), days[site][["damp", "rain"]].to_numpy().T).estimates
-        unexplained, *model = daily_model(days[site], params)
+        fit = ArimaFit(ArimaOrder(1, 1, 2), days[site].y.to_numpy(), days[site][["damp", "rain"]].to_numpy().T)
+        unexplained, *model = daily_model(days[site], fit.estimates)
         errors, _ = textbook.arma_innovations(np.diff(unexplained), *model)
         assert_allclose(stored[site].standardised, errors, atol=0.01)
         expected = [formula(errors) for formula in (textbook.jarque_bera, textbook.ljung_box, textbook.arch)]
@@ -309,7 +320,8 @@ def test_forecasts_at_each_order_of_differencing(d):
     values = np.random.default_rng(d).normal(size=80).cumsum()
     fit = ArimaFit(ArimaOrder(2, d, 1), values, np.empty((0, 90)))
     ar1, ar2, ma1, sigma2 = fit.estimates
-    assert_allclose(fit.forecast(), textbook.arima_forecast(values, d, [1, -ar1, -ar2], [1, ma1], sigma2, 10), atol=1e-7)
+    expected = textbook.arima_forecast(values, d, [1, -ar1, -ar2], [1, ma1], sigma2, 10)
+    assert_allclose(fit.forecast(), expected, atol=1e-7)
 
 
 def lagged(values: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -323,7 +335,8 @@ def test_autoregression_fit(spark, data_dir):
     results = grouped(modelling.autoregression_fit(spark, data_dir), "site_id", "term")
     assert results.keys() == {site for site, fit in fits.items() if fit}
     for site, rows in results.items():
-        rows, (estimates, errors, squares) = rows.set_index("term").loc[["const", "ar1", "ar2", "ar3", "ar4"]], fits[site]
+        rows = rows.set_index("term").loc[["const", "ar1", "ar2", "ar3", "ar4"]]
+        estimates, errors, squares = fits[site]
         p_values = [math.erfc(abs(z) / math.sqrt(2)) for z in estimates / errors]
         expected = [estimates, errors, estimates / errors, p_values]
         assert_allclose([rows.estimate, rows.std_error, rows.z, rows.p_value], expected, atol=1e-8)

@@ -15,8 +15,8 @@ def test_a_hot_key_in_a_single_instant_is_spread_over_ordered_blocks(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
     rows = spark.range(300_000).select(key.alias("key"), F.lit(0).alias("time"), "id")
     blocks = cut_into_blocks(rows, ["key"], ["time", "id"], block_rows=1000).rows
-    summary = blocks.groupBy("key", BLOCK).agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
-    sizes = summary.toPandas().sort_values(BLOCK)
+    extents = F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")
+    sizes = blocks.groupBy("key", BLOCK).agg(*extents).toPandas().sort_values(BLOCK)
     hot = sizes[sizes.key == -1]
     assert sizes.n.sum() == 300_000 and sizes.n.max() < 10_000 and len(hot) > 50
     assert (hot.high.to_numpy()[:-1] < hot.low.to_numpy()[1:]).all()

@@ -138,7 +138,8 @@ def test_pearson_test(spark, data_dir):
         else:
             r = np.corrcoef(a, b)[0, 1]
             t = r * math.sqrt((len(a) - 2) / (1 - r * r))
-            assert_allclose([row.r, row.t_ratio, row.p_value], [r, t, textbook.student_two_sided(t, len(a) - 2)], atol=1e-8)
+            p_value = textbook.student_two_sided(t, len(a) - 2)
+            assert_allclose([row.r, row.t_ratio, row.p_value], [r, t, p_value], atol=1e-8)
 
 
 def test_series_analysis_report(spark, data_dir, daily):
@@ -198,7 +199,8 @@ def test_ljung_box_and_arch_tests(spark, data_dir, errors):
     for key, values in errors.items():
         lags = math.ceil(math.log(len(values)))
         assert (portmanteau[key].n, portmanteau[key].n_lags) == (len(values), lags)
-        for row, formula, degrees in ((portmanteau[key], textbook.ljung_box, lags), (clustering[key], textbook.arch, 1)):
+        cases = [(portmanteau[key], textbook.ljung_box, lags), (clustering[key], textbook.arch, 1)]
+        for row, formula, degrees in cases:
             if len(values) < 4 or not varies(values):
                 assert (row.statistic, row.p_value) == (None, None)
             else:

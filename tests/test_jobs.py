@@ -51,7 +51,8 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 def test_a_table_that_departs_from_its_schema_is_refused(spark, tiny_dir, tmp_path):
     altered = DAILY_READINGS.read(spark, tiny_dir).drop("humidity").withColumn("season", F.lit("spring"))
     altered.write.parquet(DAILY_READINGS.path(str(tmp_path)))
-    with pytest.raises(SchemaMismatch, match="season should be int but is string; humidity should be double but is absent"):
+    problems = "season should be int but is string; humidity should be double but is absent"
+    with pytest.raises(SchemaMismatch, match=problems):
         exports.daily_modelling_table(spark, str(tmp_path))
 
 
@@ -143,7 +144,8 @@ def test_a_rerun_replaces_only_the_report_of_its_measure(spark, tiny_dir, tmp_pa
     kept, replaced = (files_in(tmp_path / "analysis" / measure) for measure in ("temperature", "pm_centre"))
     reports.series_analysis_report(spark, tiny_dir, str(tmp_path))
     assert files_in(tmp_path) & (kept | replaced) == kept
-    assert tables_in(tmp_path / "analysis/pm_centre") == {"status", "autocorrelations", "unit_root", "moving_statistics"}
+    tables = {"status", "autocorrelations", "unit_root", "moving_statistics"}
+    assert tables_in(tmp_path / "analysis/pm_centre") == tables
     with pytest.raises(ValueError, match="unknown measure"):
         reports.series_analysis_report(spark, tiny_dir, measure="../elsewhere")
 

@@ -1,7 +1,7 @@
 """The models that learn from all sites together: the recurrent network and the random forest."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -16,6 +16,8 @@ from chronopanel.models.lstm_cell import LstmCell
 from chronopanel.operators.sequences import WindowLayout, prepare_features
 from chronopanel.plans import features, modelling, series_sql
 from chronopanel.plans.series import SEQUENCE_FEATURES, WEATHER
+from chronopanel.sources.tables import DAILY_READINGS
+from tests.awkward_network import write_rows
 from tests.comparison import grouped, rows_by, run_sql
 
 WAVES = Panel(("name",), "day")
@@ -97,19 +99,25 @@ def test_training_uses_every_window_and_stops_without_progress(spark, waves, tmp
     assert_allclose(history.train_loss, np.mean((trained.label - trained.prediction) ** 2), rtol=1e-6)
 
 
-def test_training_needs_validation_windows(spark, waves, tmp_path):
-    network = replace(SMALL_NETWORK, layout=replace(SMALL_NETWORK.layout, training_rows=1000))
-    assert network.train(waves, WAVES, str(tmp_path)).count() == 0
+def test_without_validation_windows_there_are_predictions_but_no_validated_epochs(spark, tmp_path):
+    days = [date(2010, 1, 1) + timedelta(place) for place in range(1110)]
+    rows = [{"site_id": 1, "obs_date": day, "pm_centre": float(day.month)} for day in days]
+    write_rows(tmp_path / "daily_readings.parquet", DAILY_READINGS, rows)
+    assert sequence_model.lstm_train(spark, str(tmp_path), str(tmp_path)).count() == 0
+    scores = sequence_model.lstm_score(spark, str(tmp_path), str(tmp_path)).toPandas()
+    assert len(scores) == 10 and ((scores.label - scores.prediction).abs() < scores.label.abs()).all()
 
 
 def test_sequence_windows(spark, awkward_dir):
-    windows = features.sequence_windows(spark, awkward_dir).toArrow().sort_by([("site_id", "ascending"), ("window_no", "ascending")])
+    order = [("site_id", "ascending"), ("window_no", "ascending")]
+    windows = features.sequence_windows(spark, awkward_dir).toArrow().sort_by(order)
     inputs = windows["inputs"].combine_chunks().flatten().flatten().to_numpy().reshape(-1, 166, 6)
-    expected = [(site, days, i) for site, days in standardised_days(awkward_dir).items() for i in range(len(days) - 1100)]
-    assert_allclose(inputs, [days.to_numpy()[i : i + 991 : 6, :6] for _, days, i in expected], atol=1e-9)
-    assert_allclose(windows["label"], [days.pm_centre.iloc[i + 1100] for _, days, i in expected], atol=1e-9)
+    starts = [(site, days, i) for site, days in standardised_days(awkward_dir).items() for i in range(len(days) - 1100)]
+    assert_allclose(inputs, [days.to_numpy()[i : i + 991 : 6, :6] for _, days, i in starts], atol=1e-9)
+    assert_allclose(windows["label"], [days.pm_centre.iloc[i + 1100] for _, days, i in starts], atol=1e-9)
     assert [tuple(row.values()) for row in windows.drop_columns(["inputs", "label"]).to_pylist()] == [
-        (site, i, days.index[i], days.index[i + 1100], "train" if i < 1031 else "validation") for site, days, i in expected
+        (site, i, days.index[i], days.index[i + 1100], "train" if i < 1031 else "validation")
+        for site, days, i in starts
     ]
 
 

@@ -33,7 +33,7 @@ def daily(spark, **series):
 
 
 def in_order(df, column="x"):
-    return [row[0] for row in df.withColumn("result", values.as_column(column)).orderBy("name", "day").select("result").collect()]
+    return [row.result for row in df.withColumn("result", values.as_column(column)).orderBy("name", "day").collect()]
 
 
 def evaluate(spark, *columns):
@@ -79,7 +79,8 @@ def test_weekends_can_be_folded_into_friday(spark):
 
 
 def test_value_functions(spark):
-    assert evaluate(spark, *[values.presence_flag(F.lit(x).cast("double")) for x in (0.1, 0, -1, None, math.nan)]) == [1, 0, 0, 0, 0]
+    flags = [values.presence_flag(F.lit(x).cast("double")) for x in (0.1, 0, -1, None, math.nan)]
+    assert evaluate(spark, *flags) == [1, 0, 0, 0, 0]
     assert evaluate(spark, values.shifted_sqrt(F.lit(-1), 50), values.shifted_sqrt(F.lit(-51), 50)) == [7, None]
     assert evaluate(spark, values.undo_offset_log(values.offset_log(F.lit(3), 1), 1)) == [pytest.approx(3)]
     powers = [values.yeo_johnson(F.lit(x), F.lit(power)) for x, power in [(3, 0), (-3, 2), (3, 0.5), (-3, 1)]]
@@ -184,11 +185,22 @@ def test_a_perfect_correlation_has_no_t_ratio(spark):
 
 def test_cross_correlation_peaks_at_a_planted_lead(spark):
     series = daily(spark, a=np.random.default_rng(0).normal(size=303).tolist())
-    lags = cross_correlation(series.withColumn("echo", F.lag("x", 3).over(PANEL.forward)), PANEL, "echo", "x").toPandas()
+    echoed = series.withColumn("echo", F.lag("x", 3).over(PANEL.forward))
+    lags = cross_correlation(echoed, PANEL, "echo", "x").toPandas()
     assert list(lags.lag_no) == list(range(-30, 31))
     assert lags.lag_no[lags.correlation.idxmax()] == 3
 
 
+def test_arch_test_with_several_lags(spark):
+    noise = np.random.default_rng(0).normal(size=100)
+    squares = noise**2
+    *_, unexplained = textbook.ols(np.column_stack([np.ones(98), squares[1:-1], squares[:-2]]), squares[2:])
+    statistic = 98 - unexplained / squares[2:].var()
+    results = rows_by(residuals.arch(daily(spark, a=noise.tolist(), b=[1.0, -1.0] * 9), PANEL, "x", lags=2), "name")
+    assert_allclose([results["a"].statistic, results["a"].p_value], [statistic, math.exp(-statistic / 2)])
+    assert results["b"][1:] == (18, None, None, None)
+
+
 def test_correlogram_and_ljung_box_options(spark):
     noise = np.random.default_rng(0).normal(size=100)
     series, r = daily(spark, a=noise.tolist()), textbook.acf(noise, 20)
