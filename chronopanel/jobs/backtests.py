@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chronopanel.functions.aggregates import error_scores, series_length
 from chronopanel.models.additive import Additive
 from chronopanel.models.arima import Arima, predict_candidates
-from chronopanel.models.arima_series import ArimaOrder
+from chronopanel.models.arima_order import ArimaOrder
 from chronopanel.models.validation import (
     FORECAST_COLUMNS,
     Forecaster,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chronopanel.functions.values import presence_flag
 from chronopanel.models.additive import YEARLY, Additive
 from chronopanel.models.arima import Arima
-from chronopanel.models.arima_series import ArimaOrder
+from chronopanel.models.arima_order import ArimaOrder
 from chronopanel.models.validation import FORECAST_COLUMNS, hide_test_values, predict_test_rows, undo_log, with_actuals
 from chronopanel.operators import stationarity
 from chronopanel.operators.autocorrelation import correlogram

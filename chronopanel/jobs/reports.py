@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronopanel.models.arima import Arima
-from chronopanel.models.arima_series import ArimaOrder
+from chronopanel.models.arima_order import ArimaOrder
 from chronopanel.operators import residuals, stationarity, summaries
 from chronopanel.operators.autocorrelation import correlogram, power_spectrum
 from chronopanel.operators.decompose import decompose, periodic_stl, with_centred_trend, with_season

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.functions.distributions import normal_two_sided
-from chronopanel.models.arima_series import TRENDS, ArimaFit, ArimaOrder
+from chronopanel.models.arima_order import TRENDS, ArimaOrder
+from chronopanel.models.arima_series import ArimaFit
 from chronopanel.operators import residuals
 from chronopanel.operators.least_squares import varies
 from chronopanel.operators.per_series import Series, map_series, spread, summarise_series

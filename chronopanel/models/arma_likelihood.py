@@ -20,6 +20,7 @@ import numpy as np
 
 _DOUBLINGS = 5
 _BLOCK = 2**_DOUBLINGS
+_MAX_SQUARINGS = 40
 
 
 class Profile(NamedTuple):
@@ -49,7 +50,9 @@ def _companion(polynomials: np.ndarray, size: int) -> np.ndarray:
 def _stationary_factor(transition: np.ndarray, gain: np.ndarray) -> np.ndarray:
     """A square root of the state's covariance. Repeated squaring sums it stably even near unit roots."""
     covariance = gain.mT * gain
-    while 1e-12 < np.vdot(transition, transition) < 1e100:
+    for _ in range(_MAX_SQUARINGS):
+        if not 1e-12 < np.vdot(transition, transition) < 1e100:
+            break
         covariance += transition.mT @ covariance @ transition
         transition = transition @ transition
     variances, axes = np.linalg.eigh(covariance)

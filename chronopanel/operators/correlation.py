@@ -23,7 +23,7 @@ BROADCAST_RANKS = 10_000_000
 
 
 def _mid_ranks(values: DataFrame, measures: Sequence[str], block_rows: int) -> DataFrame:
-    """Per measure (`place`) and distinct `value`, its average rank among the rows that have each partner."""
+    """Per measure (`_place`) and distinct `_value`, its average rank among the rows that have each partner."""
     partners = range(len(measures))
     counts = (
         values.select("*", F.posexplode(F.array(*measures)).alias("_place", "_value"))
@@ -37,51 +37,53 @@ def _mid_ranks(values: DataFrame, measures: Sequence[str], block_rows: int) -> D
     return totals.select("_place", "_value", F.array(*ranks).alias("_ranks"))
 
 
-def correlate_pairs(
-    df: DataFrame,
-    measures: Sequence[str],
-    block_rows: int = BLOCK_ROWS,
-    broadcast_ranks: int = BROADCAST_RANKS,
-) -> DataFrame:
-    """Pearson and Spearman correlation of each pair of measures over the rows where both are finite.
-
-    Ranks are taken within each pair's own rows. They are computed on value counts and joined back once per
-    measure, so the table is neither sorted nor shuffled once per pair.
-    """
-    measures = sorted(measures)
-    rows = df.select(*[finite(measure).cast("double").alias(measure) for measure in measures])
+def _with_ranks(rows: DataFrame, measures: Sequence[str], block_rows: int, broadcast_ranks: int) -> DataFrame:
+    """Each row's `_values`, and `_ranks[a][b]`: the rank of value a among the rows that also have value b."""
     ranks = materialize(_mid_ranks(rows, measures, block_rows))
     is_small = ranks.count() * len(measures) <= broadcast_ranks
     for place, measure in enumerate(measures):
         lookup = ranks.where(F.col("_place") == place).select(
-            F.col("_value").alias(measure), F.col("_ranks").alias(f"_ranks{place}")
+            F.col("_value").alias(measure), F.col("_ranks").alias(f"_ranks_of_{measure}")
         )
         # In the shuffled join, adaptive execution splits the partitions of very common values.
         rows = rows.join(F.broadcast(lookup) if is_small else lookup, measure, "left")
+    all_ranks = F.array(*[f"_ranks_of_{measure}" for measure in measures])
+    return rows.select(F.array(*measures).alias("_values"), all_ranks.alias("_ranks"))
+
 
-    # Each row is expanded into its pairs inside the aggregating stage, so one row per pair leaves a task.
-    places = zip(*combinations(range(len(measures)), 2))
-    every_pair = F.inline(F.arrays_zip(*[F.lit(list(side)).alias(name) for name, side in zip(("_a", "_b"), places)]))
-    a, b = F.col("_a"), F.col("_b")
-    sides = {
-        "pearson": (F.get("_values", a), F.get("_values", b)),
-        "spearman": (F.get(F.get("_ranks", a), b), F.get(F.get("_ranks", b), a)),
-    }
-    all_ranks = F.array(*[f"_ranks{place}" for place in range(len(measures))])
+def correlate_pairs(
+    df: DataFrame, measures: Sequence[str], block_rows: int = BLOCK_ROWS, broadcast_ranks: int = BROADCAST_RANKS
+) -> DataFrame:
+    """Pearson and Spearman correlation of each pair of measures over the rows where both are finite.
+
+    Ranks are taken within each pair's own rows. They are computed on value counts and joined back once per measure,
+    and a row is expanded into its pairs only inside the aggregating stage. So the table is neither sorted nor
+    shuffled once per pair.
+    """
+    measures = sorted(measures)
+    rows = df.select(*[finite(measure).cast("double").alias(measure) for measure in measures])
+    firsts, seconds = map(list, zip(*combinations(range(len(measures)), 2)))
+    every_pair = F.inline(F.arrays_zip(F.lit(firsts).alias("a"), F.lit(seconds).alias("b")))
+    value_a, value_b = F.get("_values", "a"), F.get("_values", "b")
+    rank_a, rank_b = F.get(F.get("_ranks", "a"), "b"), F.get(F.get("_ranks", "b"), "a")
     found = (
-        rows.select(F.array(*measures).alias("_values"), all_ranks.alias("_ranks"))
+        _with_ranks(rows, measures, block_rows, broadcast_ranks)
         .select("*", every_pair)
-        .select(a, b, *[side.alias(f"{name}{n}") for name, both in sides.items() for n, side in enumerate(both)])
-        .dropna(subset=["pearson0", "pearson1"])
-        .groupBy(a, b)
-        .agg(F.count("*").alias("n"), *[correlation(f"{name}0", f"{name}1").alias(name) for name in sides])
+        .where(value_a.isNotNull() & value_b.isNotNull())
+        .groupBy("a", "b")
+        .agg(
+            F.count("*").alias("n"),
+            correlation(value_a, value_b).alias("pearson"),
+            correlation(rank_a, rank_b).alias("spearman"),
+        )
     )
     pairs = df.sparkSession.range(1, numPartitions=1).select(every_pair)
-    return pairs.join(found, ["_a", "_b"], "left").select(
-        F.get(F.lit(measures), a).alias("measure_a"),
-        F.get(F.lit(measures), b).alias("measure_b"),
+    return pairs.join(found, ["a", "b"], "left").select(
+        F.get(F.lit(measures), "a").alias("measure_a"),
+        F.get(F.lit(measures), "b").alias("measure_b"),
         F.coalesce("n", F.lit(0)).alias("n"),
-        *sides,
+        "pearson",
+        "spearman",
     )
 
 

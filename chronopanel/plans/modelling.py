@@ -11,7 +11,7 @@ from chronopanel.functions.aggregates import error_scores
 from chronopanel.functions.values import finite
 from chronopanel.models.additive import Additive
 from chronopanel.models.arima import Arima
-from chronopanel.models.arima_series import ArimaOrder
+from chronopanel.models.arima_order import ArimaOrder
 from chronopanel.models.autoregression import fit_autoregression, forecast_autoregressions
 from chronopanel.models.forest import feature_importance
 from chronopanel.models.validation import with_actuals

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronopanel.session import run_together
+from chronopanel.session import parallelism, run_together
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,9 +85,13 @@ def is_touched(changes: DataFrame, partition_by: str) -> Column:
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that `df` has rows for, and leave the table's other folders untouched.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rows are dealt out by ranges of partition and row hash. A large partition is then spread over many tasks, a small
+    one gets one file, and thousands of tiny ones are still written side by side. `df` is read twice for that.
     """
-    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    # Doubles may differ in their last digit when a task is redone, and must not decide where a row goes.
+    row_hash = F.xxhash64(*[name for name, kind in df.dtypes if "double" not in kind])
+    dealt = df.repartitionByRange(parallelism(df.sparkSession), *partition_by, row_hash)
+    writer = dealt.write.partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 

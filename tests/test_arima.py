@@ -11,7 +11,8 @@ from numpy.testing import assert_allclose
 from chronopanel import Panel
 from chronopanel.jobs import backtests, forecasts, reports
 from chronopanel.models.arima import Arima
-from chronopanel.models.arima_series import ArimaFit, ArimaOrder
+from chronopanel.models.arima_order import ArimaOrder
+from chronopanel.models.arima_series import ArimaFit
 from chronopanel.plans import modelling, series_sql
 from chronopanel.plans.series import FIRST_CUTOFF
 from tests import textbook

@@ -7,6 +7,8 @@ import math
 
 import numpy as np
 
+QUADRATURE = np.polynomial.legendre.leggauss(400)
+
 
 def acf(values: np.ndarray, max_lag: int) -> np.ndarray:
     centred = values - values.mean()
@@ -56,7 +58,7 @@ def adf_by_aic(values: np.ndarray):
 
 def tail_by_integration(density, start: float) -> float:
     """The integral of `density` from `start` to infinity."""
-    nodes, weights = np.polynomial.legendre.leggauss(400)
+    nodes, weights = QUADRATURE
     share = (nodes + 1) / 2
     distance, stretch = (share / (1 - share)) ** 2, 2 * share / (1 - share) ** 3
     return float(np.sum(weights / 2 * stretch * density(start + distance)))
