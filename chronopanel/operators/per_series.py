@@ -13,12 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from chronopanel.panel import Panel
 from chronopanel.session import parallelism
 
-# The columns of one series in time order. Null numbers are NaN, and dates are datetime64[D].
+# The columns of one series in time order. Numbers are doubles with NaN for null, and dates are datetime64[D].
 Series = Mapping[str, np.ndarray]
 
 
@@ -54,7 +54,9 @@ def map_series(
             output[field.name] = pa.array(values, field.type, from_pandas=True)
         return pa.table(output)
 
-    grouped = df.select(*dict.fromkeys([*panel.keys, *inputs])).groupBy(*panel.keys)
+    numbers = [name for name in columns if isinstance(df.schema[name].dataType, NumericType)]
+    as_doubles = df.withColumns({name: df[name].cast("double") for name in numbers})
+    grouped = as_doubles.select(*dict.fromkeys([*panel.keys, *inputs])).groupBy(*panel.keys)
     return grouped.applyInArrow(run, StructType([*(df.schema[name] for name in panel.keys), *computed]))
 
 

@@ -17,6 +17,7 @@ from chronopanel.operators.sequences import WindowLayout, prepare_features
 from chronopanel.plans import features, modelling, series_sql
 from chronopanel.plans.series import SEQUENCE_FEATURES, WEATHER
 from chronopanel.sources.tables import DAILY_READINGS
+from tests import textbook
 from tests.awkward_network import write_rows
 from tests.comparison import grouped, rows_by, run_sql
 
@@ -156,11 +157,15 @@ def test_forest_without_a_possible_split(spark, rows):
     assert [tuple(row) for row in result.collect()] == [("a", len(rows), 0, 1), ("b", len(rows), 0, 2)]
 
 
-def test_weather_importance(spark, awkward_dir):
+def test_weather_importance(spark, data_dir):
     usable = " AND ".join(f"isfinite({name}) AND {name} <> 999990" for name in ("pm_centre", *WEATHER))
-    n_rows = run_sql(f"FROM daily_readings WHERE {usable}", awkward_dir).num_rows
-    first, second = (rows_by(modelling.weather_importance(spark, awkward_dir), "place") for _ in range(2))
+    rows = run_sql(f"FROM daily_readings WHERE {usable}", data_dir).to_pandas()
+    samples = (rows.sample(frac=1, replace=True, random_state=tree) for tree in range(30))
+    gains = [textbook.tree_gains(drawn[list(WEATHER)].to_numpy(), drawn.pm_centre.to_numpy(), 5) for drawn in samples]
+
+    first, second = (rows_by(modelling.weather_importance(spark, data_dir), "feature") for _ in range(2))
     assert first == second
-    assert {row.n_rows for row in first.values()} == {n_rows}
-    assert sum(row.importance for row in first.values()) == pytest.approx(1)
-    assert {"temperature", "wind_speed"} == {first[1].feature, first[2].feature}
+    assert {row.n_rows for row in first.values()} == {len(rows)}
+    shares = [first[feature].importance for feature in WEATHER]
+    assert sum(shares) == pytest.approx(1)
+    assert_allclose(shares, np.mean([gain / gain.sum() for gain in gains], axis=0), atol=0.04)

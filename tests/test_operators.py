@@ -191,6 +191,12 @@ def test_cross_correlation_peaks_at_a_planted_lead(spark):
     assert lags.lag_no[lags.correlation.idxmax()] == 3
 
 
+def test_decimal_series_are_analysed_as_doubles(spark):
+    series = daily(spark, a=[1.5, 4.0, 2.25, 8.0, 3.0])
+    as_decimals = series.withColumn("x", F.col("x").cast("decimal(9, 2)"))
+    assert correlogram(as_decimals, PANEL, "x").collect() == correlogram(series, PANEL, "x").collect()
+
+
 def test_arch_test_with_several_lags(spark):
     noise = np.random.default_rng(0).normal(size=100)
     squares = noise**2

@@ -206,3 +206,21 @@ def additive_mode(days, values, holidays, knots, change_scale: float):
 
 def even_knots(days: np.ndarray, count: int) -> np.ndarray:
     return days[[round(j * (len(days) * 95 // 100 - 1) / count) for j in range(1, count + 1)]]
+
+
+def tree_gains(features: np.ndarray, target: np.ndarray, depth: int) -> np.ndarray:
+    """By how much each feature reduces the squared error in a regression tree that tries every split."""
+    gains, best = np.zeros(features.shape[1]), (1e-9, None, None)
+    if depth == 0 or len(target) < 2:
+        return gains
+    for feature, column in enumerate(features.T):
+        order, on_left = column.argsort(), np.arange(1, len(target))
+        sums = np.cumsum(target[order] - target.mean())[:-1]
+        gain = sums**2 * (1 / on_left + 1 / on_left[::-1]) * (np.diff(column[order]) > 0)
+        if gain.max() > best[0]:
+            best = gain.max(), feature, column <= column[order[gain.argmax()]]
+    gain, feature, goes_left = best
+    if feature is None:
+        return gains
+    gains[feature] = gain
+    return gains + sum(tree_gains(features[side], target[side], depth - 1) for side in (goes_left, ~goes_left))
