@@ -22,12 +22,13 @@ def as_column(value: Column | str) -> Column:
 
 def is_finite(value: Column | str) -> Column:
     """True for a number, false for NaN (which Spark sorts above infinity) and infinities."""
-    return F.abs(value) < math.inf
+    return F.abs(as_column(value).cast("double")) < math.inf
 
 
 def finite(value: Column | str) -> Column:
     """`value` with NaN and infinities turned into null, which aggregates skip."""
-    return F.when(is_finite(value), as_column(value))
+    value = as_column(value)
+    return F.when(is_finite(value), value)
 
 
 def positive(value: Column | str) -> Column:

@@ -43,8 +43,7 @@ def partial_rollup(df: DataFrame, by: Sequence[str | Column], recipe: Recipe) ->
     """One mergeable row per group, in which a mean is still a sum and a count."""
     if unknown := set(recipe.values()) - set(_REDUCERS):
         raise ValueError(f"unknown reductions {sorted(unknown)}; choose from {sorted(_REDUCERS)}")
-    types = dict(df.dtypes)
-    usable = {column: finite(column) if types[column] in ("float", "double") else column for column in recipe}
+    usable = {column: finite(column) for column in recipe}
     return df.groupBy(*by).agg(
         *[_REDUCERS[how](usable[column]).alias(column) for column, how in recipe.items()],
         *[F.count(usable[column]).alias(count) for column, count in _value_counts(recipe).items()],
