@@ -2,16 +2,18 @@
 
 import importlib
 import pkgutil
+from itertools import chain
 
 import pytest
 
-import chronopanel
+from chronopanel import jobs, plans, streaming
 from tests.comparison import assert_same_rows, run_sql
 
 
 def restated_queries():
     """Each constant of a module `x_sql` beside the function of the same name in `x`."""
-    for found in pkgutil.walk_packages(chronopanel.__path__, "chronopanel."):
+    packages = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in (jobs, plans, streaming))
+    for found in chain.from_iterable(packages):
         if found.name.endswith("_sql") and not found.name.endswith(".series_sql"):
             queries = importlib.import_module(found.name.removesuffix("_sql"))
             for name, sql in vars(importlib.import_module(found.name)).items():
