@@ -1,0 +1,44 @@
+"""A join that stays even when a few keys hold most of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chronopanel.session import parallelism
+
+ROWS_PER_SALT = 250
+
+# Bounds the broadcast. A key outside the most frequent ones holds less than this share of the rows anyway.
+MAX_HOT_KEYS = 20_000
+
+
+def skew_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", once: bool = False
+) -> DataFrame:
+    """`rows.join(table, keys, how)` for an inner or left join, with the frequent keys of `rows` salted.
+
+    The rows of a frequent key are dealt out by their column `spread_by`, and only that key's rows of `table` are
+    repeated to meet them. `rows` is read twice, so materialize it first if it is costly. With `once`, rows of `table`
+    that repeat a key count as one, at no further shuffle.
+    """
+    key = F.xxhash64(*keys)
+    needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * parallelism(rows.sparkSession)))
+    hot = (
+        rows.groupBy(key.alias("_key"))
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_key")
+        .limit(MAX_HOT_KEYS)
+        .select("_key", needed.alias("_salts"))
+    )
+    rows, table = (side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left") for side in (rows, table))
+    salts = F.coalesce("_salts", F.lit(1))
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts)).drop("_key", "_salts")
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key", "_salts")
+    salted = [*keys, "_salt"]
+    if once:
+        table = table.repartition(*salted).dropDuplicates(salted)
+    return rows.join(table, salted, how).drop("_salt")
