@@ -77,9 +77,9 @@ class JaccardJoin:
 
     def _segments(self, sets: DataFrame) -> DataFrame:
         """`doc_id`, `n_shingles`, `fragment` and `segment`. The pivots give all fragments about equally many ranks."""
-        shares = [cut / self.fragments for cut in range(1, self.fragments)]
+        shares = [cut / self.fragments for cut in range(self.fragments)]
         quantiles = sets.select(F.explode("ranks").alias("rank")).approxQuantile("rank", shares, 0.01)
-        below = [_ranks_below(int(pivot)) for pivot in sorted(quantiles)]
+        below = [_ranks_below(int(pivot)) for pivot in sorted(quantiles)[1:]]
         cut = sets.select("doc_id", "n_shingles", "ranks", F.array(F.lit(0), *below, F.size("ranks")).alias("cuts"))
         start, end = F.col("cuts")[F.col("fragment")], F.col("cuts")[F.col("fragment") + 1]
         filled = F.filter(F.lit(list(range(len(below) + 1))), lambda at: F.col("cuts")[at] < F.col("cuts")[at + 1])
