@@ -1,4 +1,4 @@
-"""The tables of a corpus, and the two steps that all operators share: reading texts and applying a verdict."""
+"""The tables of a corpus, and the steps that all operators share: reading texts and applying a verdict."""
 
 from __future__ import annotations
 
@@ -25,12 +25,19 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return docs.join(ids, F.col("doc_id") == ids["kept_id"], "left_semi")
 
 
-def one_row_per_id(docs: DataFrame, preference: Column) -> DataFrame:
-    """`doc_id` and, as the struct `row`, that id's row with the lowest `preference`.
+def packed(docs: DataFrame, *others: Column) -> DataFrame:
+    """`doc_id`, the struct `row` of all columns, where none can clash with an operator's, and `others`."""
+    return docs.select("doc_id", F.struct("*").alias("row"), *others)
+
+
+def unpacked(rows: DataFrame, **changes: Column) -> DataFrame:
+    """The columns that `packed` put into `row`, with `changes` replacing or following them."""
+    columns = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names} | changes
+    return rows.select(*[column.alias(name) for name, column in columns.items()])
 
-    Inside the struct no column of the caller's can clash with an operator's. The result is partitioned by `doc_id`, so
-    a join on it does not move the texts again.
-    """
-    packed = docs.select("doc_id", F.struct("*").alias("row"), preference.alias("preference"))
+
+def one_row_per_id(docs: DataFrame, preference: Column) -> DataFrame:
+    """The `packed` row with the lowest `preference` of each id. A join on `doc_id` does not move the result again."""
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("preference"))
-    return packed.repartition("doc_id").withColumn("place", place).where("place = 1").select("doc_id", "row")
+    rows = packed(docs, preference.alias("preference")).repartition("doc_id")
+    return rows.withColumn("place", place).where("place = 1").select("doc_id", "row")

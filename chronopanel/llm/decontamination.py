@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronopanel.llm.corpus import keep_documents
+from chronopanel.llm.corpus import keep_documents, packed, unpacked
 from chronopanel.llm.skew import skew_join
 from chronopanel.llm.words import (
     WORD_CHARACTER,
@@ -87,7 +87,7 @@ class Decontaminator:
         """The rows of `docs` with every hit word, and the punctuation and space before it, cut out of `text`."""
         spans = self.report(docs, benchmark).select("doc_id", "spans")
         text, is_hit = F.col("row.text"), F.size("spans") > 0
-        rows = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id")
+        rows = packed(docs).join(spans, "doc_id")
         rows = rows.withColumn("pieces", F.when(is_hit, split_after_words(text, WORD_CHARACTER)))
         between = F.zip_with(
             F.array_prepend(F.col("spans.end"), 0),
@@ -95,7 +95,7 @@ class Decontaminator:
             lambda start, end: F.slice("pieces", start + 1, F.greatest(end - start, F.lit(0))),
         )
         cleaned = F.when(is_hit, F.array_join(F.flatten(between), "")).otherwise(text)
-        return rows.select(F.inline(F.array(F.col("row").withField("text", cleaned))))
+        return unpacked(rows, text=cleaned)
 
     def _windows(self, benchmark: DataFrame) -> DataFrame:
         """`phrase`, `length`, `hash` and `item_ids` of each distinct window."""

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronopanel.llm.corpus import one_row_per_id
+from chronopanel.llm.corpus import one_row_per_id, unpacked
 from chronopanel.llm.words import NON_SPACE, split_after_words, word_count
 from chronopanel.operators.blocks import cut_into_blocks, running_totals
 from chronopanel.session import parallelism
@@ -126,10 +126,9 @@ class Mixture:
         copies = copies.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         n_words, text = F.col("taken") - F.col("epoch") * F.col("size"), F.col("row.text")
         start = F.array_join(F.slice(split_after_words(text, NON_SPACE), 1, n_words.cast("int")), "")
-        row = (
-            F.col("row")
-            .withField("text", F.when(n_words < F.col("size"), start).otherwise(text))
-            .withField("epoch", F.col("epoch"))
-            .withField("mix_key", F.xxhash64("doc_id", "epoch", F.lit(self.seed)))
+        return unpacked(
+            copies,
+            text=F.when(n_words < F.col("size"), start).otherwise(text),
+            epoch=F.col("epoch"),
+            mix_key=F.xxhash64("doc_id", "epoch", F.lit(self.seed)),
         )
-        return copies.select(F.inline(F.array(row)))

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chronopanel.llm.arrays import text_slices
-from chronopanel.llm.corpus import texts_of
+from chronopanel.llm.corpus import packed, texts_of, unpacked
 from chronopanel.llm.randomness import infer_encoding, randomness_p_value
 from chronopanel.sources.storage import materialize
 
@@ -116,7 +116,7 @@ def redact_secrets(docs: DataFrame, scan: DataFrame, mask: str = "[SECRET]") ->
     """The rows of `docs` with `mask` in place of each stretch of `text` that the secrets of its id in `scan` cover."""
     secrets = scan.groupBy("doc_id").agg(F.flatten(F.collect_set("secrets")).alias("secrets"))
     spans = F.sort_array(F.transform("secrets", lambda secret: F.array(secret["start"], secret["end"])))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(secrets, "doc_id")
+    rows = packed(docs).join(secrets, "doc_id")
     text = F.col("row.text")
 
     def extend(so_far: Column, span: Column) -> Column:
@@ -128,4 +128,4 @@ def redact_secrets(docs: DataFrame, scan: DataFrame, mask: str = "[SECRET]") ->
         return F.concat(so_far["text"], F.substr(text, so_far["end"] + 1))
 
     redacted = F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), extend, finish)
-    return rows.select(F.inline(F.array(F.col("row").withField("text", redacted))))
+    return unpacked(rows, text=redacted)
