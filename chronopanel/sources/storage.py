@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -15,13 +15,18 @@ from chronopanel.session import parallelism, run_together
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    """The folder named by `spark.checkpoint.dir`, or else `checkpoints` in the warehouse, which is shared too.
+
+    A local session without the setting uses the folder in the variable `CHRONOPANEL_SCRATCH_DIR`, if that is set.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="chronopanel-")
+    is_local = context.master.partition("[")[0] == "local"
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or (is_local and os.environ.get("CHRONOPANEL_SCRATCH_DIR"))
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

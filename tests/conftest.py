@@ -9,9 +9,10 @@ from tests.awkward_network import write_awkward_network
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Hundreds of short queries finish before the optimising compiler could pay off.
@@ -22,14 +23,20 @@ def spark():
     return session
 
 
+def generated_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

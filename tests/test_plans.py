@@ -2,12 +2,12 @@
 
 import inspect
 import re
-from contextlib import contextmanager
 
 import pytest
 
 from chronopanel.cli import COMMANDS
 from chronopanel.plans import preparation, readings, readings_sql
+from chronopanel.session import setting
 from chronopanel.sources import tables
 from tests.awkward_network import write_rows
 from tests.comparison import assert_same_rows, run_sql
@@ -21,16 +21,6 @@ def plan_of(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-@contextmanager
-def setting(spark, name: str, value: str):
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
