@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from chronopanel.llm.components import connected_components
 from chronopanel.llm.jaccard_join import JaccardJoin
 from chronopanel.llm.skew import skew_join
-from chronopanel.session import small_table
+from chronopanel.session import setting, small_table
 from tests.llm.samples import documents, ids, prose, with_odd_rows
-from tests.test_plans import setting
 
 
 def brute_force(texts, width, percent):
