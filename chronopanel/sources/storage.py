@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronopanel.session import parallelism, run_together
+from chronopanel.session import parallelism, run_together, setting
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,8 +38,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once for several consumers and keep it where the loss of an executor cannot hurt."""
+    """Compute `df` once for several consumers and keep it where the loss of an executor cannot hurt.
+
+    Nothing needs the shuffles behind it any more, so Spark is told to free their files at once.
+    """
     shared_folder(df.sparkSession)
+    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        # A DataFrame takes this setting when it is made.
+        df = df.select("*")
     return df.checkpoint()
 
 
