@@ -21,21 +21,25 @@ def with_centred_trend(df: DataFrame, panel: Panel, value: str, period: int) ->
     """The series of at least two periods, with `pos` and the centred moving average `trend`.
 
     For an even period, the two outermost values get half weight. The trend is null for half a period at
-    each end. It is a difference of running sums, so its cost does not depend on the period.
+    each end. It adds up only values inside its own window, so an outlier elsewhere cannot cost it precision.
     """
     if period < 2:
         raise ValueError("period must be at least 2")
     half = period // 2
     end_weight = 0.5 if period % 2 == 0 else 1.0
-    observed, total = F.col(value), F.col("_total")
-    through_last = F.lead(total - observed * (1 - end_weight), half).over(panel.forward)
-    before_first = F.lag(total - observed * end_weight, half).over(panel.forward)
-    running = F.sum(value).over(panel.forward.rowsBetween(Window.unboundedPreceding, 0))
+    # Spark adds up a sliding frame anew for every row. Sums of short stretches cut that cost to its square root.
+    stretch = math.isqrt(2 * half - 1)
+    starts = range(1 - half, half - stretch + 1, stretch)
+    parts = [F.lead(value, offset).over(panel.forward) * end_weight for offset in (-half, half)]
+    parts += [F.lead("_stretch", start).over(panel.forward) for start in starts]
+    if starts[-1] + stretch < half:
+        parts.append(F.sum(value).over(panel.forward.rowsBetween(starts[-1] + stretch, half - 1)))
+    stretches = F.sum(value).over(panel.forward.rowsBetween(0, stretch - 1))
     return (
-        df.withColumns({"pos": panel.position, "_total": running, "_length": panel.length})
+        df.withColumns({"pos": panel.position, "_stretch": stretches, "_length": panel.length})
         .where(F.col("_length") >= 2 * period)
-        .withColumn("trend", (through_last - before_first) / period)
-        .drop("_total", "_length")
+        .withColumn("trend", sum(parts) / period)
+        .drop("_stretch", "_length")
     )
 
 
