@@ -15,19 +15,21 @@ from chronopanel.functions.values import finite
 from chronopanel.operators.blocks import BLOCK_ROWS, cut_into_blocks, running_totals
 from chronopanel.operators.least_squares import varies
 from chronopanel.operators.per_series import Series, map_series
+from chronopanel.operators.skew import skew_join
 from chronopanel.panel import Panel
 from chronopanel.sources.storage import materialize
 
-# Rank tables are broadcast up to this many ranks in all, about 100 MB, and shuffled beyond it.
-BROADCAST_RANKS = 10_000_000
+
+def _cells(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each row once for every measure (`_place`) in which it has a `_value`."""
+    return rows.select("*", F.posexplode(F.array(*measures)).alias("_place", "_value")).where(F.isnotnull("_value"))
 
 
 def _mid_ranks(values: DataFrame, measures: Sequence[str], block_rows: int) -> DataFrame:
     """Per measure (`_place`) and distinct `_value`, its average rank among the rows that have each partner."""
     partners = range(len(measures))
     counts = (
-        values.select("*", F.posexplode(F.array(*measures)).alias("_place", "_value"))
-        .where(F.isnotnull("_value"))
+        _cells(values, measures)
         .groupBy("_place", "_value")
         .agg(*[F.count(measures[partner]).alias(f"_with{partner}") for partner in partners])
     )
@@ -37,28 +39,28 @@ def _mid_ranks(values: DataFrame, measures: Sequence[str], block_rows: int) -> D
     return totals.select("_place", "_value", F.array(*ranks).alias("_ranks"))
 
 
-def _with_ranks(rows: DataFrame, measures: Sequence[str], block_rows: int, broadcast_ranks: int) -> DataFrame:
+def _with_ranks(rows: DataFrame, measures: Sequence[str], block_rows: int) -> DataFrame:
     """Each row's `_values`, and `_ranks[a][b]`: the rank of value a among the rows that also have value b."""
-    ranks = materialize(_mid_ranks(rows, measures, block_rows))
-    is_small = ranks.count() * len(measures) <= broadcast_ranks
-    for place, measure in enumerate(measures):
-        lookup = ranks.where(F.col("_place") == place).select(
-            F.col("_value").alias(measure), F.col("_ranks").alias(f"_ranks_of_{measure}")
-        )
-        # In the shuffled join, adaptive execution splits the partitions of very common values.
-        rows = rows.join(F.broadcast(lookup) if is_small else lookup, measure, "left")
-    all_ranks = F.array(*[f"_ranks_of_{measure}" for measure in measures])
-    return rows.select(F.array(*measures).alias("_values"), all_ranks.alias("_ranks"))
+    # Stored row numbers stay the same when a task is redone.
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    cells = _cells(rows, measures).select("_row", "_place", "_value")
+    ranked = skew_join(cells, _mid_ranks(rows, measures, block_rows), ["_place", "_value"], spread_by="_row")
+    by_place = F.map_from_entries(F.collect_list(F.struct("_place", F.struct("_value", "_ranks"))))
+    # A row's cells come from different tasks, so there is nothing to combine before the shuffle.
+    regrouped = ranked.repartition("_row").groupBy("_row").agg(by_place.alias("_cells"))
+    in_place = [F.col("_cells")[place] for place in range(len(measures))]
+    return regrouped.select(
+        F.array(*[cell["_value"] for cell in in_place]).alias("_values"),
+        F.array(*[cell["_ranks"] for cell in in_place]).alias("_ranks"),
+    )
 
 
-def correlate_pairs(
-    df: DataFrame, measures: Sequence[str], block_rows: int = BLOCK_ROWS, broadcast_ranks: int = BROADCAST_RANKS
-) -> DataFrame:
+def correlate_pairs(df: DataFrame, measures: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pearson and Spearman correlation of each pair of measures over the rows where both are finite.
 
-    Ranks are taken within each pair's own rows. They are computed on value counts and joined back once per measure,
-    and a row is expanded into its pairs only inside the aggregating stage. So the table is neither sorted nor
-    shuffled once per pair.
+    Ranks are taken within each pair's own rows, from value counts. The table's cells are shuffled twice, however many
+    measures there are: to meet their ranks, with common values salted, and back into rows. A row is expanded into its
+    pairs only inside the aggregating stage.
     """
     measures = sorted(measures)
     rows = df.select(*[finite(measure).cast("double").alias(measure) for measure in measures])
@@ -67,7 +69,7 @@ def correlate_pairs(
     value_a, value_b = F.get("_values", "a"), F.get("_values", "b")
     rank_a, rank_b = F.get(F.get("_ranks", "a"), "b"), F.get(F.get("_ranks", "b"), "a")
     found = (
-        _with_ranks(rows, measures, block_rows, broadcast_ranks)
+        _with_ranks(rows, measures, block_rows)
         .select("*", every_pair)
         .where(value_a.isNotNull() & value_b.isNotNull())
         .groupBy("a", "b")

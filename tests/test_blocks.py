@@ -7,6 +7,7 @@ from chronopanel.operators.blocks import BLOCK, cut_into_blocks, running_totals
 from chronopanel.operators.correlation import correlate_pairs
 from chronopanel.operators.profile import exact_profile
 from chronopanel.plans import profiling_sql, readings, readings_sql
+from chronopanel.session import setting
 from chronopanel.sources.tables import DAILY_MEASURES, DAILY_READINGS, HOURLY_MEASURES, HOURLY_READINGS
 from tests.comparison import assert_same_rows, run_sql
 
@@ -46,6 +47,16 @@ def test_exact_quantiles_cross_seams(spark, awkward_dir):
     assert_same_rows(profile, run_sql(profiling_sql.COLUMN_PROFILE, awkward_dir).drop_columns("n_duplicate_rows"))
 
 
-def test_ranks_cross_seams_and_need_no_broadcast(spark, awkward_dir):
-    pairs = correlate_pairs(DAILY_READINGS.read(spark, awkward_dir), DAILY_MEASURES, block_rows=10, broadcast_ranks=0)
+def test_ranks_cross_seams(spark, awkward_dir):
+    pairs = correlate_pairs(DAILY_READINGS.read(spark, awkward_dir), DAILY_MEASURES, block_rows=10)
     assert_same_rows(pairs, run_sql(profiling_sql.CORRELATION_MATRIX, awkward_dir))
+
+
+def test_ranks_of_a_measure_that_is_mostly_zero_need_no_adaptive_execution(spark):
+    rain = F.when(F.col("id") % 10 == 0, F.col("id") % 97).otherwise(0)
+    rows = spark.range(20_000).select(rain.alias("rain"), F.when(F.col("id") % 7 > 0, F.col("id") % 50).alias("x"))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            (pair,) = correlate_pairs(rows, rows.columns).collect()
+    both = rows.toPandas().dropna()
+    assert pair[2:] == pytest.approx((len(both), both.corr().rain.x, both.rank().corr().rain.x))
