@@ -113,12 +113,11 @@ def _standardised(df: DataFrame, panel: Panel, error: str) -> DataFrame:
 def normal_quantile_pairs(df: DataFrame, panel: Panel, error: str) -> DataFrame:
     """The points of a normal quantile-quantile plot, at the plotting positions place / (n + 1)."""
     ranked = _standardised(df, panel, error).withColumn("place", F.row_number().over(panel.whole.orderBy("z")))
-    return ranked.select(
-        *panel.keys,
-        "place",
-        F.col("z").alias("sample_quantile"),
-        normal_quantile(F.col("place") / (F.col("n") + 1)).alias("normal_quantile"),
-    )
+    # Quantiles are costly, and series of one length share theirs.
+    quantile = normal_quantile(F.col("place") / (F.col("n") + 1))
+    quantiles = ranked.select("n", "place").distinct().withColumn("normal_quantile", quantile)
+    pairs = ranked.join(quantiles, ["n", "place"])
+    return pairs.select(*panel.keys, "place", F.col("z").alias("sample_quantile"), "normal_quantile")
 
 
 def error_density(df: DataFrame, panel: Panel, error: str, reach: int = 16, spacing: float = 0.25) -> DataFrame:
