@@ -9,6 +9,12 @@ from chronopanel.functions.values import as_column
 
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
+# Ways to write a date, each as a pattern and its groups for the year, month and day.
+DATE_FORMS = {
+    "day_first": (r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", (3, 2, 1)),
+    "iso": (r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z", (1, 2, 3)),
+}
+
 
 def is_real_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """True if the parts make a date in the years 1 to 9999, else false or null. Cheaper than building the date."""
@@ -29,9 +35,10 @@ def hour_start(date: Column | str, hour: Column | str) -> Column:
     return F.when(hour.between(0, 23), midnight + hour * F.expr("INTERVAL 1 HOUR"))
 
 
-def parse_date(text: Column | str, pattern: str = "d/M/yyyy") -> Column:
-    """The date written in `text`, or null. The default pattern takes padded and unpadded numbers."""
-    return F.try_to_date(text, pattern)
+def parse_date(text: Column | str, form: str = "day_first") -> Column:
+    """The date if all of `text` is a real one written in this one of `DATE_FORMS`, else null."""
+    pattern, groups = DATE_FORMS[form]
+    return date_from_parts(*[F.regexp_extract(text, pattern, group).try_cast("int") for group in groups])
 
 
 def split_date(text: Column | str, separator: str = "-") -> Column:
@@ -86,6 +93,11 @@ def week_to_date(year: Column | str, week: Column | str) -> Column:
     return F.date_add(F.next_day(new_years_eve, "Mon"), as_column(week) * 7 - 1)
 
 
+def iso_week_end(year: Column | str, week: Column | str) -> Column:
+    """The Sunday that closes a week of an ISO year, whose first week holds 4 January."""
+    return F.date_add(F.next_day(F.make_date(year, F.lit(1), F.lit(3)), "Sun"), (as_column(week) - 1) * 7)
+
+
 def day_bucket(date: Column | str) -> Column:
     """The part of the month: 1 for days 1-5, 2 for days 6-10, up to 6 for days 26-31."""
     day = F.dayofmonth(date)

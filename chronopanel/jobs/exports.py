@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronopanel.functions.dates import iso_year, month_key, week_to_date
+from chronopanel.functions.dates import iso_week_end, iso_year, month_key, week_to_date
 from chronopanel.functions.values import is_negligible
 from chronopanel.operators.gaps import densify, interpolate
 from chronopanel.operators.profile import per_measure, sketch_profile
@@ -111,7 +111,7 @@ def weekly_rollup_export(
     """
     year = iso_year("obs_date") if by_iso_year else F.year("obs_date")
     weeks = _roll_up_hours(spark, data_dir, year.alias("obs_year"), F.weekofyear("obs_date").alias("iso_week"))
-    week_date = week_to_date("obs_year", "iso_week").alias("week_date")
+    week_date = (iso_week_end if by_iso_year else week_to_date)("obs_year", "iso_week").alias("week_date")
     filled = weeks.fillna(0).select("site_id", "obs_year", "iso_week", week_date, *EXPORT_RECIPE, ROW_COUNT)
     return _export_rollup(weeks, filled, output_dir, "weekly_rollup")
 

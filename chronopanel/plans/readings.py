@@ -1,4 +1,4 @@
-"""Queries that keep the grain of the raw hourly readings."""
+"""Queries that keep the grain of the raw rows: hourly readings and uploaded lines."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from chronopanel.operators.reshape import to_long
 from chronopanel.operators.transform import rolling_mean, rolling_std, rolling_sum
 from chronopanel.plans.series import TARGET, dated, timed, with_date
 from chronopanel.sources.storage import materialize
-from chronopanel.sources.tables import HOURLY_READINGS, SENSORS
+from chronopanel.sources.tables import HOURLY_READINGS, SENSORS, UPLOAD_LINES
 
 
 def readings_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,21 @@ def complete_readings_extract(
     return extract.select("reading_id", "site_id", "obs_date", "obs_hour", *required)
 
 
+def day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of every uploaded line below a header, also where it is written day first and the loader rejects it.
+
+    `date_text` is the first field without padding and quotes, and `date_form` is 'day_first', 'iso' or 'unreadable'.
+    """
+    field = F.btrim(F.substring_index("line_text", ";", 1), F.lit(" \r"))
+    lines = UPLOAD_LINES.read(spark, data_dir).where(F.col("line_no") > 1)
+    texts = lines.withColumn("date_text", F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
+    parsed = texts.withColumns({form: dates.parse_date("date_text", form) for form in dates.DATE_FORMS})
+    form = F.coalesce(*[F.when(F.isnotnull(form), form) for form in dates.DATE_FORMS], F.lit("unreadable"))
+    return parsed.select(
+        "line_id", "site_id", "date_text", form.alias("date_form"), F.coalesce(*dates.DATE_FORMS).alias("obs_date")
+    )
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's date with the calendar fields, period keys and labels used for grouping.
 

@@ -59,3 +59,22 @@ SELECT reading_id, site_id,
 FROM sequences
 WINDOW w AS (PARTITION BY site_id ORDER BY pos ROWS 3 PRECEDING)
 """
+
+DAY_FIRST_DATES = r"""
+WITH texts AS (
+    SELECT line_id, site_id,
+        regexp_replace(trim(regexp_extract(line_text, '^[^;]*'), ' ' || chr(13)), '^"(.*)"$', '\1', 's') AS date_text
+    FROM upload_lines WHERE line_no > 1
+),
+parsed AS (
+    SELECT *, CASE
+        WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(date_text, '%d/%m/%Y')
+        WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date_text, '%Y-%m-%d')
+    END::DATE AS day
+    FROM texts
+)
+SELECT line_id, site_id, date_text,
+    if(year(day) > 0, if(contains(date_text, '/'), 'day_first', 'iso'), 'unreadable') AS date_form,
+    if(year(day) > 0, day, NULL) AS obs_date
+FROM parsed
+"""
