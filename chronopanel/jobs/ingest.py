@@ -12,6 +12,7 @@ from chronopanel.functions.values import finite
 from chronopanel.plans.series import TARGET, time_status
 from chronopanel.session import run_together
 from chronopanel.sources.delimited import read_csv_stream, write_csv
+from chronopanel.sources.deliveries import deliveries
 from chronopanel.sources.storage import append_new_rows, is_file, materialize, output_folder
 from chronopanel.sources.tables import HOURLY_READINGS, UPLOAD_LINES
 from chronopanel.sources.uploads import LINE_KEY, UPLOAD_FIELDS, parse_upload_lines, read_upload_files, rejected_lines
@@ -23,8 +24,8 @@ def daily_file_ingest(
     """Check every uploaded line and load the good ones; return each line's status and typed fields.
 
     Lines come from the upload table, or from the files in `files_dir/site_id=<id>/` if that is given. Good lines go to
-    `daily_lines`, and the others, with their text and reason, to `daily_quarantine`. Lines that are already there
-    are skipped.
+    `daily_lines`, and the others, with their text and reason, to `daily_quarantine`, as does all of a file with the
+    wrong header. Lines that are already there are skipped.
     """
     folder = output_folder(spark, output_dir)
     lines = read_upload_files(spark, files_dir) if files_dir else UPLOAD_LINES.read_checked(spark, data_dir)
@@ -72,10 +73,10 @@ def load_hourly_files(spark: SparkSession, files_dir: str, output_dir: str | Non
 def hourly_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the hourly table to comma-separated files in `hourly_files`, and load those by `load_hourly_files`.
 
-    A finished export is kept, because a second one would have new file names and count as a new delivery.
+    A rerun exports and loads only the files that the table has gained, and refuses to go on if an earlier one changed.
     """
     folder = output_folder(spark, output_dir)
-    files_dir = f"{folder}/hourly_files"
-    if not is_file(spark, f"{files_dir}/_SUCCESS"):
-        write_csv(HOURLY_READINGS.read_checked(spark, data_dir), files_dir)
-    return load_hourly_files(spark, files_dir, folder)
+    for number, rows in enumerate(deliveries(spark, HOURLY_READINGS, data_dir, f"{folder}/hourly_deliveries")):
+        if not is_file(spark, f"{folder}/hourly_files/{number}/_SUCCESS"):
+            write_csv(rows, f"{folder}/hourly_files/{number}")
+    return load_hourly_files(spark, f"{folder}/hourly_files/*", folder)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chronopanel.functions.dates import month_key
 from chronopanel.functions.values import finite
@@ -22,8 +23,9 @@ from chronopanel.plans.series import (
     per_day,
     without_faults,
 )
+from chronopanel.sources.deliveries import deliveries
 from chronopanel.sources.fold_store import FOLD_COLUMNS, read_folds, store_folds
-from chronopanel.sources.storage import append_new_rows, materialize, output_folder
+from chronopanel.sources.storage import append_new_rows, exists, materialize, output_folder, read_note, write_note
 from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS, ISSUED_FORECASTS, UPLOAD_LINES
 from chronopanel.sources.uploads import LINE_KEY, UPLOAD_FIELDS, parse_upload_lines, rejected_lines
 from chronopanel.sources.upsert import UpsertTable
@@ -60,22 +62,19 @@ def fold_results_store(
     )
 
 
-def _merge_months(stored: DataFrame, load: DataFrame) -> DataFrame:
-    return merge_partials(stored.unionByName(load), MONTH_KEY, MONTHLY_RECIPE)
-
-
 def apply_monthly_load(readings: DataFrame, load_no: int, folder: str) -> UpsertTable:
     """Add one load of hourly readings to the monthly rollup stored in `folder`.
 
     The table holds sums and counts, so late readings revise an old month without its earlier readings being read
-    again. Only the months that the load touches are rewritten, and a `load_no` seen before changes nothing.
+    again. Only the sites' months that the load touches are written, and a `load_no` seen before changes nothing.
     """
     usable = without_faults(dated(readings), ["precip_cum"]).withColumns(
         {"month": F.trunc("obs_date", "month"), "last_load": F.lit(load_no)}
     )
     partials = partial_rollup(usable, MONTH_KEY, MONTHLY_RECIPE)
-    table = UpsertTable(readings.sparkSession, folder, partials.schema, partition_by="month")
-    table.apply(str(load_no), partials, _merge_months)
+    combine = partial(merge_partials, by=MONTH_KEY, recipe=MONTHLY_RECIPE)
+    table = UpsertTable(readings.sparkSession, folder, partials.schema, combine)
+    table.apply(str(load_no), partials)
     return table
 
 
@@ -88,29 +87,34 @@ def incremental_monthly_rollup(
 ) -> DataFrame:
     """Bring the stored monthly rollup up to date, load by load.
 
-    A load holds the readings received before each of `load_ends` in turn, and a last one holds the rest. That one
-    is applied twice, as a retry would, and counts once.
+    On the first run a load holds the readings received before each of `load_ends` in turn, and another holds the rest.
+    Files that the table gains later are a further load on the next run. A rerun with other `load_ends`, or after a
+    loaded file has changed, is refused. The last load is applied twice, as a retry would, and counts once.
     """
-    folder = f"{output_folder(spark, output_dir)}/monthly_rollup_store"
-    hourly = HOURLY_READINGS.read_checked(spark, data_dir)
-    loads, rest = [], hourly
-    for end in load_ends:
+    folder, ends = f"{output_folder(spark, output_dir)}/monthly_rollup_store", " ".join(map(str, sorted(load_ends)))
+    if not exists(spark, f"{folder}/load_ends"):
+        write_note(spark, f"{folder}/load_ends", ends)
+    if (stored_ends := read_note(spark, f"{folder}/load_ends")) != ends:
+        raise ValueError(f"the loads in {folder} end on {stored_ends}")
+
+    first, *later = deliveries(spark, HOURLY_READINGS, data_dir, f"{folder}/deliveries")
+    loads, rest = [], first
+    for end in sorted(load_ends):
         is_received = F.col("received_at") < F.lit(end).cast("timestamp_ntz")
         loads.append(rest.where(is_received))
-        rest = hourly.where(~is_received)
-    numbered = list(enumerate([*loads, rest], start=1))
+        rest = first.where(~is_received)
+    numbered = list(enumerate([*loads, rest, *later], start=1))
     for load_no, load in [*numbered, numbered[-1]]:
         table = apply_monthly_load(load, load_no, folder)
     months = finish_rollup(table.read(), MONTHLY_RECIPE)
     return months.select("site_id", month_key("month", "-").alias("month_key"), ROW_COUNT, *MONTHLY_RECIPE)
 
 
-def _merge_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+def _newest_days(versions: DataFrame) -> DataFrame:
     """Keep the newest version of each day. It is 'updated' if any version goes back to the readings."""
-    versions = stored.unionByName(corrections)
     was_read = F.bool_or(F.col("outcome") != "inserted").over(SITE_DAYS.by("obs_date").whole)
     outcome = F.when(F.isnull("line_id"), "kept").when(was_read, "updated").otherwise("inserted")
-    return latest(versions.withColumn("outcome", outcome), SITE_DAYS.index, LINE_VERSION)
+    return latest(versions.withColumn("outcome", outcome), SITE_DAYS.index, [*LINE_VERSION, "delivery"])
 
 
 def daily_upload_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,19 +122,25 @@ def daily_upload_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The first run stores the daily readings in `daily_store`. The latest good line for a site and day then replaces
     that day whole, or adds it. A row remembers the line that it came from, so merging the same or older uploads again
-    changes nothing. Bad lines go to `daily_quarantine`.
+    changes nothing. Bad lines go to `daily_quarantine`. A rerun writes only the days that new files of either table
+    touch, and is refused if a loaded file has changed.
     """
     folder = output_folder(spark, output_dir)
-    parsed = materialize(parse_upload_lines(UPLOAD_LINES.read_checked(spark, data_dir)))
-    append_new_rows(rejected_lines(parsed), f"{folder}/daily_quarantine", LINE_KEY)
-
-    year = F.year("obs_date").alias("year")
-    good = parsed.where(F.col("status") == "ok").select("site_id", *UPLOAD_FIELDS, *LINE_VERSION)
-    corrections = latest(good, SITE_DAYS.index, LINE_VERSION).select("*", F.lit("inserted").alias("outcome"), year)
-    days = per_day(DAILY_READINGS.read_checked(spark, data_dir), DAY_RECIPE)
-    originals = days.select("*", F.lit("kept").alias("outcome"), year).to(corrections.schema)
-
-    table = UpsertTable(spark, f"{folder}/daily_store", corrections.schema, partition_by="year")
-    table.apply("readings", originals, _merge_corrections)
-    table.apply(f"uploads-{uuid.uuid4().hex}", corrections, _merge_corrections)
-    return table.read().drop(*LINE_VERSION, "year")
+    readings = deliveries(spark, DAILY_READINGS, data_dir, f"{folder}/daily_store/reading_deliveries")
+    uploads = deliveries(spark, UPLOAD_LINES, data_dir, f"{folder}/daily_store/upload_deliveries")
+    versions = "outcome string, uploaded_at timestamp_ntz, line_id bigint, delivery int"
+    schema = StructType.fromDDL(f"{DAILY_READINGS.ddl}, {versions}")
+    table = UpsertTable(spark, f"{folder}/daily_store", schema, _newest_days)
+
+    for number, rows in enumerate(readings):
+        if number:
+            rows = DAILY_READINGS.read(spark, data_dir).join(rows, SITE_DAYS.index, "left_semi")
+        days = per_day(rows, DAY_RECIPE).withColumns({"outcome": F.lit("kept"), "delivery": F.lit(number)})
+        table.apply(f"readings-{number}", days.to(schema))
+    for number, lines in enumerate(uploads):
+        if f"uploads-{number}" not in table.applied():
+            parsed = materialize(parse_upload_lines(lines))
+            append_new_rows(rejected_lines(parsed), f"{folder}/daily_quarantine", LINE_KEY)
+            good = latest(parsed.where(F.col("status") == "ok"), SITE_DAYS.index, LINE_VERSION)
+            table.apply(f"uploads-{number}", good.withColumn("outcome", F.lit("inserted")).to(schema))
+    return table.read().drop(*LINE_VERSION, "delivery")

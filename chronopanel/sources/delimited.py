@@ -26,10 +26,9 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, separato
 def read_csv_stream(spark: SparkSession, folder: str, schema: str, separator: str = ",") -> DataFrame:
     """The files arriving in `folder`, read as strictly as by `read_csv`.
 
-    A refused file holds up its batch until it is corrected or taken out of the folder.
+    A refused file holds up its batch until it is corrected or emptied, and so does one that vanishes once listed.
     """
-    reader = spark.readStream.option("ignoreMissingFiles", True)
-    return reader.csv(folder, schema, sep=separator, **_STRICT)
+    return spark.readStream.csv(folder, schema, sep=separator, **_STRICT)
 
 
 def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,25 +73,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def append_new_rows(df: DataFrame, path: str, key: Sequence[str], partition_by: str | None = None) -> None:
+def append_new_rows(df: DataFrame, path: str, key: Sequence[str]) -> None:
     """Add the rows whose `key` the Parquet table at `path` does not hold yet, creating it if need be.
 
-    If the key determines a column with few values, naming it as `partition_by` confines the search to the partitions
-    that `df` touches. Each call writes a folder `load=<id>` of its own; in a shared one, the next commit would publish
-    whatever an interrupted job had left behind.
+    Each call writes a folder `load=<id>` of its own; in a shared one, the next commit would publish whatever an
+    interrupted job had left behind.
     """
     if exists(df.sparkSession, path):
-        stored = read_table(df.sparkSession, path, df.schema)
-        if partition_by:
-            stored = stored.where(is_touched(df, partition_by))
-        df = df.join(stored, list(key), "left_anti").select(df.columns)
-    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(f"{path}/load={uuid.uuid4()}")
-
-
-def is_touched(changes: DataFrame, partition_by: str) -> Column:
-    """A filter for the partitions that `changes` has rows for. There must be few, as there are of months."""
-    return F.col(partition_by).isin([row[0] for row in changes.select(partition_by).distinct().collect()])
+        df = df.join(read_table(df.sparkSession, path, df.schema), list(key), "left_anti").select(df.columns)
+    df.write.parquet(f"{path}/load={uuid.uuid4()}")
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -136,3 +127,27 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
     file_system.create(location).close()
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """A file's size and time of change."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()}@{status.getModificationTime()}"
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    stream = file_system.create(draft)
+    stream.write(text.encode())
+    stream.close()
+    if not file_system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"could not create {path}")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronopanel.sources.tables import DAILY_MEASURES, UPLOAD_LINES
@@ -25,33 +25,39 @@ _HOLDS_NUMBERS = rf"\A[^;]*+;{_SEASON}(?:;{_NUMBER}){{{len(DAILY_MEASURES)}}}\z"
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files in `folder/site_id=<id>/`, with the columns of the upload table.
+    """The lines of the files in `folder/site_id=<id>/`, with the columns of the upload table and `has_header`.
 
-    Ids are hashes of a file's site, name and content: a file sent again keeps its ids, and a corrected
-    one gets new ids.
+    That says whether the file's first line names the expected fields in the expected order. A line's id is a hash of
+    its site, file name, number and text: it stays when the file is sent again or grows, and changes with a correction.
     """
-    files = spark.read.schema("value string, site_id bigint").text(folder, wholetext=True)
-    lines = files.select(
-        "site_id",
-        F.xxhash64("site_id", "_metadata.file_name", "value").alias("file_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("offset", "line_text"),
-    )
-    numbered = lines.withColumns({"line_no": F.col("offset") + 1, "line_id": F.xxhash64("file_id", "offset")})
-    return numbered.select(*UPLOAD_LINES.schema.names)
+    lines = spark.read.schema("line_text string, site_id bigint").text(folder, lineSep="\n")
+    lines = lines.select("*", F.col("_metadata").alias("file"), F.monotonically_increasing_id().alias("order"))
+    in_file = Window.partitionBy("file.file_path").orderBy("file.file_block_start", "order")
+    header = F.regexp_replace(F.first("line_text").over(in_file), '[\ufeff \r"]', "")
+    described = {
+        "file_id": F.xxhash64("site_id", "file.file_name"),
+        "line_no": F.row_number().over(in_file),
+        "uploaded_at": F.col("file.file_modification_time").cast("timestamp_ntz"),
+        "has_header": header == ";".join(UPLOAD_FIELDS),
+    }
+    line_id = F.xxhash64("file_id", "line_no", F.rtrim("line_text", F.lit("\r")))
+    return lines.withColumns(described).withColumn("line_id", line_id).select(*UPLOAD_LINES.schema.names, "has_header")
 
 
 def parse_upload_lines(lines: DataFrame) -> DataFrame:
     """Check every line after the header, and add its `status` and its typed fields.
 
-    The status is the first that applies of 'bad_shape' (no text, or the wrong number of fields),
+    The status is the first that applies of 'bad_header' (only for lines that come with a false
+    `has_header`, their first included), 'bad_shape' (no text, or the wrong number of fields),
     'bad_date' (no real yyyy-MM-dd date), 'bad_number' (a field that is not empty, NA or a plain decimal
     number; for the season, one digit) and 'ok'. The fields of a bad line are all null.
     """
     text, fields = F.col("line_text"), F.col("_fields")
     date = F.get(fields, 0).try_cast("date")
+    has_header = F.col("has_header") if "has_header" in lines.columns else F.lit(True)
     status = (
-        F.when(text.isNull() | (F.size(fields) != len(UPLOAD_FIELDS)), "bad_shape")
+        F.when(~has_header, "bad_header")
+        .when(text.isNull() | (F.size(fields) != len(UPLOAD_FIELDS)), "bad_shape")
         .when(~text.rlike(_STARTS_WITH_DATE) | date.isNull(), "bad_date")
         .when(~text.rlike(_HOLDS_NUMBERS), "bad_number")
         .otherwise("ok")
@@ -64,11 +70,11 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     }
     # A good field has padding and quotes only around it, so they can be stripped from the whole line.
     return (
-        lines.where(F.col("line_no") > 1)
+        lines.where((F.col("line_no") > 1) | ~has_header)
         .withColumn("_fields", F.split(F.regexp_replace(text, r'[ \r"]', ""), ";"))
         .withColumn("status", status)
         .withColumns(typed)
-        .drop("_fields")
+        .drop("_fields", "has_header")
     )
 
 

@@ -1,71 +1,74 @@
-"""Upserts into a partitioned Parquet table, in loads that count exactly once."""
+"""Upserts into Parquet whose cost follows the load, not the table, and that count exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chronopanel.sources.storage import (
-    exists,
-    is_touched,
-    list_names,
-    read_table,
-    replace_partitions,
-    touch,
-    write_table,
-)
+from chronopanel.sources.storage import list_names, touch
 
-# Takes the stored rows of the partitions that a load touches and the load; gives their new content.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# So many parts of one size are merged into a part of the next.
+FAN_IN = 8
 
 
-def replace_by(keys: Sequence[str]) -> Merge:
-    """The merge in which an arriving row replaces the stored row with its keys."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+def _span(number: int) -> int:
+    """How many loads the part written by this load covers: the largest power of `FAN_IN` that divides its number."""
+    return 1 if number % FAN_IN else FAN_IN * _span(number // FAN_IN)
+
+
+def _parts(last: int, after: int = 0) -> list[int]:
+    """The parts that cover the loads from `after`, exclusive, to `last`."""
+    return [*_parts(last - _span(last), after), last] if last > after else []
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A plain Parquet table in `folder/table`, split by a column with few values, such as the month.
+    """A table that is merged on reading: `combine` reduces the rows of several loads to the table's rows.
 
-    Replacing partitions is not atomic, so their new content goes to `folder/staged` first, and a
-    marker in `folder/applied` records that it was published. The next load after a stop publishes
-    whatever was staged and not recorded. There must be one writer at a time.
+    Load n writes only its own rows, to `folder/parts/n`, and then a marker in `folder/applied`; without the marker a
+    part does not count. Every eighth load also takes in the seven parts before it, every 64th the seven larger ones
+    too, and so on. A reader thus opens few parts, and a row is rewritten a logarithmic number of times. Nothing is
+    changed in place, so readers are never disturbed. There must be one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
-    partition_by: str
+    combine: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
         """The table's rows; none before the first load."""
-        return self._read("table")
+        parts = _parts(len(self.applied()))
+        return self.combine(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
-    def apply(self, load_id: str, changes: DataFrame, merge: Merge) -> bool:
-        """Merge `changes` into the partitions that they touch. If this load was applied before, return False."""
-        self._publish_staged()
-        if self._is_applied(load_id):
+    def apply(self, load_id: str, changes: DataFrame) -> bool:
+        """Add `changes`, which must be combined already. If this load was applied before, return False."""
+        applied = self.applied()
+        if load_id in applied:
             return False
-        if exists(self.spark, f"{self.folder}/table"):
-            changes = write_table(changes, f"{self.folder}/arrived")
-            changes = merge(self.read().where(is_touched(changes, self.partition_by)), changes)
-        write_table(changes, f"{self.folder}/staged")
-        touch(self.spark, f"{self.folder}/staged/_load/{load_id}")
-        self._publish_staged()
+        number = len(applied) + 1
+        if earlier := _parts(number - 1, after=number - _span(number)):
+            changes = self.combine(self._read(earlier).unionByName(changes))
+        changes.write.mode("overwrite").parquet(self._path(number))
+        touch(self.spark, f"{self.folder}/applied/{load_id}")
         return True
 
-    def _publish_staged(self) -> None:
-        for load_id in list_names(self.spark, f"{self.folder}/staged/_load"):
-            if not self._is_applied(load_id):
-                replace_partitions(self._read("staged"), f"{self.folder}/table", [self.partition_by])
-                touch(self.spark, f"{self.folder}/applied/{load_id}")
+    def superseded_paths(self) -> list[str]:
+        """The parts that later ones have taken in. They may be deleted once no reader uses them."""
+        last = len(self.applied())
+        return [self._path(number) for number in sorted(set(range(1, last)) - set(_parts(last)))]
+
+    def applied(self) -> list[str]:
+        """The ids of the loads so far."""
+        return list_names(self.spark, f"{self.folder}/applied")
 
-    def _is_applied(self, load_id: str) -> bool:
-        return exists(self.spark, f"{self.folder}/applied/{load_id}")
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/parts/{number}"
 
-    def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{name}", self.schema)
+    def _read(self, parts: list[int]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, parts))

@@ -10,7 +10,7 @@ from chronopanel.operators.scoring import accuracy
 from chronopanel.plans.series import FORECAST_KEY, actuals, labelled, latest_issues
 from chronopanel.sources.storage import output_folder
 from chronopanel.sources.tables import DAILY_READINGS, ISSUED_FORECASTS
-from chronopanel.streaming.runner import FILES_PER_BATCH, upsert_stream
+from chronopanel.streaming.runner import FILES_PER_BATCH, Sink, upsert_stream
 
 
 def stream_forecast_errors(
@@ -33,16 +33,13 @@ def stream_forecast_errors(
         first, last = batch.agg(F.min("target_date"), F.max("target_date")).first()
         observed = actuals(daily.where(F.col("obs_date").between(first, last)))
         issues = latest_issues(labelled(batch)).select(*FORECAST_KEY, "issued_at", "forecast_id", "yhat")
-        scored = issues.join(observed, ["site_id", "target_date"], "left")
-        return scored.withColumn("month", F.trunc("cutoff_date", "month"))
+        return issues.join(observed, ["site_id", "target_date"], "left")
 
     stored = upsert_stream(
         ISSUED_FORECASTS.read_stream(spark, data_dir, files_per_batch),
         f"{output_folder(spark, output_dir)}/scored_forecasts",
-        "month",
-        lambda kept, arrived: latest_issues(kept.unionByName(arrived)),
         every_seconds,
-        reduce=score,
+        Sink("table", score, latest_issues),
     )
     counting = stored.where(is_finite("yhat") & F.isnotnull("actual"))
     by_lead = counting.withColumn("lead_days", F.datediff("target_date", "cutoff_date"))

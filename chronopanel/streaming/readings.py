@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronopanel.functions.aggregates import band
 from chronopanel.functions.values import first_finite, first_finite_name, is_finite
-from chronopanel.operators.rollup import ROW_COUNT, Recipe, means, rollup
+from chronopanel.operators.rollup import ROW_COUNT, Recipe, finish_rollup, means, merge_partials, partial_rollup
 from chronopanel.operators.scoring import latest
 from chronopanel.plans.series import DATE_PARTS, SITE_DAYS, TARGET, dated, time_status, timed, without_faults
-from chronopanel.sources.storage import append_new_rows, output_folder, read_table
+from chronopanel.sources.storage import output_folder
 from chronopanel.sources.tables import HOURLY_READINGS, SENSORS
-from chronopanel.sources.upsert import replace_by
-from chronopanel.streaming.runner import FILES_PER_BATCH, run, upsert_stream
+from chronopanel.streaming.runner import FILES_PER_BATCH, Sink, upsert_stream
 
 DAILY_RECIPE: Recipe = {
     "season": "min",
@@ -22,19 +23,18 @@ DAILY_RECIPE: Recipe = {
     "precip_cum": "max",
 }
 
-# How many folders the table of each site's newest readings is split into.
-SITE_BUCKETS = 8
+
+def _without_copies(readings: DataFrame) -> DataFrame:
+    return readings.distinct()
 
 
 def _cleaned(readings: DataFrame) -> DataFrame:
-    return timed(readings).select(
-        "reading_id",
-        "site_id",
-        "obs_time",
-        first_finite(SENSORS, 0.0).alias("level"),
-        first_finite_name(SENSORS, "none").alias("sensor"),
-        F.trunc("obs_date", "month").alias("month"),
-    )
+    level, sensor = first_finite(SENSORS, 0.0).alias("level"), first_finite_name(SENSORS, "none").alias("sensor")
+    return _without_copies(timed(readings).select("reading_id", "site_id", "obs_time", level, sensor))
+
+
+def _rejected(readings: DataFrame) -> DataFrame:
+    return _without_copies(readings.withColumn("reason", time_status()).where(F.col("reason") != "ok"))
 
 
 def stream_clean_readings(
@@ -48,20 +48,16 @@ def stream_clean_readings(
     """Append each reading once, with the `level` of its first working `sensor`, to `clean_readings/table`.
 
     A reading with an impossible time goes to `clean_readings/quarantine` with the reason. Remembering every id ever
-    seen would take unbounded state, but a copy falls in the same month as its original, so each batch is checked
-    against the stored ids of its own months instead. That also makes a replayed batch harmless.
+    seen would take unbounded state. Copies are equal in all columns, so they fall away when batches are merged.
     """
-    folder = f"{output_folder(spark, output_dir)}/clean_readings"
     arriving = HOURLY_READINGS.read_stream(spark, data_dir, files_per_batch)
-    arriving = arriving.select("reading_id", "site_id", *DATE_PARTS, "obs_hour", *SENSORS)
-
-    def append(batch: DataFrame, number: int) -> None:
-        rejected = batch.withColumn("reason", time_status()).where(F.col("reason") != "ok")
-        append_new_rows(_cleaned(batch).distinct(), f"{folder}/table", ["reading_id"], partition_by="month")
-        append_new_rows(rejected.distinct(), f"{folder}/quarantine", ["reading_id"])
-
-    run(spark, arriving.writeStream.foreachBatch(append), folder, every_seconds)
-    return read_table(spark, f"{folder}/table", _cleaned(arriving).schema).drop("month")
+    return upsert_stream(
+        arriving.select("reading_id", "site_id", *DATE_PARTS, "obs_hour", *SENSORS),
+        f"{output_folder(spark, output_dir)}/clean_readings",
+        every_seconds,
+        Sink("table", _cleaned, _without_copies),
+        Sink("quarantine", _rejected, _without_copies),
+    )
 
 
 def stream_daily_rollup(
@@ -72,13 +68,22 @@ def stream_daily_rollup(
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the daily rollup in `daily_rollup_store` current; each batch upserts the days that it changed."""
+    """Keep the daily rollup in `daily_rollup_store` current; each batch adds its sums and counts to its own days."""
     readings = dated(HOURLY_READINGS.read_stream(spark, data_dir, files_per_batch))
-    days = rollup(without_faults(readings, ["precip", "precip_cum"]), SITE_DAYS.index, DAILY_RECIPE)
-    by_month = days.withColumn("month", F.trunc("obs_date", "month"))
+    readings = without_faults(readings, ["precip", "precip_cum"]).select(*SITE_DAYS.index, *DAILY_RECIPE)
+    steps = (partial(step, by=SITE_DAYS.index, recipe=DAILY_RECIPE) for step in (partial_rollup, merge_partials))
     folder = f"{output_folder(spark, output_dir)}/daily_rollup_store"
-    stored = upsert_stream(by_month, folder, "month", replace_by(SITE_DAYS.index), every_seconds)
-    return stored.select(*SITE_DAYS.index, ROW_COUNT, *DAILY_RECIPE)
+    stored = upsert_stream(readings, folder, every_seconds, Sink("table", *steps))
+    return finish_rollup(stored, DAILY_RECIPE).select(*SITE_DAYS.index, ROW_COUNT, *DAILY_RECIPE)
+
+
+def _pooled(moments: DataFrame) -> DataFrame:
+    """Merge the counts, means and sums of squared deviations of each window, without subtracting large numbers."""
+    key, n, mean = ["site_id", "window_end"], F.col("n"), F.col("mean")
+    window = Window.partitionBy(key)
+    centred = moments.withColumn("centre", F.sum(n * mean).over(window) / F.sum(n).over(window))
+    squares = F.sum(F.col("squares") + n * (mean - F.col("centre")) ** 2)
+    return centred.groupBy(key).agg(F.sum(n).alias("n"), F.first("centre").alias("mean"), squares.alias("squares"))
 
 
 def stream_sliding_bands(
@@ -91,17 +96,19 @@ def stream_sliding_bands(
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the mean pollution of every window of calendar days in `sliding_bands`, with a band of two deviations."""
-    readings = dated(HOURLY_READINGS.read_stream(spark, data_dir, files_per_batch)).where(is_finite(TARGET))
     window_ends = F.explode(F.array(*[F.date_add("obs_date", ahead) for ahead in range(window_days)]))
-    key = ["site_id", "window_end"]
-    bands = (
-        readings.withColumn("window_end", window_ends)
-        .groupBy(key)
-        .agg(F.count("*").alias("n"), F.avg(TARGET).alias("mean"), F.stddev_samp(TARGET).alias("std"))
-        .withColumns({**band("mean", F.col("std") * 2), "month": F.trunc("window_end", "month")})
-    )
-    folder = f"{output_folder(spark, output_dir)}/sliding_bands"
-    return upsert_stream(bands, folder, "month", replace_by(key), every_seconds).drop("month")
+
+    def moments(batch: DataFrame) -> DataFrame:
+        days = batch.groupBy(SITE_DAYS.index).agg(
+            F.count("*").alias("n"), F.avg(TARGET).alias("mean"), (F.var_pop(TARGET) * F.count("*")).alias("squares")
+        )
+        return _pooled(days.withColumn("window_end", window_ends))
+
+    readings = dated(HOURLY_READINGS.read_stream(spark, data_dir, files_per_batch)).where(is_finite(TARGET))
+    folder, sink = f"{output_folder(spark, output_dir)}/sliding_bands", Sink("table", moments, _pooled)
+    stored = upsert_stream(readings.select(*SITE_DAYS.index, TARGET), folder, every_seconds, sink)
+    deviations = stored.withColumn("std", F.sqrt(F.try_divide("squares", F.col("n") - 1))).drop("squares")
+    return deviations.withColumns(band("mean", F.col("std") * 2))
 
 
 def stream_latest_statistics(
@@ -127,12 +134,10 @@ def stream_latest_statistics(
 
     readings = timed(HOURLY_READINGS.read_stream(spark, data_dir, files_per_batch)).where(is_finite(TARGET))
     stored = upsert_stream(
-        readings.select("site_id", *order, TARGET, F.pmod(F.hash("site_id"), SITE_BUCKETS).alias("bucket")),
+        readings.select("site_id", *order, TARGET),
         f"{output_folder(spark, output_dir)}/latest_readings",
-        "bucket",
-        lambda kept, arrived: newest(kept.unionByName(arrived)),
         every_seconds,
-        reduce=newest,
+        Sink("table", newest, newest),
     )
     rows = F.sort_array(F.collect_list(F.struct(*order, TARGET)), asc=False)
     last, previous, is_full = F.get(rows, 0), F.get(rows, 1), F.count("*") == window_rows

@@ -2,65 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
-from chronopanel.sources.upsert import Merge, UpsertTable
+from chronopanel.sources.upsert import UpsertTable
 
 FILES_PER_BATCH = 1000
 
-# Without a watermark, state only grows. RocksDB keeps it on disk, where the default store keeps it on the heap.
-STATE_STORE = "spark.sql.streaming.stateStore"
-STATE_SETTINGS = {
-    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+class Sink(NamedTuple):
+    """A table that a stream keeps: `reduce` makes its rows of one batch, and `combine` merges those of several."""
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session lacks. A stream copies its settings when it starts."""
-    lacking = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in lacking:
-            spark.conf.unset(name)
+    name: str
+    reduce: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, folder: str, every_seconds: int | None) -> None:
-    """Run a stream until it has caught up, or for good at an interval, with its progress in `folder`."""
-    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    with _state_on_disk(spark):
-        query = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/progress").start()
-    query.awaitTermination()
-
+def upsert_stream(stream: DataFrame, folder: str, every_seconds: int | None, *sinks: Sink) -> DataFrame:
+    """Feed the tables of `sinks` in `folder` until the stream has caught up, or for good; return the first.
 
-def upsert_stream(
-    stream: DataFrame,
-    folder: str,
-    partition_by: str,
-    merge: Merge,
-    every_seconds: int | None,
-    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataFrame:
-    """Merge each batch, after `reduce`, into the table in `folder`; return the table when the stream ends.
-
-    A batch's number is its load id, so a batch that is replayed after a stop counts once.
+    All state is in the tables. A batch's number is its load id, so a batch that is replayed after a stop counts once.
     """
     spark = stream.sparkSession
-    table = UpsertTable(spark, folder, reduce(spark.createDataFrame([], stream.schema)).schema, partition_by)
+    empty = spark.createDataFrame([], stream.schema).limit(0)
+    tables = [UpsertTable(spark, f"{folder}/{name}", reduce(empty).schema, combine) for name, reduce, combine in sinks]
 
     def upsert(batch: DataFrame, number: int) -> None:
-        if not table.apply(str(number), reduce(batch), merge):
-            # The table has this batch already, but the stream's own state advances only when it is computed.
-            batch.write.format("noop").mode("append").save()
+        for table, sink in zip(tables, sinks):
+            table.apply(str(number), sink.reduce(batch))
 
-    run(spark, stream.writeStream.outputMode("update").foreachBatch(upsert), folder, every_seconds)
-    return table.read()
+    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(upsert).trigger(**trigger)
+    writer.option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
+    return tables[0].read()
