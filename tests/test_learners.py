@@ -16,6 +16,7 @@ from chronopanel.models.lstm_cell import LstmCell
 from chronopanel.operators.sequences import WindowLayout, prepare_features
 from chronopanel.plans import features, modelling, series_sql
 from chronopanel.plans.series import SEQUENCE_FEATURES, WEATHER
+from chronopanel.session import setting
 from chronopanel.sources.tables import DAILY_READINGS
 from tests import textbook
 from tests.awkward_network import write_rows
@@ -92,6 +93,14 @@ def test_network_learns_a_sine_wave_across_shards(spark, waves, tmp_path):
     assert_allclose(np.mean((held_out.label - held_out.prediction) ** 2), history.val_loss.min(), rtol=1e-4)
 
 
+def test_training_does_not_depend_on_how_the_work_is_partitioned(spark, waves, tmp_path):
+    network, histories = replace(SMALL_NETWORK, learning_rate=0.01, epochs=2, shards=3, merges_per_epoch=2), []
+    for partitions in (1, 4):
+        with setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+            histories.append(network.train(waves.repartition(partitions), WAVES, str(tmp_path)).collect())
+    assert_allclose(*histories, rtol=1e-5)
+
+
 def test_training_uses_every_window_and_stops_without_progress(spark, waves, tmp_path):
     frozen = replace(SMALL_NETWORK, learning_rate=0.0, patience=2)
     history = frozen.train(waves, WAVES, str(tmp_path)).toPandas()
