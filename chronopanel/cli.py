@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import types
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -34,7 +35,9 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 
 
 def _option_settings(annotation: type) -> dict:
-    """How argparse is to read an argument of this type: `X`, `X | None` or `tuple[X, ...]`."""
+    """How argparse is to read an argument of this type: `X` or `tuple[X, ...]`, either perhaps `| None`."""
+    if isinstance(annotation, types.UnionType):
+        annotation = typing.get_args(annotation)[0]
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     element, *_ = typing.get_args(annotation) or [annotation]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 from itertools import product
 
 import pandas as pd
@@ -12,74 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronopanel.functions.aggregates import error_scores, series_length
-from chronopanel.models.additive import Additive
 from chronopanel.models.arima import Arima, predict_candidates
 from chronopanel.models.arima_order import ArimaOrder
-from chronopanel.models.validation import (
-    FORECAST_COLUMNS,
-    Forecaster,
-    SuppliedModel,
-    hide_test_values,
-    predict_test_rows,
-    undo_log,
-    with_actuals,
-)
+from chronopanel.models.validation import FORECAST_COLUMNS, SuppliedModel, predict_folds, undo_log, with_actuals
 from chronopanel.operators.scoring import with_places
 from chronopanel.operators.splits import CUTOFF, WalkForward
-from chronopanel.plans.modelling import DAILY_ORDER
-from chronopanel.plans.series import (
-    FIRST_CUTOFF,
-    SITE_DAYS,
-    SITE_FOLDS,
-    TARGET,
-    model_days,
-    valued_days,
-    with_site_holidays,
-)
-from chronopanel.sources.fold_store import store_folds
+from chronopanel.plans.contenders import Contender, contender_named
+from chronopanel.plans.series import FIRST_CUTOFF, SITE_DAYS, SITE_FOLDS, TARGET, model_days, with_logs
+from chronopanel.session import run_together
+from chronopanel.sources.fold_store import read_folds, store_folds, stored_folds
 from chronopanel.sources.storage import materialize, output_folder, replace_partitions
 from chronopanel.sources.tables import DAILY_READINGS
 
-
-def _levels(readings: DataFrame, data_dir: str) -> DataFrame:
-    return valued_days(readings)
-
-
-def _logs(readings: DataFrame, data_dir: str) -> DataFrame:
-    return model_days(readings, [TARGET], logged=[TARGET])
-
-
-def _logs_with_holidays(readings: DataFrame, data_dir: str) -> DataFrame:
-    return with_site_holidays(_logs(readings, data_dir), data_dir)
-
-
-def _logs_with_weather(readings: DataFrame, data_dir: str) -> DataFrame:
-    return model_days(readings, [TARGET, "humidity", "precip_cum"], logged=[TARGET, "humidity"])
-
-
-@dataclass(frozen=True)
-class Contender:
-    """A model and its input: `prepare` turns the daily readings and the data folder into a row per site and day.
-
-    If that input `is_logged`, predictions are stored and scored on the original scale all the same.
-    """
-
-    model: Forecaster
-    prepare: Callable[[DataFrame, str], DataFrame] = _levels
-    is_logged: bool = False
-
-
-CONTENDERS = {
-    "ADDITIVE": Contender(
-        Additive(changepoints=30, change_scale=0.5, holidays="holiday_names"), _logs_with_holidays, is_logged=True
-    ),
-    "SARIMA": Contender(Arima(DAILY_ORDER, min_rows=60), _logs, is_logged=True),
-    "SARIMAX": Contender(
-        Arima(DAILY_ORDER, ("humidity", "precip_cum"), min_rows=60), _logs_with_weather, is_logged=True
-    ),
+# Three ARIMA settings to compare: with weather, with neither weather nor differencing, and with a weekly season.
+ARIMA_RUNS = {
+    "log_humidity": {"order": (1, 1, 2), "regressors": ("humidity",), "logged": (TARGET, "humidity")},
+    "log_level": {"order": (2, 0, 0), "trend": "c", "logged": (TARGET,)},
+    "raw_seasonal": {"order": (1, 1, 1), "seasonal_order": (1, 0, 0, 7), "logged": ()},
 }
-# The name under which the additive model is best known.
-CONTENDERS["PROPHET"] = CONTENDERS["ADDITIVE"]
 
 
 def recent_mean(train: pd.DataFrame, future: pd.DataFrame, rows: int) -> float:
@@ -87,15 +37,19 @@ def recent_mean(train: pd.DataFrame, future: pd.DataFrame, rows: int) -> float:
     return train["y"].to_numpy()[-rows:].mean()
 
 
-def _predict_folds(folds: DataFrame, name: str, contender: Contender) -> DataFrame:
+def _predict(days: DataFrame, contender: Contender, schedule: WalkForward) -> DataFrame:
     """The test predictions, with the same columns whether or not the model has intervals and parameters."""
-    predictions = predict_test_rows(folds, SITE_FOLDS, TARGET, contender.model)
-    optional = {**dict.fromkeys(FORECAST_COLUMNS, "double"), "params": "array<double>"}
+    predictions = predict_folds(days, SITE_DAYS, TARGET, contender.model, schedule)
+    optional = {**dict.fromkeys(FORECAST_COLUMNS, "double"), "params": "array<double>", "fit_status": "string"}
     absent = {column: F.lit(None).cast(kind) for column, kind in optional.items() if column not in predictions.columns}
-    uniform = predictions.withColumns(absent).select(
-        F.lit(name).alias("model"), *SITE_FOLDS.index, "actual", *optional, F.col("yhat").alias("model_scale_yhat")
-    )
-    return undo_log(uniform) if contender.is_logged else uniform
+    uniform = predictions.withColumns({**absent, "model_scale_yhat": F.col("yhat")})
+    return contender.on_original_scale(uniform.select(*SITE_FOLDS.index, "actual", *optional, "model_scale_yhat"))
+
+
+def _store_run(rows: DataFrame, path: str, run_name: str, schedule: WalkForward) -> None:
+    """Make `rows` all that the store holds of this run from the schedule's start to its end."""
+    earlier = stored_folds(rows.sparkSession, path, run_name, schedule.start, schedule.end or date.max)
+    store_folds(rows.withColumn("model", F.lit(run_name)), path, replacing=earlier)
 
 
 def backtest(
@@ -105,48 +59,83 @@ def backtest(
     supplied: Mapping[str, Contender] | None = None,
     *,
     model: str = "SARIMAX",
+    run_name: str | None = None,
     start: date = FIRST_CUTOFF,
     end: date | None = None,
     step: int = 15,
     horizon: int = 5,
+    regressors: tuple[str, ...] | None = None,
+    logged: tuple[str, ...] | None = None,
+    required: tuple[str, ...] | None = None,
+    order: tuple[int, ...] | None = None,
+    seasonal_order: tuple[int, ...] | None = None,
+    trend: str | None = None,
+    changepoints: int | None = None,
+    changepoint_dates: tuple[date, ...] | None = None,
+    change_scale: float | None = None,
 ) -> DataFrame:
     """Validate a model, named in any letter case; return one row per site and fold with its errors.
 
-    The name is one of `CONTENDERS` or of the caller's own `supplied` models. A fold that the model cannot fit, or that
-    has no test day, has null errors. Predictions go to `folds/model=<name>/cutoff_date=<date>`, replacing only the
-    folds of this run.
-    """
-    contenders = {name.upper(): contender for name, contender in {**CONTENDERS, **(supplied or {})}.items()}
-    name = model.upper()
-    if name not in contenders:
-        raise ValueError(f"unknown model {model!r}; choose from {', '.join(contenders)}")
-    schedule = WalkForward(start, step, horizon, end)
+    The name is one of `CONTENDERS` or of the caller's own `supplied` models. The options from `regressors` on replace
+    its settings; see `Contender`, `Arima` and `Additive`. A fold that the model cannot fit, or that has no test day,
+    has null errors.
 
-    days = materialize(contenders[name].prepare(DAILY_READINGS.read_checked(spark, data_dir), data_dir))
-    predictions = materialize(_predict_folds(schedule.folds(days, SITE_DAYS), name, contenders[name]))
-    store_folds(predictions, f"{output_folder(spark, output_dir)}/folds")
+    Predictions go to `folds/model=<run>/cutoff_date=<date>` and errors to `fold_scores`, laid out alike. The run is
+    named after the model unless it has a `run_name`. Redoing a run replaces its folds from `start` to `end`, and leaves
+    all others untouched.
+    """
+    contender = contender_named(model, supplied).with_settings(
+        regressors=regressors,
+        logged=logged,
+        required=required,
+        order=order,
+        seasonal_order=seasonal_order,
+        trend=trend,
+        changepoints=changepoints,
+        changepoint_dates=changepoint_dates,
+        change_scale=change_scale,
+    )
+    schedule, keys = WalkForward(start, step, horizon, end), list(SITE_FOLDS.keys)
+    days = contender.days(DAILY_READINGS.read_checked(spark, data_dir), data_dir)
+    days = materialize(with_logs(days, contender.logged))
+    results = _predict(days, contender, schedule), schedule.sizes(days, SITE_DAYS)
+    predictions, sizes = run_together(spark, [partial(materialize, result) for result in results])
 
     by_date = F.sort_array(F.collect_list(F.struct("obs_date", "model_scale_yhat")))
-    scores = predictions.groupBy(*SITE_FOLDS.keys).agg(
+    scores = predictions.groupBy(keys).agg(
         by_date["model_scale_yhat"].alias("predictions"),
         F.first("params").alias("params"),
         *error_scores("actual", "yhat"),
+        F.first("fit_status").alias("fit_status"),
     )
-    folds = schedule.sizes(days, SITE_DAYS).select(
-        *SITE_FOLDS.keys, "test_end", F.lit(name).alias("model_type"), "n_train", "n_test"
+    folds = sizes.select(*keys, "test_end", F.lit(model.upper()).alias("model_type"), "n_train", "n_test")
+    folder, name = output_folder(spark, output_dir), run_name or model.upper()
+    tables = {f"{folder}/folds": predictions, f"{folder}/fold_scores": folds.join(scores, keys)}
+    run_together(spark, [partial(_store_run, rows, path, name, schedule) for path, rows in tables.items()])
+    return folds.join(scores, keys, "left").withColumnRenamed(CUTOFF, "test_start")
+
+
+def backtest_named_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """`backtest` each of `ARIMA_RUNS` on the same days; return the scored folds of all runs that the store holds."""
+    folder, required = output_folder(spark, output_dir), (TARGET, "humidity")
+    for name, settings in ARIMA_RUNS.items():
+        folds = backtest(spark, data_dir, folder, model="SARIMA", run_name=name, required=required, **settings)
+    schema = folds.withColumnRenamed("test_start", CUTOFF).withColumn("model", F.lit("")).schema
+    stored = read_folds(spark, f"{folder}/fold_scores", schema)
+    return stored.withColumnsRenamed({"model": "run_name", CUTOFF: "test_start"}).select(
+        "run_name", "site_id", "test_start", "n_train", "n_test", "params", "mae", "rmse", "mape"
     )
-    return folds.join(scores, list(SITE_FOLDS.keys), "left").withColumnRenamed(CUTOFF, "test_start")
 
 
 def backtest_additive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """`backtest` of the trend, season and holiday model; `predictions` lists a fold's forecasts on the log scale."""
     folds = backtest(spark, data_dir, output_dir, model="ADDITIVE")
-    return folds.drop("model_type", "params").withColumnRenamed("n_train", "n")
+    return folds.drop("model_type", "params", "fit_status").withColumnRenamed("n_train", "n")
 
 
 def backtest_sarimax(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """`backtest` of ARIMA(1,1,2) with log humidity and rain; `params` lists both slopes, ar1, ma1, ma2 and sigma2."""
-    return backtest(spark, data_dir, output_dir, model="SARIMAX").drop("model_type", "predictions")
+    return backtest(spark, data_dir, output_dir, model="SARIMAX").drop("model_type", "predictions", "fit_status")
 
 
 def backtest_supplied_model(
@@ -165,7 +154,7 @@ def backtest_supplied_model(
     folds = backtest(
         spark, data_dir, output_dir, supplied, model="recent_mean", start=start, end=end, step=step, horizon=horizon
     )
-    return folds.drop("predictions", "params")
+    return folds.drop("predictions", "params", "fit_status")
 
 
 def arima_order_search(
@@ -187,12 +176,12 @@ def arima_order_search(
     candidates = [Arima(ArimaOrder(*order), ("humidity",), min_rows=60) for order in orders]
     measures = [TARGET, "humidity"]
     days = materialize(model_days(DAILY_READINGS.read_checked(spark, data_dir), measures, logged=measures))
-    folds = WalkForward(start, step, horizon).folds(days, SITE_DAYS)
-    predictions = predict_candidates(hide_test_values(folds, TARGET), SITE_DAYS, TARGET, candidates)
+    schedule = WalkForward(start, step, horizon)
+    predictions = predict_candidates(days, SITE_DAYS, TARGET, candidates, schedule)
 
     names = ["p", "d", "q"]
     order = [F.get(F.lit(list(values)), "candidate").alias(name) for name, values in zip(names, zip(*orders))]
-    tested = with_actuals(predictions, folds, SITE_FOLDS, TARGET)
+    tested = with_actuals(predictions, schedule.test_rows(days, SITE_DAYS), SITE_FOLDS, TARGET)
     scores = materialize(undo_log(tested).groupBy(*SITE_FOLDS.keys, *order).agg(*error_scores("actual", "yhat")))
     replace_partitions(scores, f"{output_folder(spark, output_dir)}/order_scores", names)
 

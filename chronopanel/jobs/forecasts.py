@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from chronopanel.models.validation import FORECAST_COLUMNS, hide_test_values, pr
 from chronopanel.operators import stationarity
 from chronopanel.operators.autocorrelation import correlogram
 from chronopanel.operators.gaps import with_future
-from chronopanel.operators.regressors import with_intervention_events
+from chronopanel.operators.regressors import BASELINE, under_scenarios, with_intervention_events
 from chronopanel.operators.rollup import means
 from chronopanel.operators.scoring import accuracy, score_caption
-from chronopanel.operators.splits import SPLIT, TEST, TRAIN, split_by_holdout
+from chronopanel.operators.splits import SPLIT, TEST, TRAIN, is_training, split_by_holdout
 from chronopanel.panel import DAY, MONTH, WEEK
+from chronopanel.plans.contenders import Contender, contender_named
 from chronopanel.plans.modelling import WEEKLY_ORDER
 from chronopanel.plans.series import (
     SITE_DAYS,
@@ -29,6 +31,7 @@ from chronopanel.plans.series import (
     per_day,
     valued_days,
     weekly_series,
+    with_logs,
     with_site_holidays,
     without_faults,
 )
@@ -37,6 +40,8 @@ from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS, INTERVEN
 
 HOLIDAY_MODEL = Additive(changepoints=20, holidays="holiday_names")
 
+WEATHER_SCENARIOS = ("less_humid:humidity*0.9", "no_rain:precip_cum=0", "both:humidity*0.9,precip_cum=0")
+
 # Each model needs two years of history. Twelve months a year can tell only five harmonics apart.
 OUTLOOK_MODELS = {
     "day": (DAY, HOLIDAY_MODEL),
@@ -125,6 +130,39 @@ def sarimax_holdout_forecast(
     return forecasts.select(*SITE_DAYS.index, "step", "actual", *FORECAST_COLUMNS, "params")
 
 
+def weather_scenario_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_name: str = "weather_scenarios",
+    model: str = "SARIMAX",
+    scenarios: tuple[str, ...] = WEATHER_SCENARIOS,
+    regressors: tuple[str, ...] = ("humidity", "precip_cum"),
+    logged: tuple[str, ...] = (TARGET, "humidity"),
+    test_days: int = 15,
+    level: float = 0.5,
+) -> DataFrame:
+    """Forecast each site's last days from one fit, under their actual weather and under each what-if scenario.
+
+    `model` is SARIMAX or ADDITIVE. A scenario gives regressors a factor or a constant on their original scale, as in
+    'dry:humidity*0.9,precip_cum=0'. `change_pct` compares its forecast with that of the scenario 'baseline'. The run's
+    folder gets the forecasts.
+    """
+    contender = contender_named(model).with_settings(regressors=regressors, logged=logged, level=level)
+    days = _held_out(contender.days(DAILY_READINGS.read_checked(spark, data_dir), data_dir), test_days)
+    test = days.where(~is_training()).drop(TARGET)
+    changed = under_scenarios(test, regressors, scenarios)
+    models = contender.model.fit(hide_test_values(with_logs(days, logged), TARGET), SITE_DAYS, TARGET)
+    forecasts = contender.on_original_scale(models.forecasts_under(with_logs(changed, logged), with_logs(test, logged)))
+
+    baseline = F.max(F.when(F.col("scenario") == BASELINE, F.col("yhat"))).over(SITE_DAYS.by("obs_date").whole)
+    compared = forecasts.withColumn("change_pct", 100 * (F.try_divide("yhat", baseline) - 1))
+    stored = write_table(compared, f"{output_folder(spark, output_dir)}/{run_name}/forecasts")
+    params = ["params"] if isinstance(contender.model, Arima) else []
+    return stored.select(*SITE_DAYS.index, "scenario", *FORECAST_COLUMNS, "change_pct", *params)
+
+
 def _run_additive_holdout(days: DataFrame, model: Additive, test_days: int, folder: str) -> DataFrame:
     predictions = predict_test_rows(_held_out(days, test_days), SITE_DAYS, TARGET, model)
     stored = write_table(predictions, f"{folder}/predictions")
@@ -139,16 +177,21 @@ def additive_holdout_forecast(
     *,
     run_name: str = "additive_holdout",
     changepoints: int = HOLIDAY_MODEL.changepoints,
+    changepoint_dates: tuple[date, ...] = (),
     change_scale: float = HOLIDAY_MODEL.change_scale,
+    regressors: tuple[str, ...] = (),
     test_days: int = 15,
 ) -> DataFrame:
     """Forecast each site's last days from a bending trend, two seasons and its country's holidays.
 
-    A site without a holiday calendar is forecast without holidays. The run's folder gets the predictions with their
-    components, and each site's accuracy.
+    The trend bends at `changepoint_dates` where a site's history holds any, and else at `changepoints` evenly spaced
+    days. `regressors` are measures that scale the trend. A site without a holiday calendar is forecast without
+    holidays. The run's folder gets the predictions with their components, and each site's accuracy.
     """
-    model = replace(HOLIDAY_MODEL, changepoints=changepoints, change_scale=change_scale)
-    days = with_site_holidays(valued_days(DAILY_READINGS.read_checked(spark, data_dir)), data_dir)
+    contender = Contender(HOLIDAY_MODEL, enrich=with_site_holidays).with_settings(
+        changepoints=changepoints, changepoint_dates=changepoint_dates, change_scale=change_scale, regressors=regressors
+    )
+    days, model = contender.days(DAILY_READINGS.read_checked(spark, data_dir), data_dir), contender.model
     predictions = _run_additive_holdout(days, model, test_days, f"{output_folder(spark, output_dir)}/{run_name}")
     return predictions.select(*SITE_DAYS.index, "actual", *FORECAST_COLUMNS)
 

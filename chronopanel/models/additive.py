@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from datetime import date
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -36,7 +37,7 @@ YEARLY = Season("yearly", 365.25, 10)
 WEEKLY = Season("weekly", 7.0, 3)
 
 _MODEL_SCHEMA = (
-    "first_date date, last_date date, sigma double, intercept double, slope double, "
+    "fit_status string, first_date date, last_date date, sigma double, intercept double, slope double, "
     "is_given boolean, changepoint_days array<int>, slope_changes array<double>, "
     "amplitudes array<double>, phases array<double>, "
     "holiday_keys array<string>, holiday_effects array<double>, "
@@ -51,6 +52,7 @@ class Additive:
 
     changepoints: how many places the trend may bend at, evenly spaced over the first `changepoint_range` of the rows.
     changepoint_flag: a boolean column that marks known dates to bend at instead, in series that have any.
+    changepoint_dates: more such dates, for all series. Only dates inside a series' training span count.
     change_scale: the scale of the Laplace prior on slope changes; larger values let the trend bend more.
     seasons: leave out `WEEKLY` for weekly or monthly data.
     holidays: a column with a list of names per row; each name adds an effect of its own.
@@ -62,6 +64,7 @@ class Additive:
     changepoints: int = 10
     changepoint_range: float = 0.95
     changepoint_flag: str | None = None
+    changepoint_dates: tuple[date, ...] = ()
     change_scale: float = 0.05
     seasons: tuple[Season, ...] = (YEARLY, WEEKLY)
     holidays: str | None = None
@@ -127,7 +130,8 @@ def _changepoint_days(model: Additive, days: np.ndarray, flagged: np.ndarray) ->
 
 
 def _fit_series(model: Additive, series: Series, time: str, target: str) -> dict:
-    flagged = series[time][series["_is_changepoint"]].astype(int)
+    given = np.array(model.changepoint_dates, "datetime64[D]")
+    flagged = np.append(series[time][series["_is_changepoint"]], given).astype(int)
     series = {name: column[np.isfinite(series[target])] for name, column in series.items()}
     days, values = series[time].astype(int), series[target]
     if len(days) < max(model.min_rows, 2) or not varies(values):
@@ -146,12 +150,13 @@ def _fit_series(model: Additive, series: Series, time: str, target: str) -> dict
     additive = np.vstack([waves.real, waves.imag, holidays])
     scaling = np.vstack([np.where(is_known, regressors - means[:, None], 0), events])
     try:
-        coefficients, sigma = posterior_mode(values / scale, trend, additive, scaling, model.change_scale)
+        coefficients, sigma, converged = posterior_mode(values / scale, trend, additive, scaling, model.change_scale)
     except np.linalg.LinAlgError:
         return {}
     on_trend, on_additive, on_scaling = coefficients
     cosines, sines, holiday_effects = np.split(on_additive * scale, [len(waves), 2 * len(waves)])
     return {
+        "fit_status": "ok" if converged else "not_converged",
         "first_date": series[time][0].item(),
         "last_date": series[time][-1].item(),
         "sigma": sigma * scale,
@@ -190,7 +195,7 @@ def _named_effects(column: str | None, keys: str, effects: str) -> Column:
 
 @dataclass(frozen=True)
 class AdditiveModels:
-    """Fitted models. `table` has one row of coefficients per series."""
+    """Fitted models: a row of coefficients per series, whose `fit_status` is 'ok' or 'not_converged'."""
 
     model: Additive
     panel: Panel
@@ -238,13 +243,17 @@ class AdditiveModels:
         yhat, margin = F.col("yhat"), F.col("_margin")
         return (
             rows.join(self.table, list(self.panel.keys))
-            .select(*rows.columns, *[part.alias(name) for name, part in parts.items()])
+            .select(*rows.columns, "fit_status", *[part.alias(name) for name, part in parts.items()])
             .withColumn("additive_terms", sum(map(F.col, [*seasons, "holidays"])))
             .withColumn("yhat", F.col("trend") * (1 + F.col("multiplicative_terms")) + F.col("additive_terms"))
             .withColumns({"yhat_lower": yhat - margin, "yhat_upper": yhat + margin})
             .drop("_margin")
         )
 
+    def forecasts_under(self, changed: DataFrame, original: DataFrame) -> DataFrame:
+        """The forecasts for rows with `changed` regressors. Future rows take no part in the fit, so any will do."""
+        return self.explain(changed)
+
     def holiday_effects(self) -> DataFrame:
         """Per series and `holiday_name` seen in training, its `effect` in the units of the series."""
         effects = F.arrays_zip(F.col("holiday_keys").alias("holiday_name"), F.col("holiday_effects").alias("effect"))

@@ -10,8 +10,10 @@ PRIOR_SCALE = 10.0
 _MAX_ITERATIONS = 50
 
 
-def solve_lasso(gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Minimise b'Gb / 2 - m'b + sum(penalty * |b|) exactly, by an active-set method.
+def solve_lasso(
+    gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """The b that minimises b'Gb / 2 - m'b + sum(penalty * |b|), by an active-set method, and whether it was reached.
 
     Neighbouring trend hinges are nearly collinear, which stalls coordinate descent but not this.
     """
@@ -32,15 +34,15 @@ def solve_lasso(gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray, start
         excess = np.abs(pull) - penalty * (1 + 1e-6) - 1e-10
         excess[active] = 0
         if excess.max() <= 0:
-            break
+            return coefficients, True
         signs[excess.argmax()] = np.sign(pull[excess.argmax()])
-    return coefficients
+    return coefficients, False
 
 
 def posterior_mode(
     target: np.ndarray, trend: np.ndarray, additive: np.ndarray, scaling: np.ndarray, change_scale: float
-) -> tuple[list[np.ndarray], float]:
-    """The coefficients of target = trend * (1 + scaling) + additive for each block of features, and the noise.
+) -> tuple[list[np.ndarray], float, bool]:
+    """The coefficients of target = trend * (1 + scaling) + additive per block of features, the noise, and convergence.
 
     A block has a row per feature. The rows of `trend` are 1, time, and a hinge per changepoint; hinges have a
     Laplace prior of `change_scale`. Each iteration solves the model linearised at the current coefficients, and
@@ -63,11 +65,12 @@ def posterior_mode(
         # The trace of ridge on the hinges keeps them apart when several fall into one gap in the data.
         ridge = np.where(is_hinge, 1e-9, variance / PRIOR_SCALE**2)
         penalty = np.where(is_hinge, variance / change_scale, 0)
-        step = solve_lasso(gram + np.diag(ridge), moment, penalty, coefficients) - coefficients
+        goal, is_solved = solve_lasso(gram + np.diag(ridge), moment, penalty, coefficients)
+        step = goal - coefficients
         trials = [coefficients + share * step for share in ((1, 0.5, 0.1) if len(scaling) else (1,))]
         costs = [(np.sum(residual(trial) ** 2) + ridge @ trial**2) / 2 + penalty @ np.abs(trial) for trial in trials]
         coefficients = trials[np.argmin(costs)]
         variance = max(np.mean(residual(coefficients) ** 2), 1e-10)
-        if step @ gram @ step < 1e-4 * variance:
+        if has_converged := is_solved and step @ gram @ step < 1e-4 * variance:
             break
-    return np.split(coefficients, bounds), np.sqrt(np.mean(residual(coefficients) ** 2))
+    return np.split(coefficients, bounds), np.sqrt(np.mean(residual(coefficients) ** 2)), has_converged

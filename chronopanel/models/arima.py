@@ -20,7 +20,7 @@ from chronopanel.models.arima_series import ArimaFit
 from chronopanel.operators import residuals
 from chronopanel.operators.least_squares import varies
 from chronopanel.operators.per_series import Series, map_series, spread, summarise_series
-from chronopanel.operators.splits import CUTOFF
+from chronopanel.operators.splits import CUTOFF, WalkForward
 from chronopanel.panel import Panel
 from chronopanel.sources.storage import materialize
 
@@ -47,9 +47,9 @@ class Arima:
         time, time_type = panel.time, dict(df.dtypes)[panel.time]
 
         def compute(series: Series) -> dict:
-            values, regressors = _training_data(self, series, target)
-            n = len(values)
-            status, fit = _try_fit(self, values, regressors)
+            n = np.flatnonzero(~np.isnan(series[target])).max(initial=-1) + 1
+            values = series[target][:n]
+            status, fit = _try_fit(self, values, _regressors(self, series))
             row = {"n": n, "status": status}
             if fit:
                 row |= {"n_obs": fit.n_obs, "loglik": fit.loglik, "params": fit.estimates}
@@ -74,14 +74,15 @@ class Arima:
         return self.fit(df, panel, target, diagnose=False).forecasts()
 
 
-def _training_data(model: Arima, series: Series, target: str) -> tuple[np.ndarray, np.ndarray]:
-    regressors = np.array([series[name] for name in model.regressors], dtype=float).reshape(-1, len(series[target]))
-    known = np.flatnonzero(~np.isnan(series[target]))
-    return series[target][: known.max(initial=-1) + 1].astype(float), regressors
+def _regressors(model: Arima, series: Series) -> np.ndarray:
+    length = len(next(iter(series.values())))
+    return np.array([series[name] for name in model.regressors], dtype=float).reshape(-1, length)
 
 
-def _try_fit(model: Arima, values: np.ndarray, regressors: np.ndarray, **search) -> tuple[str, ArimaFit | None]:
-    """A status and, if it is 'ok', the fit. No series can raise an error."""
+def _try_fit(
+    model: Arima, values: np.ndarray, regressors: np.ndarray, start: ArimaFit | None = None
+) -> tuple[str, ArimaFit | None]:
+    """A status and, if it is 'ok' or 'not_converged', the fit. No series can raise an error."""
     if len(values) < max(model.min_rows, sum(model.order.difference_lags) + len(model.terms)):
         return "too_short", None
     if not (np.isfinite(values).all() and np.isfinite(regressors).all()):
@@ -89,18 +90,20 @@ def _try_fit(model: Arima, values: np.ndarray, regressors: np.ndarray, **search)
     if not varies(values):
         return "constant", None
     try:
-        fit = ArimaFit(model.order, values, regressors, **search)
+        fit = ArimaFit(model.order, values, regressors, start)
     except np.linalg.LinAlgError:
         return "failed", None
-    return ("ok", fit) if np.isfinite(fit.loglik) else ("failed", None)
+    if not np.isfinite(fit.loglik):
+        return "failed", None
+    return "ok" if fit.has_converged else "not_converged", fit
 
 
 @dataclass(frozen=True)
 class ArimaModels:
     """Fitted models. `table` has a row per series, with its length `n` and a `status`.
 
-    Only a series whose status is 'ok' has estimates; the others are 'too_short', 'missing_values', 'constant' or
-    'failed'.
+    A series has estimates if its status is 'ok', or 'not_converged' where the search ran out of iterations short of
+    a peak. The others are 'too_short', 'missing_values', 'constant' or 'failed'.
     """
 
     model: Arima
@@ -160,11 +163,11 @@ class ArimaModels:
         return results
 
     def forecasts(self) -> DataFrame:
-        """Per period to forecast: its `step` from 1, `yhat`, and the bounds of its normal interval."""
+        """Per period to forecast: its `step` from 1, `yhat`, the bounds of its normal interval, and the fit."""
         steps = F.posexplode(F.arrays_zip("future_times", "yhat", "deviation")).alias("offset", "ahead")
         yhat = F.col("ahead.yhat")
         margin = F.col("ahead.deviation") * NormalDist().inv_cdf((1 + self.model.level) / 2)
-        return self.table.select(*self.panel.keys, "params", steps).select(
+        return self.table.select(*self.panel.keys, "params", "status", steps).select(
             *self.panel.keys,
             F.col("ahead.future_times").alias(self.panel.time),
             (F.col("offset") + 1).alias("step"),
@@ -172,35 +175,59 @@ class ArimaModels:
             (yhat - margin).alias("yhat_lower"),
             (yhat + margin).alias("yhat_upper"),
             "params",
+            F.col("status").alias("fit_status"),
         )
 
-
-def predict_candidates(folds: DataFrame, panel: Panel, target: str, candidates: Sequence[Arima]) -> DataFrame:
-    """Forecast every walk-forward fold under every model: `candidate` (its place), `cutoff_date`, time and `yhat`.
-
-    A series' folds are shuffled once rather than once per candidate, and that lets each fit start where a related
-    one ended: at the same candidate's previous fold, or at the best simpler candidate. No fit learns from a later
-    fold. A fold that is too short or constant gives no rows, and a failed fit gives a null `yhat`.
+    def forecasts_under(self, changed: DataFrame, original: DataFrame) -> DataFrame:
+        """The forecasts if the future rows, which were `original` in the fit, had the regressors of `changed`.
+
+        `changed` may hold several versions of a row. The errors' forecast does not depend on future regressors, so each
+        change only moves a forecast by its slope.
+        """
+        names = self.model.regressors
+        before = original.select(*self.panel.index, *[F.col(name).alias(f"_was_{name}") for name in names])
+        slopes = {name: F.get("params", self.model.terms.index(name)) for name in names}
+        shift = sum(slopes[name] * (F.col(name) - F.col(f"_was_{name}")) for name in names)
+        forecasts = self.forecasts()
+        moved = {name: F.col(name) + shift for name in ("yhat", "yhat_lower", "yhat_upper")}
+        joined = changed.join(before, self.panel.index).join(forecasts, self.panel.index)
+        return joined.withColumns(moved).select(*dict.fromkeys([*changed.columns, *forecasts.columns]))
+
+
+def predict_candidates(
+    df: DataFrame, panel: Panel, target: str, candidates: Sequence[Arima], schedule: WalkForward
+) -> DataFrame:
+    """Forecast every fold that has test rows under every model: `candidate` (its place), `cutoff_date`, time, `yhat`.
+
+    A task gets one copy of a series for all candidates that difference it alike, and slices the folds from that. Each
+    fit can then start where a related one ended: at the same candidate's previous fold, or at the best simpler
+    candidate. No fit learns from a later fold. A fold that is too short or constant gives no rows, and a fit that fails
+    or does not converge gives a null `yhat`.
     """
     time = panel.time
+    families = sorted({tuple(model.order.difference_lags) for model in candidates})
 
     def compute(series: Series) -> dict[str, np.ndarray]:
+        lags = list(families[int(series["_family"][0])])
+        family = {place: model for place, model in enumerate(candidates) if model.order.difference_lags == lags}
         fits: dict[Arima, ArimaFit] = {}
         parts = []
-        for cutoff in np.unique(series[CUTOFF][np.isnan(series[target])]):
-            fold = {name: column[series[CUTOFF] == cutoff] for name, column in series.items()}
-            for place, model in enumerate(candidates):
-                values, regressors = _training_data(model, fold, target)
+        for cutoff in sorted({cutoff for cutoffs in series["_cutoffs"] if cutoffs is not None for cutoff in cutoffs}):
+            n_train, end = np.searchsorted(series[time], [cutoff, cutoff + schedule.horizon], side="right")
+            for place, model in family.items():
                 simpler = (fit for other, fit in fits.items() if model.order.contains(other.order))
                 start = fits.get(model) or max(simpler, key=lambda fit: fit.loglik, default=None)
-                status, fit = _try_fit(model, values, regressors, start=start, tolerance=0.05)
+                status, fit = _try_fit(model, series[target][:n_train], _regressors(model, series)[:, :end], start)
                 if fit:
                     fits[model] = fit
-                if status in ("ok", "failed"):
-                    yhat = fit.forecast()[0] if fit else np.nan
-                    parts.append(np.broadcast_arrays(place, cutoff, fold[time][len(values) :], yhat))
+                if fit or status == "failed":
+                    yhat = fit.forecast()[0] if status == "ok" else np.nan
+                    parts.append(np.broadcast_arrays(place, cutoff, series[time][n_train:end], yhat))
         return dict(zip(("candidate", CUTOFF, time, "yhat"), map(np.concatenate, zip(*parts))))
 
-    columns = [CUTOFF, target, *(name for model in candidates for name in model.regressors)]
+    copies = df.withColumn("_cutoffs", schedule.cutoffs_testing(time))
+    copies = copies.withColumn("_family", F.explode(F.lit(list(map(float, range(len(families)))))))
+    columns = ["_family", "_cutoffs", target, *(name for model in candidates for name in model.regressors)]
     schema = f"candidate int, {CUTOFF} date, {time} date, yhat double"
-    return map_series(spread(folds, panel, tasks_per_core=8), panel, columns, compute, schema)
+    by_family = panel.by("_family")
+    return map_series(spread(copies, by_family, tasks_per_core=8), by_family, columns, compute, schema).drop("_family")

@@ -44,12 +44,7 @@ class ArimaFit:
     """
 
     def __init__(
-        self,
-        order: ArimaOrder,
-        target: np.ndarray,
-        regressors: np.ndarray,
-        start: ArimaFit | None = None,
-        tolerance: float = 1e-4,
+        self, order: ArimaOrder, target: np.ndarray, regressors: np.ndarray, start: ArimaFit | None = None
     ) -> None:
         self._order, self._target = order, target
         self.n_obs = len(target) - sum(order.difference_lags)
@@ -59,8 +54,9 @@ class ArimaFit:
         self._likelihood = ArmaLikelihood(self._columns[:, : self.n_obs])
 
         if start is None and (order.q or order.seasonal_q):
-            start = ArimaFit(replace(order, q=0, seasonal_q=0), target, regressors, tolerance=tolerance)
-        self._peak = climb(lambda at: self._profile(at).loglik, order.admissible, self._outset(start), tolerance)
+            start = ArimaFit(replace(order, q=0, seasonal_q=0), target, regressors)
+        outset = self._outset(start)
+        self._peak, self.has_converged = climb(lambda at: self._profile(at).loglik, order.admissible, outset)
         self._coefficients = self._peak.point[None]
         self._best = self._profile(self._coefficients)
         self.loglik, self.sigma2 = self._best.loglik[0], self._best.sigma2[0]

@@ -15,6 +15,9 @@ _RESOLUTION = 2e-3
 _SHORTEST_LOOK = 1e-13
 _MAX_ITERATIONS = 200
 
+# A peak is reached when a further step promises less log-likelihood than this.
+_TOLERANCE = 1e-4
+
 
 class Vantage(NamedTuple):
     """A point, and the axes (columns) and distances along them at which to look around it."""
@@ -44,18 +47,20 @@ class Vantage(NamedTuple):
         return (up - down)[:size] / (2 * self.lengths), hessian
 
 
-def climb(loglik: Batched, admissible: Batched, start: Vantage, tolerance: float) -> Vantage:
-    """A local maximum uphill of `start`, reached when a further step promises less than `tolerance`.
+def climb(loglik: Batched, admissible: Batched, start: Vantage) -> tuple[Vantage, bool]:
+    """A local maximum uphill of `start`, and True; or the best point so far, and False, if iterations run out.
 
     Near unit roots the curvature differs by ten orders of magnitude between directions, so each iteration looks
     along the principal axes found by the one before, at distances that suit their curvature.
     """
     here = start
-    for _ in range(_MAX_ITERATIONS if len(start.point) else 0):
+    if not len(start.point):
+        return here, True
+    for _ in range(_MAX_ITERATIONS):
         values = loglik(admissible(here.stencil()))
         if here.lengths.min() < _SHORTEST_LOOK or not np.isfinite(values).all():
             # A series without noise has no peak, and the search has run as far as the arithmetic allows.
-            break
+            return here, True
         gradient, hessian = here.derivatives(values)
         is_resolved = np.abs(hessian.diagonal() * here.lengths**2).max() < (10 * _RESOLUTION) ** 2
         curvatures, turn = np.linalg.eigh(-hessian)
@@ -64,17 +69,17 @@ def climb(loglik: Batched, admissible: Batched, start: Vantage, tolerance: float
 
         newton, *damped = (slopes / (np.abs(curvatures) + np.abs(slopes) / reach + 1e-6) for reach in (1, 0.03))
         is_peak = curvatures[0] > 1
-        if is_resolved and is_peak and newton @ slopes / 2 < tolerance:
-            return here._replace(point=admissible((here.point + here.axes @ newton)[None])[0])
+        if is_resolved and is_peak and newton @ slopes / 2 < _TOLERANCE:
+            return here._replace(point=admissible((here.point + here.axes @ newton)[None])[0]), True
         off_saddle = [] if is_peak else [side * widths[0] * np.eye(len(slopes))[0] for side in (-1, 1)]
         steps = np.array([2 * newton, newton, newton / 2, newton / 5, *damped, *off_saddle]) @ here.axes.T
         for shrinkage in (1, 1e-1, 1e-2, 1e-3):
             trials = admissible(here.point + shrinkage * steps)
             gains = np.nan_to_num(loglik(trials) - values[0], nan=-np.inf, posinf=-np.inf)
-            if gains.max() > tolerance / 10:
+            if gains.max() > _TOLERANCE / 10:
                 here = here._replace(point=trials[gains.argmax()])
                 break
         else:
             if is_resolved:
-                break
-    return here
+                return here, True
+    return here, False

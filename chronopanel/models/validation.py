@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chronopanel.functions.values import undo_offset_log
 from chronopanel.operators.per_series import Series, map_series
-from chronopanel.operators.splits import SPLIT, is_training
+from chronopanel.operators.splits import CUTOFF, SPLIT, WalkForward, is_training
 from chronopanel.panel import Panel
 
 FORECAST_COLUMNS = ("yhat", "yhat_lower", "yhat_upper")
@@ -75,6 +75,13 @@ def predict_test_rows(rows: DataFrame, panel: Panel, target: str, model: Forecas
     return with_actuals(model.predict(hide_test_values(rows, target), panel, target), rows, panel, target)
 
 
+def predict_folds(df: DataFrame, panel: Panel, target: str, model: Forecaster, schedule: WalkForward) -> DataFrame:
+    """`predict_test_rows` for every fold of `schedule` that has any, with its `cutoff_date`."""
+    folds = panel.by(CUTOFF)
+    predictions = model.predict(hide_test_values(schedule.tested_folds(df, panel), target), folds, target)
+    return with_actuals(predictions, schedule.test_rows(df, panel), folds, target)
+
+
 def undo_log(df: DataFrame) -> DataFrame:
     """Take actuals, predictions and bounds back from the log scale together, so that all share one scale."""
     return df.withColumns({name: undo_offset_log(name) for name in ("actual", *FORECAST_COLUMNS) if name in df.columns})

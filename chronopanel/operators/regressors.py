@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.functions.values import as_column
+from chronopanel.operators.reshape import stacked
 from chronopanel.operators.splits import is_training
 from chronopanel.panel import Panel
 
 STEP, IMPULSE = "step", "impulse"
+BASELINE = "baseline"
 
 
 def scaled_in_test(regressor: Column | str, factor: float) -> Column:
@@ -23,6 +28,24 @@ def fixed_in_test(regressor: Column | str, level: float) -> Column:
     return F.when(is_training(), as_column(regressor)).otherwise(level)
 
 
+def under_scenarios(rows: DataFrame, regressors: Sequence[str], scenarios: Sequence[str]) -> DataFrame:
+    """Rows with a `split`, once unchanged as the `scenario` 'baseline' and once under each of `scenarios`.
+
+    A scenario is a name and its changes to the test rows, a factor or a constant per regressor, as in
+    'dry:humidity*0.9,rain=0'.
+    """
+    unchanged = {name: F.col(name) for name in regressors}
+    variants = {BASELINE: unchanged}
+    for scenario in scenarios:
+        name, _, changes = scenario.partition(":")
+        parts = [re.fullmatch(r"(\w+)([*=])(.+)", change) for change in changes.split(",")]
+        if name in variants or not all(part and part[1] in regressors for part in parts):
+            raise ValueError(f"scenario {scenario!r} needs a new name and changes like x*0.9 or x=0 to {regressors}")
+        apply = {"*": scaled_in_test, "=": fixed_in_test}
+        variants[name] = unchanged | {part[1]: apply[part[2]](part[1], float(part[3])) for part in parts}
+    return rows.select(*[name for name in rows.columns if name not in regressors], stacked("scenario", variants))
+
+
 def usable_interventions(interventions: DataFrame) -> DataFrame:
     """The interventions with a `start_date` and a known `effect_kind`, which is trimmed and lower-cased."""
     cleaned = interventions.withColumn("effect_kind", F.lower(F.trim("effect_kind")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -9,7 +10,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronopanel.operators.per_series import spread
 from chronopanel.panel import Panel
+from chronopanel.session import parallelism
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
 CUTOFF = "cutoff_date"
@@ -55,16 +58,26 @@ def split_bounds(df: DataFrame, panel: Panel) -> DataFrame:
     )
 
 
-def slice_series(df: DataFrame, panel: Panel, start: int = 0, stop: int | None = None) -> DataFrame:
-    """The rows `[start:stop]` of every series. As in Python, a negative bound counts from the end."""
+def in_slice(panel: Panel, start: int = 0, stop: int | None = None) -> Column:
+    """Whether a row is among the rows `[start:stop]` of its series. A negative bound counts from the end."""
 
     def bound(place: int) -> Column:
         return F.lit(place) if place >= 0 else panel.length + place
 
-    is_kept = panel.position >= bound(start)
-    if stop is not None:
-        is_kept &= panel.position < bound(stop)
-    return df.withColumn("_is_kept", is_kept).where("_is_kept").drop("_is_kept")
+    from_start = panel.position >= bound(start)
+    return from_start if stop is None else from_start & (panel.position < bound(stop))
+
+
+def named_slices(df: DataFrame, panel: Panel, slices: Mapping[str, tuple[int, int | None]]) -> DataFrame:
+    """Each row with its `pos`, once for every `slice_name` whose start and stop, as for `in_slice`, include it."""
+    names = F.array_compact(F.array(*[F.when(in_slice(panel, *bounds), name) for name, bounds in slices.items()]))
+    marked = df.withColumns({"pos": panel.position, "slice_name": names})
+    return marked.withColumn("slice_name", F.explode("slice_name"))
+
+
+def slice_series(df: DataFrame, panel: Panel, start: int = 0, stop: int | None = None) -> DataFrame:
+    """The rows `[start:stop]` of every series. As in Python, a negative bound counts from the end."""
+    return df.withColumn("_is_kept", in_slice(panel, start, stop)).where("_is_kept").drop("_is_kept")
 
 
 @dataclass(frozen=True)
@@ -83,33 +96,73 @@ class WalkForward:
         if self.step < 1 or self.horizon < 1:
             raise ValueError("step and horizon must be at least one day")
 
-    def _per_cutoff(self, df: DataFrame, panel: Panel) -> DataFrame:
-        limit = F.least(F.max(panel.time).over(panel.whole), F.lit(self.end))
-        count = F.ceil(F.datediff(limit, F.lit(self.start)) / self.step).cast("int")
-        return (
-            df.withColumn("_folds", count)
-            .where(F.col("_folds") > 0)
-            .withColumn("fold_no", F.explode(F.sequence(F.lit(0), F.col("_folds") - 1)))
-            .withColumn(CUTOFF, F.date_add(F.lit(self.start), F.col("fold_no") * self.step))
-            .drop("_folds")
-        )
-
     def folds(self, df: DataFrame, panel: Panel, *, test_by_rows: bool = False) -> DataFrame:
         """Each row once per fold that uses it, with `fold_no`, `cutoff_date` and `split`.
 
         Test rows are chosen by date, so a gap shortens the test. With `test_by_rows` they are the fold's
-        last `horizon` rows instead, which may reach back before the cutoff.
+        last `horizon` rows instead, which may reach back before the cutoff. A series with very many folds is
+        sent to several tasks, each of which lays out some of them.
         """
-        rows = self._per_cutoff(df, panel).where(F.datediff(panel.time, CUTOFF) <= self.horizon)
-        if test_by_rows:
-            return rows.withColumn(SPLIT, split_by_holdout(panel.by(CUTOFF), self.horizon))
-        return rows.withColumn(SPLIT, _label(F.col(panel.time) <= F.col(CUTOFF)))
+        lanes, last_fold = parallelism(df.sparkSession), self._count_before(F.max(panel.time)) - 1
+        series = _packed(df, panel, last_fold.alias("_last_fold")).where(F.col("_last_fold") >= 0)
+        shared = series.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.least("_last_fold", F.lit(lanes - 1)))))
+        fold_numbers = F.sequence("_lane", "_last_fold", F.lit(lanes))
+        rows = self._unpacked(self._per_fold(spread(shared, panel.by("_lane")), fold_numbers), df.columns, panel)
+        return rows.withColumn(SPLIT, split_by_holdout(panel.by(CUTOFF), self.horizon)) if test_by_rows else rows
+
+    def tested_folds(self, df: DataFrame, panel: Panel) -> DataFrame:
+        """The `folds` that have a test row, and so are worth fitting. Each is in one partition already."""
+        tested = F.array_distinct(F.flatten(F.collect_set(self._testing(panel.time))))
+        copies = self._per_fold(_packed(df, panel, tested.alias("_tested")), F.col("_tested"))
+        return self._unpacked(spread(copies, panel.by(CUTOFF)), df.columns, panel)
+
+    def test_rows(self, df: DataFrame, panel: Panel) -> DataFrame:
+        """Only the test rows of `folds`, found without a shuffle."""
+        return self._per_fold(df, self._testing(panel.time)).withColumn(SPLIT, F.lit(TEST))
 
     def sizes(self, df: DataFrame, panel: Panel) -> DataFrame:
-        """One row per series and cutoff with `test_end`, `n_train` and `n_test`, empty folds included."""
-        lead = F.datediff(panel.time, CUTOFF)
-        counts = self._per_cutoff(df, panel).groupBy(*panel.keys, CUTOFF).agg(
-            F.count_if(lead <= 0).cast("int").alias("n_train"),
-            F.count_if(lead.between(1, self.horizon)).cast("int").alias("n_test"),
-        )
-        return counts.withColumn("test_end", F.date_add(CUTOFF, self.horizon))
+        """One row per series and cutoff with `n_train`, `n_test` and `test_end`, empty folds included."""
+        time = F.col(panel.time)
+        # A row stands for the cutoffs from the row before it up to its own eve. They train on all earlier rows.
+        neighbours = {
+            "_first": F.coalesce(F.lag(self._count_before(time)).over(panel.forward), F.lit(0)),
+            "_upcoming": F.collect_list(time).over(panel.forward.rowsBetween(0, self.horizon - 1)),
+            "n_train": panel.position,
+        }
+        folds = self._per_fold(df.withColumns(neighbours), _numbers(F.col("_first"), self._count_before(time)))
+        test_end = F.date_add(CUTOFF, self.horizon)
+        n_test = F.size(F.filter("_upcoming", lambda day: day <= test_end))
+        return folds.select(*panel.keys, CUTOFF, "n_train", n_test.alias("n_test"), test_end.alias("test_end"))
+
+    def cutoffs_testing(self, time: str) -> Column:
+        """The cutoffs of the folds that test a day; null if there are none."""
+        return F.transform(self._testing(time), self._cutoff)
+
+    def _cutoff(self, fold_no: Column) -> Column:
+        return F.date_add(F.lit(self.start), fold_no * self.step)
+
+    def _count_before(self, day: Column) -> Column:
+        """How many cutoffs lie strictly before a day."""
+        elapsed = F.datediff(F.least(day, F.lit(self.end)), F.lit(self.start))
+        return F.greatest(F.ceil(elapsed / self.step).cast("int"), F.lit(0))
+
+    def _testing(self, time: str) -> Column:
+        return _numbers(self._count_before(F.date_sub(time, self.horizon)), self._count_before(F.col(time)))
+
+    def _per_fold(self, df: DataFrame, fold_numbers: Column) -> DataFrame:
+        return df.withColumn("fold_no", F.explode(fold_numbers)).withColumn(CUTOFF, self._cutoff(F.col("fold_no")))
+
+    def _unpacked(self, copies: DataFrame, columns: list[str], panel: Panel) -> DataFrame:
+        rows = copies.select(*panel.keys, "fold_no", CUTOFF, F.inline("_rows"))
+        in_fold = rows.where(F.datediff(panel.time, CUTOFF) <= self.horizon)
+        return in_fold.select(*columns, "fold_no", CUTOFF, _label(F.col(panel.time) <= F.col(CUTOFF)).alias(SPLIT))
+
+
+def _packed(df: DataFrame, panel: Panel, summary: Column) -> DataFrame:
+    """One row per series, with all its `_rows` and one further aggregate."""
+    row = F.struct(*[name for name in df.columns if name not in panel.keys])
+    return df.groupBy(*panel.keys).agg(F.collect_list(row).alias("_rows"), summary)
+
+
+def _numbers(start: Column, stop: Column) -> Column:
+    return F.when(start < stop, F.sequence(start, stop - 1))

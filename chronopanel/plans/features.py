@@ -43,6 +43,23 @@ def series_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def series_slices(
+    spark: SparkSession, data_dir: str, *, head: int = 5, tail: int = 365, held_out: int = 15
+) -> DataFrame:
+    """Each site's first days, last days, all but the last, and the stretch whose values label the training windows."""
+    if min(tail, held_out) < 1:
+        raise ValueError("tail and held_out must be at least 1")
+    layout = WindowLayout()
+    slices = {
+        "head": (0, head),
+        "tail": (-tail, None),
+        "all_but_last": (0, -held_out),
+        "middle": (layout.label_offset, layout.label_offset + layout.training_rows),
+    }
+    sliced = splits.named_slices(valued_days(DAILY_READINGS.read(spark, data_dir)), SITE_DAYS, slices)
+    return sliced.select("site_id", "slice_name", "obs_date", "pos", TARGET)
+
+
 def walk_forward_folds(
     spark: SparkSession, data_dir: str, *, start: date = FIRST_CUTOFF, step: int = 15, horizon: int = 5
 ) -> DataFrame:

@@ -17,6 +17,21 @@ SELECT site_id, obs_date, x AS pm_centre, pos,
 FROM numbered
 """
 
+SERIES_SLICES = f"""
+WITH {VALUED_DAYS},
+numbered AS (
+    SELECT *, (row_number() OVER (PARTITION BY site_id ORDER BY obs_date) - 1)::INT AS pos,
+        count(*) OVER (PARTITION BY site_id) AS n
+    FROM valued
+)
+SELECT site_id, slice_name, obs_date, pos, x AS pm_centre
+FROM numbered, LATERAL (
+    VALUES ('head', pos < 5), ('tail', pos >= n - 365), ('all_but_last', pos < n - 15),
+        ('middle', pos BETWEEN 1100 AND 2130)
+) slices(slice_name, holds)
+WHERE holds
+"""
+
 WALK_FORWARD_FOLDS = f"""
 WITH {CUTOFFS}
 SELECT site_id, ((cutoff_date - DATE '2015-11-01') // 15)::INT AS fold_no, cutoff_date, obs_date,

@@ -71,11 +71,12 @@ def backtest_autoregression(
     """
     schedule = WalkForward(start, step, horizon)
     days = materialize(valued_days(DAILY_READINGS.read(spark, data_dir)))
-    folds = schedule.folds(days, SITE_DAYS)
+    folds = schedule.tested_folds(days, SITE_DAYS)
     training = fill_gaps(folds.where(is_training()), SITE_FOLDS, TARGET, through=CUTOFF)
     forecasts = forecast_autoregressions(training, SITE_FOLDS, TARGET, orders, horizon)
     key = [*SITE_FOLDS.keys, "p"]
-    scores = with_actuals(forecasts, folds, SITE_FOLDS, TARGET).groupBy(key).agg(*error_scores("actual", "yhat"))
+    tested = with_actuals(forecasts, schedule.test_rows(days, SITE_DAYS), SITE_FOLDS, TARGET)
+    scores = tested.groupBy(key).agg(*error_scores("actual", "yhat"))
     every_fold = schedule.sizes(days, SITE_DAYS).withColumn("p", F.explode(F.lit(list(orders))))
     return every_fold.select(*key, "n_test").join(scores, key, "left")
 

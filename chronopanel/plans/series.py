@@ -109,14 +109,24 @@ def charted_series(readings: DataFrame) -> DataFrame:
     return as_series(per_day(readings, means(CHARTED_MEASURES)), SITE_DAYS, CHARTED_MEASURES)
 
 
-def model_days(daily: DataFrame, measures: Sequence[str], logged: Sequence[str]) -> DataFrame:
-    """The days on which all `measures` have a mean, with those in `logged` on the log scale.
+def usable_days(daily: DataFrame, measures: Sequence[str], positives: Sequence[str]) -> DataFrame:
+    """The days on which all `measures` have a mean, for which those in `positives` count only positive values.
 
-    A logged measure counts only its positive values; any other counts everything but the fault code.
+    The fault code counts in no other weather measure.
     """
-    usable = {name: positive(name) if name in logged else without(name, FAULT_CODE) for name in measures}
-    days = per_day(daily.withColumns(usable), means(measures)).dropna(subset=list(measures))
-    return days.withColumns({name: F.log(name) for name in measures if name in logged})
+    usable = {name: positive(name) for name in measures if name in positives}
+    readings = without_faults(daily, [name for name in measures if name not in (TARGET, *usable)])
+    return per_day(readings.withColumns(usable), means(measures)).dropna(subset=list(measures))
+
+
+def with_logs(days: DataFrame, logged: Sequence[str]) -> DataFrame:
+    """Put those of the `logged` measures that `days` has on the log scale."""
+    return days.withColumns({name: F.log(name) for name in logged if name in days.columns})
+
+
+def model_days(daily: DataFrame, measures: Sequence[str], logged: Sequence[str]) -> DataFrame:
+    """The `usable_days` of a model, with the measures in `logged` on the log scale."""
+    return with_logs(usable_days(daily, measures, logged), logged)
 
 
 def with_site_holidays(days: DataFrame, data_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+from urllib.parse import unquote, unquote_plus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronopanel.sources.storage import replace_partitions
+from chronopanel.session import small_table
+from chronopanel.sources.storage import list_names, replace_partitions
 
 FOLD_COLUMNS = ("model", "cutoff_date")
 
@@ -24,6 +28,16 @@ def store_folds(forecasts: DataFrame, path: str, replacing: DataFrame | None = N
     replace_partitions(forecasts.withColumn("model", F.url_encode("model")), path, FOLD_COLUMNS)
 
 
+def stored_folds(spark: SparkSession, path: str, model: str, start: date, end: date) -> DataFrame | None:
+    """The folds of `model` that have a folder, with cutoffs from `start` and before `end`; None if there are none."""
+    # Spark escapes the percent-encoded label once more.
+    folders = [name for name in list_names(spark, path) if unquote_plus(unquote(name)) == f"model={model}"]
+    names = [name for folder in folders for name in list_names(spark, f"{path}/{folder}")]
+    cutoffs = [date.fromisoformat(name.partition("=")[2]) for name in names if name.startswith("cutoff_date=")]
+    folds = [(model, cutoff) for cutoff in cutoffs if start <= cutoff < end]
+    return small_table(spark, folds, "model string, cutoff_date date") if folds else None
+
+
 def read_folds(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Everything in the store. A filter on `cutoff_date` reads only the folders that it needs."""
     stored = spark.read.schema(schema).parquet(path).where(F.isnotnull("site_id"))

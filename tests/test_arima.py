@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from numpy.testing import assert_allclose
 
 from chronopanel import Panel
 from chronopanel.jobs import backtests, forecasts, reports
+from chronopanel.models import arima, newton
 from chronopanel.models.arima import Arima
 from chronopanel.models.arima_order import ArimaOrder
 from chronopanel.models.arima_series import ArimaFit
@@ -18,9 +20,6 @@ from chronopanel.plans.series import FIRST_CUTOFF
 from tests import textbook
 from tests.comparison import grouped, rows_by, run_sql
 
-# Dense algebra takes cubic time, so searches for a better fit are run on the shorter series.
-SEARCHABLE_ROWS = 450
-
 WEATHER_DAYS = """
 SELECT site_id, obs_date,
     ln(avg(pm_centre) FILTER (isfinite(pm_centre) AND pm_centre > 0)) AS y,
@@ -58,9 +57,8 @@ def seasonal(coefficient: float, period: int) -> np.ndarray:
     return np.r_[1, np.zeros(period - 1), coefficient]
 
 
-def assert_at_a_peak(loglik, params, rows: int) -> None:
-    if rows <= SEARCHABLE_ROWS:
-        assert textbook.possible_gain(loglik, np.array(params, dtype=float)) < 0.1
+def assert_at_a_peak(loglik, params) -> None:
+    assert textbook.possible_gain(loglik, np.array(params, dtype=float)) < 0.1
 
 
 def daily_model(train: pd.DataFrame, params) -> tuple:
@@ -84,6 +82,18 @@ def weekly_polynomials(ar1: float, ma1: float, seasonal_ar1: float) -> tuple:
     return np.convolve([1, -ar1], seasonal(-seasonal_ar1, 4)), [1, ma1]
 
 
+def test_the_linear_time_filter_agrees_with_dense_algebra():
+    model = np.random.default_rng(0).normal(size=300), [1, -0.5, 0.2], [1, -0.7, -0.1], 1.3
+    assert_allclose(textbook.kalman_loglik(*model), textbook.arma_loglik(*model))
+
+
+def test_a_search_that_runs_out_of_iterations_says_so(monkeypatch):
+    arguments = Arima(ArimaOrder(1, 0, 1)), np.random.default_rng(0).normal(size=99).cumsum(), np.empty((0, 99))
+    assert arima._try_fit(*arguments)[0] == "ok"
+    monkeypatch.setattr(newton, "_MAX_ITERATIONS", 1)
+    assert arima._try_fit(*arguments)[0] == "not_converged"
+
+
 def test_planted_parameters_are_recovered():
     rng = np.random.default_rng(3)
     noise, regressor, errors = rng.normal(0, 2, 6000), rng.normal(size=6000), np.zeros(6000)
@@ -157,7 +167,11 @@ def test_weekly_arma_review(spark, data_dir):
 
         fitted = model(np.array(row.params))
         assert_allclose([row.loglik, row.aic], [textbook.arma_loglik(*fitted), 20 - 2 * row.loglik], atol=0.01)
-        assert_at_a_peak(lambda params: textbook.arma_loglik(*model(params)), row.params, row.n)
+        assert_at_a_peak(lambda params: textbook.arma_loglik(*model(params)), row.params)
+        if autoregression := textbook.ols(*lagged(values, 4)):
+            (_, *weights), _, squares = autoregression
+            simpler = textbook.arma_loglik(values - values.mean(), np.r_[1, -np.array(weights)], [1], squares / row.n)
+            assert row.loglik >= simpler
         errors, _ = textbook.arma_innovations(*fitted)
         expected = [formula(errors) for formula in (textbook.jarque_bera, textbook.ljung_box, textbook.arch)]
         assert_allclose([row.jarque_bera, row.ljung_box, row.arch], expected, rtol=0.01)
@@ -176,7 +190,10 @@ def test_weekly_sarima_forecast(spark, data_dir):
         def loglik(at, values=values):
             return textbook.arma_loglik(np.diff(values), *weekly_polynomials(*at[:3]), at[3])
 
-        assert_at_a_peak(loglik, params, len(values))
+        assert_at_a_peak(loglik, params)
+        slopes, changes = np.linspace(-0.95, 0.95, 39), np.diff(values)
+        simpler = [loglik([slope, 0, 0, np.mean((changes[1:] - slope * changes[:-1]) ** 2)]) for slope in slopes]
+        assert loglik(params) >= max(simpler)
         mean, deviation = textbook.arima_forecast(values, 1, *weekly_polynomials(*params[:3]), params[3], 100)
         expected = [mean, mean - 1.959964 * deviation, mean + 1.959964 * deviation]
         assert_allclose([rows.yhat, rows.yhat_lower, rows.yhat_upper], expected, atol=1e-4 * values.std())
@@ -206,7 +223,7 @@ def test_weekly_sarimax_weather(spark, data_dir):
         m, best = len(changes), loglik(params)
         expected = [m + 1, best, 20 - 2 * best, 10 * math.log(m) - 2 * best, 20 * math.log(math.log(m)) - 2 * best]
         assert_allclose(rows[["n_weeks", "loglik", "aic", "bic", "hqic"]], [expected] * 10, atol=1e-3)
-        assert_at_a_peak(loglik, params, m)
+        assert_at_a_peak(loglik, params)
 
 
 def test_seasonal_arima_summary(spark, data_dir):
@@ -225,7 +242,7 @@ def test_seasonal_arima_summary(spark, data_dir):
         params, third = np.r_[rows.estimate, math.log(rows.sigma2[0])], round(len(changes) / 3)
         assert list(rows.term) == ["ma1", "seasonal_ma1"] and np.abs(rows.estimate).max() <= 1
         assert_allclose(rows[["loglik", "aic"]], [[loglik(params), 6 - 2 * loglik(params)]] * 2, atol=1e-6)
-        assert_at_a_peak(loglik, params, len(changes))
+        assert_at_a_peak(loglik, params)
         squares = textbook.arma_innovations(*model(params))[0] ** 2
         assert_allclose(rows.variance_ratio, squares[-third:].sum() / squares[:third].sum(), rtol=1e-6)
         if np.abs(rows.estimate).max() <= 0.95:
@@ -251,7 +268,7 @@ def test_arima_fitted_residuals(spark, data_dir):
         assert_allclose(rows.observed, days[site].y, atol=1e-12)
         assert_allclose(rows.residual, np.r_[np.nan, errors * deviations], atol=1e-6)
         assert_allclose(rows.fitted, rows.observed - rows.residual)
-        assert_at_a_peak(lambda params: textbook.arma_loglik(*model(params)), params, len(rows))
+        assert_at_a_peak(lambda params: textbook.arma_loglik(*model(params)), params)
 
 
 def test_sarimax_holdout_forecast(spark, data_dir):
@@ -265,7 +282,7 @@ def test_sarimax_holdout_forecast(spark, data_dir):
         expected = np.exp([test.y, mean, mean - 0.6744898 * deviation, mean + 0.6744898 * deviation])
         assert_allclose([rows.actual, rows.yhat, rows.yhat_lower, rows.yhat_upper], expected, rtol=1e-6)
         assert (params[1] == 0) == (train.rain.nunique() == 1)
-        assert_at_a_peak(lambda params: daily_loglik(train, params), params, len(train))
+        assert_at_a_peak(lambda params: daily_loglik(train, params), params)
 
 
 def test_arima_residual_report(spark, awkward_dir, tmp_path):
@@ -293,10 +310,54 @@ def test_backtest_sarimax(spark, awkward_dir):
                 continue
             expected = scores(np.exp(test.y.to_numpy()), np.exp(daily_forecast(train, test, row.params)[0]))
             assert_allclose([row.mae, row.rmse, row.mape], expected, rtol=1e-5)
-            assert_at_a_peak(lambda params: daily_loglik(train, params), row.params, len(train))
+            assert_at_a_peak(lambda params: daily_loglik(train, params), row.params)
+    assert not results
+
+
+def test_backtest_named_runs(spark, awkward_dir):
+    def model(name: str, params) -> tuple:
+        """The mean or slope, order of differencing, polynomials and variance of a run."""
+        if name == "log_humidity":
+            return lambda days: params[0] * days.damp, 1, [1, -params[1]], [1, *params[2:4]], params[4]
+        if name == "log_level":
+            return lambda days: params[0], 0, [1, -params[1], -params[2]], [1], params[3]
+        return lambda days: 0, 1, np.convolve([1, -params[0]], seasonal(-params[2], 7)), [1, params[1]], params[3]
+
+    results = rows_by(backtests.backtest_named_runs(spark, awkward_dir), "run_name", "site_id", "test_start")
+    for site, days in weather_days(awkward_dir, "y", "damp").items():
+        folds = [fold for fold in folds_of(days) if len(fold[2]) and is_fit_for(fold[1].y, 60)]
+        for name, (cutoff, train, test) in product(backtests.ARIMA_RUNS, folds):
+            row, is_raw = results.pop((name, site, cutoff)), name == "raw_seasonal"
+            values = np.exp(train.y) if is_raw else train.y
+            level, d, *arma = model(name, row.params)
+            errors = (values - level(train)).to_numpy()
+            predicted = level(test) + textbook.arima_forecast(errors, d, *arma, len(test))[0]
+            expected = scores(np.exp(test.y.to_numpy()), np.array(predicted if is_raw else np.exp(predicted)))
+            assert row[3:5] == (len(train), len(test))
+            assert_allclose(row[6:], expected, rtol=1e-5)
+
+            def loglik(params, name=name, values=values, train=train):
+                level, d, *arma = model(name, params)
+                return textbook.arma_loglik(np.diff(values - level(train), d), *arma)
+
+            if cutoff == folds[0][0]:
+                assert_at_a_peak(loglik, row.params)
     assert not results
 
 
+def test_order_scores_are_stored_once_and_match_a_random_walk(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        backtests.arima_order_search(spark, awkward_dir, str(tmp_path), max_order=(0, 1, 0))
+    stored = rows_by(spark.read.parquet(f"{tmp_path}/order_scores").where("d = 1"), "site_id", "cutoff_date")
+    for site, days in weather_days(awkward_dir, "y", "damp").items():
+        for cutoff, train, test in folds_of(days):
+            if len(test) and is_fit_for(train.y, 60):
+                (slope,), *_ = np.linalg.lstsq(np.diff(train.damp)[:, None], np.diff(train.y))
+                predicted = train.y.iloc[-1] + slope * (test.damp.to_numpy() - train.damp.iloc[-1])
+                assert_allclose(stored.pop((site, cutoff))[2:5], scores(np.exp(test.y.to_numpy()), np.exp(predicted)))
+    assert not stored
+
+
 def test_arima_order_search(spark, awkward_dir):
     results = grouped(backtests.arima_order_search(spark, awkward_dir), "site_id", "place")
     for site, days in weather_days(awkward_dir, "y", "damp").items():

@@ -1,20 +1,24 @@
 """What jobs leave behind: their files, their refusals, and their behaviour when run again or interrupted."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chronopanel import cli
-from chronopanel.jobs import backtests, exports, forecasts, ingest, reports, stores, stores_sql
+from chronopanel.jobs import backtests, exports, forecasts, ingest, ingest_sql, reports, stores, stores_sql
 from chronopanel.models.validation import SuppliedModel
+from chronopanel.plans import features
 from chronopanel.sources import upsert
 from chronopanel.sources.delimited import read_csv, write_csv
+from chronopanel.sources.deliveries import InputChanged
 from chronopanel.sources.fold_store import read_folds, store_folds
 from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS, SchemaMismatch
+from chronopanel.sources.uploads import UPLOAD_FIELDS
 from tests import awkward_network as network
 from tests.comparison import assert_same_rows, rows_by, run_sql
 
@@ -57,9 +61,9 @@ def test_a_table_that_departs_from_its_schema_is_refused(spark, tiny_dir, tmp_pa
 
 
 def test_a_folder_of_daily_files_is_loaded_once(spark, tmp_path):
-    def upload(site: int, name: str, *lines: str) -> None:
+    def upload(site: int, *lines: str) -> None:
         (tmp_path / f"files/site_id={site}").mkdir(parents=True, exist_ok=True)
-        (tmp_path / f"files/site_id={site}" / name).write_text("\r\n".join(["header", *lines]) + "\r\n")
+        (tmp_path / f"files/site_id={site}/january.csv").write_text("\r\n".join(lines))
 
     def load() -> tuple[list, list]:
         ingest.daily_file_ingest(spark, "unused", str(tmp_path), files_dir=str(tmp_path / "files"))
@@ -67,11 +71,46 @@ def test_a_folder_of_daily_files_is_loaded_once(spark, tmp_path):
         rejected = spark.read.parquet(str(tmp_path / "daily_quarantine")).select("line_no", "line_text", "reason")
         return sorted(map(tuple, loaded.collect())), sorted(map(tuple, rejected.collect()))
 
-    # The lines are made up, and one of them is broken on purpose.
-    upload(1, "january.csv", "2015-01-01;4;;;;10;;;;;;", "broken")
-    assert load() == load() == ([(1, 10.0)], [(3, "broken\r", "bad_shape")])
-    upload(2, "january.csv", "2015-01-01;4;;;;20;;;;;;")
-    assert load() == ([(1, 10.0), (2, 20.0)], [(3, "broken\r", "bad_shape")])
+    # The lines are made up, and some are broken on purpose.
+    header, first, second = ";".join(UPLOAD_FIELDS), "2015-01-01;4;;;;10;;;;;;", "2015-01-02;4;;;;20;;;;;;"
+    broken, swapped = (2, "broken\r", "bad_shape"), header.replace("pm_east;pm_centre", "pm_centre;pm_east")
+    upload(1, f"\ufeff{header}", "broken", first)
+    assert load() == load() == ([(1, 10.0)], [broken])
+    upload(1, header, "broken", first, second, "")
+    upload(2, swapped, first)
+    rejected = [(1, f"{swapped}\r", "bad_header"), (2, first, "bad_header"), broken]
+    assert load() == ([(1, 10.0), (1, 20.0)], rejected)
+    upload(2, header, first)
+    assert load() == ([(1, 10.0), (1, 20.0), (2, 10.0)], rejected)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "tables"),
+    [
+        (ingest.hourly_file_ingest, ingest_sql.HOURLY_FILE_INGEST, ["hourly_readings"]),
+        (stores.incremental_monthly_rollup, stores_sql.INCREMENTAL_MONTHLY_ROLLUP, ["hourly_readings"]),
+        (stores.daily_upload_merge, stores_sql.DAILY_UPLOAD_MERGE, ["daily_readings", "upload_lines"]),
+    ],
+    ids=["hourly files", "monthly rollup", "upload merge"],
+)
+def test_a_rerun_takes_in_new_files_and_refuses_changed_ones(spark, awkward_dir, tmp_path, job, sql, tables):
+    def deliver(part: int, name: str) -> None:
+        for table in tables:
+            (tmp_path / f"in put/{table}.parquet").mkdir(parents=True, exist_ok=True)
+            rows = pq.read_table(f"{awkward_dir}/{table}.parquet")[part::2]
+            pq.write_table(rows, tmp_path / f"in put/{table}.parquet/{name}.parquet")
+
+    def run():
+        return job(spark, str(tmp_path / "in put"), str(tmp_path / "output"))
+
+    deliver(0, "a")
+    run()
+    deliver(1, "b")
+    result = run().drop("last_load")
+    assert_same_rows(result, run_sql(sql, awkward_dir).select(result.columns))
+    deliver(1, "a")
+    with pytest.raises(InputChanged, match="a.parquet"):
+        run()
 
 
 def test_hourly_files_are_loaded_once_and_split_by_year(spark, tiny_dir, tmp_path):
@@ -136,6 +175,9 @@ def test_a_rollup_is_profiled_before_and_after_filling(spark, tiny_dir, tmp_path
 def test_a_job_writes_all_of_its_tables(spark, awkward_dir, tmp_path, job, folder, tables):
     job(spark, awkward_dir, str(tmp_path))
     assert tables_in(tmp_path / folder) == set(tables.split())
+    for table in tables.split() if folder else ():
+        stored = pq.read_table(tmp_path / folder / table)
+        assert all(column.null_count < stored.num_rows for column in stored.columns), table
 
 
 def test_a_rerun_replaces_only_the_report_of_its_measure(spark, tiny_dir, tmp_path):
@@ -145,14 +187,14 @@ def test_a_rerun_replaces_only_the_report_of_its_measure(spark, tiny_dir, tmp_pa
     reports.series_analysis_report(spark, tiny_dir, str(tmp_path))
     assert files_in(tmp_path) & (kept | replaced) == kept
     tables = {"status", "autocorrelations", "unit_root", "moving_statistics"}
-    assert tables_in(tmp_path / "analysis/pm_centre") == tables
+    assert tables_in(tmp_path / "analysis/pm_centre/day") == tables
     with pytest.raises(ValueError, match="unknown measure"):
         reports.series_analysis_report(spark, tiny_dir, measure="../elsewhere")
 
 
 def test_the_seasonality_report_says_which_series_it_left_out(spark, awkward_dir, tmp_path):
     reports.seasonality_report(spark, awkward_dir, str(tmp_path))
-    unfit = dict(spark.read.parquet(str(tmp_path / "seasonality/pm_centre/unfit_series")).collect())
+    unfit = dict(spark.read.parquet(str(tmp_path / "seasonality/pm_centre/day/unfit_series")).collect())
     too_short = dict.fromkeys([network.ONE_DAY, network.STRAIGHT, network.LATE], "too_short")
     assert unfit == {**too_short, network.CROSSING_ZERO: "not_positive"}
 
@@ -184,6 +226,41 @@ def test_a_backtest_that_is_resumed_stores_each_fold_once(spark, tiny_dir, tmp_p
         backtests.backtest(spark, tiny_dir, model="crystal ball")
 
 
+def test_a_named_run_takes_settings_from_the_command_line_and_replaces_only_itself(spark, tiny_dir, tmp_path):
+    def run(name: str, options: str) -> set:
+        cli.main(["backtest", tiny_dir, str(tmp_path), "--run-name", name, "--start", "2015-12-01", *options.split()])
+        schema = "model string, cutoff_date date, site_id bigint, params array<double>"
+        folds, scores = (read_folds(spark, f"{tmp_path}/{table}", schema) for table in ("folds", "fold_scores"))
+        assert folds.subtract(scores).isEmpty() and scores.subtract(folds).isEmpty()
+        return {(row.model, row.cutoff_date.day, len(row.params or [])) for row in scores.collect()}
+
+    arima = "--model sarima --order 1 0 0 --seasonal-order 1 0 0 7 --trend c --regressors temperature --logged"
+    assert run("a/b %", arima) == {("a/b %", 1, 5), ("a/b %", 16, 5)}
+    run("bends", "--model additive --changepoint-dates 2013-01-01 --change-scale 1 --regressors humidity --step 99")
+    assert run("a/b %", "--model sarima --step 20") == {("a/b %", 1, 4), ("a/b %", 21, 4), ("bends", 1, 0)}
+    with pytest.raises(ValueError, match="has no setting changepoints"):
+        backtests.backtest(spark, tiny_dir, model="sarima", changepoints=3)
+
+
+def test_a_stray_date_adds_folds_but_only_one_fit(spark, tmp_path):
+    days = [date(2015, 8, 1) + timedelta(at) for at in range(100)] + [date(2015, 11, 2) + timedelta(15 * 2435)]
+    rows = [{"site_id": 1, "obs_date": day, "pm_centre": 9.0 + day.day**2 % 7, "humidity": 50.0} for day in days]
+    network.write_rows(tmp_path / "daily_readings.parquet", DAILY_READINGS, rows)
+
+    class Counting(SuppliedModel):
+        def predict(self, df, panel, target):
+            assert sorted(row["count"] for row in df.groupBy(*panel.keys).count().collect()) == [98, 101]
+            return super().predict(df, panel, target)
+
+    supplied = {"counting": backtests.Contender(Counting(lambda train, future: 0.0))}
+    folds = backtests.backtest(spark, str(tmp_path), None, supplied, model="counting").toPandas()
+    assert (len(folds), folds.mae.count(), set(folds.n_train)) == (2436, 2, {93, 100})
+    search = backtests.arima_order_search(spark, str(tmp_path), max_order=(1, 1, 0))
+    assert [row.n_folds for row in search.collect()] == [2] * 4
+    tasks = features.walk_forward_folds(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().toPandas()
+    assert tasks["count"].sum() == 98 + 2434 * 100 + 101 and len(tasks) > 3
+
+
 def test_a_supplied_model_sees_its_parameters_but_no_test_value(spark, tiny_dir):
     def count_what_is_visible(train, future, bonus):
         assert list(future.columns) == [] and train.index.max() < future.index.min()
@@ -195,20 +272,24 @@ def test_a_supplied_model_sees_its_parameters_but_no_test_value(spark, tiny_dir)
     assert all(row.predictions == [row.n_train + 0.5] * row.n_test for row in folds.collect())
 
 
-def test_a_load_rewrites_only_the_months_that_it_touches(spark, tiny_dir, tmp_path):
-    hourly = HOURLY_READINGS.read(spark, tiny_dir).where("obs_year = 2015")
-    stores.apply_monthly_load(hourly, 1, str(tmp_path))
-    before = files_in(tmp_path / "table")
-    stores.apply_monthly_load(hourly.where("obs_month = 3"), 2, str(tmp_path))
-    assert {path.parent.name for path in before ^ files_in(tmp_path / "table")} == {"month=2015-03-01"}
+def test_a_load_writes_only_its_own_rows_until_parts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "FAN_IN", 2)
+    late = spark.range(1).withColumn("n", F.lit(1).cast("bigint"))
+    total = F.sum("n").alias("n")
+    table = upsert.UpsertTable(spark, str(tmp_path), late.schema, lambda rows: rows.groupBy("id").agg(total))
+    table.apply("first", spark.range(100).withColumn("n", F.col("id")))
+    for load in "abcdeff":
+        table.apply(load, late)
+    assert dict(table.read().collect()) == {0: 6, **{key: key for key in range(1, 100)}}
+    assert [pq.read_table(tmp_path / f"parts/{part}").num_rows for part in range(1, 8)] == [100, 100, 1, 100, 1, 1, 1]
+    assert table.superseded_paths() == [f"{tmp_path}/parts/{part}" for part in (1, 2, 3, 5)]
 
 
-@pytest.mark.parametrize("marker", ["staged/_load/2", "applied/2"])
-def test_an_interrupted_load_counts_once(spark, tiny_dir, tmp_path, monkeypatch, marker):
+def test_an_interrupted_load_counts_once(spark, tiny_dir, tmp_path, monkeypatch):
     real_touch = upsert.touch
 
     def stop_at_marker(session, path):
-        if path.endswith(marker):
+        if path.endswith("applied/2"):
             raise InterruptedError
         real_touch(session, path)
 
@@ -217,6 +298,8 @@ def test_an_interrupted_load_counts_once(spark, tiny_dir, tmp_path, monkeypatch,
         stores.incremental_monthly_rollup(spark, tiny_dir, str(tmp_path))
     resumed = stores.incremental_monthly_rollup(spark, tiny_dir, str(tmp_path))
     assert_same_rows(resumed, run_sql(stores_sql.INCREMENTAL_MONTHLY_ROLLUP, tiny_dir))
+    with pytest.raises(ValueError, match="end on 2015-01-01 2015-12-01"):
+        stores.incremental_monthly_rollup(spark, tiny_dir, str(tmp_path), load_ends=())
 
 
 def test_merging_the_same_uploads_again_changes_nothing(spark, awkward_dir, tmp_path):

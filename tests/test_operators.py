@@ -16,6 +16,7 @@ from chronopanel.functions import dates, values
 from chronopanel.operators import profile, residuals, splits, transform
 from chronopanel.operators.autocorrelation import correlogram
 from chronopanel.operators.correlation import correlation_significance, cross_correlation
+from chronopanel.operators.decompose import with_centred_trend
 from chronopanel.operators.gaps import densify, fill_gaps, interpolate
 from chronopanel.operators.rollup import rollup
 from chronopanel.operators.scoring import score_caption
@@ -72,6 +73,12 @@ def test_week_numbers_map_to_sundays(spark):
     assert evaluate(spark, *weeks) == [date(2010, 1, 10), date(2011, 1, 9), date(2013, 1, 13)]
 
 
+def test_iso_weeks_end_on_their_sundays(spark):
+    days = spark.range(0, 5000, 3).select(F.date_add(F.lit(date(2008, 1, 1)), F.col("id").cast("int")).alias("day"))
+    for day, sunday in days.select("day", dates.iso_week_end(dates.iso_year("day"), F.weekofyear("day"))).collect():
+        assert sunday == date.fromisocalendar(*day.isocalendar()[:2], 7)
+
+
 def test_weekends_can_be_folded_into_friday(spark):
     sunday = F.lit(date(2015, 11, 1))
     labels = dates.weekday_label(sunday), dates.weekday_label(sunday, fold_weekend=True)
@@ -166,6 +173,37 @@ def test_folds_can_end_early_and_test_by_rows(spark):
     assert in_order(schedule.folds(series, PANEL, test_by_rows=True).where("split = 'test'")) == [2, 4]
 
 
+@pytest.mark.parametrize(("step", "horizon", "end"), [(1, 1, None), (2, 7, None), (5, 2, 21), (3, 3, 0)])
+def test_all_views_of_the_folds_agree_with_counting_by_hand(spark, step, horizon, end):
+    known = {"a": [0, 1, 2, 5, 6, 7, 30, 31], "b": [12], "c": [0, 3]}
+    values = {name: [float(at) if at in days else None for at in range(32)] for name, days in known.items()}
+    series = daily(spark, **values).dropna()
+    schedule = splits.WalkForward(START + timedelta(3), step, horizon, end if end is None else START + timedelta(end))
+    expected = {
+        (name, START + timedelta(cut)): (sum(at <= cut for at in days), sum(0 < at - cut <= horizon for at in days))
+        for name, days in known.items()
+        for cut in range(3, min(days[-1], 99 if end is None else end), step)
+    }
+
+    def counted(rows):
+        counts = rows.groupBy("name", "cutoff_date").agg(*(F.count_if(F.col("split") == s) for s in ("train", "test")))
+        return {row[:2]: row[2:] for row in counts.collect()}
+
+    assert {row[:2]: row[2:4] for row in schedule.sizes(series, PANEL).collect()} == expected
+    assert counted(schedule.folds(series, PANEL)) == {fold: n for fold, n in expected.items() if any(n)}
+    assert counted(schedule.tested_folds(series, PANEL)) == {fold: n for fold, n in expected.items() if n[1]}
+    assert counted(schedule.test_rows(series, PANEL)) == {fold: (0, n[1]) for fold, n in expected.items() if n[1]}
+
+
+@pytest.mark.parametrize("period", [2, 3, 4, 12, 17])
+def test_an_outlier_spoils_only_the_trends_whose_window_holds_it(spark, period):
+    line = [50.3 + at for at in range(60)]
+    series = daily(spark, a=[1e12, *line[1:]], b=[3.4e38, *line[1:]])
+    half, rows = period // 2, with_centred_trend(series, PANEL, "x", period).collect()
+    assert all((row.trend is None) == (not half <= row.pos < 60 - half) for row in rows)
+    assert all(abs(row.trend - line[row.pos]) < 1e-10 for row in rows if half < row.pos < 60 - half)
+
+
 def test_profile_of_degenerate_columns(spark):
     rows = [(1.0, 0.1, None, 0.0), (2.0, 0.1, math.nan, -0.0), (4.0, 0.1, math.inf, 5.0), (10.0, None, None, None)]
     table = spark.createDataFrame(rows, "plain double, flat double, empty double, signed double")

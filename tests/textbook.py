@@ -142,10 +142,32 @@ def arma_innovations(values: np.ndarray, ar, ma, sigma2: float) -> tuple[np.ndar
 def arma_loglik(values: np.ndarray, ar, ma, sigma2: float) -> float:
     if sigma2 <= 0 or np.abs(np.roots(ar)).max(initial=0) >= 1:
         return -np.inf
+    if len(values) > 450:
+        return kalman_loglik(values, ar, ma, sigma2)
     errors, deviations = arma_innovations(values, ar, ma, sigma2)
     return -(len(values) * math.log(2 * math.pi) + errors @ errors) / 2 - np.log(deviations).sum()
 
 
+def kalman_loglik(values: np.ndarray, ar, ma, sigma2: float) -> float:
+    """`arma_loglik` in linear time, by a Kalman filter that starts from the stationary state."""
+    size = max(len(ar) - 1, len(ma))
+    transition, noise = np.eye(size, k=1), np.pad(ma, (0, size - len(ma)))
+    transition[: len(ar) - 1, 0] = -np.array(ar[1:])
+    shock = sigma2 * np.outer(noise, noise)
+    spread = np.linalg.solve(np.eye(size**2) - np.kron(transition, transition), shock.ravel()).reshape(size, size)
+    state, errors, variances, is_steady = np.zeros(size), [], [], False
+    for value in values:
+        if not is_steady:
+            variance, before = spread[0, 0], spread
+            gain = transition @ spread[:, 0] / variance
+            spread = transition @ spread @ transition.T - variance * gain * gain[:, None] + shock
+            is_steady = abs(spread - before).max() < 1e-12 * variance
+        errors.append(value - state[0])
+        variances.append(variance)
+        state = transition @ state + gain * errors[-1]
+    return -np.sum(np.log(2 * np.pi * np.array(variances)) + np.square(errors) / variances) / 2
+
+
 def arima_forecast(values: np.ndarray, d: int, ar, ma, sigma2: float, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     """The means and deviations of the next values, by conditioning one large normal distribution."""
     changes = np.diff(values, d)
