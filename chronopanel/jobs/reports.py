@@ -5,6 +5,8 @@ Each job reduces the raw table to its series once, and writes all of its Parquet
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +29,14 @@ from chronopanel.plans.series import (
     SITE_DAYS,
     SITE_WEEKS,
     TARGET,
-    daily_series,
     dated,
     model_days,
     per_day,
+    valued_days,
     weekly_series,
 )
 from chronopanel.sources.storage import materialize, output_folder, write_tables
-from chronopanel.sources.tables import DAILY_MEASURES, DAILY_READINGS, HOURLY_READINGS
+from chronopanel.sources.tables import DAILY_READINGS, HOURLY_MEASURES, HOURLY_READINGS
 
 PERIODS_PER_YEAR = {DAY: 365, WEEK: 52, MONTH: 12}
 
@@ -49,7 +51,7 @@ def exploration_report(
     """
     hourly = HOURLY_READINGS.read_checked(spark, data_dir)
     days = as_series(materialize(per_day(dated(hourly), means(CHARTED_MEASURES))), SITE_DAYS, CHARTED_MEASURES)
-    unbroken = fill_gaps(days, MEASURE_DAYS, "value")
+    unbroken = materialize(fill_gaps(days, MEASURE_DAYS, "value"))
     description = summaries.describe(days, MEASURE_DAYS, "value")
     tables = {
         "description": description.withColumnsRenamed({"n": "n_days", "n_missing": "n_missing_days"}),
@@ -63,10 +65,56 @@ def exploration_report(
     return write_tables(f"{output_folder(spark, output_dir)}/exploration", tables)["description"]
 
 
-def _measure_series(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    if measure not in DAILY_MEASURES:
-        raise ValueError(f"unknown measure {measure!r}; choose from {', '.join(DAILY_MEASURES)}")
-    return materialize(daily_series(DAILY_READINGS.read_checked(spark, data_dir), measure))
+def _measure_series(readings: DataFrame, measure: str, grain: str) -> tuple[DataFrame, Panel]:
+    """Each site's unbroken series of mean readings per day, week or month, dated by the period's last day."""
+    measures = [name for name in HOURLY_MEASURES if name in readings.columns]
+    grains = {calendar.name: calendar for calendar in PERIODS_PER_YEAR}
+    if measure not in measures:
+        raise ValueError(f"unknown measure {measure!r}; choose from {', '.join(measures)}")
+    if grain not in grains:
+        raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(grains)}")
+    panel = replace(SITE_DAYS, grain=grains[grain])
+    periods = valued_days(readings.withColumn("obs_date", panel.grain.period_end("obs_date")), measure)
+    return materialize(fill_gaps(periods, panel, measure)), panel
+
+
+def _analysis_tables(
+    series: DataFrame, panel: Panel, measure: str, min_length: int, max_lag: int, window: int
+) -> dict[str, DataFrame]:
+    moving = {
+        "moving_mean": rolling_mean(measure, panel.forward, window),
+        "moving_std": rolling_std(measure, panel.forward, window),
+    }
+    return {
+        "status": stationarity.series_status(series, panel, measure, min_length),
+        "autocorrelations": correlogram(series, panel, measure, max_lag),
+        "unit_root": stationarity.adf(series, panel, measure, min_length),
+        "moving_statistics": series.withColumns(moving),
+    }
+
+
+def _seasonality_tables(series: DataFrame, panel: Panel, measure: str, period: int) -> dict[str, DataFrame]:
+    trended = with_centred_trend(series.drop("is_filled"), panel, measure, period)
+    parts = with_season(trended, panel, measure, period, {"add_": "additive", "mul_": "multiplicative"})
+    components = ["trend", "add_seasonal", "add_residual", "mul_seasonal", "mul_residual"]
+    reason = F.when(F.count("*") < 2 * period, "too_short").when(F.min(measure) <= 0, "not_positive")
+    periodicity = "week" if panel.grain == WEEK else "month"
+    return {
+        "decompositions": parts.select(*panel.index, F.col(measure).alias("observed"), *components),
+        f"{periodicity}_profiles": yearly_profiles(series, measure).where(F.col("periodicity") == periodicity),
+        "unfit_series": series.groupBy("site_id").agg(reason.alias("reason")).dropna(),
+    }
+
+
+def _findings(report: dict[str, DataFrame], others: DataFrame, *columns: str) -> DataFrame:
+    """Each series' status, and if it is 'ok' these columns of its correlogram, its unit-root test and `others`."""
+    by_lag = F.sort_array(F.collect_list(F.struct("lag_no", "acf", "pacf")))
+    lagged = report["autocorrelations"].where(F.col("lag_no") > 0)
+    lags = lagged.groupBy("site_id").agg(by_lag["acf"].alias("acf"), by_lag["pacf"].alias("pacf"))
+    unit_root = report["unit_root"].drop("n").withColumnsRenamed({"used_lag": "adf_lag", "statistic": "adf_statistic"})
+    joined = report["status"].join(lags, "site_id", "left").join(unit_root, "site_id").join(others, "site_id", "left")
+    if_ok = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in columns]
+    return joined.select(*report["status"].columns, *if_ok)
 
 
 def series_analysis_report(
@@ -75,51 +123,22 @@ def series_analysis_report(
     output_dir: str | None = None,
     *,
     measure: str = TARGET,
+    grain: str = "day",
     max_lag: int = 50,
-    window_days: int = 4,
+    window: int = 4,
 ) -> DataFrame:
-    """The standard report on every site's daily series of `measure`, summarised in one row per series.
+    """The standard report on every site's series of `measure` by day, week or month, in one row per series.
 
-    `analysis/<measure>` gets the series' status, autocorrelations, unit-root test and moving statistics. `n_filled`
-    warns of how many days were interpolated. A series needs twice as many days as lags to be tested.
+    `analysis/<measure>/<grain>` gets the series' status, autocorrelations, unit-root test, and moving statistics over
+    `window` periods. `n_filled` warns of how many periods were interpolated. A series needs twice as many periods as
+    lags to be tested.
     """
-    series = _measure_series(spark, data_dir, measure)
-    min_length = 2 * (max_lag + 1)
-    moving = series.withColumns(
-        {
-            "moving_mean": rolling_mean(measure, SITE_DAYS.forward, window_days),
-            "moving_std": rolling_std(measure, SITE_DAYS.forward, window_days),
-        }
-    )
-    tables = {
-        "status": stationarity.series_status(series, SITE_DAYS, measure, min_length),
-        "autocorrelations": correlogram(series, SITE_DAYS, measure, max_lag),
-        "unit_root": stationarity.adf(series, SITE_DAYS, measure, min_length),
-        "moving_statistics": moving,
-    }
-    report = write_tables(f"{output_folder(spark, output_dir)}/analysis/{measure}", tables)
-
-    by_lag = F.sort_array(F.collect_list(F.struct("lag_no", "acf", "pacf")))
-    lags = report["autocorrelations"].where(F.col("lag_no") > 0).groupBy("site_id").agg(by_lag.alias("lags"))
-    newest = [F.max_by(column, "obs_date").alias(column) for column in ("moving_mean", "moving_std")]
-    findings = {
-        "acf": "lags.acf",
-        "pacf": "lags.pacf",
-        "adf_lag": "used_lag",
-        "adf_statistic": "statistic",
-        "last_mean": "moving_mean",
-        "last_std": "moving_std",
-    }
-    return (
-        report["status"]
-        .join(lags, "site_id", "left")
-        .join(report["unit_root"].drop("n"), "site_id")
-        .join(report["moving_statistics"].groupBy("site_id").agg(*newest), "site_id")
-        .select(
-            *report["status"].columns,
-            *[F.when(F.col("status") == "ok", F.col(source)).alias(name) for name, source in findings.items()],
-        )
-    )
+    series, panel = _measure_series(DAILY_READINGS.read_checked(spark, data_dir), measure, grain)
+    tables = _analysis_tables(series, panel, measure, 2 * (max_lag + 1), max_lag, window)
+    report = write_tables(f"{output_folder(spark, output_dir)}/analysis/{measure}/{grain}", tables)
+    newest = [F.max_by(f"moving_{name}", "obs_date").alias(f"last_{name}") for name in ("mean", "std")]
+    last = report["moving_statistics"].groupBy("site_id").agg(*newest)
+    return _findings(report, last, "acf", "pacf", "adf_lag", "adf_statistic", "last_mean", "last_std")
 
 
 def seasonality_report(
@@ -128,26 +147,45 @@ def seasonality_report(
     output_dir: str | None = None,
     *,
     measure: str = TARGET,
-    period: int = 365,
+    grain: str = "day",
+    period: int | None = None,
     max_lag: int = 110,
 ) -> DataFrame:
-    """The additive and multiplicative yearly decomposition of every site's daily series of `measure`.
+    """The additive and multiplicative decomposition of every site's series of `measure` by day, week or month.
 
-    `seasonality/<measure>` also gets the means by year and month, long autocorrelations, and a list of the series
-    that are 'too_short' for any decomposition or 'not_positive' and so lack the multiplicative one.
+    The `period` is a year unless given. `seasonality/<measure>/<grain>` also gets the means by year and month or week,
+    long autocorrelations, and a list of the series that are 'too_short' for any decomposition or 'not_positive' and so
+    lack the multiplicative one.
     """
-    series = _measure_series(spark, data_dir, measure)
-    trended = with_centred_trend(series.drop("is_filled"), SITE_DAYS, measure, period)
-    parts = with_season(trended, SITE_DAYS, measure, period, {"add_": "additive", "mul_": "multiplicative"})
-    components = ["trend", "add_seasonal", "add_residual", "mul_seasonal", "mul_residual"]
-    reason = F.when(F.count("*") < 2 * period, "too_short").when(F.min(measure) <= 0, "not_positive")
-    tables = {
-        "decompositions": parts.select(*SITE_DAYS.index, F.col(measure).alias("observed"), *components),
-        "month_profiles": yearly_profiles(series, measure).where(F.col("periodicity") == "month"),
-        "autocorrelations": correlogram(series, SITE_DAYS, measure, max_lag),
-        "unfit_series": series.groupBy("site_id").agg(reason.alias("reason")).dropna(),
-    }
-    return write_tables(f"{output_folder(spark, output_dir)}/seasonality/{measure}", tables)["decompositions"]
+    series, panel = _measure_series(DAILY_READINGS.read_checked(spark, data_dir), measure, grain)
+    tables = _seasonality_tables(series, panel, measure, period or PERIODS_PER_YEAR[panel.grain])
+    tables["autocorrelations"] = correlogram(series, panel, measure, max_lag)
+    return write_tables(f"{output_folder(spark, output_dir)}/seasonality/{measure}/{grain}", tables)["decompositions"]
+
+
+def weekly_series_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    measure: str = TARGET,
+    grain: str = "week",
+    max_lag: int = 50,
+    window: int = 4,
+) -> DataFrame:
+    """The analysis and the seasonality report together, on series rolled up from the raw hourly readings.
+
+    A series needs two years. `seasonal` lists its additive yearly pattern, from the phase of its first period on.
+    `series_report/<measure>/<grain>` gets the tables of both reports.
+    """
+    series, panel = _measure_series(dated(HOURLY_READINGS.read_checked(spark, data_dir)), measure, grain)
+    year = PERIODS_PER_YEAR[panel.grain]
+    tables = _analysis_tables(series, panel, measure, 2 * year, max_lag, window)
+    tables |= _seasonality_tables(series, panel, measure, year)
+    report = write_tables(f"{output_folder(spark, output_dir)}/series_report/{measure}/{grain}", tables)
+    in_order = F.sort_array(F.collect_list(F.struct("obs_date", "add_seasonal")))["add_seasonal"]
+    patterns = report["decompositions"].groupBy("site_id").agg(F.slice(in_order, 1, year).alias("seasonal"))
+    return _findings(report, patterns, "acf", "adf_lag", "adf_statistic", "seasonal")
 
 
 def stationarity_review(
