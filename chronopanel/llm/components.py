@@ -10,12 +10,12 @@ from chronopanel.sources.storage import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """`doc_id` and `component_id`, the smallest id it reaches, for a table with two columns of linked ids.
+    """`doc_id` and `component_id`, the smallest id it reaches, for a table that starts with two linked ids.
 
     An id that is the smallest of its component has no row. The number of steps grows with the logarithm of the
     longest chain, no step adds links, and no node's neighbours are ever gathered in one place.
     """
-    ends = links.columns
+    ends = links.columns[:2]
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
     edges = materialize(edges.distinct())
     while not _is_forest_of_stars(edges):

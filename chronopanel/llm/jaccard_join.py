@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chronopanel.llm.components import connected_components
 from chronopanel.llm.corpus import keep_documents
-from chronopanel.llm.shingles import ranked_shingle_sets
+from chronopanel.llm.shingles import PARITY_WORDS, ranked_shingle_sets
 from chronopanel.operators.skew import skew_join
 from chronopanel.sources.storage import materialize
 
@@ -27,6 +27,13 @@ def _ranks_below(pivot: int) -> Column:
     return F.size(F.filter("ranks", lambda rank: rank < pivot))
 
 
+def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """`doc_id`, `n_shingles` and the label of its signature for each row. One without a signature has its own id."""
+    rows = sets.select("signature", "doc_id", "n_shingles")
+    sharing = skew_join(rows.where(F.isnotnull("signature")), labels, ["signature"], spread_by="doc_id")
+    return sharing.drop("signature").union(rows.where(F.isnull("signature")).select("doc_id", "n_shingles", "doc_id"))
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
@@ -50,28 +57,39 @@ class JaccardJoin:
 
         Repeated rows get the same result. Different texts under one id may add up their overlaps with a third.
         """
-        sets = materialize(ranked_shingle_sets(docs, self.width, self.percent, self.block_bytes))
-        sharing = sets.where(F.isnotnull("signature"))
-        alike = [F.first(name).alias(name) for name in ("n_shingles", "typicality", "ranks")]
-        distinct = materialize(sharing.groupBy("signature").agg(F.min("doc_id").alias("doc_id"), *alike))
+        sets, distinct = self._sets(docs)
         segments = self._segments(distinct)
-
         groups = connected_components(self._links(self._pairs_with_leaders(distinct), segments))
         grouped = distinct.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
         bridges = self._links(self._pairs_across_groups(grouped), segments)
-        found = connected_components(groups.union(bridges))
+        found = connected_components(groups.union(bridges.drop("similarity")))
+        labels = distinct.join(found, "doc_id", "left").select("signature", F.coalesce("component_id", "doc_id"))
+        return _labelled(sets, labels.toDF("signature", "component_id"))
 
-        by_signature = distinct.join(found, "doc_id", "left").select(
-            "signature", F.coalesce("component_id", "doc_id").alias("component_id")
-        )
-        linked = skew_join(sharing.drop("ranks"), by_signature, ["signature"], spread_by="doc_id")
-        alone = sets.where(F.isnull("signature")).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-        return linked.select(alone.columns).union(alone)
+    def similar_pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every link between different sets, and which documents have each set.
+
+        The first table has `doc_id`, a larger `other_id` and their `similarity`, where a set stands under the smallest
+        id that has it. The second has `doc_id`, `n_shingles` and that id as `set_id`, per row. A group of n near copies
+        has up to n * (n - 1) / 2 links, so prefer `components` where the groups are all that matters.
+        """
+        sets, distinct = self._sets(docs)
+        pairs = self._pairs_across_groups(distinct.withColumn("group", F.col("doc_id")))
+        ends = {"doc_id": F.least("doc_id", "other_id"), "other_id": F.greatest("doc_id", "other_id")}
+        links = self._links(pairs, self._segments(distinct)).withColumns(ends)
+        return links, _labelled(sets, distinct.select("signature", F.col("doc_id").alias("set_id")))
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` whose id is the smallest of its component."""
         return keep_documents(docs, self.components(docs).where("doc_id = component_id"))
 
+    def _sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The set of each row, and once under its smallest id each set that shares enough to have a partner."""
+        sets = materialize(ranked_shingle_sets(docs, self.width, self.percent, self.block_bytes))
+        alike = [F.first(name).alias(name) for name in ("n_shingles", "typicality", "parities", "ranks")]
+        sharing = sets.where(F.isnotnull("signature"))
+        return sets, materialize(sharing.groupBy("signature").agg(F.min("doc_id").alias("doc_id"), *alike))
+
     def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
@@ -88,17 +106,18 @@ class JaccardJoin:
         )
 
     def _links(self, pairs: DataFrame, segments: DataFrame) -> DataFrame:
-        """The pairs (`doc_id`, `other_id`) whose partial overlaps add up to enough."""
+        """The pairs (`doc_id`, `other_id`) whose partial overlaps add up to enough, with their `similarity`."""
         pairs = materialize(pairs)
         others = segments.toDF("other_id", "other_size", "fragment", "other_segment")
         halves = materialize(skew_join(pairs, segments, ["doc_id"], spread_by="other_id"))
         partial_overlap = F.size(F.array_intersect("segment", "other_segment"))
+        overlap, size, other_size = map(F.col, ("overlap", "n_shingles", "other_size"))
         return (
             skew_join(halves, others, ["other_id", "fragment"], spread_by="doc_id")
             .groupBy("doc_id", "other_id", "n_shingles", "other_size")
             .agg(F.sum(partial_overlap).alias("overlap"))
-            .where(self._suffices(F.col("overlap"), F.col("n_shingles"), F.col("other_size")))
-            .select("doc_id", "other_id")
+            .where(self._suffices(overlap, size, other_size))
+            .select("doc_id", "other_id", F.try_divide(overlap, size + other_size - overlap).alias("similarity"))
         )
 
     def _prefixes(self, sets: DataFrame, *columns: str) -> DataFrame:
@@ -108,12 +127,13 @@ class JaccardJoin:
         return (
             sets.select("doc_id", "n_shingles", *columns, F.size("ranks").alias("n_ranks"), prefix.alias("prefix"))
             .select("*", F.posexplode_outer("prefix").alias("place", "rank"))
-            .select("rank", "doc_id", "n_shingles", (F.col("n_ranks") - F.col("place")).alias("rest"), *columns)
+            .withColumn("rest", F.col("n_ranks") - F.col("place"))
+            .drop("prefix", "place")
         )
 
-    def _may_link(self) -> Column:
-        """Whether a prefix row and the struct `other` would link if they shared everything from their rank on."""
-        return self._suffices(F.least("rest", "other.rest"), F.col("n_shingles"), F.col("other.n_shingles"))
+    def _may_link(self, *bounds: Column) -> Column:
+        """Whether a prefix row and the struct `other` would link with all from their rank on shared, up to `bounds`."""
+        return self._suffices(F.least("rest", "other.rest", *bounds), F.col("n_shingles"), F.col("other.n_shingles"))
 
     def _pairs_with_leaders(self, sets: DataFrame) -> DataFrame:
         """At most two pairs per set: with the most typical set that it meets, and with that at its rarest shingle."""
@@ -129,8 +149,8 @@ class JaccardJoin:
         )
 
     def _pairs_across_groups(self, sets: DataFrame) -> DataFrame:
-        """Every pair of sets from different groups that meet early enough to link."""
-        prefixes = self._prefixes(sets, "group")
+        """Every pair of sets from different groups that meet early enough, and differ in few enough parities."""
+        prefixes = self._prefixes(sets, "group", "parities")
         disputed = (
             prefixes.groupBy("rank", "group")
             .count()
@@ -144,13 +164,14 @@ class JaccardJoin:
         sides = F.when(in_largest, F.lit([False])).otherwise(F.lit([False, True]))
         seekers = rows.withColumn("side", F.explode(sides))
         # The smaller set of a pair needs at least the overlap that it would need with one of its own size.
-        smaller = rows.where(self._suffices(F.col("rest"), F.col("n_shingles"), F.col("n_shingles"))).select(
-            "rank", in_largest.alias("side"), F.struct("n_shingles", "doc_id", "rest", "group").alias("other")
-        )
+        smaller = rows.where(self._suffices(F.col("rest"), F.col("n_shingles"), F.col("n_shingles")))
+        smaller = smaller.select("rank", in_largest.alias("side"), F.struct("*").alias("other"))
+        differing = [F.col("parities")[at].bitwiseXOR(F.col("other.parities")[at]) for at in range(PARITY_WORDS)]
+        most_shared = (F.col("n_ranks") + F.col("other.n_ranks") - sum(map(F.bit_count, differing))) / 2
         is_larger = F.struct("n_shingles", "doc_id") > F.struct("other.n_shingles", "other.doc_id")
         return (
             skew_join(seekers, smaller, ["rank", "side"], spread_by="doc_id")
-            .where((F.col("group") != F.col("other.group")) & is_larger & self._may_link())
+            .where((F.col("group") != F.col("other.group")) & is_larger & self._may_link(most_shared))
             .select("doc_id", F.col("other.doc_id").alias("other_id"))
             .distinct()
         )

@@ -20,14 +20,17 @@ from chronopanel.session import parallelism
 _HASH_BITS = 57
 _TOP_CLASS = (1 << 63 - _HASH_BITS) - 1
 
+PARITY_WORDS = 4
+
 
 def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int, block_bytes: int) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles`, `ranks`, `signature` and `typicality`.
+    """Per row: `doc_id`, `n_shingles`, `ranks`, `signature`, `parities` and `typicality`.
 
     `ranks` are the ascending places in the global order of those shingles that another row may hold too; the others
     would come first and can add to no overlap. A row that shares less than `min_shared_percent` of its shingles has no
-    ranks and no signature. Equal sets have equal signatures. `typicality` is the mean frequency class of the set, which
-    is highest for the original among edited copies.
+    ranks and no signature. Equal sets have equal signatures. Each rank flips one of the bits in `parities`, so two rows
+    differ in at least as many ranks as bits. `typicality` is the mean frequency class of the set, which is highest for
+    the original among edited copies.
     """
     texts = texts_of(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -40,7 +43,8 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int, bl
         key_bits,
         partial(_count_holders, width=width, key_bits=key_bits),
         partial(_rank_sets, width=width, key_bits=key_bits, min_shared_percent=min_shared_percent),
-        "doc_id bigint, n_shingles bigint, ranks array<bigint>, signature binary, typicality double",
+        "doc_id bigint, n_shingles bigint, ranks array<bigint>, signature binary, parities array<bigint>, "
+        "typicality double",
     )
 
 
@@ -89,12 +93,17 @@ def _rank_sets(rows: pa.Table, holders: np.ndarray, width: int, key_bits: int, m
             ranks[start:end].sort()
         signatures.append(hashlib.sha256(ranks[start:end]).digest() if shares else None)
     shared = ranks[arrays.ranges(offsets[1:] - n_shared, n_shared)]
+    n_bits, shared_offsets = 64 * PARITY_WORDS, arrays.offsets_of(n_shared)
+    flips = np.zeros(rows.num_rows * n_bits, np.uint8)
+    np.add.at(flips, arrays.row_numbers(shared_offsets) * n_bits + shared % n_bits, np.uint8(1))
+    parities = np.packbits(flips & 1).view(np.int64)
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "n_shingles": sizes,
-            "ranks": arrays.list_array(shared, arrays.offsets_of(n_shared)),
+            "ranks": arrays.list_array(shared, shared_offsets),
             "signature": pa.array(signatures, pa.binary()),
+            "parities": arrays.list_array(parities, PARITY_WORDS * np.arange(rows.num_rows + 1)),
             "typicality": arrays.row_sums(ranks >> _HASH_BITS, offsets) / np.maximum(sizes, 1),
         }
     )

@@ -11,15 +11,21 @@ from chronopanel.session import small_table
 from tests.llm.samples import documents, ids, prose, with_odd_rows
 
 
-def brute_force(texts, width, percent):
+def shingle_sets(texts, width):
     words = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))} for text in words]
-    component = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        overlap = len(sets[a] & sets[b])
-        if overlap and 100 * overlap >= percent * (len(sets[a]) + len(sets[b]) - overlap):
-            low, high = sorted((component[a], component[b]))
-            component = [low if label == high else label for label in component] if low < high else component
+    return [{tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))} for text in words]
+
+
+def all_links(sets, percent):
+    sizes = {(a, b): (len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(enumerate(sets), 2)}
+    return {pair: n / (both - n) for pair, (n, both) in sizes.items() if n and 100 * n >= percent * (both - n)}
+
+
+def brute_force(texts, width, percent):
+    sets, component = shingle_sets(texts, width), list(range(len(texts)))
+    for a, b in all_links(sets, percent):
+        low, high = sorted((component[a], component[b]))
+        component = [low if label == high else label for label in component] if low < high else component
     return list(zip(range(len(texts)), map(len, sets), component))
 
 
@@ -53,14 +59,28 @@ def test_exactly_three_quarters_link(spark):
     assert ids(kept) == [0, 2, 3, 3, 4, 5]
 
 
-def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
-    words = prose(3, 200)
-    texts = [" ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]]) for n in range(1500)]
+def test_similar_pairs_are_all_links_between_different_sets(spark):
+    texts = drifting_copies(1, 200) * 2
+    sets = shingle_sets(texts, 5)
+    first = [sets.index(shingles) for shingles in sets]
+    links, members = JaccardJoin().similar_pairs(documents(spark, texts))
+    assert sorted(members.collect()) == list(zip(range(400), map(len, sets), first))
+    assert sorted(links.collect()) == [(*pair, x) for pair, x in all_links(sets, 75).items() if set(pair) <= set(first)]
+
+
+def test_large_groups_cost_few_pairs_whether_or_not_they_link(spark, monkeypatch):
+    def edited(words, number, places):
+        return " ".join(f"own{number}" if at in places else word for at, word in enumerate(words))
+
+    near, far, draw = prose(3, 200), prose(4, 1000), random.Random(0)
+    texts = [edited(near, number, {number % 200}) for number in range(1500)]
+    texts += [edited(far, number, draw.sample(range(4, 996, 5), 24)) for number in range(300)]
     counted, count_overlaps = [], JaccardJoin._links
     monkeypatch.setattr(
         JaccardJoin, "_links", lambda *arguments: counted.append(arguments[1].count()) or count_overlaps(*arguments)
     )
-    assert {row.component_id for row in JaccardJoin().components(documents(spark, texts)).collect()} == {0}
+    found = JaccardJoin().components(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == [0] * 1500 + list(range(1500, 1800))
     assert sum(counted) <= 3 * len(texts)
 
 
