@@ -38,7 +38,6 @@ class TwoViewModel:
     calibrations: Mapping[str, np.ndarray]
     combination: np.ndarray
     base_logit: float
-    n_examples: Mapping[str, int]
 
     @classmethod
     def fit(cls, examples: Mapping[str, pa.Table], held_out: pa.Table) -> TwoViewModel:
@@ -51,7 +50,6 @@ class TwoViewModel:
             {view: calibrate(logits[view][:, None], labels) for view in VIEWS},
             calibrate(np.column_stack(list(logits.values())), labels),
             prior_logit(labels),
-            {view: rows.num_rows for view, rows in examples.items()},
         )
 
     def logits(self, rows: pa.RecordBatch) -> pa.StructArray:
