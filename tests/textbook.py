@@ -148,24 +148,28 @@ def arma_loglik(values: np.ndarray, ar, ma, sigma2: float) -> float:
     return -(len(values) * math.log(2 * math.pi) + errors @ errors) / 2 - np.log(deviations).sum()
 
 
-def kalman_loglik(values: np.ndarray, ar, ma, sigma2: float) -> float:
-    """`arma_loglik` in linear time, by a Kalman filter that starts from the stationary state."""
+def kalman_loglik(values: np.ndarray, ar, ma, sigma2: float, block: int = 40) -> float:
+    """`arma_loglik` in linear time, by a Kalman filter that takes in `block` values at a time."""
     size = max(len(ar) - 1, len(ma))
-    transition, noise = np.eye(size, k=1), np.pad(ma, (0, size - len(ma)))
+    transition, noise = np.eye(size, k=1), math.sqrt(sigma2) * np.pad(ma, (0, size - len(ma)))
     transition[: len(ar) - 1, 0] = -np.array(ar[1:])
-    shock = sigma2 * np.outer(noise, noise)
-    spread = np.linalg.solve(np.eye(size**2) - np.kron(transition, transition), shock.ravel()).reshape(size, size)
-    state, errors, variances, is_steady = np.zeros(size), [], [], False
-    for value in values:
-        if not is_steady:
-            variance, before = spread[0, 0], spread
-            gain = transition @ spread[:, 0] / variance
-            spread = transition @ spread @ transition.T - variance * gain * gain[:, None] + shock
-            is_steady = abs(spread - before).max() < 1e-12 * variance
-        errors.append(value - state[0])
-        variances.append(variance)
-        state = transition @ state + gain * errors[-1]
-    return -np.sum(np.log(2 * np.pi * np.array(variances)) + np.square(errors) / variances) / 2
+    # A block's values and the state after it, in terms of the state before it and the noise within it.
+    moved, seen = np.eye(size, size + block), []
+    for step in range(block):
+        seen.append(moved[0])
+        moved = transition @ moved
+        moved[:, size + step] += noise
+    on_state, on_noise = np.hsplit(np.vstack([*seen, moved]), [size])
+
+    stationary = np.linalg.solve(np.eye(size**2) - np.kron(transition, transition), np.outer(noise, noise).ravel())
+    state, spread, from_noise, total = np.zeros(size), stationary.reshape(size, size), on_noise @ on_noise.T, 0.0
+    for observed in np.split(values, range(block, len(values), block)):
+        n, mean, joint = len(observed), on_state @ state, on_state @ spread @ on_state.T + from_noise
+        root = np.linalg.cholesky(joint[:n, :n])
+        errors, *gain = np.linalg.solve(root, np.column_stack([observed - mean[:n], joint[:n, block:]])).T
+        state, spread = mean[block:] + np.dot(gain, errors), joint[block:, block:] - np.inner(gain, gain)
+        total -= (n * math.log(2 * math.pi) + errors @ errors) / 2 + np.log(root.diagonal()).sum()
+    return total
 
 
 def arima_forecast(values: np.ndarray, d: int, ar, ma, sigma2: float, horizon: int) -> tuple[np.ndarray, np.ndarray]:
