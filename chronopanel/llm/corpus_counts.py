@@ -8,19 +8,30 @@ costs a few bytes per block that holds it, however frequent it is, and no group
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronopanel.llm.arrays import is_new, offsets_of
+from chronopanel.session import parallelism
 
 _MESSAGES = "block bigint, shard bigint, n_keys bigint, columns binary"
 
 
+def block_count(spark: SparkSession, size: int, block_size: int) -> int:
+    """How many blocks to make of a corpus of `size`, in any unit.
+
+    Every block writes to every shard. In a very large corpus blocks therefore grow beyond `block_size`, with the square
+    root of its size, so that a message still stands for 64 units: 100 TB of text get blocks of 80 MB.
+    """
+    return max(parallelism(spark), min(size // block_size, math.isqrt(size // 64)))
+
+
 def _pack(columns: np.ndarray) -> bytes:
     """Rows of integers, byte by byte of equal significance, so that shuffle compression drops the unused ones."""
     return np.ascontiguousarray(columns, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()

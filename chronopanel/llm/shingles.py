@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from chronopanel.llm import arrays
 from chronopanel.llm.corpus import texts_of
-from chronopanel.llm.corpus_counts import map_with_corpus_counts
-from chronopanel.session import parallelism
+from chronopanel.llm.corpus_counts import block_count, map_with_corpus_counts
 
 # A shingle's rank is its frequency class in the top bits, followed by this many bits of its hash.
 _HASH_BITS = 57
@@ -34,12 +33,11 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int, bl
     """
     texts = texts_of(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(parallelism(docs.sparkSession), n_bytes // block_bytes)
     # Frequencies are counted under shortened hashes. Where two collide, both only move up in the order.
     key_bits = min(n_bytes.bit_length() + 8, _HASH_BITS)
     return map_with_corpus_counts(
         texts,
-        n_blocks,
+        block_count(docs.sparkSession, n_bytes, block_bytes),
         key_bits,
         partial(_count_holders, width=width, key_bits=key_bits),
         partial(_rank_sets, width=width, key_bits=key_bits, min_shared_percent=min_shared_percent),
