@@ -37,7 +37,9 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        # If the value was there already, it may be another thread's, and must not outlast that thread's use.
+        if before != value:
+            spark.conf.set(name, before)
 
 
 def parallelism(spark: SparkSession, tasks_per_core: int = 1) -> int:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
@@ -16,7 +15,6 @@ from pyspark.sql.types import StructType
 from chronopanel.session import parallelism, run_together, setting
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SETTING_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +46,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Nothing needs the shuffles behind it any more, so Spark is told to free their files at once.
     """
     shared_folder(df.sparkSession)
-    with _SETTING_LOCK, setting(df.sparkSession, _FREE_SHUFFLES, "true"):
+    with setting(df.sparkSession, _FREE_SHUFFLES, "true"):
         # A DataFrame takes this setting when it is made.
         df = df.select("*")
     return df.checkpoint()
