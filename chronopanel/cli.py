@@ -6,7 +6,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,16 +22,23 @@ _QUERIES = (readings, preparation, features, profiling, diagnostics, evaluation,
 _JOBS = (ingest, exports, stores, reports, forecasts, backtests, sequence_model)
 _STREAMS = (reading_streams, forecast_streams)
 
-# A command is a public function of these modules whose first argument is the session.
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (*_QUERIES, *_JOBS, *_STREAMS)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and next(iter(inspect.signature(function).parameters)) == "spark"
-}
+Commands = Mapping[str, Callable[..., DataFrame]]
+
+
+def commands_of(*modules: types.ModuleType) -> Commands:
+    """The public functions of these modules whose first argument is the session."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters)) == "spark"
+    }
+
+
+COMMANDS = commands_of(*_QUERIES, *_JOBS, *_STREAMS)
 
 
 def _option_settings(annotation: type) -> dict:
@@ -45,14 +52,14 @@ def _option_settings(annotation: type) -> dict:
     return {**settings, "nargs": "*"} if typing.get_origin(annotation) is tuple else settings
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for each of `COMMANDS`."""
-    parser = argparse.ArgumentParser(prog="chronopanel", description="Prepare, diagnose and forecast many time series.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+def build_parser(commands: Commands) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of `commands`."""
+    parser = argparse.ArgumentParser(prog="chronopanel", description="Run a query or job and store its result.")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in commands.items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = subparsers.add_parser(name, help=summary, description=description)
         _, source, *others = inspect.signature(function, eval_str=True).parameters.values()
         command.add_argument("source", metavar=source.name, help="the folder to read")
         command.add_argument("output_dir", help="the folder under which to write")
@@ -64,11 +71,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Commands = COMMANDS) -> None:
     """Run one command, store what it returns in `output_dir/results/<command>`, and show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands).parse_args(arguments))
     name, source, output_dir = options.pop("command"), options.pop("source"), options.pop("output_dir")
     options = {option: tuple(value) if isinstance(value, list) else value for option, value in options.items()}
-    if "output_dir" in inspect.signature(COMMANDS[name]).parameters:
+    if "output_dir" in inspect.signature(commands[name]).parameters:
         options["output_dir"] = output_dir
-    write_table(COMMANDS[name](build_session(), source, **options), f"{output_dir}/results/{name}").show()
+    write_table(commands[name](build_session(), source, **options), f"{output_dir}/results/{name}").show()
