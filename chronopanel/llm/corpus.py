@@ -1,4 +1,4 @@
-"""The tables of a corpus, and the steps that all operators share: reading texts and applying a verdict."""
+"""The tables of a corpus, and the steps that all operators share: reading texts and applying a decision."""
 
 from __future__ import annotations
 

@@ -57,15 +57,15 @@ def _with_latest_response(captures: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _outcome() -> Column:
-    """The verdict of the strongest validator that both records have: the ETag, else the date, else the digest."""
+    """What the strongest validator that both records have says: the ETag, else the date, else the digest."""
     new, stored = F.col("http_head"), F.col("response.http_head")
     tag, stored_tag = header_value(new, "ETag"), header_value(stored, "ETag")
-    # A weak tag also selects the strong tag of the same value, but not the other way round.
+    # A weak tag also selects the strong tag of the same value, but not the reverse.
     same_tag = (tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag))
     same_date = header_value(new, "Last-Modified") == header_value(stored, "Last-Modified")
     agrees = F.coalesce(same_tag, same_date, F.col("payload_digest") == F.col("response.payload_digest"))
-    verdict = F.when(agrees, "resolved").when(~agrees, "mismatch").otherwise("unverified")
-    return F.when(F.isnull("response"), "orphan").otherwise(verdict)
+    compared = F.when(agrees, "resolved").when(~agrees, "mismatch").otherwise("unverified")
+    return F.when(F.isnull("response"), "orphan").otherwise(compared)
 
 
 def _with_merged_headers(revisits: DataFrame) -> DataFrame:
