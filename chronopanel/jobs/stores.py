@@ -27,7 +27,7 @@ from chronopanel.sources.deliveries import deliveries
 from chronopanel.sources.fold_store import FOLD_COLUMNS, read_folds, store_folds
 from chronopanel.sources.storage import append_new_rows, exists, materialize, output_folder, read_note, write_note
 from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS, ISSUED_FORECASTS, UPLOAD_LINES
-from chronopanel.sources.uploads import LINE_KEY, UPLOAD_FIELDS, parse_upload_lines, rejected_lines
+from chronopanel.sources.uploads import LINE_KEY, parse_upload_lines, rejected_lines
 from chronopanel.sources.upsert import UpsertTable
 
 MONTH_KEY = ("site_id", "month")
