@@ -9,9 +9,9 @@ import pytest
 from numpy.testing import assert_allclose
 
 from chronopanel import cli
-from chronopanel.jobs import forecasts, reports
-from chronopanel.plans import features, profiling, readings
-from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS, UPLOAD_LINES
+from chronopanel.jobs import exports, forecasts, reports
+from chronopanel.plans import diagnostics, evaluation, features, preparation, profiling, readings
+from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS, ISSUED_FORECASTS, UPLOAD_LINES
 from chronopanel.streaming.readings import stream_sliding_bands
 from tests.awkward_network import write_rows
 from tests.comparison import grouped, rows_by
@@ -37,6 +37,76 @@ def hourly_table(folder, values: list[tuple[int, int, float]]) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def one_site(tmp_path_factory):
+    """From a Monday on, the days average 1, 3, nothing, 7, 5 and 39; five hours and four forecasts go with them."""
+    folder = tmp_path_factory.mktemp("one_site")
+    days = [(0, 1), (1, 2), (1, 4), (3, 7), (4, 5), (5, 39)]
+    hours = [(4, 2, None), (4, 0, None), (5, 6, None), (5, 8, None), (5, None, 4)]
+    issues = [("a", 1, 9), ("A", 1, 4), ("A", 4, 8), ("B", 1, 0)]
+    month = {"obs_year": 2010, "obs_month": 1}
+    tables = {
+        DAILY_READINGS: [{"obs_date": FIRST + timedelta(at), "pm_centre": value} for at, value in days],
+        HOURLY_READINGS: [
+            {"reading_id": at, **month, "obs_day": day, "obs_hour": at, "pm_centre": value, "pm_park": backup}
+            for at, (day, value, backup) in enumerate(hours)
+        ],
+        ISSUED_FORECASTS: [
+            {"forecast_id": at, "model_type": model, "yhat": yhat}
+            | {"cutoff_date": FIRST + timedelta(day - 1), "target_date": FIRST + timedelta(day)}
+            for at, (model, day, yhat) in enumerate(issues)
+        ],
+    }
+    for table, rows in tables.items():
+        write_rows(folder / f"{table.name}.parquet", table, [{"site_id": 1, **row} for row in rows])
+    return str(folder)
+
+
+MAIN = "measure = 'pm_centre'"
+
+# A query, which of its rows, their order, and the expected values by column.
+ANSWERS = [
+    (preparation.densify_days, "true", "obs_date", {"n_rows": [1, 2, 0, 1, 1, 1], "pm_centre": [1, 3, None, 7, 5, 39]}),
+    (
+        preparation.differences_and_changes,
+        "true",
+        "obs_date",
+        {"diff_1": [None, 2, None, None, -2, 34], "rel_change": [None, 2, 0, 4 / 3, -2 / 7, 6.8]},
+    ),
+    (preparation.monday_alignment, "true", "week_end", {"week_mean": [1, 13.5], "monday_value": [1, None]}),
+    (preparation.fallback_rollups, "grain <> 'week'", "period_key", {"pm_final": [1, 6, 4], "n_backup": [0, 1, 1]}),
+    (readings.interpolate_readings, "true", "reading_id", {"repaired": [2, 4, 6, 8, 8]}),
+    (readings.rolling_statistics, "true", "reading_id", {"rolling_sum": [None, None, None, 16, None]}),
+    (
+        features.future_frame,
+        "step = 2",
+        "freq",
+        {"period_end": [date(2010, 1, 11), date(2010, 3, 31), date(2010, 1, 25)]},
+    ),
+    (profiling.missing_counts, MAIN, "measure", {"n_missing": [1], "n_zero": [1], "missing_share": [0.2]}),
+    (profiling.series_checks, "true", "site_id", {"n_days": [5], "n_absent": [1], "n_repeated": [1]}),
+    (profiling.histograms, MAIN, "bin_no", {"n_days": [2, 2, 0, 0, 0, 0, 0, 0, 0, 1]}),
+    (profiling.box_statistics, "group_kind = 'year'", "site_id", {"q1": [3], "median": [5], "whisker_high": [7]}),
+    (profiling.box_outliers, "true", "obs_date", {"day_value": [39], "fence_low": [-3], "fence_high": [13]}),
+    (profiling.volatility_bands, MAIN, "measure", {"mean": [4], "band_high": [4 + 2 * math.sqrt(18)]}),
+    (profiling.column_top_values, f"{MAIN} AND list_name = 'largest'", "place", {"measured": [8, 6, 2, 0]}),
+    (exports.monthly_rollup_export, "true", "site_id", {"pm_south": [0], "log_pm_centre": [math.log(4)]}),
+    (diagnostics.autocorrelation, "lag_no IN (1, 5)", "lag_no", {"acf": [-17 / 1030, -261 / 1030]}),
+    (diagnostics.periodogram, "k = 3", "k", {"period_days": [2], "density": [38**2 / 6]}),
+    (evaluation.forecast_actual_join, "true", "forecast_id", {"forecast_id": [1, 2, 3], "error": [-1, -3, 3]}),
+    (evaluation.forecast_accuracy, "true", "model", {"rmse": [math.sqrt(5), 3], "mape": [140 / 3, 100]}),
+    (evaluation.directional_accuracy, "true", "model", {"mda": [0.5, 0]}),
+    (evaluation.model_leaderboard, "true", "place", {"model": ["A", "B"], "n_cases": [1, 1], "mae": [1, 3]}),
+]
+
+
+@pytest.mark.parametrize(("query", "chosen", "order", "expected"), ANSWERS, ids=[case[0].__name__ for case in ANSWERS])
+def test_one_small_site(spark, one_site, query, chosen, order, expected):
+    rows = query(spark, one_site).where(chosen).toArrow().sort_by(order)
+    for column, values in expected.items():
+        assert rows[column].to_pylist() == pytest.approx(values), column
+
+
 def test_day_first_dates(spark, tmp_path):
     april = date(2012, 4, 3)
     unreadable = ("04/13/2012", "30/02/2012", "3/4/12", "1/1/0000", "2012-4-3", "3/4/2012 9:00")
