@@ -226,6 +226,7 @@ def predict_candidates(
         return dict(zip(("candidate", CUTOFF, time, "yhat"), map(np.concatenate, zip(*parts))))
 
     copies = df.withColumn("_cutoffs", schedule.cutoffs_testing(time))
+    # The key is also an input of `compute`, and those are doubles.
     copies = copies.withColumn("_family", F.explode(F.lit(list(map(float, range(len(families)))))))
     columns = ["_family", "_cutoffs", target, *(name for model in candidates for name in model.regressors)]
     schema = f"candidate int, {CUTOFF} date, {time} date, yhat double"
