@@ -122,10 +122,10 @@ class JaccardJoin:
 
     def _prefixes(self, sets: DataFrame, *columns: str) -> DataFrame:
         """A row for each `rank` at which a set may first meet a partner. `rest` counts the ranks from there on."""
-        least_overlap = F.ceil(F.col("n_shingles") * self.percent / 100)
-        prefix = F.slice("ranks", 1, (F.size("ranks") - least_overlap + 1).cast("int"))
+        n_ranks, least_overlap = F.size("ranks").cast("bigint"), F.ceil(F.col("n_shingles") * self.percent / 100)
+        prefix = F.slice("ranks", 1, (n_ranks - least_overlap + 1).cast("int"))
         return (
-            sets.select("doc_id", "n_shingles", *columns, F.size("ranks").alias("n_ranks"), prefix.alias("prefix"))
+            sets.select("doc_id", "n_shingles", *columns, n_ranks.alias("n_ranks"), prefix.alias("prefix"))
             .select("*", F.posexplode_outer("prefix").alias("place", "rank"))
             .withColumn("rest", F.col("n_ranks") - F.col("place"))
             .drop("prefix", "place")

@@ -20,7 +20,10 @@ _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The only pieces that fall into two when their last letter is cut off.
 _CONTRACTIONS = ("'re", "'ve", "'ll")
 
+# Such a word is one piece, which saves asking the tokenizer.
 _LATIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# Bounds the memory of a task's cache of merge decisions.
 _MAX_REMEMBERED = 300_000
 
 
