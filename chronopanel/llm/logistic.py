@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -42,8 +42,7 @@ def _telling_features(values: np.ndarray, offsets: np.ndarray, labels: np.ndarra
     return features[strongest[statistic[strongest] > _MIN_ASSOCIATION]]
 
 
-@dataclass(frozen=True)
-class FeatureModel:
+class FeatureModel(NamedTuple):
     """Log odds that are a `bias` plus the `weights` of those `features` that a row has."""
 
     features: np.ndarray

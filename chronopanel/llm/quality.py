@@ -8,9 +8,11 @@ end the two views are calibrated and combined on held-out labels, and score ever
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,45 +32,87 @@ _HOLDOUT = 4
 _MIN_EVIDENCE = 1.0
 
 
-@dataclass(frozen=True)
-class TwoViewModel:
-    """The classifiers of one criterion by view, their calibrations, and that of their combination."""
+class ViewModel(NamedTuple):
+    """One view's classifier for one criterion.
+
+    Its raw log odds are calibrated by `slope` and `intercept`, and add to the combination of the views by `joint_slope`
+    and `joint_intercept`.
+    """
 
-    classifiers: Mapping[str, FeatureModel]
-    calibrations: Mapping[str, np.ndarray]
-    combination: np.ndarray
+    criterion: str
+    view: str
+    features: list[int]
+    weights: list[float]
+    bias: float
+    slope: float
+    intercept: float
+    joint_slope: float
+    joint_intercept: float
     base_logit: float
 
-    @classmethod
-    def fit(cls, examples: Mapping[str, pa.Table], held_out: pa.Table) -> TwoViewModel:
-        """Fit each view to the `label` of its own examples, and calibrate on true labels that neither has seen."""
-        classifiers = {view: FeatureModel.fit(rows[view], rows["label"].to_numpy()) for view, rows in examples.items()}
-        logits = {view: classifiers[view].logits(held_out[view]) for view in VIEWS}
-        labels = held_out["label"].to_numpy()
-        return cls(
-            classifiers,
-            {view: calibrate(logits[view][:, None], labels) for view in VIEWS},
-            calibrate(np.column_stack(list(logits.values())), labels),
-            prior_logit(labels),
-        )
-
-    def logits(self, rows: pa.RecordBatch) -> pa.StructArray:
-        """The calibrated log odds of each view and of `both`."""
-        raw = [self.classifiers[view].logits(rows[view]) for view in VIEWS]
-        single = [np.polyval(self.calibrations[view], logits) for view, logits in zip(VIEWS, raw)]
-        both = self.combination[:-1] @ np.stack(raw) + self.combination[-1]
-        return pa.StructArray.from_arrays([*single, both], [*VIEWS, "both"])
-
-
-def _logits(views: DataFrame, models: Mapping[str, TwoViewModel]) -> DataFrame:
-    """`doc_id`, and a struct of `TwoViewModel.logits` for each criterion."""
+
+_MODEL_SCHEMA = (
+    "criterion string, view string, features array<int>, weights array<double>, bias double, slope double, "
+    "intercept double, joint_slope double, joint_intercept double, base_logit double"
+)
+
+
+def _fit_criterion(examples: pa.Table) -> pa.Table:
+    """Fit each view to the true labels and its own pseudo-labels, and calibrate on labels that neither has seen."""
+    examples = examples.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+    labelled = examples.filter(pc.field("pupil").is_null())
+    is_held_out = np.arange(labelled.num_rows) % _HOLDOUT == _HOLDOUT - 1
+    held_out, classifiers = labelled.filter(is_held_out), {}
+    for view in VIEWS:
+        rows = pa.concat_tables([labelled.filter(~is_held_out), examples.filter(pc.field("pupil") == view)])
+        classifiers[view] = FeatureModel.fit(rows[view], rows["label"].to_numpy())
+
+    logits, labels = [classifiers[view].logits(held_out[view]) for view in VIEWS], held_out["label"].to_numpy()
+    *joint_slopes, joint_intercept = calibrate(np.column_stack(logits), labels)
+    name, shared = examples["criterion"][0].as_py(), (joint_intercept / len(VIEWS), prior_logit(labels))
+    models = [
+        ViewModel(name, view, *classifiers[view], *calibrate(raw[:, None], labels), joint_slope, *shared)
+        for view, raw, joint_slope in zip(VIEWS, logits, joint_slopes)
+    ]
+    return pa.Table.from_pylist([model._asdict() for model in models])
+
+
+def _fit(examples: DataFrame) -> list[ViewModel]:
+    """The models of all criteria that have examples. Each is fitted in a task of its own."""
+    models = examples.groupBy("criterion").applyInArrow(_fit_criterion, _MODEL_SCHEMA)
+    return [ViewModel(*row) for row in models.collect()]
+
+
+def _logits(views: DataFrame, models: Sequence[ViewModel], criteria: Sequence[str]) -> DataFrame:
+    """`doc_id`, and per criterion the calibrated log odds of each view and of `both`. Without a model they are 0."""
+    parts = [*VIEWS, "both"]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], **{name: models[name].logits(batch) for name in models}})
+            logits = {name: np.zeros((len(parts), batch.num_rows)) for name in criteria}
+            for model in models:
+                classifier = FeatureModel(np.array(model.features, np.int32), np.array(model.weights), model.bias)
+                raw = classifier.logits(batch[model.view])
+                logits[model.criterion][parts.index(model.view)] = model.slope * raw + model.intercept
+                logits[model.criterion][-1] += model.joint_slope * raw + model.joint_intercept
+            structs = {name: pa.StructArray.from_arrays(list(logits[name]), parts) for name in criteria}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **structs})
+
+    fields = ", ".join(f"{part}: double" for part in parts)
+    return views.mapInArrow(apply, ", ".join(["doc_id bigint", *(f"`{name}` struct<{fields}>" for name in criteria)]))
 
-    structs = [f"`{name}` struct<content: double, page: double, both: double>" for name in models]
-    return views.mapInArrow(apply, ", ".join(["doc_id bigint", *structs]))
+
+def _criteria(labels: DataFrame) -> list[str]:
+    if criteria := [name for name in labels.columns if name != "doc_id"]:
+        return criteria
+    raise ValueError("labels need a column for at least one criterion")
+
+
+def _examples(chosen: DataFrame, views: DataFrame) -> DataFrame:
+    """A bounded table of `doc_id`, `criterion`, `pupil` and `label`, with the views of its documents."""
+    found = views.join(F.broadcast(chosen), "doc_id")
+    once = found.groupBy(*chosen.columns).agg(F.min(F.struct(*VIEWS)).alias("views"))
+    return materialize(once.select(*chosen.columns, "views.*", F.hash("doc_id").alias("draw")))
 
 
 @dataclass(frozen=True)
@@ -80,7 +124,7 @@ class CoTraining:
     labels for a criterion, every document gets 0.5 for it.
 
     Fits use the `max_labels` labelled documents with the lowest hashes, and in each of the `exchanges` at most
-    `pseudo_labels` more per view and class; these bounds are all that is ever collected. A pseudo-label needs the
+    `pseudo_labels` more per view and class; these bound the task that fits a criterion. A pseudo-label needs the
     probability `confidence` from one view, and must not be contradicted as confidently by the other. `metadata` names
     the columns that describe a page.
     """
@@ -102,63 +146,43 @@ class CoTraining:
         A document is kept if each `x_score` reaches `threshold`. Labelled documents are scored like all others, and a
         repeated row each time. A null or empty text is judged by its page alone.
         """
-        views = materialize(document_views(docs, self.metadata))
-        models = self.fit(views, labels)
+        views, criteria = materialize(document_views(docs, self.metadata)), _criteria(labels)
+        logits = _logits(views, self.fit(views, labels), criteria)
         parts = {"score": "both", **dict(zip(VIEWS, VIEWS))}
         chances = {
-            f"{name}_{suffix}": 1 / (1 + F.exp(-F.col(name)[part])) for name in models for suffix, part in parts.items()
+            f"{name}_{suffix}": 1 / (1 + F.exp(-F.col(name)[parts[suffix]])) for name in criteria for suffix in parts
         }
-        keep = F.array_min(F.array(*[chances[f"{name}_score"] for name in models])) >= self.threshold
-        return _logits(views, models).withColumns({"keep": keep, **chances}).select("doc_id", "keep", *chances)
+        keep = F.array_min(F.array(*[chances[f"{name}_score"] for name in criteria])) >= self.threshold
+        return logits.withColumns({"keep": keep, **chances}).select("doc_id", "keep", *chances)
 
     def drop_rejected(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """The rows of `docs` that are kept, unchanged."""
         return keep_documents(docs, self.classify(docs, labels).where("keep"))
 
-    def fit(self, views: DataFrame, labels: DataFrame) -> dict[str, TwoViewModel]:
-        """The co-trained model of each criterion, from the `document_views` of a corpus."""
-        criteria = [name for name in labels.columns if name != "doc_id"]
-        if not criteria or set(criteria) & {*VIEWS, "keep"}:
-            raise ValueError(f"labels need a column for each criterion, named neither keep nor one of {VIEWS}")
+    def fit(self, views: DataFrame, labels: DataFrame) -> list[ViewModel]:
+        """The co-trained models, from the `document_views` of a corpus."""
+        criteria = _criteria(labels)
         lowest = [F.min(F.col(name).cast("boolean")).cast("int").alias(name) for name in criteria]
         labels = labels.groupBy("doc_id").agg(*lowest).join(views, "doc_id", "left_semi")
-        sample = self._with_views(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(self.max_labels), views)
-
-        examples, held_out = {}, {}
-        for name in criteria:
-            known = sample.select([*VIEWS, name]).rename_columns([*VIEWS, "label"]).drop_null()
-            is_held_out = np.arange(known.num_rows) % _HOLDOUT == _HOLDOUT - 1
-            examples[name], held_out[name] = dict.fromkeys(VIEWS, known.filter(~is_held_out)), known.filter(is_held_out)
-        models = {name: TwoViewModel.fit(examples[name], held_out[name]) for name in criteria}
-
-        settled = labels.select("doc_id")
-        for _ in range(self.exchanges):
-            lessons = materialize(self._lessons(_logits(views, models).join(settled, "doc_id", "left_anti"), models))
-            settled, taught = settled.union(lessons.select("doc_id")), self._with_views(lessons, views)
-            for name in criteria:
-                for view, rows in examples[name].items():
-                    new = taught.filter((pc.field("criterion") == name) & (pc.field("pupil") == view))
-                    examples[name][view] = pa.concat_tables([rows, new.select(rows.column_names).cast(rows.schema)])
-                models[name] = TwoViewModel.fit(examples[name], held_out[name])
+        sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(self.max_labels)
+        sample = sample.unpivot("doc_id", criteria, "criterion", "label").dropna()
+        examples = _examples(sample.withColumn("pupil", F.lit(None).cast("string")), views)
+
+        models, settled = _fit(examples), labels.select("doc_id")
+        for _ in range(self.exchanges if models else 0):
+            lessons = self._lessons(_logits(views, models, criteria).join(settled, "doc_id", "left_anti"), models)
+            examples, settled = examples.unionByName(_examples(lessons, views)), settled.union(lessons.select("doc_id"))
+            models = _fit(examples)
         return models
 
-    @staticmethod
-    def _with_views(chosen: DataFrame, views: DataFrame) -> pa.Table:
-        """Collect a bounded table with the views of its documents, in an order that no partitioning changes."""
-        found = views.join(F.broadcast(chosen), "doc_id")
-        once = found.groupBy(*chosen.columns).agg(F.min(F.struct(*VIEWS)).alias("views"))
-        rows = once.select(*chosen.columns, "views.*", F.hash("doc_id").alias("_draw")).toArrow()
-        return rows.sort_by([("_draw", "ascending"), ("doc_id", "ascending")])
-
-    def _lessons(self, logits: DataFrame, models: Mapping[str, TwoViewModel]) -> DataFrame:
+    def _lessons(self, logits: DataFrame, models: Sequence[ViewModel]) -> DataFrame:
         """`doc_id`, `criterion`, `pupil` and `label` of the pseudo-labels that would teach each view the most."""
         logits, sure = materialize(logits), math.log(self.confidence / (1 - self.confidence))
         lessons = []
-        for name, model in models.items():
-            for teacher, pupil in (VIEWS, VIEWS[::-1]):
-                for label, sign in ((0, -1), (1, 1)):
-                    belief, agreement = sign * F.col(name)[teacher], sign * F.col(name)[pupil]
-                    is_taught = (belief >= max(sure, sign * model.base_logit + _MIN_EVIDENCE)) & (agreement > -sure)
-                    chosen = logits.where(is_taught).orderBy(agreement, "doc_id").limit(self.pseudo_labels)
-                    lessons.append(chosen.select("doc_id", F.lit(name), F.lit(pupil), F.lit(label)))
-        return reduce(DataFrame.union, lessons).toDF("doc_id", "criterion", "pupil", "label")
+        for teacher, (label, sign) in product(models, [(0, -1), (1, 1)]):
+            (pupil,) = set(VIEWS) - {teacher.view}
+            belief, agreement = (sign * F.col(teacher.criterion)[view] for view in (teacher.view, pupil))
+            is_taught = (belief >= max(sure, sign * teacher.base_logit + _MIN_EVIDENCE)) & (agreement > -sure)
+            chosen = logits.where(is_taught).orderBy(agreement, "doc_id").limit(self.pseudo_labels)
+            lessons.append(chosen.select("doc_id", F.lit(teacher.criterion), F.lit(pupil), F.lit(label)))
+        return materialize(reduce(DataFrame.union, lessons).toDF("doc_id", "criterion", "pupil", "label"))
