@@ -14,34 +14,43 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.llm import arrays
 from chronopanel.llm.corpus import texts_of
-from chronopanel.llm.corpus_counts import map_with_corpus_counts
-from chronopanel.session import parallelism
+from chronopanel.llm.corpus_counts import block_count, map_with_corpus_counts
 from chronopanel.sources.storage import materialize
 
 # The tokens for a word outside the vocabulary, and for the start and end of a text. Words are numbered after them.
 _UNKNOWN, _BOUNDARY, _FIRST_WORD = 0, 1, 2
 
-_COUNTED_BYTES = 8 << 20
+_COUNTED_BYTES = 16 << 20
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """`word` hashes with partial counts `n`. The null word counts the texts that have words."""
+    """`word` hashes with partial `target` and `background` counts. The null word counts the texts that have words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches, _COUNTED_BYTES):
             hashes, offsets = zip(*(arrays.hash_words(part["text"]) for part in arrays.text_slices([batch])))
-            words, counts = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
-            yield pa.record_batch({"word": words, "n": counts})
-            n_texts = sum(np.count_nonzero(np.diff(part)) for part in offsets)
-            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "n": [n_texts]})
+            n_words, is_target = np.concatenate(list(map(np.diff, offsets))), batch["is_target"].to_numpy(False)
+            places, words = pd.factorize(np.concatenate(hashes).view(np.int64))
+            target = np.bincount(places[np.repeat(is_target, n_words)], minlength=len(words))
+            yield pa.record_batch({"word": words, "target": target, "background": np.bincount(places)})
+            n_texts = {"target": [np.count_nonzero(n_words[is_target])], "background": [np.count_nonzero(n_words)]}
+            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), **n_texts})
 
-    return texts.select("text").mapInArrow(count, "word bigint, n bigint")
+    return texts.select("text", "is_target").mapInArrow(count, "word bigint, target bigint, background bigint")
+
+
+def _marked(block: pa.Table) -> pa.Table:
+    """A block's documents with `is_target`: whether the block also holds their id on a row without tokens."""
+    is_document = block["tokens"].is_valid()
+    docs, marks = block.filter(is_document), block["doc_id"].filter(pc.invert(is_document))
+    return docs.append_column("is_target", pc.is_in(docs["doc_id"], marks.combine_chunks()))
 
 
 def _tokenize(texts: DataFrame, words: Broadcast) -> DataFrame:
@@ -100,24 +109,27 @@ class CrossEntropyDifference:
         models, so that target documents gain nothing by having been seen; a repeated row counts as another document.
         Texts without words have null losses. If the target has no words, both models are uniform and all scores 0.
         """
-        texts = texts_of(docs)
-        marks = target_ids.select("doc_id", F.lit(True).alias("is_target")).distinct()
-        words, unigrams = self._vocabulary(texts.join(marks, "doc_id", "left_semi"), texts)
+        texts, marks = texts_of(docs), target_ids.select(F.col("doc_id").cast("bigint")).dropna().distinct()
+        # The target may grow with the corpus, so it is never broadcast.
+        flags = marks.withColumn("is_target", F.lit(True)).hint("merge")
+        words, unigrams = self._vocabulary(texts.join(flags, "doc_id", "left").fillna({"is_target": False}))
         token_bits = unigrams.shape[1].bit_length()
-        n_blocks = max(parallelism(docs.sparkSession), int(unigrams[1].sum()) // self.block_tokens)
+        n_blocks = block_count(docs.sparkSession, int(unigrams[1].sum()), self.block_tokens)
         words, unigrams = map(docs.sparkSession.sparkContext.broadcast, (words, unigrams))
 
-        def count(rows: pa.Table) -> np.ndarray:
+        def count(block: pa.Table) -> np.ndarray:
+            rows = _marked(block)
             tokens, offsets = arrays.ragged(rows["tokens"])
             keys, places = np.unique(_bigram_keys(tokens, token_bits), return_inverse=True)
             in_target = np.repeat(rows["is_target"].to_numpy(), np.diff(offsets))
             return np.stack([keys, np.bincount(places[in_target], minlength=len(keys)), np.bincount(places)])
 
-        def score_block(rows: pa.Table, bigrams: np.ndarray) -> pa.Table:
-            return self._losses(rows, unigrams.value, bigrams, token_bits)
+        def score_block(block: pa.Table, bigrams: np.ndarray) -> pa.Table:
+            return self._losses(_marked(block), unigrams.value, bigrams, token_bits)
 
+        # An id goes to the same block as its document, which spares the tokens a join.
         return map_with_corpus_counts(
-            _tokenize(texts, words).join(marks, "doc_id", "left").fillna({"is_target": False}),
+            _tokenize(texts, words).unionByName(marks, allowMissingColumns=True),
             n_blocks,
             2 * token_bits,
             count,
@@ -125,13 +137,10 @@ class CrossEntropyDifference:
             "doc_id bigint, is_target boolean, n_tokens bigint, target_loss double, background_loss double",
         ).withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
-    def _vocabulary(self, target: DataFrame, background: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def _vocabulary(self, texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the vocabulary's words, and each token's count in the target and in the background."""
-        in_target = _word_counts(target).select("word", "n", F.lit(0))
-        in_background = _word_counts(background).select("word", F.lit(0), "n")
-        both = in_target.union(in_background).toDF("word", "target", "background")
         totals = [F.sum(name).alias(name) for name in ("target", "background")]
-        counts = materialize(both.groupBy("word").agg(*totals))
+        counts = materialize(_word_counts(texts).groupBy("word").agg(*totals))
 
         # N words have fewer than sqrt(2N) different counts.
         spectrum = counts.where(F.isnotnull("word")).groupBy("target").count().toArrow()
