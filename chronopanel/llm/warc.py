@@ -11,41 +11,65 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 _BATCH_BYTES = 4 << 20
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
-
-_FRAMES = pa.schema({"warc_head": pa.string(), "http_head": pa.string(), "payload": pa.binary(), "error": pa.string()})
-
-
-def _frames(archive: bytes) -> Iterator[tuple[str, str | None, bytes | None, str | None]]:
-    """Each record's header text, HTTP header text, payload and error. Records are framed by their declared lengths."""
+_FOLD = re.compile(rb"\r?\n[ \t]+")
+
+# The header fields of a record that become columns.
+_FIELDS = {
+    "record_id": "warc-record-id",
+    "record_type": "warc-type",
+    "target_uri": "warc-target-uri",
+    "captured_at": "warc-date",
+    "profile": "warc-profile",
+    "payload_digest": "warc-payload-digest",
+    "is_truncated": "warc-truncated",
+}
+_FRAMES = pa.schema({**dict.fromkeys([*_FIELDS, "error", "http_head"], pa.string()), "payload": pa.binary()})
+
+
+def _frame(fields: dict[str, str], block: bytes | None = None, error: str | None = None) -> tuple:
+    """A row of `_FRAMES`."""
+    http_head = None
+    if block and block.startswith(b"HTTP/"):
+        gap = _BLANK_LINE.search(block)
+        http_head, block = _FOLD.sub(b" ", block[: gap.start()]).decode("latin-1"), block[gap.end() :]
+    return *(fields.get(name) or None for name in _FIELDS.values()), error, http_head, block
+
+
+def _read_fields(stream: io.BufferedIOBase) -> dict[str, str]:
+    """The header fields up to the next blank line, by their names in lower case."""
+    fields, name = {}, None
+    while (line := stream.readline().decode(errors="replace")).strip():
+        if name and line[0] in " \t":
+            line = f"{name}:{fields[name]} {line.strip()}"
+        name, _, value = line.partition(":")
+        name = name.lower()
+        fields[name] = value.strip()
+    return fields
+
+
+def _frames(archive: bytes) -> Iterator[tuple]:
+    """Each record of a file. Records are framed by their declared lengths, so a payload may hold any bytes."""
     stream = gzip.GzipFile(fileobj=io.BytesIO(archive)) if archive.startswith(b"\x1f\x8b") else io.BytesIO(archive)
     is_lost = False
     try:
         for line in stream:
-            if not line.startswith(b"WARC/"):
-                if line.strip() and not is_lost:
-                    is_lost = True
-                    yield "", None, None, "bytes outside any record"
-                continue
-            lines = [line]
-            while (line := stream.readline()).strip():
-                lines.append(line)
-            head = b"".join(lines)
-            length = _CONTENT_LENGTH.search(head)
-            block = stream.read(int(length[1])) if length else b""
-            is_lost = not length or len(block) < int(length[1])
-            if is_lost:
-                yield head.decode(errors="replace"), None, None, "cut short" if length else "no Content-Length"
-            elif block.startswith(b"HTTP/"):
-                gap = _BLANK_LINE.search(block)
-                yield head.decode(errors="replace"), block[: gap.start()].decode("latin-1"), block[gap.end() :], None
-            else:
-                yield head.decode(errors="replace"), None, block, None
+            if line.startswith(b"WARC/"):
+                fields = _read_fields(stream)
+                length = re.fullmatch("[0-9]{1,10}", fields.get("content-length", ""))
+                block = stream.read(int(length[0])) if length else b""
+                if is_lost := not length or len(block) < int(length[0]):
+                    yield _frame(fields, error="cut short" if length else "no Content-Length")
+                else:
+                    yield _frame(fields, block)
+            elif line.strip() and not is_lost:
+                is_lost = True
+                yield _frame({}, error="bytes outside any record")
     except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield "", None, None, "broken compression"
+        yield _frame({}, error="broken compression")
 
 
 def _frame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,28 +104,18 @@ def parse_archives(archives: DataFrame) -> DataFrame:
     """A row for each record in the binary column `content`, whose values are WARC files, plain or in gzip members.
 
     The columns are `record_id`, `record_type`, `target_uri`, `captured_at`, `profile`, `payload_digest`,
-    `is_truncated`, `http_status`, `http_head`, `payload` and `error`; what a record lacks is null. A damaged record or
+    `is_truncated`, `error`, `http_head`, `payload` and `http_status`; what a record lacks is null. A damaged record or
     stretch becomes a row with an `error`, and reading goes on at the next record. A null or empty file has no rows.
     """
-    schema = "warc_head string, http_head string, payload binary, error string"
-    frames = archives.select(F.col("content").cast("binary")).mapInArrow(_frame_batches, schema)
-    unfolded = {head: F.regexp_replace(head, r"\r?\n[ \t]+", " ") for head in ("warc_head", "http_head")}
-
-    def field(name: str) -> Column:
-        return header_value(F.col("warc_head"), f"WARC-{name}")
-
-    return frames.withColumns(unfolded).select(
-        field("Record-ID").alias("record_id"),
-        F.lower(field("Type")).alias("record_type"),
-        F.btrim(field("Target-URI"), F.lit("<>")).alias("target_uri"),
-        field("Date").try_cast("timestamp").alias("captured_at"),
-        field("Profile").alias("profile"),
-        field("Payload-Digest").alias("payload_digest"),
-        F.isnotnull(field("Truncated")).alias("is_truncated"),
-        F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("http_status"),
-        "http_head",
-        "payload",
-        "error",
+    frames = archives.select(F.col("content").cast("binary")).mapInArrow(_frame_batches, from_arrow_schema(_FRAMES))
+    return frames.withColumns(
+        {
+            "record_type": F.lower("record_type"),
+            "target_uri": F.btrim("target_uri", F.lit("<>")),
+            "captured_at": F.col("captured_at").try_cast("timestamp"),
+            "is_truncated": F.isnotnull("is_truncated"),
+            "http_status": F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int"),
+        }
     )
 
 
