@@ -29,9 +29,9 @@ def _ranks_below(pivot: int) -> Column:
 
 def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
     """`doc_id`, `n_shingles` and the label of its signature for each row. One without a signature has its own id."""
-    rows = sets.select("signature", "doc_id", "n_shingles")
-    sharing = skew_join(rows.where(F.isnotnull("signature")), labels, ["signature"], spread_by="doc_id")
-    return sharing.drop("signature").union(rows.where(F.isnull("signature")).select("doc_id", "n_shingles", "doc_id"))
+    rows, label = sets.select("signature", "doc_id", "n_shingles"), labels.columns[-1]
+    joined = skew_join(rows, labels, ["signature"], spread_by="doc_id", how="left")
+    return joined.select("doc_id", "n_shingles", F.coalesce(label, "doc_id").alias(label))
 
 
 @dataclass(frozen=True)
