@@ -24,20 +24,20 @@ def skew_join(
     repeated to meet them. `rows` is read twice, so materialize it first if it is costly. With `once`, rows of `table`
     that repeat a key count as one, at no further shuffle.
     """
-    key = F.xxhash64(*keys)
+    key, name = F.xxhash64(*keys), f"_hash_of_{'_'.join(keys)}"
     needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * parallelism(rows.sparkSession)))
     hot = (
-        rows.groupBy(key.alias("_key"))
+        rows.groupBy(key.alias(name))
         .count()
         .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_key")
+        .orderBy(F.desc("count"), name)
         .limit(MAX_HOT_KEYS)
-        .select("_key", needed.alias("_salts"))
+        .select(name, needed.alias("_salts"))
     )
-    rows, table = (side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left") for side in (rows, table))
+    rows, table = (side.withColumn(name, key).join(F.broadcast(hot), name, "left") for side in (rows, table))
     salts = F.coalesce("_salts", F.lit(1))
-    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts)).drop("_key", "_salts")
-    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key", "_salts")
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts)).drop(name, "_salts")
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(name, "_salts")
     salted = [*keys, "_salt"]
     if once:
         table = table.repartition(*salted).dropDuplicates(salted)
