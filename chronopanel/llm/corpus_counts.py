@@ -9,11 +9,13 @@ costs a few bytes per block that holds it, however frequent it is, and no group
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,41 +57,60 @@ def _answer(requests: pa.Table) -> pa.Table:
     return requests.drop_columns("columns").append_column("columns", answers)
 
 
+def _requests(count: Callable[..., np.ndarray], shard_width: int, rows: pa.Table, *totals: np.ndarray) -> pa.Table:
+    """What `count` makes of one block, as a message to each shard that it has keys for."""
+    counted = count(rows, *totals)
+    shards = counted[0] // shard_width
+    opens = is_new(shards)
+    counted[0] = np.where(opens, counted[0], np.diff(counted[0], prepend=0))
+    bounds = np.append(np.flatnonzero(opens), len(shards))
+    return pa.table(
+        {
+            "block": pa.repeat(rows["block"][0], len(bounds) - 1),
+            "shard": shards[opens],
+            "n_keys": np.diff(bounds),
+            "columns": pa.array([_pack(counted[:, start:end]) for start, end in pairwise(bounds)], pa.binary()),
+        }
+    )
+
+
+def _map_blocks(
+    blocks: DataFrame, answers: Sequence[DataFrame], compute: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """`compute` of each block, and of the totals that each exchange so far has answered it with."""
+    n_exchanges = len(answers)
+    if not n_exchanges:
+        return blocks.groupBy("block").applyInArrow(lambda rows: compute(rows), schema)
+
+    def receive(rows: pa.Table, messages: pa.Table) -> pa.Table:
+        parts = (messages.filter(pc.field("exchange") == number).sort_by("shard") for number in range(n_exchanges))
+        return compute(rows, *(np.hstack(_unpack(part) or [np.zeros((1, 0), np.int64)]) for part in parts))
+
+    numbered = (messages.withColumn("exchange", F.lit(number)) for number, messages in enumerate(answers))
+    received = reduce(DataFrame.union, numbered).groupBy("block")
+    return blocks.groupBy("block").cogroup(received).applyInArrow(receive, schema)
+
+
 def map_with_corpus_counts(
     docs: DataFrame,
     n_blocks: int,
     key_bits: int,
-    count: Callable[[pa.Table], np.ndarray],
-    use: Callable[[pa.Table, np.ndarray], pa.Table],
+    counts: Sequence[Callable[..., np.ndarray]],
+    use: Callable[..., pa.Table],
     schema: str,
 ) -> DataFrame:
     """The rows of `schema` that `use` makes of each block of `docs` and the corpus totals of that block's keys.
 
-    `count` returns a matrix: first the row of a block's distinct keys, ascending and evenly spread over
-    [0, 2**key_bits), then rows of counts. It must not depend on the order of the documents. `use` gets those rows of
-    counts summed over all blocks, or a matrix of shape (1, 0) if its block has no keys.
+    Each of `counts` is one exchange. It returns a matrix: first the row of a block's distinct keys, ascending and
+    evenly spread over [0, 2**key_bits), then rows of counts. It must not depend on the order of the documents. Its
+    totals are those rows of counts summed over all blocks, or a matrix of shape (1, 0) for a block without keys. All
+    functions are given the block, and then the totals of each exchange before them.
     """
     shard_width = -(-(1 << key_bits) // n_blocks)
-
-    def request(rows: pa.Table) -> pa.Table:
-        counted = count(rows)
-        shards = counted[0] // shard_width
-        opens = is_new(shards)
-        counted[0] = np.where(opens, counted[0], np.diff(counted[0], prepend=0))
-        bounds = np.append(np.flatnonzero(opens), len(shards))
-        return pa.table(
-            {
-                "block": pa.repeat(rows["block"][0], len(bounds) - 1),
-                "shard": shards[opens],
-                "n_keys": np.diff(bounds),
-                "columns": pa.array([_pack(counted[:, start:end]) for start, end in pairwise(bounds)], pa.binary()),
-            }
-        )
-
-    def receive(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return use(rows, np.hstack(_unpack(answers.sort_by("shard")) or [np.zeros((1, 0), np.int64)]))
-
-    # Both passes over the blocks read this one shuffle.
+    # All passes over the blocks read this one shuffle.
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition("block")
-    answers = blocks.groupBy("block").applyInArrow(request, _MESSAGES).groupBy("shard").applyInArrow(_answer, _MESSAGES)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
+    answers = []
+    for count in counts:
+        requests = _map_blocks(blocks, answers, partial(_requests, count, shard_width), _MESSAGES)
+        answers.append(requests.groupBy("shard").applyInArrow(_answer, _MESSAGES))
+    return _map_blocks(blocks, answers, use, schema)

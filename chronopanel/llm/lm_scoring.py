@@ -2,103 +2,104 @@
 
 Two word bigram models are counted: a target model on documents of the wanted kind, and a background model on the whole
 corpus. They are matched, with one vocabulary, one smoothing, and the background's counts scaled to the target's size,
-so that a difference in loss comes from the text and not from the models. The bigram counts are never gathered; see
-`corpus_counts`.
+so that a difference in loss comes from the text and not from the models.
+
+Neither the vocabulary nor the counts are ever gathered in one place, so both may grow with the corpus. Blocks of
+documents exchange counts twice (see `corpus_counts`): of their words, which settles the vocabulary, and then of their
+pairs of tokens.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.llm import arrays
 from chronopanel.llm.corpus import texts_of
 from chronopanel.llm.corpus_counts import block_count, map_with_corpus_counts
-from chronopanel.sources.storage import materialize
 
-# The tokens for a word outside the vocabulary, and for the start and end of a text. Words are numbered after them.
-_UNKNOWN, _BOUNDARY, _FIRST_WORD = 0, 1, 2
+_KEY_BITS = 62
 
-_COUNTED_BYTES = 16 << 20
+# The lowest keys stand for no hash. Among words, they are the tokens for a word outside the vocabulary and for the
+# start and end of a text. Among pairs, they carry three totals: unknown tokens, all tokens, and the vocabulary's size.
+_UNKNOWN, _BOUNDARY = 0, 1
+_N_RESERVED = 3
 
+# A block holds a share of each word's occurrences, and all blocks' shares add up to the number of words. Shares are
+# sent as whole multiples of one over this, which keeps the rounded sum exact for up to as many blocks.
+_SHARE_UNITS = 1 << 24
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """`word` hashes with partial `target` and `background` counts. The null word counts the texts that have words."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches, _COUNTED_BYTES):
-            hashes, offsets = zip(*(arrays.hash_words(part["text"]) for part in arrays.text_slices([batch])))
-            n_words, is_target = np.concatenate(list(map(np.diff, offsets))), batch["is_target"].to_numpy(False)
-            places, words = pd.factorize(np.concatenate(hashes).view(np.int64))
-            target = np.bincount(places[np.repeat(is_target, n_words)], minlength=len(words))
-            yield pa.record_batch({"word": words, "target": target, "background": np.bincount(places)})
-            n_texts = {"target": [np.count_nonzero(n_words[is_target])], "background": [np.count_nonzero(n_words)]}
-            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), **n_texts})
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    return np.maximum((hashes >> 64 - _KEY_BITS).view(np.int64), _N_RESERVED)
 
-    return texts.select("text", "is_target").mapInArrow(count, "word bigint, target bigint, background bigint")
 
+def _own_counts(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How often each value occurs in its own row."""
+    codes, _ = pd.factorize(rows << 32 | values)
+    return np.bincount(codes)[codes]
 
-def _marked(block: pa.Table) -> pa.Table:
-    """A block's documents with `is_target`: whether the block also holds their id on a row without tokens."""
-    is_document = block["tokens"].is_valid()
-    docs, marks = block.filter(is_document), block["doc_id"].filter(pc.invert(is_document))
-    return docs.append_column("is_target", pc.is_in(docs["doc_id"], marks.combine_chunks()))
 
+class _Block:
+    """A block's texts as `places` among its distinct `words`. A text ends with the boundary, unless it has no words.
 
-def _tokenize(texts: DataFrame, words: Broadcast) -> DataFrame:
-    """`doc_id` and `tokens`, which end with the boundary unless there are none."""
+    A row with a null text is no document: it marks its id as one of the target.
+    """
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pd.Index(words.value)
-        for batch in arrays.text_slices(batches):
-            hashes, offsets = arrays.hash_words(batch["text"])
-            places, has_words = vocabulary.get_indexer(hashes.view(np.int64)), np.diff(offsets) > 0
-            tokens = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD).astype(np.int32)
-            tokens = np.insert(tokens, offsets[1:][has_words], _BOUNDARY)
-            lists = arrays.list_array(tokens, offsets + arrays.offsets_of(has_words))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": lists})
+    def __init__(self, rows: pa.Table) -> None:
+        is_document = rows["text"].is_valid()
+        docs, marks = rows.filter(is_document), rows["doc_id"].filter(pc.invert(is_document))
+        self.doc_ids, self.is_target = docs["doc_id"], pc.is_in(docs["doc_id"], marks.combine_chunks()).to_numpy()
 
-    return texts.mapInArrow(tokenize, "doc_id bigint, tokens array<int>")
+        keys, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for part in arrays.text_slices(docs.to_batches()):
+            hashes, offsets = arrays.hash_words(part["text"])
+            has_words = np.diff(offsets) > 0
+            keys.append(np.insert(_keys(hashes), offsets[1:][has_words], _BOUNDARY))
+            lengths.append(np.diff(offsets) + has_words)
+        self.places, self.words = pd.factorize(np.concatenate(keys), sort=True)
+        self.n_tokens = np.concatenate(lengths)
+        self.in_target = np.repeat(self.is_target, self.n_tokens).astype(bool)
 
+    def tally(self, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """`keys`, and how often the target and all documents have each, given every token's place among them."""
+        counts = (np.bincount(chosen, minlength=len(keys)) for chosen in (places[self.in_target], places))
+        return np.stack([keys, *counts])
 
-def _bigram_keys(tokens: np.ndarray, token_bits: int) -> np.ndarray:
-    """A key for each token with the one before it. An odd factor spreads the keys evenly and keeps them distinct."""
-    pairs = np.roll(tokens, 1).astype(np.uint64) << token_bits | tokens.astype(np.uint64)
-    return (pairs * arrays.GOLDEN & (1 << 2 * token_bits) - 1).view(np.int64)
+    def pairs(self, is_known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of a token with the one before it, and every token's place among them."""
+        tokens = np.where(is_known, self.words, _UNKNOWN).view(np.uint64)[self.places]
+        return np.unique(_keys(arrays.scramble(np.roll(tokens, 1) * arrays.GOLDEN + tokens)), return_inverse=True)
 
 
-def _own_counts(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """How often each value occurs in its own row."""
-    codes, _ = pd.factorize(rows << 32 | values)
-    return np.bincount(codes)[codes]
+def _count_words(rows: pa.Table) -> np.ndarray:
+    block = _Block(rows)
+    return block.tally(block.words, block.places)
 
 
 @dataclass(frozen=True)
 class CrossEntropyDifference:
     """Settings of the two models.
 
-    Words are the runs between ASCII white space, with A-Z in lower case. The vocabulary holds those that the target has
-    at least `min_count` times; if they are more than `max_vocabulary`, which bounds the broadcast, the count is raised.
-    All other words are one token. A bigram's probability is its count plus `prior_weight` times its last word's
-    unigram probability, over its first word's count plus `prior_weight`. A task holds about `block_tokens` at a time.
+    Words are the runs between ASCII white space, with A-Z in lower case. The vocabulary holds all that the target has
+    at least `min_count` times, however many they are. All other words are one token. A bigram's probability is its
+    count plus `prior_weight` times its last word's unigram probability, over its first word's count plus
+    `prior_weight`. `block_bytes`, the text that a task holds at a time, only shapes the work.
     """
 
     min_count: int = 2
-    max_vocabulary: int = 1_000_000
     prior_weight: float = 1000.0
-    block_tokens: int = 700_000
+    block_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
-        if min(self.min_count, self.block_tokens, self.prior_weight) <= 0 or not 0 < self.max_vocabulary < 2**30:
-            raise ValueError("all settings must be positive, and max_vocabulary below 2**30")
+        if min(self.min_count, self.prior_weight, self.block_bytes) <= 0:
+            raise ValueError("min_count, prior_weight and block_bytes must be positive")
 
     def score(self, docs: DataFrame, target_ids: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `is_target`, `n_tokens`, `target_loss`, `background_loss` and `score`.
@@ -110,75 +111,50 @@ class CrossEntropyDifference:
         Texts without words have null losses. If the target has no words, both models are uniform and all scores 0.
         """
         texts, marks = texts_of(docs), target_ids.select(F.col("doc_id").cast("bigint")).dropna().distinct()
-        # The target may grow with the corpus, so it is never broadcast.
-        flags = marks.withColumn("is_target", F.lit(True)).hint("merge")
-        words, unigrams = self._vocabulary(texts.join(flags, "doc_id", "left").fillna({"is_target": False}))
-        token_bits = unigrams.shape[1].bit_length()
-        n_blocks = block_count(docs.sparkSession, int(unigrams[1].sum()), self.block_tokens)
-        words, unigrams = map(docs.sparkSession.sparkContext.broadcast, (words, unigrams))
-
-        def count(block: pa.Table) -> np.ndarray:
-            rows = _marked(block)
-            tokens, offsets = arrays.ragged(rows["tokens"])
-            keys, places = np.unique(_bigram_keys(tokens, token_bits), return_inverse=True)
-            in_target = np.repeat(rows["is_target"].to_numpy(), np.diff(offsets))
-            return np.stack([keys, np.bincount(places[in_target], minlength=len(keys)), np.bincount(places)])
-
-        def score_block(block: pa.Table, bigrams: np.ndarray) -> pa.Table:
-            return self._losses(_marked(block), unigrams.value, bigrams, token_bits)
-
-        # An id goes to the same block as its document, which spares the tokens a join.
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        # An id goes to the same block as its document, which spares the texts a join.
         return map_with_corpus_counts(
-            _tokenize(texts, words).unionByName(marks, allowMissingColumns=True),
-            n_blocks,
-            2 * token_bits,
-            count,
-            score_block,
+            texts.unionByName(marks, allowMissingColumns=True),
+            block_count(docs.sparkSession, n_bytes, self.block_bytes),
+            _KEY_BITS,
+            [_count_words, self._count_pairs],
+            self._losses,
             "doc_id bigint, is_target boolean, n_tokens bigint, target_loss double, background_loss double",
         ).withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
-    def _vocabulary(self, texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the vocabulary's words, and each token's count in the target and in the background."""
-        totals = [F.sum(name).alias(name) for name in ("target", "background")]
-        counts = materialize(_word_counts(texts).groupBy("word").agg(*totals))
-
-        # N words have fewer than sqrt(2N) different counts.
-        spectrum = counts.where(F.isnotnull("word")).groupBy("target").count().toArrow()
-        spectrum = spectrum.sort_by([("target", "descending")])
-        too_many = np.cumsum(spectrum["count"].to_numpy()) > self.max_vocabulary
-        min_count = spectrum["target"].to_numpy()[too_many].max(initial=self.min_count - 1) + 1
-        is_known = F.col("target") >= int(min_count)
-        kind = F.when(F.isnull("word"), _BOUNDARY).when(is_known, _FIRST_WORD).otherwise(_UNKNOWN).alias("kind")
-        tokens = counts.groupBy(kind, F.when(is_known, F.col("word")).alias("word")).agg(*totals).toArrow()
-        tokens = tokens.sort_by([("kind", "ascending"), ("background", "descending"), ("word", "ascending")])
-
-        words = tokens["word"].drop_null().to_numpy()
-        kinds = tokens["kind"].to_numpy()
-        numbers = np.append(kinds[kinds < _FIRST_WORD], _FIRST_WORD + np.arange(len(words)))
-        unigrams = np.zeros((2, _FIRST_WORD + len(words)), np.int64)
-        unigrams[:, numbers] = tokens["target"].to_numpy(), tokens["background"].to_numpy()
-        return words, unigrams
-
-    def _losses(self, rows: pa.Table, unigrams: np.ndarray, bigrams: np.ndarray, token_bits: int) -> pa.Table:
-        """Each row's mean loss under both models, given the corpus counts of its block's bigrams."""
-        tokens, offsets = arrays.ragged(rows["tokens"])
-        _, places = np.unique(_bigram_keys(tokens, token_bits), return_inverse=True)
-        owners, n_tokens = arrays.row_numbers(offsets), np.diff(offsets)
-        own_words, own_pairs = _own_counts(tokens, owners), _own_counts(places, owners)
-        in_target = rows["is_target"].to_numpy()[owners]
-        target_size = unigrams[0].sum() - in_target * n_tokens[owners]
-
-        result = rows.select(["doc_id", "is_target"]).append_column("n_tokens", [n_tokens])
-        models = (("target_loss", unigrams[0], bigrams[0], in_target), ("background_loss", unigrams[1], bigrams[-1], 1))
-        for name, word_counts, pair_counts, is_counted in models:
-            scale = target_size / np.maximum(word_counts.sum() - is_counted * n_tokens[owners], 1)
-            word = scale * (word_counts[tokens] - is_counted * own_words)
-            pair = scale * (pair_counts[places] - is_counted * own_pairs)
-            alone = (word + 1) / (target_size + len(word_counts))
+    def _is_known(self, block: _Block, unigrams: np.ndarray) -> np.ndarray:
+        return (unigrams[0] >= self.min_count) | (block.words == _BOUNDARY)
+
+    def _count_pairs(self, rows: pa.Table, unigrams: np.ndarray) -> np.ndarray:
+        """A block's part of the three totals and of the bigram counts, given the corpus counts of its words."""
+        block = _Block(rows)
+        is_known, own = self._is_known(block, unigrams), block.tally(block.words, block.places)[1:]
+        shares = (own[-1] / unigrams[-1])[is_known & (block.words != _BOUNDARY)]
+        totals = [own[:, ~is_known].sum(axis=1), own.sum(axis=1), [round(shares.sum() * _SHARE_UNITS)] * 2]
+        reserved = np.vstack([np.arange(_N_RESERVED), np.column_stack(totals)])
+        return np.hstack([reserved, block.tally(*block.pairs(is_known))])
+
+    def _losses(self, rows: pa.Table, unigrams: np.ndarray, bigrams: np.ndarray) -> pa.Table:
+        """Each document's mean loss under both models, given the corpus counts of its block's words and pairs."""
+        block = _Block(rows)
+        (n_unknown, sizes, shares), bigrams = bigrams[:, :_N_RESERVED].T, bigrams[:, _N_RESERVED:]
+        n_types = round(shares[0] / _SHARE_UNITS) + len((_UNKNOWN, _BOUNDARY))
+        is_known, n_tokens, offsets = self._is_known(block, unigrams), block.n_tokens, arrays.offsets_of(block.n_tokens)
+        # The unknown token takes the place after the block's words.
+        tokens, (_, pairs) = np.where(is_known[block.places], block.places, len(block.words)), block.pairs(is_known)
+        owners = arrays.row_numbers(offsets)
+        own_words, own_pairs = _own_counts(tokens, owners), _own_counts(pairs, owners)
+        target_size = sizes[0] - block.in_target * n_tokens[owners]
+
+        result = {"doc_id": block.doc_ids, "is_target": pa.array(block.is_target, pa.bool_()), "n_tokens": n_tokens}
+        for name, model, is_counted in (("target_loss", 0, block.in_target), ("background_loss", -1, 1)):
+            scale = target_size / np.maximum(sizes[model] - is_counted * n_tokens[owners], 1)
+            word = scale * (np.append(unigrams[model], n_unknown[model])[tokens] - is_counted * own_words)
+            pair = scale * (bigrams[model][pairs] - is_counted * own_pairs)
+            alone = (word + 1) / (target_size + n_types)
             # The token before a text's first is the boundary, whose count stands at its own end.
             context = np.roll(word, 1)
             context[offsets[:-1][n_tokens > 0]] = word[offsets[1:][n_tokens > 0] - 1]
             bits = -np.log2((pair + self.prior_weight * alone) / (context + self.prior_weight))
-            losses = arrays.row_sums(bits, offsets) / np.maximum(n_tokens, 1)
-            result = result.append_column(name, pa.array(losses, mask=n_tokens == 0))
-        return result
+            result[name] = pa.array(arrays.row_sums(bits, offsets) / np.maximum(n_tokens, 1), mask=n_tokens == 0)
+        return pa.table(result)

@@ -39,7 +39,7 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int, bl
         texts,
         block_count(docs.sparkSession, n_bytes, block_bytes),
         key_bits,
-        partial(_count_holders, width=width, key_bits=key_bits),
+        [partial(_count_holders, width=width, key_bits=key_bits)],
         partial(_rank_sets, width=width, key_bits=key_bits, min_shared_percent=min_shared_percent),
         "doc_id bigint, n_shingles bigint, ranks array<bigint>, signature binary, parities array<bigint>, "
         "typicality double",

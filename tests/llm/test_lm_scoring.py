@@ -5,10 +5,12 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from chronopanel.llm.corpus import DOCUMENTS, LABELS
 from chronopanel.llm.lm_scoring import CrossEntropyDifference
-from tests.comparison import rows_by
+from chronopanel.session import small_table
+from tests.comparison import assert_same_rows, rows_by
 from tests.llm.samples import documents, ids, prose, with_odd_rows
 
 
@@ -22,16 +24,15 @@ def loss(tokens, training, target_size, n_types, prior_weight):
     return bits / (len(tokens) - 1)
 
 
-@pytest.mark.parametrize(("max_vocabulary", "block_tokens"), [(1000, 10**6), (12, 2000)])
-def test_losses_equal_brute_force(spark, max_vocabulary, block_tokens):
+@pytest.mark.parametrize(("min_count", "block_bytes"), [(2, 10**7), (6, 5000)])
+def test_losses_equal_brute_force(spark, min_count, block_bytes):
     texts = [prose(seed, seed % 30, 40 if seed < 20 else 80) for seed in range(60)] + [prose(60, 50_000, 90)]
     counts = Counter(word for text in texts[:20] for word in text)
-    least = min(least for least in range(2, 99) if sum(n >= least for n in counts.values()) <= max_vocabulary)
-    known = {word for word, n in counts.items() if n >= least}
+    known = {word for word, n in counts.items() if n >= min_count}
     tokens = {n: ["|", *(word if word in known else "?" for word in text), "|"] for n, text in enumerate(texts) if text}
 
     docs = documents(spark, ["\t".join(text).upper() or None for text in texts])
-    scorer = CrossEntropyDifference(2, max_vocabulary, 5.0, block_tokens)
+    scorer = CrossEntropyDifference(min_count, 5.0, block_bytes)
     scores = rows_by(scorer.score(docs, docs.where("doc_id < 20")), "doc_id")
     assert scores[0][1:] == (True, 0, None, None, None)
     for doc_id, own in tokens.items():
@@ -51,6 +52,26 @@ def test_unseen_documents_of_the_target_language_score_lowest(spark, small_dir):
     assert german.score.quantile(0.9) < unseen[unseen.lang != "de"].score.quantile(0.1)
 
 
+def test_a_vocabulary_of_over_a_million_words_is_kept_whole(spark):
+    n_docs, n_words = 1100, 1000
+    words = F.transform(F.sequence(F.lit(1), F.lit(n_words)), lambda place: F.concat_ws("-", "id", place))
+    docs = spark.range(n_docs).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    losses = CrossEntropyDifference(min_count=1, prior_weight=1.0).score(docs, docs).toPandas().target_loss
+
+    # With its own counts left out, a document's words are all unseen, and its boundary has been seen once per other.
+    others = n_docs - 1
+    unseen = 1 / (others * (n_words + 1) + n_docs * n_words + 2)
+    chances = [unseen / (others + 1), *[unseen] * (n_words - 1), unseen * (others + 1)]
+    assert list(losses) == pytest.approx([-sum(map(math.log2, chances)) / len(chances)] * n_docs, rel=1e-10)
+
+
+def test_target_ids_that_are_null_repeated_or_unknown_change_nothing(spark):
+    docs = documents(spark, ["a b a", "b a c", "c c", " "])
+    odd_ids = small_table(spark, [(0,), (0,), (None,), *((doc_id,) for doc_id in range(50, 90))], "doc_id bigint")
+    scorer = CrossEntropyDifference(min_count=1)
+    assert_same_rows(scorer.score(docs, odd_ids), scorer.score(docs, docs.where("doc_id = 0")))
+
+
 def test_odd_tables(spark):
     docs = with_odd_rows(documents(spark, ["a b", "b c c"]), 0)
     scores = CrossEntropyDifference().score(docs, docs.limit(0))
