@@ -11,11 +11,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronopanel.llm import arrays
-from chronopanel.llm.corpus import keep_documents, one_row_per_id, texts_of
+from chronopanel.llm.corpus import packed, texts_of
 from chronopanel.operators.skew import skew_join
 from chronopanel.sources.storage import materialize
 
@@ -102,6 +102,8 @@ def exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The row of `docs` that stays of each text. Of rows that repeat its id, too, only one stays."""
-    kept = exact_copies(docs, chunk_bytes).where("kept")
-    return keep_documents(one_row_per_id(docs, F.xxhash64("text")), kept).select("row.*")
+    """One row of `docs` for each text, with the largest id that has it. Different texts under one id all stay."""
+    kept, key = exact_copies(docs, chunk_bytes).where("kept"), ["doc_id", "text_sha256"]
+    rows = packed(docs, F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")).repartition(*key)
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(F.col("row").cast("string"))))
+    return rows.withColumn("place", place).where("place = 1").join(kept, key, "left_semi").select("row.*")

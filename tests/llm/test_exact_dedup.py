@@ -46,3 +46,9 @@ def test_one_row_of_each_text_stays(spark):
     assert kept.columns == docs.columns
     assert ids(kept) == [1, 2, 4]
     assert ids(exact_copies(documents(spark, []))) == []
+
+
+def test_each_text_stays_exactly_once_when_ids_are_reused(spark):
+    docs = documents(spark, {1: "a", 2: "b", 3: "c", 4: "a"}).union(documents(spark, {1: "d", 2: "a", 3: "b", 4: None}))
+    kept = [(row.doc_id, row.text or "") for row in drop_exact_copies(docs.union(docs)).collect()]
+    assert sorted(kept) == [(1, "d"), (3, "b"), (3, "c"), (4, ""), (4, "a")]
