@@ -55,7 +55,8 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_shingles` and `component_id`, the smallest id that it reaches by links.
 
-        Repeated rows get the same result. Different texts under one id may add up their overlaps with a third.
+        Repeated rows get the same result. Different texts under one id are compared with others one by one, but an id
+        that is the smallest of several sets connects whatever those link with.
         """
         sets, distinct = self._sets(docs)
         segments = self._segments(distinct)
@@ -94,27 +95,30 @@ class JaccardJoin:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
     def _segments(self, sets: DataFrame) -> DataFrame:
-        """`doc_id`, `n_shingles`, `fragment` and `segment`. The pivots give all fragments about equally many ranks."""
+        """`doc_id`, `set`, `n_shingles`, `fragment` and `segment`, where `set` tells the texts of one id apart.
+
+        The pivots give all fragments about equally many ranks.
+        """
         shares = [cut / self.fragments for cut in range(self.fragments)]
         quantiles = sets.select(F.explode("ranks").alias("rank")).approxQuantile("rank", shares, 0.01)
         below = [_ranks_below(int(pivot)) for pivot in sorted(quantiles)[1:]]
-        cut = sets.select("doc_id", "n_shingles", "ranks", F.array(F.lit(0), *below, F.size("ranks")).alias("cuts"))
+        cut = sets.withColumns({"set": F.xxhash64("signature"), "cuts": F.array(F.lit(0), *below, F.size("ranks"))})
         start, end = F.col("cuts")[F.col("fragment")], F.col("cuts")[F.col("fragment") + 1]
         filled = F.filter(F.lit(list(range(len(below) + 1))), lambda at: F.col("cuts")[at] < F.col("cuts")[at + 1])
         return cut.withColumn("fragment", F.explode(filled)).select(
-            "doc_id", "n_shingles", "fragment", F.slice("ranks", start + 1, end - start).alias("segment")
+            "doc_id", "set", "n_shingles", "fragment", F.slice("ranks", start + 1, end - start).alias("segment")
         )
 
     def _links(self, pairs: DataFrame, segments: DataFrame) -> DataFrame:
         """The pairs (`doc_id`, `other_id`) whose partial overlaps add up to enough, with their `similarity`."""
         pairs = materialize(pairs)
-        others = segments.toDF("other_id", "other_size", "fragment", "other_segment")
+        others = segments.toDF("other_id", "other_set", "other_size", "fragment", "other_segment")
         halves = materialize(skew_join(pairs, segments, ["doc_id"], spread_by="other_id"))
         partial_overlap = F.size(F.array_intersect("segment", "other_segment"))
         overlap, size, other_size = map(F.col, ("overlap", "n_shingles", "other_size"))
         return (
             skew_join(halves, others, ["other_id", "fragment"], spread_by="doc_id")
-            .groupBy("doc_id", "other_id", "n_shingles", "other_size")
+            .groupBy("doc_id", "other_id", "set", "other_set", "n_shingles", "other_size")
             .agg(F.sum(partial_overlap).alias("overlap"))
             .where(self._suffices(overlap, size, other_size))
             .select("doc_id", "other_id", F.try_divide(overlap, size + other_size - overlap).alias("similarity"))

@@ -93,3 +93,11 @@ def test_a_long_chain_and_a_star_around_the_largest_id(spark):
     links = [*pairwise(chain), *((2000, leaf) for leaf in range(1000, 2000)), (5, 5)]
     found = dict(connected_components(small_table(spark, links, "a bigint, b bigint")).collect())
     assert found == dict.fromkeys(range(-19, 40), -20) | dict.fromkeys(range(1001, 2001), 1000)
+
+
+def test_different_texts_under_one_id_do_not_add_up_their_overlaps(spark):
+    words = prose(0, 104)
+    first, second = (" ".join([*words[:-1], ending]) for ending in ("one", "two"))
+    docs = documents(spark, {1: " ".join(words), 2: first}).union(documents(spark, {2: second}))
+    links, _ = JaccardJoin().similar_pairs(docs)
+    assert links.collect() == [(1, 2, pytest.approx(99 / 101))] * 2
