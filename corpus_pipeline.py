@@ -26,7 +26,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. After this stage no id repeats."""
+    """Keep one row of each text, that with the largest id. Different texts under one id all stay."""
     return drop_exact_copies(docs)
 
 
@@ -43,7 +43,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many words as came in, by source weight: a row per document and `epoch`, and a `mix_key` to sort by.
 
-    The null source has a weight like any other. Texts without words are not taken.
+    The null source has a weight like any other. Texts without words are not taken, and of one id only one row is.
     """
     mixture, sizes = Mixture(), document_sizes(docs)
     plan = mixture.plan(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS))
