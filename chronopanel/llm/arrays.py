@@ -29,6 +29,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield batch.slice(start, end - start)
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of `batches` one at a time, for tables in which each row packs a great many values."""
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+
+
 def is_new(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     changes = np.ones(len(values), bool)
@@ -102,15 +107,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def hash_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ragged array of 64-bit hashes of the runs of bytes that are `inside`, in each row of `data`."""
-    continues = np.zeros(len(data) + 1, bool)
+def find_runs(offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each run of values that are `inside`. No run reaches into the next row."""
+    continues = np.zeros(len(inside) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[offsets] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
-    lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+    return starts, np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+
 
-    # Runs are read eight bytes at a time, through a view with one overlapping number at every byte.
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of `data`. No span may be empty."""
+    # Spans are read eight bytes at a time, through a view with one overlapping number at every byte.
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     cells = np.ndarray(len(data), "<u8", padded, strides=(1,))
     hashes = scramble(cells[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN
@@ -119,7 +127,13 @@ def hash_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tupl
     run, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
     rest = cells[starts[run] + skipped] & _LOW_BYTES[np.minimum(lengths[run] - skipped, 8)]
     np.add.at(hashes, run, scramble(scramble(rest) + skipped.view(np.uint64)))
-    return scramble(hashes), np.searchsorted(starts, offsets)
+    return scramble(hashes)
+
+
+def hash_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ragged array of 64-bit hashes of the runs of bytes that are `inside`, in each row of `data`."""
+    starts, lengths = find_runs(offsets, inside)
+    return hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

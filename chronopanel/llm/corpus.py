@@ -19,6 +19,16 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), text, *others)
 
 
+def valid_texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
+    """`texts_of` with invalid UTF-8 replaced, for operators that hand parts of a text back as strings."""
+    return texts_of(docs, *others).withColumn("text", F.make_valid_utf8("text"))
+
+
+def text_bytes(texts: DataFrame) -> int:
+    """The size of all texts together. This runs a job."""
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, whose `doc_id` is in `kept`."""
     ids = kept.select(F.col("doc_id").alias("kept_id"))
@@ -31,8 +41,9 @@ def packed(docs: DataFrame, *others: Column) -> DataFrame:
 
 
 def unpacked(rows: DataFrame, **changes: Column) -> DataFrame:
-    """The columns that `packed` put into `row`, with `changes` replacing or following them."""
-    columns = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names} | changes
+    """The columns that `packed` put into `row`, then `changes`. These replace their namesakes in any letter case."""
+    names = rows.schema["row"].dataType.names
+    columns = {name.lower() if name.lower() in changes else name: F.col("row")[name] for name in names} | changes
     return rows.select(*[column.alias(name) for name, column in columns.items()])
 
 

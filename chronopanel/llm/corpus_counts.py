@@ -1,81 +1,142 @@
 """Telling every document how often its n-grams occur in the whole corpus.
 
 The counts are as large as the corpus, so they cannot be broadcast, and a join with a row per n-gram would shuffle many
-times the text. Instead, documents are grouped into blocks. A block counts its distinct n-grams and sends one row to
-each shard of the key range; the shard adds up what all blocks sent and answers each with the totals. An n-gram thus
-costs a few bytes per block that holds it, however frequent it is, and no group outgrows a block's worth of entries.
+times the text. Instead, documents are grouped into blocks. A block counts its distinct n-grams and sends them to the
+shards of the key range; a shard adds up what all blocks sent and answers each with the totals. An n-gram thus costs a
+few bytes per block that holds it, however frequent it is, and no group outgrows a block's worth of entries.
+
+No block or shard writes more than `FAN_OUT` rows. Where there are more shards than that, entries are regrouped on the
+way, by one digit of their destination per shuffle, so rows stay large and their number grows in step with the corpus.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from chronopanel.llm.arrays import is_new, offsets_of
 from chronopanel.session import parallelism
 
-_MESSAGES = "block bigint, shard bigint, n_keys bigint, columns binary"
+FAN_OUT = 256
+
+_BLOCKS_PER_TASK = 8
+_MESSAGES = "receiver bigint, sender bigint, n_rows int, n_entries bigint, entries binary"
 
 
 def block_count(spark: SparkSession, size: int, block_size: int) -> int:
     """How many blocks to make of a corpus of `size`, in any unit.
 
-    Every block writes to every shard. In a very large corpus blocks therefore grow beyond `block_size`, with the square
-    root of its size, so that a message still stands for 64 units: 100 TB of text get blocks of 80 MB.
+    A key that all blocks hold brings its shard an entry from each. In a very large corpus blocks therefore grow beyond
+    `block_size`, with the square root of its size, so that this stays little: 100 TB of text get blocks of 80 MB.
     """
     return max(parallelism(spark), min(size // block_size, math.isqrt(size // 64)))
 
 
-def _pack(columns: np.ndarray) -> bytes:
-    """Rows of integers, byte by byte of equal significance, so that shuffle compression drops the unused ones."""
-    return np.ascontiguousarray(columns, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(messages: pa.Table) -> list[np.ndarray]:
-    """What `_pack` was given for each message."""
-    planes = (np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1) for packed in messages["columns"])
-    return [plane.T.copy().view("<i8").reshape(-1, n) for plane, n in zip(planes, messages["n_keys"].to_pylist())]
-
+def strides(n_places: int, fan_out: int) -> list[int]:
+    """The sizes, down to 1, of ever finer parts of `n_places` places. Each part has at most `fan_out` of the next."""
+    n_steps = next(steps for steps in itertools.count(1) if fan_out**steps >= n_places)
+    base = next(base for base in itertools.count(1) if base**n_steps >= n_places)
+    return [base**power for power in range(n_steps, -1, -1)]
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """For each request to one shard, the totals of its keys over all requests."""
-    parts = _unpack(requests)
-    distinct, key = np.unique(np.concatenate([np.cumsum(part[0]) for part in parts]), return_inverse=True)
-    places = [key[start:end] for start, end in pairwise(offsets_of(requests["n_keys"].to_numpy()))]
-    totals = np.zeros((len(parts[0]) - 1, len(distinct)), np.int64)
-    for part, place in zip(parts, places):
-        totals[:, place] += part[1:]
-    answers = pa.array([_pack(totals[:, place]) for place in places], pa.binary())
-    return requests.drop_columns("columns").append_column("columns", answers)
 
+def _pack(entries: np.ndarray, sender: int, receivers: np.ndarray) -> pa.Table:
+    """A message for each run of equal `receivers`, with its columns of the integer matrix `entries`.
 
-def _requests(count: Callable[..., np.ndarray], shard_width: int, rows: pa.Table, *totals: np.ndarray) -> pa.Table:
-    """What `count` makes of one block, as a message to each shard that it has keys for."""
-    counted = count(rows, *totals)
-    shards = counted[0] // shard_width
-    opens = is_new(shards)
-    counted[0] = np.where(opens, counted[0], np.diff(counted[0], prepend=0))
-    bounds = np.append(np.flatnonzero(opens), len(shards))
+    Bytes of equal significance stand together, so that shuffle compression drops the unused ones. The first row keeps
+    only the bits in which a value differs from the one before it.
+    """
+    opens = is_new(receivers)
+    bounds = np.append(np.flatnonzero(opens), len(receivers))
+    entries = np.array(entries, "<i8", order="C")
+    entries[0, 1:] ^= entries[0, :-1] * ~opens[1:]
+    planes = entries[:, :, None].view(np.uint8).transpose(0, 2, 1).copy()
+    packed = [planes[:, :, start:end].tobytes() for start, end in itertools.pairwise(bounds)]
     return pa.table(
         {
-            "block": pa.repeat(rows["block"][0], len(bounds) - 1),
-            "shard": shards[opens],
-            "n_keys": np.diff(bounds),
-            "columns": pa.array([_pack(counted[:, start:end]) for start, end in pairwise(bounds)], pa.binary()),
+            "receiver": receivers[opens],
+            "sender": np.full(len(packed), sender),
+            "n_rows": np.full(len(packed), len(entries), np.int32),
+            "n_entries": np.diff(bounds),
+            "entries": pa.array(packed, pa.binary()),
         }
     )
 
 
+def _unpack(messages: pa.Table) -> np.ndarray:
+    """The entries of all `messages` side by side, in the order of their senders; of shape (2, 0) if there are none."""
+    if not messages.num_rows:
+        return np.zeros((2, 0), np.int64)
+    messages, n_rows = messages.sort_by("sender"), messages["n_rows"][0].as_py()
+    offsets = offsets_of(messages["n_entries"].to_numpy())
+    parts = [np.frombuffer(packed, np.uint8).reshape(n_rows, 8, -1) for packed in messages["entries"].to_pylist()]
+    planes, cells = np.concatenate(parts, axis=2), np.zeros((n_rows, offsets[-1], 8), np.uint8)
+    for row, byte in np.argwhere(planes.max(axis=2)):
+        cells[row, :, byte] = planes[row, byte]
+    entries = cells.view("<i8")[:, :, 0]
+    running = np.bitwise_xor.accumulate(np.append(0, entries[0]))
+    entries[0] = running[1:] ^ np.repeat(running[offsets[:-1]], np.diff(offsets))
+    return entries
+
+
+@dataclass(frozen=True)
+class _Route:
+    """How entries reach their destination, which is their first row divided by `width`.
+
+    After each step, an entry's place is numbered by the leading digits of its destination and those of its source.
+    Entries arrive in the order of their sources, and those of one source in the order in which they left.
+    """
+
+    strides: Sequence[int]
+    width: int
+
+    def send(self, entries: np.ndarray, sender: int, step: int = 0) -> pa.Table:
+        """The messages that carry `entries`, sorted by destination, one step on."""
+        outer, inner = self.strides[step : step + 2]
+        return _pack(entries, sender, entries[0] // (self.width * inner) * inner + sender % outer // (outer // inner))
+
+    def relay(self, step: int, messages: pa.Table) -> pa.Table:
+        """The messages that carry on what has come to one place."""
+        entries, (outer, inner) = _unpack(messages), self.strides[step : step + 2]
+        digits = (entries[0] // (self.width * inner) % (outer // inner)).astype(np.uint16)
+        return self.send(entries.take(digits.argsort(stable=True), axis=1), messages["receiver"][0].as_py(), step)
+
+
+def _ask(route: _Route, count: Callable[..., np.ndarray], rows: pa.Table, *totals: np.ndarray) -> pa.Table:
+    """What `count` makes of one block, with the block's number after the keys, on its way to the shards."""
+    block = rows["block"][0].as_py()
+    return route.send(np.insert(count(rows, *totals), 1, block, axis=0), block)
+
+
+def _answer(route: _Route, requests: pa.Table) -> pa.Table:
+    """The totals of all keys that one shard was asked for, on their way back to the blocks."""
+    keys, blocks, *counts = _unpack(requests)
+    places, distinct = pd.factorize(keys)
+    totals = np.zeros((len(counts), len(distinct)), np.int64)
+    for total, count in zip(totals, counts):
+        np.add.at(total, places, count)
+    return route.send(np.vstack([blocks, totals.take(places, axis=1)]), requests["receiver"][0].as_py())
+
+
+def _received(messages: DataFrame, n_tasks: int) -> GroupedData:
+    return messages.repartition(n_tasks, "receiver").groupBy("receiver")
+
+
+def _forwarded(messages: DataFrame, n_tasks: int, handle: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return _received(messages, n_tasks).applyInArrow(lambda group: handle(group), _MESSAGES)
+
+
 def _map_blocks(
-    blocks: DataFrame, answers: Sequence[DataFrame], compute: Callable[..., pa.Table], schema: str
+    blocks: DataFrame, answers: Sequence[DataFrame], n_tasks: int, compute: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
     """`compute` of each block, and of the totals that each exchange so far has answered it with."""
     n_exchanges = len(answers)
@@ -83,11 +144,10 @@ def _map_blocks(
         return blocks.groupBy("block").applyInArrow(lambda rows: compute(rows), schema)
 
     def receive(rows: pa.Table, messages: pa.Table) -> pa.Table:
-        parts = (messages.filter(pc.field("exchange") == number).sort_by("shard") for number in range(n_exchanges))
-        return compute(rows, *(np.hstack(_unpack(part) or [np.zeros((1, 0), np.int64)]) for part in parts))
+        return compute(rows, *(_unpack(messages.filter(pc.field("exchange") == at))[1:] for at in range(n_exchanges)))
 
     numbered = (messages.withColumn("exchange", F.lit(number)) for number, messages in enumerate(answers))
-    received = reduce(DataFrame.union, numbered).groupBy("block")
+    received = _received(reduce(DataFrame.union, numbered), n_tasks)
     return blocks.groupBy("block").cogroup(received).applyInArrow(receive, schema)
 
 
@@ -98,6 +158,7 @@ def map_with_corpus_counts(
     counts: Sequence[Callable[..., np.ndarray]],
     use: Callable[..., pa.Table],
     schema: str,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The rows of `schema` that `use` makes of each block of `docs` and the corpus totals of that block's keys.
 
@@ -106,11 +167,15 @@ def map_with_corpus_counts(
     totals are those rows of counts summed over all blocks, or a matrix of shape (1, 0) for a block without keys. All
     functions are given the block, and then the totals of each exchange before them.
     """
-    shard_width = -(-(1 << key_bits) // n_blocks)
+    steps, n_tasks = strides(n_blocks, fan_out), max(parallelism(docs.sparkSession), n_blocks // _BLOCKS_PER_TASK)
+    out, back = _Route(steps, -(-(1 << key_bits) // n_blocks)), _Route(steps, 1)
+    way_out, way_back = ([partial(route.relay, step) for step in range(1, len(steps) - 1)] for route in (out, back))
     # All passes over the blocks read this one shuffle.
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition("block")
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition(n_tasks, "block")
     answers = []
     for count in counts:
-        requests = _map_blocks(blocks, answers, partial(_requests, count, shard_width), _MESSAGES)
-        answers.append(requests.groupBy("shard").applyInArrow(_answer, _MESSAGES))
-    return _map_blocks(blocks, answers, use, schema)
+        messages = _map_blocks(blocks, answers, n_tasks, partial(_ask, out, count), _MESSAGES)
+        for handle in (*way_out, partial(_answer, back), *way_back):
+            messages = _forwarded(messages, n_tasks, handle)
+        answers.append(messages)
+    return _map_blocks(blocks, answers, n_tasks, use, schema)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.llm import arrays
-from chronopanel.llm.corpus import texts_of
+from chronopanel.llm.corpus import text_bytes, texts_of
 from chronopanel.llm.corpus_counts import block_count, map_with_corpus_counts
 
 _KEY_BITS = 62
@@ -111,7 +111,7 @@ class CrossEntropyDifference:
         Texts without words have null losses. If the target has no words, both models are uniform and all scores 0.
         """
         texts, marks = texts_of(docs), target_ids.select(F.col("doc_id").cast("bigint")).dropna().distinct()
-        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        n_bytes = text_bytes(texts)
         # An id goes to the same block as its document, which spares the texts a join.
         return map_with_corpus_counts(
             texts.unionByName(marks, allowMissingColumns=True),

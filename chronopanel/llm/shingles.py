@@ -9,10 +9,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chronopanel.llm import arrays
-from chronopanel.llm.corpus import texts_of
+from chronopanel.llm.corpus import text_bytes, texts_of
 from chronopanel.llm.corpus_counts import block_count, map_with_corpus_counts
 
 # A shingle's rank is its frequency class in the top bits, followed by this many bits of its hash.
@@ -32,7 +31,7 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int, bl
     the original among edited copies.
     """
     texts = texts_of(docs)
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_bytes = text_bytes(texts)
     # Frequencies are counted under shortened hashes. Where two collide, both only move up in the order.
     key_bits = min(n_bytes.bit_length() + 8, _HASH_BITS)
     return map_with_corpus_counts(
