@@ -1,4 +1,4 @@
-"""Each operator applied to the whole tables of a data folder, with one flat row per document."""
+"""Each operator applied to the whole tables of a data folder, with one flat row per document or phrase."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronopanel.llm.collocations import collocations, strongest
 from chronopanel.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from chronopanel.llm.decontamination import Decontaminator
 from chronopanel.llm.exact_dedup import exact_copies
@@ -15,9 +16,13 @@ from chronopanel.llm.license_templates import CORE_PHRASES, TEMPLATES
 from chronopanel.llm.licenses import scan_licenses
 from chronopanel.llm.lm_scoring import CrossEntropyDifference
 from chronopanel.llm.mixing import Mixture, cyclic_weights, document_sizes
+from chronopanel.llm.periodic_runs import RunFinder, run_report
+from chronopanel.llm.phrase_counts import PhraseCounter
 from chronopanel.llm.quality import CoTraining
 from chronopanel.llm.secret_scan import PATTERNS, RANDOM, scan_secrets
 from chronopanel.llm.token_counts import characters_within, index_prefixes, tokens_in_prefix
+from chronopanel.llm.token_files import TokenWriter
+from chronopanel.sources.storage import output_folder
 
 # The weights that sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
@@ -120,3 +125,33 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the smallest id that it reaches through documents sharing 75% of their 5-word shingles."""
     return JaccardJoin().components(DOCUMENTS.read(spark, data_dir))
+
+
+def top_collocations(
+    spark: SparkSession, data_dir: str, *, min_count: int = 100, max_words: int = 5, places: int = 2000
+) -> DataFrame:
+    """Each language's phrases whose words stand together most beyond chance, unless only within longer ones."""
+    counts = PhraseCounter(min_count, max_words).count(DOCUMENTS.read(spark, data_dir))
+    return strongest(collocations(counts), places)
+
+
+def token_id_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tokenizer_path: str | None = None,
+    end_id: int = 1,
+) -> DataFrame:
+    """Write all documents' token ids to `tokens`; return each one's place, length and checksum as read back.
+
+    The tokenizer defaults to `word_bpe_49k.json` in the folder that the variable `TOKENIZER_DIR` names.
+    """
+    writer = TokenWriter(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id)
+    files = writer.write(DOCUMENTS.read(spark, data_dir), f"{output_folder(spark, output_dir)}/tokens")
+    return files.documents(packed=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def periodic_runs(spark: SparkSession, data_dir: str, *, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
+    """How many loops of repeated words each document has, the strongest of them, and a digest of it without them."""
+    return run_report(RunFinder(min_words, min_repeats).find(DOCUMENTS.read(spark, data_dir)))
