@@ -35,6 +35,20 @@ def hour_start(date: Column | str, hour: Column | str) -> Column:
     return F.when(hour.between(0, 23), midnight + hour * F.expr("INTERVAL 1 HOUR"))
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def epoch_days(time: Column | str) -> Column:
+    """The days, with their fraction, from the start of 1970 to a zone-less timestamp."""
+    return (as_column(time) - _epoch()).cast("decimal(20, 6)").cast("double") / 86_400
+
+
+def from_epoch_days(days: Column) -> Column:
+    """The inverse of `epoch_days`."""
+    return _epoch() + days * F.expr("INTERVAL 24 HOURS")
+
+
 def parse_date(text: Column | str, form: str = "day_first") -> Column:
     """The date if all of `text` is a real one written in this one of `DATE_FORMS`, else null."""
     pattern, groups = DATE_FORMS[form]

@@ -12,33 +12,26 @@ import math
 from dataclasses import dataclass, replace
 from datetime import date
 from statistics import NormalDist
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronopanel.models.additive_series import posterior_mode
+from chronopanel.functions.dates import epoch_days, from_epoch_days
+from chronopanel.models.additive_series import Design, Season, indicators, names_in, posterior_mode
 from chronopanel.operators.least_squares import varies
 from chronopanel.operators.per_series import Series, spread, summarise_series
 from chronopanel.panel import Panel
 from chronopanel.sources.storage import write_table
 
-
-class Season(NamedTuple):
-    """A cycle of `days`, described by its first `harmonics` sine waves."""
-
-    name: str
-    days: float
-    harmonics: int
-
-
 YEARLY = Season("yearly", 365.25, 10)
 WEEKLY = Season("weekly", 7.0, 3)
+DAILY = Season("daily", 1.0, 4)
 
-_MODEL_SCHEMA = (
-    "fit_status string, first_date date, last_date date, sigma double, intercept double, slope double, "
-    "is_given boolean, changepoint_days array<int>, slope_changes array<double>, "
+# The columns of a model table, given the type of its time axis.
+MODEL_COLUMNS = (
+    "fit_status string, first_date {time}, last_date {time}, sigma double, intercept double, slope double, "
+    "is_given boolean, changepoint_days array<double>, slope_changes array<double>, "
     "amplitudes array<double>, phases array<double>, "
     "holiday_keys array<string>, holiday_effects array<double>, "
     "event_keys array<string>, event_effects array<double>, "
@@ -78,9 +71,8 @@ class Additive:
         """Fit every series. One that is too short or constant gets no model."""
         time = panel.time
         inputs = {
-            # Null is much cheaper than an empty list to hand to NumPy.
-            "_holidays": F.when(F.size(_names(self.holidays)) > 0, _names(self.holidays)),
-            "_events": F.when(F.size(_names(self.events)) > 0, _names(self.events)),
+            "_holidays": names_or_null(self.holidays),
+            "_events": names_or_null(self.events),
             "_is_changepoint": F.coalesce(self.changepoint_flag or F.lit(False), F.lit(False)),
         }
         table = summarise_series(
@@ -88,7 +80,7 @@ class Additive:
             panel,
             [target, *self.regressors, *inputs],
             lambda series: _fit_series(self, series, time, target),
-            _MODEL_SCHEMA,
+            MODEL_COLUMNS.format(time="date"),
         )
         return AdditiveModels(self, panel, table)
 
@@ -96,37 +88,27 @@ class Additive:
         """Fit every series and forecast its rows that have no target."""
         return self.fit(df, panel, target).explain(df.where(F.isnull(target)).drop(target))
 
+    def changepoint_rows(self, n_rows: int) -> np.ndarray:
+        """The evenly spaced rows, counted from 0, at which the trend of a series of this length may bend."""
+        last_row = math.floor(self.changepoint_range * n_rows + 1e-9) - 1
+        rows = np.rint(np.arange(1, self.changepoints + 1) * last_row / max(self.changepoints, 1)).astype(int)
+        return rows[rows > 0]
+
 
 def _names(column: str | None) -> Column:
     return F.col(column) if column else F.array().cast("array<string>")
 
 
-def _indicators(lists: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The distinct names in a column of lists, and a row of zeros and ones for each."""
-    occurrences = [(name, row) for row, names in enumerate(lists) if names is not None for name in names]
-    places = {name: place for place, name in enumerate(sorted({name for name, _ in occurrences}))}
-    matrix = np.zeros((len(places), len(lists)))
-    for name, row in occurrences:
-        matrix[places[name], row] = 1
-    return list(places), matrix
-
-
-def _waves(seasons: tuple[Season, ...], days: np.ndarray) -> np.ndarray:
-    """A row per harmonic of each season, with its cosine as the real part and its sine as the imaginary one."""
-    rows = [np.empty((0, len(days)), dtype=complex)]
-    for season in seasons:
-        cycle = np.exp(2j * np.pi * (days % season.days) / season.days)
-        rows.append(np.tile(cycle, (season.harmonics, 1)).cumprod(axis=0))
-    return np.vstack(rows)
+def names_or_null(column: str | None) -> Column:
+    """A column of lists of names with null for an empty list, which is much cheaper to hand to NumPy."""
+    return F.when(F.size(_names(column)) > 0, _names(column))
 
 
 def _changepoint_days(model: Additive, days: np.ndarray, flagged: np.ndarray) -> tuple[np.ndarray, bool]:
     given = np.unique(flagged[(flagged > days[0]) & (flagged < days[-1])])
     if len(given):
         return given, True
-    last_row = math.floor(model.changepoint_range * len(days) + 1e-9) - 1
-    rows = np.rint(np.arange(1, model.changepoints + 1) * last_row / max(model.changepoints, 1)).astype(int)
-    return np.unique(days[rows[rows > 0]]), False
+    return days[np.unique(model.changepoint_rows(len(days)))], False
 
 
 def _fit_series(model: Additive, series: Series, time: str, target: str) -> dict:
@@ -138,37 +120,26 @@ def _fit_series(model: Additive, series: Series, time: str, target: str) -> dict
         return {}
 
     knots, is_given = _changepoint_days(model, days, flagged)
-    span, scale = days[-1] - days[0], np.abs(values).max()
-    trend = np.vstack([np.ones(len(days)), np.maximum(days - np.r_[days[0], knots][:, None], 0) / span])
-    waves = _waves(model.seasons, days)
-    holiday_keys, holidays = _indicators(series["_holidays"])
-    event_keys, events = _indicators(series["_events"])
+    design = Design(days[0], days[-1], knots, model.seasons, names_in(series["_holidays"]))
+    scale, event_keys = np.abs(values).max(), names_in(series["_events"])
     regressors = np.reshape([series[name] for name in model.regressors], (-1, len(days)))
     is_known = np.isfinite(regressors)
     means = regressors.sum(axis=1, where=is_known) / np.maximum(is_known.sum(axis=1), 1)
 
-    additive = np.vstack([waves.real, waves.imag, holidays])
-    scaling = np.vstack([np.where(is_known, regressors - means[:, None], 0), events])
+    trend, additive = design.trend(days), design.additive(days, series["_holidays"])
+    scaling = np.vstack([np.where(is_known, regressors - means[:, None], 0), indicators(series["_events"], event_keys)])
     try:
         coefficients, sigma, converged = posterior_mode(values / scale, trend, additive, scaling, model.change_scale)
     except np.linalg.LinAlgError:
         return {}
     on_trend, on_additive, on_scaling = coefficients
-    cosines, sines, holiday_effects = np.split(on_additive * scale, [len(waves), 2 * len(waves)])
     return {
         "fit_status": "ok" if converged else "not_converged",
         "first_date": series[time][0].item(),
         "last_date": series[time][-1].item(),
         "sigma": sigma * scale,
-        "intercept": on_trend[0] * scale,
-        "slope": on_trend[1] * scale / span,
         "is_given": is_given,
-        "changepoint_days": knots - days[0],
-        "slope_changes": on_trend[2:] * scale / span,
-        "amplitudes": np.hypot(cosines, sines),
-        "phases": np.arctan2(sines, cosines),
-        "holiday_keys": holiday_keys,
-        "holiday_effects": holiday_effects,
+        **design.described(on_trend * scale, on_additive * scale),
         "event_keys": event_keys,
         "event_effects": on_scaling[len(means) :],
         "regressor_means": means,
@@ -205,10 +176,17 @@ class AdditiveModels:
         """These models, fitted once and kept as the Parquet table at `path`."""
         return replace(self, table=write_table(self.table, path))
 
+    @property
+    def _time_type(self) -> str:
+        return dict(self.table.dtypes)["first_date"]
+
+    def _days(self, time: str) -> Column:
+        return F.unix_date(time) if self._time_type == "date" else epoch_days(time)
+
     def _seasons(self) -> dict[str, Column]:
         seasons, place = {}, 0
         for season in self.model.seasons:
-            angle = F.pmod(F.unix_date(self.panel.time), season.days) * (2 * math.pi / season.days)
+            angle = F.pmod(self._days(self.panel.time), season.days) * (2 * math.pi / season.days)
             seasons[season.name] = sum(
                 F.get("amplitudes", place + wave) * F.cos(angle * (wave + 1) - F.get("phases", place + wave))
                 for wave in range(season.harmonics)
@@ -216,40 +194,78 @@ class AdditiveModels:
             place += season.harmonics
         return seasons
 
-    def _margin(self) -> Column:
-        variance = F.col("sigma") ** 2
-        if self.model.allow_drift:
-            # Bends go on arriving at their past rate, Laplace-distributed with their past mean size.
-            ahead = F.greatest(F.datediff(self.panel.time, "last_date"), F.lit(0))
-            count = F.greatest(F.size("slope_changes"), F.lit(1))
-            mean_size = _total(F.transform("slope_changes", F.abs)) / count
-            variance += count / F.datediff("last_date", "first_date") * mean_size**2 * ahead**3 * (2 / 3)
+    def _drift_variance(self) -> Column:
+        """The trend's variance if bends go on arriving at their past rate, Laplace-distributed with their mean size."""
+        first, last = self._days("first_date"), self._days("last_date")
+        ahead = F.greatest(self._days(self.panel.time) - last, F.lit(0))
+        count = F.greatest(F.size("slope_changes"), F.lit(1))
+        mean_size = _total(F.transform("slope_changes", F.abs)) / count
+        return count / (last - first) * mean_size**2 * ahead**3 * (2 / 3)
+
+    def _margin(self, variance: Column) -> Column:
         return F.sqrt(variance) * NormalDist().inv_cdf((1 + self.model.level) / 2)
 
-    def explain(self, rows: DataFrame) -> DataFrame:
-        """The `rows` of series that have a model, with `yhat`, its interval, and each of its components."""
-        seasons = self._seasons()
-        lifts = [
-            F.coalesce((F.col(name) - F.get("regressor_means", place)) * F.get("regressor_effects", place), F.lit(0.0))
+    def _trend(self) -> Column:
+        return _trend_on(self._days(self.panel.time) - self._days("first_date"))
+
+    def _lifts(self) -> dict[str, Column]:
+        """By what share each regressor raises the trend."""
+        means, effects = F.col("regressor_means"), F.col("regressor_effects")
+        return {
+            name: F.coalesce((F.col(name) - means[place]) * effects[place], F.lit(0.0))
             for place, name in enumerate(self.model.regressors)
-        ]
+        }
+
+    def explain(self, rows: DataFrame, *of_model: str) -> DataFrame:
+        """The `rows` of series that have a model, with `yhat`, its interval, its components and columns `of_model`."""
+        seasons, lifts = self._seasons(), self._lifts().values()
+        drift = self._drift_variance() if self.model.allow_drift else 0
         parts = {
-            "trend": _trend_on(F.datediff(self.panel.time, "first_date")),
+            "trend": self._trend(),
             **seasons,
             "holidays": _named_effects(self.model.holidays, "holiday_keys", "holiday_effects"),
             "multiplicative_terms": sum(lifts, _named_effects(self.model.events, "event_keys", "event_effects")),
-            "_margin": self._margin(),
+            "_margin": self._margin(F.col("sigma") ** 2 + drift),
         }
         yhat, margin = F.col("yhat"), F.col("_margin")
         return (
             rows.join(self.table, list(self.panel.keys))
-            .select(*rows.columns, "fit_status", *[part.alias(name) for name, part in parts.items()])
+            .select(*rows.columns, "fit_status", *of_model, *[part.alias(name) for name, part in parts.items()])
             .withColumn("additive_terms", sum(map(F.col, [*seasons, "holidays"])))
             .withColumn("yhat", F.col("trend") * (1 + F.col("multiplicative_terms")) + F.col("additive_terms"))
             .withColumns({"yhat_lower": yhat - margin, "yhat_upper": yhat + margin})
             .drop("_margin")
         )
 
+    def contributions(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """Each prediction taken apart: keys, time, the columns `keep`, `yhat`, and a row for every term that it has.
+
+        A term has a `kind` ('trend', 'season', 'holiday', 'regressor' or 'event'), a name `term`, and a `contribution`
+        in the units of the series; those of one prediction add up to its `yhat`. Holidays and events have rows only
+        where they occur, with 0 if training never saw them. The trend also has the bounds `lower` and `upper`, which
+        part after the last training date.
+        """
+        trend, no_bound = F.col("_trend"), F.lit(None).cast("double")
+
+        def term(kind: str, name: Column | str, amount: Column, margin: Column = no_bound) -> Column:
+            bounds = (amount - margin).alias("lower"), (amount + margin).alias("upper")
+            return F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("term"), amount.alias("contribution"), *bounds)
+
+        def named(kind: str, column: str | None, unit: Column | float) -> Column:
+            effects = F.map_from_arrays(f"{kind}_keys", f"{kind}_effects")
+            names = F.array_distinct(F.coalesce(_names(column), _names(None)))
+            return F.transform(names, lambda name: term(kind, name, F.coalesce(effects[name], F.lit(0.0)) * unit))
+
+        everywhere = F.array(
+            term("trend", "trend", trend, self._margin(self._drift_variance())),
+            *[term("season", name, season) for name, season in self._seasons().items()],
+            *[term("regressor", name, lift * trend) for name, lift in self._lifts().items()],
+        )
+        terms = F.concat(everywhere, named("holiday", self.model.holidays, 1), named("event", self.model.events, trend))
+        modelled = rows.join(self.table, list(self.panel.keys)).withColumn("_trend", self._trend())
+        listed = modelled.withColumn("_terms", terms).withColumn("yhat", _total(F.col("_terms.contribution")))
+        return listed.select(*self.panel.index, *keep, "yhat", F.inline_outer("_terms"))
+
     def forecasts_under(self, changed: DataFrame, original: DataFrame) -> DataFrame:
         """The forecasts for rows with `changed` regressors. Future rows take no part in the fit, so any will do."""
         return self.explain(changed)
@@ -262,9 +278,10 @@ class AdditiveModels:
     def changepoints(self) -> DataFrame:
         """Per series and changepoint: the trend there, its slope per day before, and the change in that slope."""
         bends = self.table.select("*", F.posexplode("changepoint_days").alias("place", "day"))
+        bent_at = from_epoch_days(self._days("first_date") + F.col("day"))
         return bends.select(
             *self.panel.keys,
-            F.date_add("first_date", "day").alias("changepoint_date"),
+            bent_at.cast(self._time_type).alias("changepoint_date"),
             "is_given",
             _trend_on(F.col("day")).alias("trend"),
             (F.col("slope") + _total(F.slice("slope_changes", 1, F.col("place")))).alias("slope_before"),

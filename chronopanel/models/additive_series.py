@@ -1,7 +1,10 @@
-"""What a task does with one series for `chronopanel.models.additive`: find the posterior mode."""
+"""What a task does with one series for `chronopanel.models.additive`: its features and their posterior mode."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 
 # The standard deviation of the normal prior on every coefficient but the slope changes.
@@ -10,6 +13,67 @@ PRIOR_SCALE = 10.0
 _MAX_ITERATIONS = 50
 
 
+class Season(NamedTuple):
+    """A cycle of `days`, described by its first `harmonics` sine waves."""
+
+    name: str
+    days: float
+    harmonics: int
+
+
+def names_in(lists: np.ndarray) -> list[str]:
+    """The distinct names in a column of lists, sorted."""
+    return sorted({name for names in lists if names is not None for name in names})
+
+
+def indicators(lists: np.ndarray, keys: Sequence[str]) -> np.ndarray:
+    """For each of `keys`, which hold all `names_in` a column of lists, a row of zeros and ones."""
+    places, matrix = {name: place for place, name in enumerate(keys)}, np.zeros((len(keys), len(lists)))
+    for row, names in enumerate(lists):
+        for name in () if names is None else names:
+            matrix[places[name], row] = 1
+    return matrix
+
+
+class Design(NamedTuple):
+    """What fixes the trend, season and holiday features of one series. Times are days since 1970."""
+
+    first_day: float
+    last_day: float
+    knots: np.ndarray
+    seasons: Sequence[Season]
+    holiday_keys: Sequence[str]
+
+    def trend(self, days: np.ndarray) -> np.ndarray:
+        """The rows 1, time, and a hinge per knot, with the training span as the unit of time."""
+        hinges = np.maximum(days - np.r_[self.first_day, self.knots][:, None], 0) / (self.last_day - self.first_day)
+        return np.vstack([np.ones(len(days)), hinges])
+
+    def additive(self, days: np.ndarray, holidays: np.ndarray) -> np.ndarray:
+        """The rows of the cosines of all harmonics, their sines, and the holidays."""
+        waves = [np.empty((0, len(days)), dtype=complex)]
+        for season in self.seasons:
+            cycle = np.exp(2j * np.pi * (days % season.days) / season.days)
+            waves.append(np.tile(cycle, (season.harmonics, 1)).cumprod(axis=0))
+        waves = np.vstack(waves)
+        return np.vstack([waves.real, waves.imag, indicators(holidays, self.holiday_keys)])
+
+    def described(self, on_trend: np.ndarray, on_additive: np.ndarray) -> dict:
+        """The coefficients of those rows as a model table holds them."""
+        n_waves, span = sum(season.harmonics for season in self.seasons), self.last_day - self.first_day
+        cosines, sines, holiday_effects = np.split(on_additive, [n_waves, 2 * n_waves])
+        return {
+            "intercept": on_trend[0],
+            "slope": on_trend[1] / span,
+            "changepoint_days": self.knots - self.first_day,
+            "slope_changes": on_trend[2:] / span,
+            "amplitudes": np.hypot(cosines, sines),
+            "phases": np.arctan2(sines, cosines),
+            "holiday_keys": list(self.holiday_keys),
+            "holiday_effects": holiday_effects,
+        }
+
+
 def solve_lasso(
     gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray, start: np.ndarray
 ) -> tuple[np.ndarray, bool]:
@@ -40,14 +104,21 @@ def solve_lasso(
 
 
 def posterior_mode(
-    target: np.ndarray, trend: np.ndarray, additive: np.ndarray, scaling: np.ndarray, change_scale: float
+    target: np.ndarray,
+    trend: np.ndarray,
+    additive: np.ndarray,
+    scaling: np.ndarray,
+    change_scale: float,
+    n_values: int | None = None,
 ) -> tuple[list[np.ndarray], float, bool]:
     """The coefficients of target = trend * (1 + scaling) + additive per block of features, the noise, and convergence.
 
     A block has a row per feature. The rows of `trend` are 1, time, and a hinge per changepoint; hinges have a
     Laplace prior of `change_scale`. Each iteration solves the model linearised at the current coefficients, and
-    then re-estimates the noise, which sets the weight of the priors.
+    then re-estimates the noise, which sets the weight of the priors. Without scaling, the columns may stand for a
+    greater number of `n_values` with the same cross products.
     """
+    n = n_values or len(target)
     bounds = np.cumsum([len(trend), len(additive)])
     is_hinge = np.zeros(bounds[-1] + len(scaling), dtype=bool)
     is_hinge[2 : len(trend)] = True
@@ -56,7 +127,8 @@ def posterior_mode(
         on_trend, on_additive, on_scaling = np.split(coefficients, bounds)
         return target - on_trend @ trend * (1 + on_scaling @ scaling) - on_additive @ additive
 
-    coefficients, variance, gram = np.zeros(len(is_hinge)), target.var(), None
+    coefficients, gram = np.zeros(len(is_hinge)), None
+    variance = np.sum((target - trend[0] * (trend[0] @ target) / n) ** 2) / n
     for _ in range(_MAX_ITERATIONS):
         if gram is None or len(scaling):
             level, lift = coefficients[: bounds[0]] @ trend, coefficients[bounds[1] :] @ scaling
@@ -70,7 +142,7 @@ def posterior_mode(
         trials = [coefficients + share * step for share in ((1, 0.5, 0.1) if len(scaling) else (1,))]
         costs = [(np.sum(residual(trial) ** 2) + ridge @ trial**2) / 2 + penalty @ np.abs(trial) for trial in trials]
         coefficients = trials[np.argmin(costs)]
-        variance = max(np.mean(residual(coefficients) ** 2), 1e-10)
+        variance = max(np.sum(residual(coefficients) ** 2) / n, 1e-10)
         if has_converged := is_solved and step @ gram @ step < 1e-4 * variance:
             break
-    return np.split(coefficients, bounds), np.sqrt(np.mean(residual(coefficients) ** 2)), has_converged
+    return np.split(coefficients, bounds), np.sqrt(np.sum(residual(coefficients) ** 2) / n), has_converged

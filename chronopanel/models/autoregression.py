@@ -9,36 +9,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.functions.distributions import normal_two_sided
-from chronopanel.operators.least_squares import regress_on_lags
-from chronopanel.operators.per_series import Series, map_series
+from chronopanel.operators.factors import FACTOR, merge_factors, square, triangular_factor
+from chronopanel.operators.least_squares import LeastSquares, lag_matrix, regress_on_lags
+from chronopanel.operators.long_series import LongSeries, Tile
+from chronopanel.operators.per_series import Columns, Record, Series, map_records, map_series, one_row
 from chronopanel.panel import Panel
 
+_TERMS = "term string, n_obs {count}, estimate double, std_error double, sigma2 double"
+
+
+def _terms(fit: LeastSquares, units: np.ndarray) -> Columns:
+    if fit.is_degenerate:
+        return None
+    return {
+        "term": ["const", *(f"ar{lag}" for lag in range(1, fit.terms))],
+        "n_obs": [fit.rows] * fit.terms,
+        "estimate": fit.estimates * units,
+        "std_error": fit.std_errors * units,
+        "sigma2": [fit.residual_variance * units[0] ** 2] * fit.terms,
+    }
+
+
+def _tested(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    z = F.try_divide("estimate", "std_error")
+    tested = terms.withColumns({"z": z, "p_value": normal_two_sided(z)})
+    return tested.select(*keys, "term", "n_obs", "estimate", "std_error", "z", "p_value", "sigma2")
+
 
 def fit_autoregression(df: DataFrame, panel: Panel, value: str, order: int, min_rows: int = 30) -> DataFrame:
     """Per series and term ('const', 'ar1', ...): the estimate, its z-test, and the residual variance.
 
     Stationarity is not enforced. A series that is too short, or whose fit is singular or perfect, gives no rows.
     """
-    terms = ["const", *(f"ar{lag}" for lag in range(1, order + 1))]
 
-    def compute(series: Series) -> dict[str, Sequence] | None:
-        if len(series[value]) < max(min_rows, order + 1):
-            return None
-        fit, units = regress_on_lags(series[value], order)
-        if fit.is_degenerate:
+    def compute(series: Series) -> Columns:
+        return None if len(series[value]) < max(min_rows, order + 1) else _terms(*regress_on_lags(series[value], order))
+
+    return _tested(map_series(df, panel, [value], compute, _TERMS.format(count="int")), panel.keys)
+
+
+def fit_long_autoregression(series: LongSeries, value: str, order: int, min_rows: int = 30) -> DataFrame:
+    """`fit_autoregression` for series of any length, from the triangular factors of their tiles."""
+
+    def factorise(tile: Tile) -> Columns:
+        if tile.n < max(min_rows, order + 1):
             return None
-        return {
-            "term": terms,
-            "n_obs": [fit.rows] * len(terms),
-            "estimate": fit.estimates * units,
-            "std_error": fit.std_errors * units,
-            "sigma2": [fit.residual_variance * units[0] ** 2] * len(terms),
-        }
-
-    schema = "term string, n_obs int, estimate double, std_error double, sigma2 double"
-    z = F.try_divide("estimate", "std_error")
-    tested = map_series(df, panel, [value], compute, schema).withColumns({"z": z, "p_value": normal_two_sided(z)})
-    return tested.select(*panel.keys, "term", "n_obs", "estimate", "std_error", "z", "p_value", "sigma2")
+        values = tile.with_earlier(value, order)
+        lags = lag_matrix(values, order) if len(values) > order else np.zeros((0, order + 1))
+        rows = np.column_stack([np.ones(len(lags)), lags[:, 1:], lags[:, 0]])
+        return one_row({"n_obs": tile.n - order, FACTOR: triangular_factor(rows)})
+
+    def solve(merged: Record) -> Columns:
+        factor = square(merged[FACTOR])
+        scale = np.linalg.norm(factor[:, -1]) / np.sqrt(merged["n_obs"])
+        design = np.column_stack([factor[:, 0], factor[:, 1:-1] / scale])
+        return _terms(LeastSquares(design, factor[:, -1] / scale, 1.0, merged["n_obs"]), np.r_[scale, np.ones(order)])
+
+    factors = series.map_tiles([value], order, factorise, f"n_obs bigint, {FACTOR} array<double>")
+    merged = merge_factors(factors, series.keys, series.most_tiles)
+    return _tested(map_records(merged, series.keys, solve, _TERMS.format(count="bigint")), series.keys)
 
 
 def forecast_autoregressions(

@@ -17,6 +17,8 @@ from chronopanel.operators.per_series import Series, map_series
 from chronopanel.operators.summaries import Z_95
 from chronopanel.panel import Panel
 
+CORRELOGRAM = "lag_no int, acf double, pacf double, bartlett_band double, flat_band double"
+
 
 def customary_lags(n: int) -> int:
     """The usual length of a correlogram when none is asked for: 10 * log10(n)."""
@@ -41,6 +43,19 @@ def partial_autocorrelations(acf: np.ndarray) -> np.ndarray:
     return partial
 
 
+def correlogram_of(covariances: np.ndarray, n: int) -> dict[str, np.ndarray]:
+    """The columns `CORRELOGRAM` of a series of `n` values with these covariances, or any multiple, from lag 0."""
+    acf = covariances / covariances[0]
+    squares_before = np.cumsum(acf**2) - acf**2
+    return {
+        "lag_no": np.arange(len(acf)),
+        "acf": acf,
+        "pacf": partial_autocorrelations(acf),
+        "bartlett_band": Z_95 * np.sqrt(np.maximum(2 * squares_before - 1, 0) / n),
+        "flat_band": np.full(len(acf), Z_95 / np.sqrt(n)),
+    }
+
+
 def correlogram(
     df: DataFrame,
     panel: Panel,
@@ -62,19 +77,9 @@ def correlogram(
             return None
         n = len(values)
         lags = np.arange(min(max_lag(n) if callable(max_lag) else max_lag, n - 1) + 1)
-        covariances = lag_products(values, lags[-1]) / (n - lags if adjusted else n)
-        acf = covariances / covariances[0]
-        squares_before = np.cumsum(acf**2) - acf**2
-        return {
-            "lag_no": lags,
-            "acf": acf,
-            "pacf": partial_autocorrelations(acf),
-            "bartlett_band": Z_95 * np.sqrt(np.maximum(2 * squares_before - 1, 0) / n),
-            "flat_band": np.full(len(lags), Z_95 / np.sqrt(n)),
-        }
-
-    schema = "lag_no int, acf double, pacf double, bartlett_band double, flat_band double"
-    return map_series(df, panel, [value], compute, schema)
+        return correlogram_of(lag_products(values, lags[-1]) / (n - lags if adjusted else n), n)
+
+    return map_series(df, panel, [value], compute, CORRELOGRAM)
 
 
 def power_spectrum(df: DataFrame, panel: Panel, value: str) -> DataFrame:

@@ -21,11 +21,12 @@ def lag_matrix(values: np.ndarray, lags: int) -> np.ndarray:
 class LeastSquares:
     """The regression of `target` on the columns of `design`, by QR decomposition.
 
-    `scale` is the magnitude of the series behind both; it tells rounding noise from variation.
+    `scale` is the magnitude of the series behind both; it tells rounding noise from variation. The rows may stand for
+    a greater number of `rows` with the same cross products, as those of a triangular factor do.
     """
 
-    def __init__(self, design: np.ndarray, target: np.ndarray, scale: float) -> None:
-        self.rows, self.terms = design.shape
+    def __init__(self, design: np.ndarray, target: np.ndarray, scale: float, rows: int | None = None) -> None:
+        self.rows, self.terms = rows or len(design), design.shape[1]
         triangle = np.linalg.qr(np.column_stack([design, target]), mode="r")
         self._triangle, self._projection = triangle[: self.terms, :-1], triangle[:, -1]
         self._noise = CONSTANT_RANGE * scale * np.sqrt(self.rows)

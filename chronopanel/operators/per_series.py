@@ -6,12 +6,12 @@ bounds its size.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
@@ -21,60 +21,122 @@ from chronopanel.session import parallelism
 # The columns of one series in time order. Numbers are doubles with NaN for null, and dates are datetime64[D].
 Series = Mapping[str, np.ndarray]
 
+# One row of a table. Lists are NumPy arrays, as in a series, and all else is plain Python.
+Record = Mapping[str, Any]
+
+# Equally long result columns, or None for no rows.
+Columns = Mapping[str, Sequence] | None
+
 
 def spread(df: DataFrame, panel: Panel, tasks_per_core: int = 2) -> DataFrame:
     """Deal series out to many tasks before costly work, which adaptive execution would pack by size."""
     return df.repartition(parallelism(df.sparkSession, tasks_per_core), *panel.keys)
 
 
+def _grouped(df: DataFrame, panel: Panel, columns: Sequence[str]) -> GroupedData:
+    numbers = [name for name in columns if isinstance(df.schema[name].dataType, NumericType)]
+    as_doubles = df.withColumns({name: df[name].cast("double") for name in numbers})
+    return as_doubles.select(*dict.fromkeys([*panel.index, *columns])).groupBy(*panel.keys)
+
+
+def _series(rows: pa.Table, time: str, columns: Sequence[str]) -> Series:
+    rows = rows.select(list(dict.fromkeys([time, *columns]))).sort_by(time)
+    return {name: rows[name].to_numpy() for name in rows.column_names}
+
+
+def _record(rows: pa.Table | pa.RecordBatch, place: int) -> Record:
+    def plain(cell: pa.Scalar) -> Any:
+        return cell.values.to_numpy(False) if isinstance(cell, pa.ListScalar) and cell.is_valid else cell.as_py()
+
+    return {name: plain(rows[name][place]) for name in rows.column_names}
+
+
+class _Output:
+    """The layout of a result: some `keys` of its input, then the computed columns of `schema`."""
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], schema: str) -> None:
+        computed = StructType.fromDDL(schema)
+        self._keys, self._fields = keys, to_arrow_schema(computed)
+        self.schema = StructType([*(df.schema[name] for name in keys), *computed])
+
+    def table(self, key: Sequence[pa.Scalar], compute: Callable[..., Columns], *inputs: Any) -> pa.Table:
+        with np.errstate(all="ignore"):
+            result = compute(*inputs) or {}
+        length = len(next(iter(result.values()), ()))
+        output = {name: pa.repeat(value, length) for name, value in zip(self._keys, key)}
+        for field in self._fields:
+            values = result[field.name] if field.name in result else [None] * length
+            output[field.name] = pa.array(values, field.type, from_pandas=True)
+        return pa.table(output)
+
+
 def map_series(
-    df: DataFrame,
-    panel: Panel,
-    columns: Sequence[str],
-    compute: Callable[[Series], Mapping[str, Sequence] | None],
-    schema: str,
+    df: DataFrame, panel: Panel, columns: Sequence[str], compute: Callable[[Series], Columns], schema: str
 ) -> DataFrame:
     """The keys of each series beside the rows that `compute` makes of its time column and `columns`.
 
     `compute` returns equally long columns of `schema`, or None for no rows. NaN becomes null, and so does
     a column that it leaves out.
     """
-    inputs = list(dict.fromkeys([panel.time, *columns]))
-    computed = StructType.fromDDL(schema)
-    fields, key_names, time = to_arrow_schema(computed), panel.keys, panel.time
+    output, time = _Output(df, panel.keys, schema), panel.time
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.select(inputs).sort_by(time)
-        with np.errstate(all="ignore"):
-            result = compute({name: rows[name].to_numpy() for name in inputs}) or {}
-        length = len(next(iter(result.values()), ()))
-        output = {name: pa.repeat(value, length) for name, value in zip(key_names, key)}
-        for field in fields:
-            values = result[field.name] if field.name in result else [None] * length
-            output[field.name] = pa.array(values, field.type, from_pandas=True)
-        return pa.table(output)
+        return output.table(key, compute, _series(rows, time, columns))
 
-    numbers = [name for name in columns if isinstance(df.schema[name].dataType, NumericType)]
-    as_doubles = df.withColumns({name: df[name].cast("double") for name in numbers})
-    grouped = as_doubles.select(*dict.fromkeys([*panel.keys, *inputs])).groupBy(*panel.keys)
-    return grouped.applyInArrow(run, StructType([*(df.schema[name] for name in panel.keys), *computed]))
+    return _grouped(df, panel, columns).applyInArrow(run, output.schema)
 
 
-def summarise_series(
+def map_series_with(
     df: DataFrame,
     panel: Panel,
     columns: Sequence[str],
-    compute: Callable[[Series], Mapping[str, Any]],
+    table: DataFrame,
+    compute: Callable[[Series, Record], Columns],
     schema: str,
 ) -> DataFrame:
-    """`map_series` for a function that returns at most one row per series. A NumPy array becomes a list."""
+    """`map_series` for the series that have a row in `table`, which `compute` gets too.
+
+    The two sides are cogrouped, so that row is not copied onto every period, as a join would.
+    """
+    output, time = _Output(df, panel.keys, schema), panel.time
+
+    def if_both(rows: pa.Table, own: pa.Table) -> Columns:
+        return compute(_series(rows, time, columns), _record(own, 0)) if rows.num_rows and own.num_rows else None
+
+    def run(key: tuple, rows: pa.Table, own: pa.Table) -> pa.Table:
+        return output.table(key, if_both, rows, own)
+
+    # Renaming gives the columns identities of their own, which a table that derives from `df` needs.
+    others = spread(table.toDF(*table.columns), panel).groupBy(*panel.keys)
+    return _grouped(spread(df, panel), panel, columns).cogroup(others).applyInArrow(run, output.schema)
+
+
+def map_records(df: DataFrame, keys: Sequence[str], compute: Callable[[Record], Columns], schema: str) -> DataFrame:
+    """`map_series` for a table in which each row already packs a series, or a stretch of one. Nothing is shuffled."""
+    output = _Output(df, keys, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            found = zip(*(batch[name] for name in keys))
+            tables = [output.table(key, compute, _record(batch, place)) for place, key in enumerate(found)]
+            yield from pa.concat_tables(tables).combine_chunks().to_batches()
+
+    return df.mapInArrow(run, output.schema)
+
+
+def one_row(values: Mapping[str, Any]) -> Columns:
+    """These values as columns of one row, or of none if there are no values. A NumPy array becomes a list."""
 
     def as_cell(value: Any) -> Sequence:
         if isinstance(value, np.ndarray):
             return pa.ListArray.from_arrays([0, len(value)], pa.array(value, from_pandas=True))
         return [value]
 
-    def as_row(series: Series) -> dict[str, Sequence]:
-        return {name: as_cell(value) for name, value in compute(series).items()}
+    return {name: as_cell(value) for name, value in values.items()}
+
 
-    return map_series(df, panel, columns, as_row, schema)
+def summarise_series(
+    df: DataFrame, panel: Panel, columns: Sequence[str], compute: Callable[[Series], Mapping[str, Any]], schema: str
+) -> DataFrame:
+    """`map_series` for a function that returns the values of `one_row` per series."""
+    return map_series(df, panel, columns, lambda series: one_row(compute(series)), schema)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from numpy.polynomial.polynomial import polyval
@@ -45,6 +47,12 @@ FULLER_PERCENTILES = {
 KPSS_STATISTICS = (0.347, 0.463, 0.574, 0.739)
 KPSS_PROBABILITIES = (0.10, 0.05, 0.025, 0.01)
 
+# What the unit-root test reports, given the type of a count of rows.
+ADF_COLUMNS = (
+    "used_lag int, n_obs {count}, statistic double, p_value double, "
+    "crit_1 double, crit_5 double, crit_10 double, aic double"
+)
+
 
 def series_status(df: DataFrame, panel: Panel, value: str, min_length: int) -> DataFrame:
     """Per series of `fill_gaps` output: `n`, `n_filled` and the `status` 'too_short', 'constant' or 'ok'."""
@@ -75,17 +83,20 @@ def mackinnon_p_value(statistic: float) -> float:
     return math.erfc(-score / math.sqrt(2)) / 2
 
 
-def _adf(values: np.ndarray, min_length: int) -> dict[str, float]:
-    n = len(values)
-    if n < min_length:
-        return {"n": n}
-    widest = _dickey_fuller(values, min(_schwert_lags(n), n // 2 - 2))
+def widest_adf_lag(n: int) -> int:
+    """The most earlier changes that the unit-root test tries for a series of this length."""
+    return min(_schwert_lags(n), n // 2 - 2)
+
+
+def adf_by_aic(n: int, regression: Callable[[int], LeastSquares]) -> dict[str, float]:
+    """`n` and `ADF_COLUMNS` for a series, given its Dickey-Fuller regression for any number of earlier changes."""
+    widest = regression(widest_adf_lag(n))
     if widest.is_degenerate:
         return {"n": n}
     terms = np.arange(2, widest.terms + 1)
     aic = widest.rows * (np.log(2 * np.pi * widest.nested_residual_sums[terms] / widest.rows) + 1) + 2 * terms
     lags = int(aic.argmin())
-    fit = _dickey_fuller(values, lags)
+    fit = regression(lags)
     statistic = fit.estimates[0] / fit.std_errors[0]
     return {
         "n": n,
@@ -98,16 +109,18 @@ def _adf(values: np.ndarray, min_length: int) -> dict[str, float]:
     }
 
 
+def _adf(values: np.ndarray, min_length: int) -> dict[str, float]:
+    n = len(values)
+    return {"n": n} if n < min_length else adf_by_aic(n, partial(_dickey_fuller, values))
+
+
 def adf(df: DataFrame, panel: Panel, value: str, min_length: int = 24) -> DataFrame:
     """The augmented Dickey-Fuller test with a constant. A small p-value rejects a unit root.
 
     All lags up to Schwert's bound are compared by AIC on the same rows, and the best one is refitted on all
     the rows that it can use.
     """
-    schema = (
-        "n int, used_lag int, n_obs int, statistic double, p_value double, "
-        "crit_1 double, crit_5 double, crit_10 double, aic double"
-    )
+    schema = "n int, " + ADF_COLUMNS.format(count="int")
     shortest = max(min_length, 4)
     return summarise_series(df, panel, [value], lambda series: _adf(series[value], shortest), schema)
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronopanel.functions import dates
-from chronopanel.functions.values import finite, is_finite, without
+from chronopanel.functions.values import is_finite, without
 from chronopanel.operators.blocks import BLOCK_ROWS, Blocks, cut_into_blocks, with_trailing_columns
 from chronopanel.operators.gaps import interpolate_blocks
 from chronopanel.operators.reshape import to_long
 from chronopanel.operators.transform import rolling_mean, rolling_std, rolling_sum
-from chronopanel.plans.series import TARGET, dated, timed, with_date
+from chronopanel.plans.series import READING_ORDER, TARGET, dated, distinct_readings, timed, with_date
 from chronopanel.sources.storage import materialize
 from chronopanel.sources.tables import HOURLY_READINGS, SENSORS, UPLOAD_LINES
 
@@ -75,9 +75,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _site_sequences(hourly: DataFrame, block_rows: int) -> Blocks:
     """Each site's distinct readings in order of time and id, across all of its devices."""
-    hour_no = (F.unix_date("obs_date") * 24 + F.col("obs_hour")).alias("hour_no")
-    readings = timed(hourly).select("site_id", hour_no, "reading_id", finite(TARGET).alias(TARGET))
-    return cut_into_blocks(materialize(readings.distinct()), ["site_id"], ["hour_no", "reading_id"], block_rows)
+    return cut_into_blocks(materialize(distinct_readings(hourly, [TARGET])), ["site_id"], READING_ORDER, block_rows)
 
 
 def interpolate_readings(spark: SparkSession, data_dir: str, *, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.functions.dates import date_from_parts, hour_start, is_month_text, is_real_date
-from chronopanel.functions.values import first_finite, is_finite, positive, without
+from chronopanel.functions.values import finite, first_finite, is_finite, positive, without
 from chronopanel.operators.gaps import densify, fill_gaps
 from chronopanel.operators.per_series import spread
 from chronopanel.operators.regressors import with_holidays
@@ -50,6 +50,9 @@ OPENING_DAY = date(2010, 1, 1)
 # Where validation starts unless the caller chooses another day.
 FIRST_CUTOFF = date(2015, 11, 1)
 
+# The order of a site's `distinct_readings`, across all of its devices.
+READING_ORDER = ("hour_no", "reading_id")
+
 DATE_PARTS = ("obs_year", "obs_month", "obs_day")
 FORECAST_KEY = ("site_id", "model", "cutoff_date", "target_date")
 
@@ -78,6 +81,13 @@ def timed(hourly: DataFrame) -> DataFrame:
     return dated(hourly.where(_has_real_hour())).withColumn("obs_time", hour_start("obs_date", "obs_hour"))
 
 
+def distinct_readings(hourly: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each `timed` reading once: `site_id`, `hour_no` since 1970, `reading_id`, and the finite values of `measures`."""
+    hour_no = (F.unix_date("obs_date") * 24 + F.col("obs_hour")).alias("hour_no")
+    values = [finite(measure).alias(measure) for measure in measures]
+    return timed(hourly).select("site_id", hour_no, "reading_id", *values).distinct()
+
+
 def without_faults(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The readings with the fault code in `measures` turned into null."""
     return readings.withColumns({measure: without(measure, FAULT_CODE) for measure in measures})
@@ -109,14 +119,19 @@ def charted_series(readings: DataFrame) -> DataFrame:
     return as_series(per_day(readings, means(CHARTED_MEASURES)), SITE_DAYS, CHARTED_MEASURES)
 
 
-def usable_days(daily: DataFrame, measures: Sequence[str], positives: Sequence[str]) -> DataFrame:
-    """The days on which all `measures` have a mean, for which those in `positives` count only positive values.
+def daily_means(daily: DataFrame, measures: Sequence[str], positives: Sequence[str]) -> DataFrame:
+    """Each day's mean of `measures`, for which those in `positives` count only positive values.
 
     The fault code counts in no other weather measure.
     """
     usable = {name: positive(name) for name in measures if name in positives}
     readings = without_faults(daily, [name for name in measures if name not in (TARGET, *usable)])
-    return per_day(readings.withColumns(usable), means(measures)).dropna(subset=list(measures))
+    return per_day(readings.withColumns(usable), means(measures))
+
+
+def usable_days(daily: DataFrame, measures: Sequence[str], positives: Sequence[str]) -> DataFrame:
+    """The `daily_means` of the days on which all `measures` have one."""
+    return daily_means(daily, measures, positives).dropna(subset=list(measures))
 
 
 def with_logs(days: DataFrame, logged: Sequence[str]) -> DataFrame:

@@ -199,8 +199,8 @@ def possible_gain(loglik, start: np.ndarray, evaluations: int = 400) -> float:
     return scores.max() - initial
 
 
-def additive_mode(days, values, holidays, knots, change_scale: float):
-    """A function of days and their holidays that gives trend, yearly, weekly and holiday effects.
+def additive_mode(days, values, holidays, knots, change_scale: float, cycles=((365.25, 10), (7, 3))):
+    """A function of days and their holidays that gives the trend, each of the `cycles` and holiday effects.
 
     The posterior mode is found by iteratively reweighted ridge regression.
     """
@@ -212,7 +212,7 @@ def additive_mode(days, values, holidays, knots, change_scale: float):
 
         hinges = [np.maximum(at - knot, 0) / np.ptp(days) for knot in [days[0], *knots]]
         flags = [np.array([float(name in row) for row in at_holidays]) for name in names]
-        return [[np.ones(len(at)), *hinges], waves(365.25, 10), waves(7, 3), [np.zeros(len(at)), *flags]]
+        return [[np.ones(len(at)), *hinges], *(waves(*cycle) for cycle in cycles), [np.zeros(len(at)), *flags]]
 
     design, target = np.vstack([row for block in blocks(days, holidays) for row in block]), values / scale
     gram, moment = design @ design.T, design @ target
