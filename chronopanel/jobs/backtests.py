@@ -1,8 +1,9 @@
-"""Walk-forward validation of daily pollution forecasts, with the model refitted for every site and fold."""
+"""Walk-forward validation of pollution forecasts, with the model refitted for every site and fold."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from itertools import product
@@ -12,13 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronopanel.functions.aggregates import error_scores, series_length
+from chronopanel.jobs.forecasts import OUTLOOK_MODELS
 from chronopanel.models.arima import Arima, predict_candidates
 from chronopanel.models.arima_order import ArimaOrder
-from chronopanel.models.validation import FORECAST_COLUMNS, SuppliedModel, predict_folds, undo_log, with_actuals
+from chronopanel.models.validation import (
+    FORECAST_COLUMNS,
+    SuppliedModel,
+    predict_filled_folds,
+    predict_folds,
+    undo_log,
+    with_actuals,
+)
 from chronopanel.operators.scoring import with_places
 from chronopanel.operators.splits import CUTOFF, WalkForward
+from chronopanel.panel import grain_named
 from chronopanel.plans.contenders import Contender, contender_named
-from chronopanel.plans.series import FIRST_CUTOFF, SITE_DAYS, SITE_FOLDS, TARGET, model_days, with_logs
+from chronopanel.plans.series import FIRST_CUTOFF, SITE_DAYS, SITE_FOLDS, TARGET, model_days, valued_days, with_logs
 from chronopanel.session import run_together
 from chronopanel.sources.fold_store import read_folds, store_folds, stored_folds
 from chronopanel.sources.storage import materialize, output_folder, replace_partitions
@@ -31,19 +41,25 @@ ARIMA_RUNS = {
     "raw_seasonal": {"order": (1, 1, 1), "seasonal_order": (1, 0, 0, 7), "logged": ()},
 }
 
+# The season of the ARIMA model for series by week and by month, in their own periods.
+ARIMA_SEASONS = {"week": 4, "month": 12}
+
 
 def recent_mean(train: pd.DataFrame, future: pd.DataFrame, rows: int) -> float:
     """The baseline that other models must beat: the mean of the last few values, for every future day."""
     return train["y"].to_numpy()[-rows:].mean()
 
 
-def _predict(days: DataFrame, contender: Contender, schedule: WalkForward) -> DataFrame:
-    """The test predictions, with the same columns whether or not the model has intervals and parameters."""
-    predictions = predict_folds(days, SITE_DAYS, TARGET, contender.model, schedule)
+def _uniform(predictions: DataFrame, *others: Column | str) -> DataFrame:
+    """Test predictions with the same columns whether or not the model has intervals and parameters, and `others`."""
     optional = {**dict.fromkeys(FORECAST_COLUMNS, "double"), "params": "array<double>", "fit_status": "string"}
     absent = {column: F.lit(None).cast(kind) for column, kind in optional.items() if column not in predictions.columns}
-    uniform = predictions.withColumns({**absent, "model_scale_yhat": F.col("yhat")})
-    return contender.on_original_scale(uniform.select(*SITE_FOLDS.index, "actual", *optional, "model_scale_yhat"))
+    return predictions.withColumns(absent).select(*SITE_FOLDS.index, "actual", *optional, *others)
+
+
+def _predict(days: DataFrame, contender: Contender, schedule: WalkForward) -> DataFrame:
+    predictions = predict_folds(days, SITE_DAYS, TARGET, contender.model, schedule)
+    return contender.on_original_scale(_uniform(predictions, F.col("yhat").alias("model_scale_yhat")))
 
 
 def _store_run(rows: DataFrame, path: str, run_name: str, schedule: WalkForward) -> None:
@@ -157,6 +173,49 @@ def backtest_supplied_model(
     return folds.drop("predictions", "params", "fit_status")
 
 
+def backtest_periods(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    frequency: str = "week",
+    model: str = "SARIMA",
+    start: date = date(2014, 1, 1),
+    end: date | None = None,
+    step: int = 15,
+    horizon: int = 5,
+) -> DataFrame:
+    """Validate a model of each site's mean pollution by 'week' or 'month'; return each scored fold with its errors.
+
+    `model` is SARIMA or ADDITIVE, in any letter case. `step` and `horizon` count periods, and the first cutoff is the
+    end of the period that holds `start`. Each fold fills its gaps from its own training values. Predictions go to
+    `period_folds/freq=<frequency>/model=<model>/cutoff_date=<date>`, where a rerun replaces them.
+    """
+    frequency, name = frequency.lower(), model.upper().replace("PROPHET", "ADDITIVE")
+    if frequency not in ARIMA_SEASONS or name not in ("SARIMA", "ADDITIVE"):
+        raise ValueError(f"choose a frequency from {', '.join(ARIMA_SEASONS)} and a model from SARIMA, ADDITIVE")
+    seasonal_arima = Arima(ArimaOrder(1, 1, 1, seasonal_p=1, period=ARIMA_SEASONS[frequency]))
+    forecaster, grain = seasonal_arima if name == "SARIMA" else OUTLOOK_MODELS[frequency][1], grain_named(frequency)
+    panel, schedule = replace(SITE_DAYS, grain=grain), WalkForward(start, step, horizon, end, grain)
+
+    days = valued_days(DAILY_READINGS.read_checked(spark, data_dir))
+    periods = materialize(valued_days(days.withColumn("obs_date", grain.period_end("obs_date"))))
+    predictions = materialize(_uniform(predict_filled_folds(periods, panel, TARGET, forecaster, schedule), "n_train"))
+    _store_run(predictions, f"{output_folder(spark, output_dir)}/period_folds/freq={frequency}", name, schedule)
+
+    fold = [F.lit(frequency).alias("freq"), F.col(CUTOFF).alias("test_start")]
+    return predictions.groupBy("site_id", *fold, grain.shift(CUTOFF, horizon).alias("test_end"), "n_train").agg(
+        series_length().alias("n_test"), F.first("params").alias("params"), *error_scores("actual", "yhat")
+    )
+
+
+def backtest_weeks_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """`backtest_periods` of seasonal ARIMA by week and by month; `params` lists ar1, ma1, seasonal_ar1 and sigma2."""
+    run = partial(backtest_periods, spark, data_dir, output_folder(spark, output_dir))
+    weeks, months = run_together(spark, [partial(run, frequency=frequency) for frequency in ARIMA_SEASONS])
+    return weeks.union(months)
+
+
 def arima_order_search(
     spark: SparkSession,
     data_dir: str,

@@ -146,13 +146,13 @@ def weather_scenario_forecast(
     """Forecast each site's last days from one fit, under their actual weather and under each what-if scenario.
 
     `model` is SARIMAX or ADDITIVE. A scenario gives regressors a factor or a constant on their original scale, as in
-    'dry:humidity*0.9,precip_cum=0'. `change_pct` compares its forecast with that of the scenario 'baseline'. The run's
-    folder gets the forecasts.
+    'dry:humidity*0.9,precip_cum=0', and must keep the `logged` ones above zero. `change_pct` compares its forecast with
+    that of the scenario 'baseline'. The run's folder gets the forecasts.
     """
     contender = contender_named(model).with_settings(regressors=regressors, logged=logged, level=level)
     days = _held_out(contender.days(DAILY_READINGS.read_checked(spark, data_dir), data_dir), test_days)
     test = days.where(~is_training()).drop(TARGET)
-    changed = under_scenarios(test, regressors, scenarios)
+    changed = under_scenarios(test, regressors, scenarios, logged)
     models = contender.model.fit(hide_test_values(with_logs(days, logged), TARGET), SITE_DAYS, TARGET)
     forecasts = contender.on_original_scale(models.forecasts_under(with_logs(changed, logged), with_logs(test, logged)))
 

@@ -21,7 +21,7 @@ from chronopanel.operators import residuals
 from chronopanel.operators.least_squares import varies
 from chronopanel.operators.per_series import Series, map_series, spread, summarise_series
 from chronopanel.operators.splits import CUTOFF, WalkForward
-from chronopanel.panel import Panel
+from chronopanel.panel import DAY, Panel
 from chronopanel.sources.storage import materialize
 
 
@@ -49,7 +49,7 @@ class Arima:
         def compute(series: Series) -> dict:
             n = np.flatnonzero(~np.isnan(series[target])).max(initial=-1) + 1
             values = series[target][:n]
-            status, fit = _try_fit(self, values, _regressors(self, series))
+            status, fit = try_fit(self, values, regressor_rows(self.regressors, series))
             row = {"n": n, "status": status}
             if fit:
                 row |= {"n_obs": fit.n_obs, "loglik": fit.loglik, "params": fit.estimates}
@@ -74,12 +74,13 @@ class Arima:
         return self.fit(df, panel, target, diagnose=False).forecasts()
 
 
-def _regressors(model: Arima, series: Series) -> np.ndarray:
+def regressor_rows(names: Sequence[str], series: Series) -> np.ndarray:
+    """These columns of a series as the rows of a matrix, which has the series' length even if there are none."""
     length = len(next(iter(series.values())))
-    return np.array([series[name] for name in model.regressors], dtype=float).reshape(-1, length)
+    return np.array([series[name] for name in names], dtype=float).reshape(-1, length)
 
 
-def _try_fit(
+def try_fit(
     model: Arima, values: np.ndarray, regressors: np.ndarray, start: ArimaFit | None = None
 ) -> tuple[str, ArimaFit | None]:
     """A status and, if it is 'ok' or 'not_converged', the fit. No series can raise an error."""
@@ -98,6 +99,12 @@ def _try_fit(
     return "ok" if fit.has_converged else "not_converged", fit
 
 
+def information_criteria(n_parameters: Column | int) -> list[Column]:
+    """`aic`, `bic` and `hqic` of a row with a `loglik` over `n_obs` values."""
+    penalties = {"aic": F.lit(2), "bic": F.log("n_obs"), "hqic": F.log(F.log("n_obs")) * 2}
+    return [(F.col("loglik") * -2 + penalty * n_parameters).alias(name) for name, penalty in penalties.items()]
+
+
 @dataclass(frozen=True)
 class ArimaModels:
     """Fitted models. `table` has a row per series, with its length `n` and a `status`.
@@ -119,9 +126,7 @@ class ArimaModels:
         return [F.get("params", place).alias(term) for place, term in enumerate(self.model.terms)]
 
     def _criteria(self) -> list[Column]:
-        penalties = {"aic": F.lit(2), "bic": F.log("n_obs"), "hqic": F.log(F.log("n_obs")) * 2}
-        size, deviance = len(self.model.terms), F.col("loglik") * -2
-        return [(deviance + penalty * size).alias(name) for name, penalty in penalties.items()]
+        return information_criteria(len(self.model.terms))
 
     def summary(self) -> DataFrame:
         """Per series: its status, parameters, log-likelihood and information criteria."""
@@ -204,7 +209,9 @@ def predict_candidates(
     candidate. No fit learns from a later fold. A fold that is too short or constant gives no rows, and a fit that fails
     or does not converge gives a null `yhat`.
     """
-    time = panel.time
+    if schedule.grain != DAY:
+        raise ValueError("candidates can be compared on daily series only")
+    time, horizon = panel.time, schedule.horizon
     families = sorted({tuple(model.order.difference_lags) for model in candidates})
 
     def compute(series: Series) -> dict[str, np.ndarray]:
@@ -213,11 +220,12 @@ def predict_candidates(
         fits: dict[Arima, ArimaFit] = {}
         parts = []
         for cutoff in sorted({cutoff for cutoffs in series["_cutoffs"] if cutoffs is not None for cutoff in cutoffs}):
-            n_train, end = np.searchsorted(series[time], [cutoff, cutoff + schedule.horizon], side="right")
+            n_train, end = np.searchsorted(series[time], [cutoff, cutoff + horizon], side="right")
             for place, model in family.items():
                 simpler = (fit for other, fit in fits.items() if model.order.contains(other.order))
                 start = fits.get(model) or max(simpler, key=lambda fit: fit.loglik, default=None)
-                status, fit = _try_fit(model, series[target][:n_train], _regressors(model, series)[:, :end], start)
+                regressors = regressor_rows(model.regressors, series)[:, :end]
+                status, fit = try_fit(model, series[target][:n_train], regressors, start)
                 if fit:
                     fits[model] = fit
                 if fit or status == "failed":

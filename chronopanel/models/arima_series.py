@@ -46,7 +46,7 @@ class ArimaFit:
     def __init__(
         self, order: ArimaOrder, target: np.ndarray, regressors: np.ndarray, start: ArimaFit | None = None
     ) -> None:
-        self._order, self._target = order, target
+        self._order, self._target, self._regressors = order, target, regressors
         self.n_obs = len(target) - sum(order.difference_lags)
         columns = _differenced_columns(order, target, regressors)
         self._is_used = _is_estimable(columns[1:, : self.n_obs], regressors[:, : len(target)])
@@ -95,33 +95,56 @@ class ArimaFit:
         variances = own + (following.T @ axes) ** 2 @ (1 / curvatures) if is_defined else own * np.nan
         return self._with_unused(np.sqrt(variances), np.nan)
 
-    def _whitened_errors(self) -> tuple[np.ndarray, np.ndarray]:
-        errors = self._columns[:1] - self._best.slopes @ self._columns[1:]
-        (rows,) = ArmaLikelihood(errors).whiten(*self._order.polynomials(self._coefficients))
-        return rows[0], rows[1:]
+    def slope_errors(self) -> np.ndarray:
+        """Generalised least-squares standard errors of trend terms and slopes; NaN for those held at 0."""
+        variances = self.sigma2 * np.linalg.inv(self._best.regressor_products[0]).diagonal()
+        return self._with_unused(np.sqrt(np.abs(variances)), np.nan)
 
     def one_step_errors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each value minus its expectation given all earlier ones, plain and standardised.
+        """Each value minus its expectation given all earlier ones, plain and standardised."""
+        errors, deviations = self._filter().one_step_errors()
+        return errors, errors / deviations
+
+    def forecast(self) -> tuple[np.ndarray, np.ndarray]:
+        """The mean and standard deviation of each future value, given the whole series."""
+        return self._filter().forecast()
+
+    def _filter(self) -> ArimaFilter:
+        return ArimaFilter(self._order, self._target, self._regressors, self.estimates)
+
+
+class ArimaFilter:
+    """One series, laid out as for `ArimaFit`, under given `params`, laid out as its estimates. Nothing is searched."""
+
+    def __init__(self, order: ArimaOrder, target: np.ndarray, regressors: np.ndarray, params: np.ndarray) -> None:
+        columns = _differenced_columns(order, target, regressors)
+        slopes, coefficients, (self._sigma2,) = np.split(params, [len(columns) - 1, -1])
+        self._lags, self._polynomials = order.difference_lags, order.polynomials(coefficients[None])
+        self._n_obs = len(target) - sum(self._lags)
+        (rows,) = ArmaLikelihood(columns[:1] - slopes @ columns[1:]).whiten(*self._polynomials)
+        self._filtered, self._loadings = rows[0], rows[1:]
+
+    def one_step_errors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each value minus its expectation given all earlier ones, and that error's standard deviation.
 
         They are NaN for the first rows, which differencing uses up.
         """
-        filtered, loadings = self._whitened_errors()
-        errors, deviations = innovations(filtered[: self.n_obs], loadings[:, : self.n_obs])
-        unknown = np.full(len(self._target) - self.n_obs, np.nan)
-        return np.r_[unknown, errors], np.r_[unknown, errors / (deviations * np.sqrt(self.sigma2))]
+        errors, deviations = innovations(self._filtered[: self._n_obs], self._loadings[:, : self._n_obs])
+        unknown = np.full(sum(self._lags), np.nan)
+        return np.r_[unknown, errors], np.r_[unknown, deviations * np.sqrt(self._sigma2)]
 
     def forecast(self) -> tuple[np.ndarray, np.ndarray]:
         """The mean and standard deviation of each future value, given the whole series."""
-        n, horizon = self.n_obs, self._columns.shape[1] - self.n_obs
-        filtered, loadings = self._whitened_errors()
+        filtered, loadings = self._filtered, self._loadings
+        n, horizon = self._n_obs, len(filtered) - self._n_obs
         root = np.linalg.cholesky(np.identity(len(loadings)) + loadings[:, :n] @ loadings[:, :n].T)
         unknown_past = np.linalg.solve(root, loadings[:, n:])
         expected = np.linalg.solve(root, loadings[:, :n] @ filtered[:n]) @ unknown_past
 
         # The future was whitened as if it were zero. Undoing the filter turns the gap into the forecast.
-        ar, ma = (polynomial[0] for polynomial in self._order.polynomials(self._coefficients))
-        for lag in self._order.difference_lags:
+        ar, ma = (polynomial[0] for polynomial in self._polynomials)
+        for lag in self._lags:
             ar = np.r_[ar, np.zeros(lag)] - np.r_[np.zeros(lag), ar]
         undo = np.linalg.solve(*(delayed(np.r_[polynomial, np.zeros(horizon)][:horizon]) for polynomial in (ar, ma)))
         variances = (undo**2).sum(axis=0) + ((unknown_past @ undo) ** 2).sum(axis=0)
-        return (expected - filtered[n:]) @ undo, np.sqrt(self.sigma2 * variances)
+        return (expected - filtered[n:]) @ undo, np.sqrt(self._sigma2 * variances)

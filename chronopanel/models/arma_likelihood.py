@@ -22,6 +22,9 @@ _DOUBLINGS = 5
 _BLOCK = 2**_DOUBLINGS
 _MAX_SQUARINGS = 40
 
+# The products of the inputs grow with the square of their number. More inputs than this are filtered instead.
+_MAX_TABULATED = 32
+
 
 class Profile(NamedTuple):
     """Per pair of polynomials: the log-likelihood, and the slopes and noise variance that maximise it."""
@@ -67,7 +70,17 @@ class ArmaLikelihood:
         whole = self._length - self._length % _BLOCK
         self._blocks, self._tail = columns[:, :whole].reshape(-1, _BLOCK), columns[:, whole:]
         by_column = self._blocks.reshape(self._width, -1, _BLOCK)
-        self._input_products = (by_column[:, None].mT @ by_column).reshape(self._width**2, -1).T
+        if self._width <= _MAX_TABULATED:
+            self._input_products = (by_column[:, None].mT @ by_column).reshape(self._width**2, -1).T
+
+    def _stateless_products(self, from_input: np.ndarray) -> np.ndarray:
+        """The products of the columns' outputs if every block started without a state."""
+        count, width = len(from_input), self._width
+        if width > _MAX_TABULATED:
+            outputs = (self._blocks @ from_input).reshape(count, width, -1)
+            return outputs @ outputs.mT
+        weights = (from_input @ from_input.mT.copy()).reshape(count, -1)
+        return (weights @ self._input_products).reshape(count, width, width)
 
     def _filter(self, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, ...]:
         """The maps from a block's input and state to its output, every whole block's state, and the tail's output.
@@ -105,8 +118,7 @@ class ArmaLikelihood:
         plain = np.concatenate([states.reshape(count, rows, -1), tail], axis=2)
         weighted = np.concatenate([(states @ (from_state @ from_state.mT)).reshape(count, rows, -1), tail], axis=2)
         driven = (self._blocks @ (from_input @ from_state.mT)).reshape(count, width, -1)
-        input_weights = (from_input @ from_input.mT.copy()).reshape(count, -1)
-        inputs = (input_weights @ self._input_products).reshape(count, width, width)
+        inputs = self._stateless_products(from_input)
 
         with_loadings = weighted[:, width:] @ plain.mT
         precision = np.identity(rows - width) + with_loadings[:, :, width:]

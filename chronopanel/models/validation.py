@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.functions.values import undo_offset_log
+from chronopanel.operators.gaps import fill_gaps
 from chronopanel.operators.per_series import Series, map_series
 from chronopanel.operators.splits import CUTOFF, SPLIT, WalkForward, is_training
 from chronopanel.panel import Panel
@@ -82,6 +83,25 @@ def predict_folds(df: DataFrame, panel: Panel, target: str, model: Forecaster, s
     return with_actuals(predictions, schedule.test_rows(df, panel), folds, target)
 
 
+def predict_filled_folds(
+    df: DataFrame, panel: Panel, target: str, model: Forecaster, schedule: WalkForward
+) -> DataFrame:
+    """`predict_folds` for a model that needs unbroken series, with `n_train`, the periods that it was trained on.
+
+    Each fold closes its gaps from its own training values alone, and repeats the last of them up to its cutoff. All
+    periods of the horizon are forecast, so a gap among them does not shift the later ones.
+    """
+    folds = panel.by(CUTOFF)
+    training = schedule.tested_folds(df.select(*panel.index, target), panel).where(is_training())
+    reaching = training.withColumn("_test_end", panel.grain.shift(CUTOFF, schedule.horizon))
+    known = F.when(F.col(panel.time) <= F.col(CUTOFF), F.col(target)).alias(target)
+    rows = fill_gaps(reaching, folds, target, through="_test_end").select(*folds.index, known)
+    tested = with_actuals(model.predict(rows, folds, target), schedule.test_rows(df, panel), folds, target)
+    firsts = df.groupBy(*panel.keys).agg(F.min(panel.time).alias("_first"))
+    n_train = panel.grain.between("_first", CUTOFF) + 1
+    return tested.join(firsts, list(panel.keys)).withColumn("n_train", n_train).drop("_first")
+
+
 def undo_log(df: DataFrame) -> DataFrame:
     """Take actuals, predictions and bounds back from the log scale together, so that all share one scale."""
     return df.withColumns({name: undo_offset_log(name) for name in ("actual", *FORECAST_COLUMNS) if name in df.columns})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -28,11 +29,14 @@ def fixed_in_test(regressor: Column | str, level: float) -> Column:
     return F.when(is_training(), as_column(regressor)).otherwise(level)
 
 
-def under_scenarios(rows: DataFrame, regressors: Sequence[str], scenarios: Sequence[str]) -> DataFrame:
+def under_scenarios(
+    rows: DataFrame, regressors: Sequence[str], scenarios: Sequence[str], positives: Sequence[str] = ()
+) -> DataFrame:
     """Rows with a `split`, once unchanged as the `scenario` 'baseline' and once under each of `scenarios`.
 
     A scenario is a name and its changes to the test rows, a factor or a constant per regressor, as in
-    'dry:humidity*0.9,rain=0'.
+    'dry:humidity*0.9,rain=0'. It is refused if it would leave a regressor not finite, or one of `positives`, such as
+    those that a model takes the logarithm of, not above zero.
     """
     unchanged = {name: F.col(name) for name in regressors}
     variants = {BASELINE: unchanged}
@@ -41,6 +45,8 @@ def under_scenarios(rows: DataFrame, regressors: Sequence[str], scenarios: Seque
         parts = [re.fullmatch(r"(\w+)([*=])(.+)", change) for change in changes.split(",")]
         if name in variants or not all(part and part[1] in regressors for part in parts):
             raise ValueError(f"scenario {scenario!r} needs a new name and changes like x*0.9 or x=0 to {regressors}")
+        if not all((0 if part[1] in positives else -math.inf) < float(part[3]) < math.inf for part in parts):
+            raise ValueError(f"scenario {scenario!r} must keep all regressors finite, and {positives} above zero")
         apply = {"*": scaled_in_test, "=": fixed_in_test}
         variants[name] = unchanged | {part[1]: apply[part[2]](part[1], float(part[3])) for part in parts}
     return rows.select(*[name for name in rows.columns if name not in regressors], stacked("scenario", variants))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.operators.per_series import spread
-from chronopanel.panel import Panel
+from chronopanel.panel import DAY, Grain, Panel
 from chronopanel.session import parallelism
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
@@ -82,19 +82,21 @@ def slice_series(df: DataFrame, panel: Panel, start: int = 0, stop: int | None =
 
 @dataclass(frozen=True)
 class WalkForward:
-    """Expanding folds: cutoffs every `step` days from `start`, each tested on the next `horizon` days.
+    """Expanding folds: cutoffs every `step` periods from `start`, each tested on the next `horizon` periods.
 
-    Cutoffs lie strictly before the last day of a series, and before `end` if that is given.
+    Cutoffs are the last days of periods of `grain`, by which the series must be dated too. They lie strictly before the
+    last day of a series, and before `end` if that is given.
     """
 
     start: date
     step: int = 15
     horizon: int = 5
     end: date | None = None
+    grain: Grain = DAY
 
     def __post_init__(self) -> None:
         if self.step < 1 or self.horizon < 1:
-            raise ValueError("step and horizon must be at least one day")
+            raise ValueError("step and horizon must be at least one period")
 
     def folds(self, df: DataFrame, panel: Panel, *, test_by_rows: bool = False) -> DataFrame:
         """Each row once per fold that uses it, with `fold_no`, `cutoff_date` and `split`.
@@ -130,7 +132,7 @@ class WalkForward:
             "n_train": panel.position,
         }
         folds = self._per_fold(df.withColumns(neighbours), _numbers(F.col("_first"), self._count_before(time)))
-        test_end = F.date_add(CUTOFF, self.horizon)
+        test_end = self.grain.shift(CUTOFF, self.horizon)
         n_test = F.size(F.filter("_upcoming", lambda day: day <= test_end))
         return folds.select(*panel.keys, CUTOFF, "n_train", n_test.alias("n_test"), test_end.alias("test_end"))
 
@@ -139,22 +141,22 @@ class WalkForward:
         return F.transform(self._testing(time), self._cutoff)
 
     def _cutoff(self, fold_no: Column) -> Column:
-        return F.date_add(F.lit(self.start), fold_no * self.step)
+        return self.grain.shift(F.lit(self.start), fold_no * self.step)
 
     def _count_before(self, day: Column) -> Column:
         """How many cutoffs lie strictly before a day."""
-        elapsed = F.datediff(F.least(day, F.lit(self.end)), F.lit(self.start))
+        elapsed = self.grain.between(F.lit(self.start), F.least(day, F.lit(self.end)))
         return F.greatest(F.ceil(elapsed / self.step).cast("int"), F.lit(0))
 
     def _testing(self, time: str) -> Column:
-        return _numbers(self._count_before(F.date_sub(time, self.horizon)), self._count_before(F.col(time)))
+        return _numbers(self._count_before(self.grain.shift(time, -self.horizon)), self._count_before(F.col(time)))
 
     def _per_fold(self, df: DataFrame, fold_numbers: Column) -> DataFrame:
         return df.withColumn("fold_no", F.explode(fold_numbers)).withColumn(CUTOFF, self._cutoff(F.col("fold_no")))
 
     def _unpacked(self, copies: DataFrame, columns: list[str], panel: Panel) -> DataFrame:
         rows = copies.select(*panel.keys, "fold_no", CUTOFF, F.inline("_rows"))
-        in_fold = rows.where(F.datediff(panel.time, CUTOFF) <= self.horizon)
+        in_fold = rows.where(self.grain.between(CUTOFF, panel.time) <= self.horizon)
         return in_fold.select(*columns, "fold_no", CUTOFF, _label(F.col(panel.time) <= F.col(CUTOFF)).alias(SPLIT))
 
 

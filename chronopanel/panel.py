@@ -25,6 +25,10 @@ class Grain:
         """The last day of the period that lies `periods` after the one holding `date`."""
         return self.end_of(self.number_of(date) + periods)
 
+    def between(self, earlier: Column | str, later: Column | str) -> Column:
+        """How many periods the one holding `later` lies after the one holding `earlier`."""
+        return self.number_of(later) - self.number_of(earlier)
+
 
 DAY = Grain("day", F.unix_date, F.date_from_unix_date)
 
@@ -42,6 +46,14 @@ MONTH = Grain(
 )
 
 
+def grain_named(name: str) -> Grain:
+    """The grain 'day', 'week' or 'month'."""
+    grains = {grain.name: grain for grain in (DAY, WEEK, MONTH)}
+    if name not in grains:
+        raise ValueError(f"unknown grain {name!r}; choose from {', '.join(grains)}")
+    return grains[name]
+
+
 def mixed_grain(column: str, grains: Sequence[Grain]) -> Grain:
     """The grain that each row names in `column`, so that one plan can serve several grains."""
 

@@ -56,6 +56,10 @@ class Contender:
     def days(self, readings: DataFrame, data_dir: str) -> DataFrame:
         """A row per site and usable day, still on the original scale."""
         days = usable_days(readings, [TARGET, *self.regressors, *self.required], [*self.logged, *self.required])
+        return self.enriched(days, data_dir)
+
+    def enriched(self, days: DataFrame, data_dir: str) -> DataFrame:
+        """Days, past or future, with whatever else the model needs to know of them."""
         return self.enrich(days, data_dir) if self.enrich else days
 
     def on_original_scale(self, predictions: DataFrame) -> DataFrame:

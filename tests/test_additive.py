@@ -9,7 +9,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from chronopanel import Panel
-from chronopanel.jobs import backtests, forecasts
+from chronopanel.jobs import backtests, effects, forecasts
 from chronopanel.models.additive import Additive
 from chronopanel.plans import features_sql, modelling
 from chronopanel.sources.tables import DAILY_READINGS
@@ -58,6 +58,10 @@ def test_planted_effects_are_recovered(spark):
         changepoint_flag="bends", holidays="feasts", regressors=("wind",), events="closures", allow_drift=True
     )
     models = model.fit(series, Panel(("name",), "day"), "y")
+    terms = models.contributions(series).toPandas().pivot(index="day", columns="term", values="contribution")
+    assert_allclose(terms.sum(axis=1), models.explain(series).orderBy("day").toPandas().yhat)
+    assert_allclose(terms.closed, np.where(is_closed, -0.3 * trend, np.nan), atol=1.5)
+    assert_allclose(terms.wind, -0.1 * wind * trend, atol=1.5)
 
     (bend,), (feast,) = models.changepoints().collect(), models.holiday_effects().collect()
     assert (bend.changepoint_date, bend.is_given) == (rows.day[700], True)
@@ -152,3 +156,29 @@ def test_weather_and_interventions_improve_the_holdout_forecast(spark, data_dir)
     assert_allclose(both.yhat, both.trend * (1 + both.multiplicative_terms) + both.additive_terms)
     assert ((both.yhat_lower < both.yhat) & (both.yhat < both.yhat_upper)).all()
     assert (both.actual - both.yhat).abs().mean() < (both.actual - both.yhat_plain).abs().mean()
+
+
+def test_holiday_contributions(spark, awkward_dir):
+    results = grouped(effects.holiday_contributions(spark, awkward_dir, horizon=130), "site_id", "holiday_date")
+    ((site, rows),) = results.items()
+    days = site_days(awkward_dir)[site]
+    listed = days.explode("holiday_names").dropna(subset="holiday_names")
+    past = rows[~rows.is_future]
+    assert set(zip(past.holiday_date, past.holiday_name)) == set(zip(listed.obs_date, listed.holiday_names))
+    assert (rows.is_future == (rows.holiday_date > days.obs_date.max())).all()
+
+    slow = slow_components(days, days.set_index("obs_date").loc[past.holiday_date], 20, 0.05)
+    assert_allclose([past.holidays, past.yhat], [slow[-1], slow.sum(axis=0)], atol=0.01 * days.x.std())
+    # Two of the three holidays always fall on one date.
+    assert_allclose(rows.effect, rows.holidays / np.where(rows.holiday_name == "Labour", 1, 2), rtol=1e-6)
+
+
+def test_terms_add_up_to_the_components_and_the_trend_grows_uncertain(spark, awkward_dir):
+    terms = effects.term_contributions(spark, awkward_dir).toPandas()
+    totals = forecasts.forecast_components(spark, awkward_dir).orderBy("site_id", "obs_date").toPandas()
+    by_kind = terms[~terms.is_future].pivot_table("contribution", ["site_id", "obs_date"], "kind", "sum", fill_value=0)
+    expected = [totals.holidays, totals.yearly + totals.weekly, totals.trend]
+    assert_allclose(by_kind[["holiday", "season", "trend"]].T, expected, atol=1e-6)
+    trend = terms[terms.kind == "trend"].sort_values("obs_date").eval("width = upper - lower")
+    assert (trend.width[~trend.is_future] == 0).all() and trend.groupby("site_id").width.is_monotonic_increasing.all()
+    assert set(trend.groupby("site_id").is_future.sum()) == {15}

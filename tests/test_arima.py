@@ -89,9 +89,9 @@ def test_the_linear_time_filter_agrees_with_dense_algebra():
 
 def test_a_search_that_runs_out_of_iterations_says_so(monkeypatch):
     arguments = Arima(ArimaOrder(1, 0, 1)), np.random.default_rng(0).normal(size=99).cumsum(), np.empty((0, 99))
-    assert arima._try_fit(*arguments)[0] == "ok"
+    assert arima.try_fit(*arguments)[0] == "ok"
     monkeypatch.setattr(newton, "_MAX_ITERATIONS", 1)
-    assert arima._try_fit(*arguments)[0] == "not_converged"
+    assert arima.try_fit(*arguments)[0] == "not_converged"
 
 
 def test_planted_parameters_are_recovered():
