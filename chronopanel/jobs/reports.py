@@ -21,7 +21,7 @@ from chronopanel.operators.profile import count_nulls
 from chronopanel.operators.reshape import as_series, stacked
 from chronopanel.operators.rollup import finish_rollup, means, merge_partials, partial_rollup, rollup
 from chronopanel.operators.transform import difference, rolling_mean, rolling_std
-from chronopanel.panel import DAY, MONTH, WEEK, Panel, mixed_grain
+from chronopanel.panel import DAY, MONTH, WEEK, Panel, grain_named, mixed_grain
 from chronopanel.plans.profiling import monthly_bands, yearly_profiles
 from chronopanel.plans.series import (
     CHARTED_MEASURES,
@@ -35,11 +35,15 @@ from chronopanel.plans.series import (
     valued_days,
     weekly_series,
 )
+from chronopanel.sources.panel_table import has_panel, open_panel, store_panel
 from chronopanel.sources.storage import materialize, output_folder, write_tables
 from chronopanel.sources.tables import DAILY_READINGS, HOURLY_MEASURES, HOURLY_READINGS
 
 PERIODS_PER_YEAR = {DAY: 365, WEEK: 52, MONTH: 12}
 
+# Where the series that are made of each table of readings are kept.
+DAILY_PANELS, HOURLY_PANELS = "panels/daily_readings", "panels/hourly_readings"
+
 
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: int = 120
@@ -65,17 +69,20 @@ def exploration_report(
     return write_tables(f"{output_folder(spark, output_dir)}/exploration", tables)["description"]
 
 
-def _measure_series(readings: DataFrame, measure: str, grain: str) -> tuple[DataFrame, Panel]:
-    """Each site's unbroken series of mean readings per day, week or month, dated by the period's last day."""
-    measures = [name for name in HOURLY_MEASURES if name in readings.columns]
-    grains = {calendar.name: calendar for calendar in PERIODS_PER_YEAR}
+def _site_panel(grain: str) -> Panel:
+    return replace(SITE_DAYS, grain=grain_named(grain))
+
+
+def _measure_series(readings: DataFrame, measure: str, grain: str, folder: str) -> tuple[DataFrame, Panel]:
+    """Each site's unbroken series of mean readings per day, week or month, dated by the period's last day.
+
+    It is stored as a panel table in `folder/<measure>/<grain>`, so no table that is made of it needs a shuffle.
+    """
+    measures, panel = [name for name in HOURLY_MEASURES if name in readings.columns], _site_panel(grain)
     if measure not in measures:
         raise ValueError(f"unknown measure {measure!r}; choose from {', '.join(measures)}")
-    if grain not in grains:
-        raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(grains)}")
-    panel = replace(SITE_DAYS, grain=grains[grain])
     periods = valued_days(readings.withColumn("obs_date", panel.grain.period_end("obs_date")), measure)
-    return materialize(fill_gaps(periods, panel, measure)), panel
+    return store_panel(fill_gaps(periods, panel, measure), panel, f"{folder}/{measure}/{grain}"), panel
 
 
 def _analysis_tables(
@@ -117,6 +124,15 @@ def _findings(report: dict[str, DataFrame], others: DataFrame, *columns: str) ->
     return joined.select(*report["status"].columns, *if_ok)
 
 
+def _both_reports(series: DataFrame, panel: Panel, measure: str, max_lag: int, window: int, folder: str) -> DataFrame:
+    year = PERIODS_PER_YEAR[panel.grain]
+    tables = _analysis_tables(series, panel, measure, 2 * year, max_lag, window)
+    report = write_tables(folder, tables | _seasonality_tables(series, panel, measure, year))
+    in_order = F.sort_array(F.collect_list(F.struct("obs_date", "add_seasonal")))["add_seasonal"]
+    patterns = report["decompositions"].groupBy("site_id").agg(F.slice(in_order, 1, year).alias("seasonal"))
+    return _findings(report, patterns, "acf", "adf_lag", "adf_statistic", "seasonal")
+
+
 def series_analysis_report(
     spark: SparkSession,
     data_dir: str,
@@ -133,9 +149,10 @@ def series_analysis_report(
     `window` periods. `n_filled` warns of how many periods were interpolated. A series needs twice as many periods as
     lags to be tested.
     """
-    series, panel = _measure_series(DAILY_READINGS.read_checked(spark, data_dir), measure, grain)
+    folder, readings = output_folder(spark, output_dir), DAILY_READINGS.read_checked(spark, data_dir)
+    series, panel = _measure_series(readings, measure, grain, f"{folder}/{DAILY_PANELS}")
     tables = _analysis_tables(series, panel, measure, 2 * (max_lag + 1), max_lag, window)
-    report = write_tables(f"{output_folder(spark, output_dir)}/analysis/{measure}/{grain}", tables)
+    report = write_tables(f"{folder}/analysis/{measure}/{grain}", tables)
     newest = [F.max_by(f"moving_{name}", "obs_date").alias(f"last_{name}") for name in ("mean", "std")]
     last = report["moving_statistics"].groupBy("site_id").agg(*newest)
     return _findings(report, last, "acf", "pacf", "adf_lag", "adf_statistic", "last_mean", "last_std")
@@ -157,10 +174,11 @@ def seasonality_report(
     long autocorrelations, and a list of the series that are 'too_short' for any decomposition or 'not_positive' and so
     lack the multiplicative one.
     """
-    series, panel = _measure_series(DAILY_READINGS.read_checked(spark, data_dir), measure, grain)
+    folder, readings = output_folder(spark, output_dir), DAILY_READINGS.read_checked(spark, data_dir)
+    series, panel = _measure_series(readings, measure, grain, f"{folder}/{DAILY_PANELS}")
     tables = _seasonality_tables(series, panel, measure, period or PERIODS_PER_YEAR[panel.grain])
     tables["autocorrelations"] = correlogram(series, panel, measure, max_lag)
-    return write_tables(f"{output_folder(spark, output_dir)}/seasonality/{measure}/{grain}", tables)["decompositions"]
+    return write_tables(f"{folder}/seasonality/{measure}/{grain}", tables)["decompositions"]
 
 
 def weekly_series_report(
@@ -178,14 +196,42 @@ def weekly_series_report(
     A series needs two years. `seasonal` lists its additive yearly pattern, from the phase of its first period on.
     `series_report/<measure>/<grain>` gets the tables of both reports.
     """
-    series, panel = _measure_series(dated(HOURLY_READINGS.read_checked(spark, data_dir)), measure, grain)
-    year = PERIODS_PER_YEAR[panel.grain]
-    tables = _analysis_tables(series, panel, measure, 2 * year, max_lag, window)
-    tables |= _seasonality_tables(series, panel, measure, year)
-    report = write_tables(f"{output_folder(spark, output_dir)}/series_report/{measure}/{grain}", tables)
-    in_order = F.sort_array(F.collect_list(F.struct("obs_date", "add_seasonal")))["add_seasonal"]
-    patterns = report["decompositions"].groupBy("site_id").agg(F.slice(in_order, 1, year).alias("seasonal"))
-    return _findings(report, patterns, "acf", "adf_lag", "adf_statistic", "seasonal")
+    folder, readings = output_folder(spark, output_dir), dated(HOURLY_READINGS.read_checked(spark, data_dir))
+    series, panel = _measure_series(readings, measure, grain, f"{folder}/{HOURLY_PANELS}")
+    return _both_reports(series, panel, measure, max_lag, window, f"{folder}/series_report/{measure}/{grain}")
+
+
+def series_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, measure: str = TARGET, grain: str = "day"
+) -> DataFrame:
+    """Store each site's unbroken series of `measure` by day, week or month in buckets by site, for `panel_reports`.
+
+    The table replaces `panels/daily_readings/<measure>/<grain>`. `is_filled` marks the interpolated periods.
+    """
+    folder = f"{output_folder(spark, output_dir)}/{DAILY_PANELS}"
+    return _measure_series(DAILY_READINGS.read_checked(spark, data_dir), measure, grain, folder)[0]
+
+
+def panel_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    measure: str = TARGET,
+    grain: str = "day",
+    max_lag: int = 110,
+    window: int = 4,
+) -> DataFrame:
+    """The analysis and the seasonality report of the stored `series_panel`, whose series are not shuffled again.
+
+    The readings are read only if there is no such panel yet; run `series_panel` to bring it up to date. The result is
+    laid out as that of `weekly_series_report`, and `panel_reports/<measure>/<grain>` gets the tables of both reports.
+    """
+    folder, panel = output_folder(spark, output_dir), _site_panel(grain)
+    path, reports = (f"{folder}/{name}/{measure}/{grain}" for name in (DAILY_PANELS, "panel_reports"))
+    if not has_panel(spark, path):
+        series_panel(spark, data_dir, folder, measure=measure, grain=grain)
+    return _both_reports(open_panel(spark, path), panel, measure, max_lag, window, reports)
 
 
 def stationarity_review(

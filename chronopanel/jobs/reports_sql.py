@@ -18,3 +18,9 @@ SELECT site_id, obs_date, a.observed, a.trend, a.seasonal AS add_seasonal, a.res
 FROM ({decomposition("series", "site_id", 365, "-")}) a
 LEFT JOIN ({decomposition("positive", "site_id", 365, "/")}) m USING (site_id, obs_date)
 """
+
+SERIES_PANEL = f"""
+WITH {DAILY_SERIES}
+SELECT site_id, obs_date, series.x AS pm_centre, valued.x IS NULL AS is_filled
+FROM series LEFT JOIN valued USING (site_id, obs_date)
+"""

@@ -18,23 +18,27 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`, or else `checkpoints` in the warehouse, which is shared too.
-
-    A local session without the setting uses the folder in the variable `CHRONOPANEL_SCRATCH_DIR`, if that is set.
-    """
+    """The folder named by `spark.checkpoint.dir`, or else the `fallback_folder`."""
     context = spark.sparkContext
-    is_local = context.master.partition("[")[0] == "local"
-    folder = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or context.getCheckpointDir()
-        or (is_local and os.environ.get("CHRONOPANEL_SCRATCH_DIR"))
-        or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
-    )
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = named or fallback_folder(context.master, qualified(spark, spark.conf.get("spark.sql.warehouse.dir")))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def fallback_folder(master: str, warehouse: str) -> str:
+    """`checkpoints` in the warehouse, which on a cluster must not be a folder of one machine.
+
+    A local session uses the folder in the variable `CHRONOPANEL_SCRATCH_DIR` instead, if that is set.
+    """
+    if master.partition("[")[0] == "local":
+        return os.environ.get("CHRONOPANEL_SCRATCH_DIR") or f"{warehouse}/checkpoints"
+    if warehouse.startswith("file:"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"{warehouse}/checkpoints"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: `output_dir`, or a new folder on shared storage if the caller names none."""
     return output_dir or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
@@ -105,6 +109,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme, and from the root of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -131,13 +141,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def file_version(spark: SparkSession, path: str) -> str:
-    """A file's size and time of change."""
-    file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    return f"{status.getLen()}@{status.getModificationTime()}"
-
-
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which appears whole or not at all."""
     file_system, draft = _locate(spark, f"{path}.draft")
