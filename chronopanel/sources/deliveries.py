@@ -1,36 +1,68 @@
-"""Remembering which files of a growing table a job has taken in, so that a rerun misses and doubles none."""
+"""Remembering which files of a growing table a job has taken in, so that a rerun misses and doubles none.
+
+Files are listed, logged and compared as tables. Only a row per delivery comes back from the cluster.
+"""
 
 from __future__ import annotations
 
-import json
-from urllib.parse import unquote
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chronopanel.sources.storage import file_version, list_names, read_note, write_note
+from chronopanel.session import parallelism
+from chronopanel.sources.storage import is_file
 from chronopanel.sources.tables import Table
 
+_LOG = "path string, changed_at bigint, version bigint, delivery int"
+
 
 class InputChanged(ValueError):
     """A file that a job has taken in was changed or removed, which the job cannot undo."""
 
 
+def _changed_at() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
+
+
+def _version() -> Column:
+    """A hash of the path, size and time of change of the file that a row comes from."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", _changed_at())
+
+
+def _logged(spark: SparkSession, log: str, n_deliveries: int) -> DataFrame:
+    folders = [f"{log}/delivery={number}" for number in range(n_deliveries)]
+    return spark.read.schema(_LOG).option("basePath", log).parquet(*folders)
+
+
 def deliveries(spark: SparkSession, table: Table, data_dir: str, log: str) -> list[DataFrame]:
     """The rows of `table`, grouped by the run that first saw their files.
 
-    The folder `log` holds the list of files of each delivery. New files are recorded there before they are returned,
-    so a run that is resumed finds the same deliveries in the same order.
+    The folder `log` holds the files of each delivery. New files are recorded there before they are returned, so a run
+    that is resumed finds the same deliveries in the same order. A delivery's scan skips all files that are older or
+    newer than its own.
     """
-    whole = table.read_checked(spark, data_dir)
-    present = {path: file_version(spark, path) for path in map(unquote, whole.inputFiles())}
-    n_recorded = sum(name.endswith(".json") for name in list_names(spark, log))
-    recorded = [json.loads(read_note(spark, f"{log}/{number}.json")) for number in range(n_recorded)]
-    known = {path: version for files in recorded for path, version in files.items()}
-    if changed := [path for path, version in known.items() if present.get(path) != version]:
-        raise InputChanged(f"{changed[0]} was changed or removed after it was loaded; start again in a new folder")
-    if new := {path: version for path, version in present.items() if path not in known}:
-        write_note(spark, f"{log}/{n_recorded}.json", json.dumps(new))
-        recorded.append(new)
-    if len(recorded) < 2:
-        return [whole]
-    return [spark.read.schema(table.ddl).parquet(*files) for files in recorded]
+    # Without its content, this source reads only the folder's listing.
+    files = spark.read.format("binaryFile").load(table.path(data_dir), recursiveFileLookup=True)
+    new = files.select("path", _changed_at().alias("changed_at"), _version().alias("version"))
+    new, whole = new.coalesce(parallelism(spark)), table.read_checked(spark, data_dir)
+
+    n_deliveries = next(number for number in count() if not is_file(spark, f"{log}/delivery={number}/_SUCCESS"))
+    if n_deliveries:
+        known = _logged(spark, log, n_deliveries)
+        if lost := known.join(new, "version", "left_anti").first():
+            raise InputChanged(f"{lost.path} was changed or removed after it was loaded; start again in a new folder")
+        new = new.join(known, "version", "left_anti")
+    if not n_deliveries or not new.isEmpty():
+        new.write.mode("overwrite").parquet(f"{log}/delivery={n_deliveries}")
+        n_deliveries += 1
+
+    known = _logged(spark, log, n_deliveries)
+    spans = dict(known.groupBy("delivery").agg(F.array(F.min("changed_at"), F.max("changed_at"))).collect())
+
+    def rows_of(number: int) -> DataFrame:
+        own = known.where(F.col("delivery") == number).select(F.col("version").alias("_version"))
+        in_span = whole.where(_changed_at().between(*spans.get(number, (1, 0))))
+        return in_span.withColumn("_version", _version()).join(own, "_version", "left_semi").drop("_version")
+
+    return [rows_of(number) for number in range(n_deliveries)]

@@ -11,10 +11,11 @@ from chronopanel.functions.aggregates import band
 from chronopanel.functions.values import first_finite, first_finite_name, is_finite
 from chronopanel.operators.rollup import ROW_COUNT, Recipe, finish_rollup, means, merge_partials, partial_rollup
 from chronopanel.operators.scoring import latest
+from chronopanel.panel import grain_named
 from chronopanel.plans.series import DATE_PARTS, SITE_DAYS, TARGET, dated, time_status, timed, without_faults
 from chronopanel.sources.storage import output_folder
 from chronopanel.sources.tables import HOURLY_READINGS, SENSORS
-from chronopanel.streaming.runner import FILES_PER_BATCH, Sink, upsert_stream
+from chronopanel.streaming.runner import FILES_PER_BATCH, RawSink, Sink, upsert_stream
 
 DAILY_RECIPE: Recipe = {
     "season": "min",
@@ -42,20 +43,22 @@ def stream_clean_readings(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    stored_by: str = "month",
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Append each reading once, with the `level` of its first working `sensor`, to `clean_readings/table`.
 
     A reading with an impossible time goes to `clean_readings/quarantine` with the reason. Remembering every id ever
-    seen would take unbounded state. Copies are equal in all columns, so they fall away when batches are merged.
+    seen would take unbounded state. Instead the table has a folder per 'day', 'week' or 'month', as `stored_by` says
+    once and for all, and a batch is held against the ids of the periods that it touches.
     """
     arriving = HOURLY_READINGS.read_stream(spark, data_dir, files_per_batch)
     return upsert_stream(
         arriving.select("reading_id", "site_id", *DATE_PARTS, "obs_hour", *SENSORS),
         f"{output_folder(spark, output_dir)}/clean_readings",
         every_seconds,
-        Sink("table", _cleaned, _without_copies),
+        RawSink("table", _cleaned, "reading_id", "obs_time", grain_named(stored_by)),
         Sink("quarantine", _rejected, _without_copies),
     )
 

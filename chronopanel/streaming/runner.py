@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from chronopanel.panel import Grain
+from chronopanel.sources.append_once import AppendOnceTable
 from chronopanel.sources.upsert import UpsertTable
 
 FILES_PER_BATCH = 1000
@@ -19,15 +21,32 @@ class Sink(NamedTuple):
     reduce: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
+    def table(self, folder: str, like: DataFrame) -> UpsertTable:
+        """Its table in `folder`, for rows `like` these."""
+        return UpsertTable(like.sparkSession, f"{folder}/{self.name}", like.schema, self.combine)
 
-def upsert_stream(stream: DataFrame, folder: str, every_seconds: int | None, *sinks: Sink) -> DataFrame:
+
+class RawSink(NamedTuple):
+    """A table that grows with the stream itself, and gains those rows of `reduce` whose `key` it does not hold yet."""
+
+    name: str
+    reduce: Callable[[DataFrame], DataFrame]
+    key: str
+    time: str
+    grain: Grain
+
+    def table(self, folder: str, like: DataFrame) -> AppendOnceTable:
+        """Its table in `folder`, for rows `like` these."""
+        return AppendOnceTable(like.sparkSession, f"{folder}/{self.name}", like.schema, self.key, self.time, self.grain)
+
+
+def upsert_stream(stream: DataFrame, folder: str, every_seconds: int | None, *sinks: Sink | RawSink) -> DataFrame:
     """Feed the tables of `sinks` in `folder` until the stream has caught up, or for good; return the first.
 
     All state is in the tables. A batch's number is its load id, so a batch that is replayed after a stop counts once.
     """
-    spark = stream.sparkSession
-    empty = spark.createDataFrame([], stream.schema).limit(0)
-    tables = [UpsertTable(spark, f"{folder}/{name}", reduce(empty).schema, combine) for name, reduce, combine in sinks]
+    empty = stream.sparkSession.createDataFrame([], stream.schema).limit(0)
+    tables = [sink.table(folder, sink.reduce(empty)) for sink in sinks]
 
     def upsert(batch: DataFrame, number: int) -> None:
         for table, sink in zip(tables, sinks):
