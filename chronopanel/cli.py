@@ -11,7 +11,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from chronopanel.jobs import backtests, exports, forecasts, ingest, reports, sequence_model, stores
+from chronopanel.jobs import (
+    backtests,
+    effects,
+    exports,
+    forecasts,
+    ingest,
+    outlooks,
+    raw_readings,
+    reports,
+    sequence_model,
+    stores,
+    table_profiles,
+)
 from chronopanel.plans import diagnostics, evaluation, features, modelling, preparation, profiling, readings
 from chronopanel.session import build_session
 from chronopanel.sources.storage import write_table
@@ -19,7 +31,8 @@ from chronopanel.streaming import forecasts as forecast_streams
 from chronopanel.streaming import readings as reading_streams
 
 _QUERIES = (readings, preparation, features, profiling, diagnostics, evaluation, modelling)
-_JOBS = (ingest, exports, stores, reports, forecasts, backtests, sequence_model)
+_JOBS = (ingest, exports, stores, table_profiles, reports, raw_readings)
+_MODEL_JOBS = (forecasts, outlooks, effects, backtests, sequence_model)
 _STREAMS = (reading_streams, forecast_streams)
 
 Commands = Mapping[str, Callable[..., DataFrame]]
@@ -38,7 +51,7 @@ def commands_of(*modules: types.ModuleType) -> Commands:
     }
 
 
-COMMANDS = commands_of(*_QUERIES, *_JOBS, *_STREAMS)
+COMMANDS = commands_of(*_QUERIES, *_JOBS, *_MODEL_JOBS, *_STREAMS)
 
 
 def _option_settings(annotation: type) -> dict:

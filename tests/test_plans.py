@@ -47,7 +47,7 @@ def test_scans_read_only_what_a_query_needs(spark, tiny_dir, capsys):
 
 @pytest.mark.parametrize("name", ON_TABLES)
 def test_empty_tables_fail_nothing(spark, empty_dir, name):
-    fixed_rows = {"column_profile": 11, "correlation_matrix": 45, "weather_importance": 5}
+    fixed_rows = {"column_profile": 11, "correlation_matrix": 45, "weather_importance": 5, "typed_table_profile": 13}
     assert len(COMMANDS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
 
 
