@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import gzip
-import io
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from chronopanel.llm.warc_framing import FOLD, LOOK_AHEAD, ByteRange, Frame, frames, is_compressed
+from chronopanel.session import parallelism
+
+RANGE_BYTES = 128 << 20
+
 _BATCH_BYTES = 4 << 20
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
-_FOLD = re.compile(rb"\r?\n[ \t]+")
 
 # The header fields of a record that become columns.
 _FIELDS = {
@@ -30,59 +32,56 @@ _FIELDS = {
 _FRAMES = pa.schema({**dict.fromkeys([*_FIELDS, "error", "http_head"], pa.string()), "payload": pa.binary()})
 
 
-def _frame(fields: dict[str, str], block: bytes | None = None, error: str | None = None) -> tuple:
+def _row(frame: Frame) -> tuple:
     """A row of `_FRAMES`."""
-    http_head = None
+    (fields, block, error), http_head = frame, None
     if block and block.startswith(b"HTTP/"):
         gap = _BLANK_LINE.search(block)
-        http_head, block = _FOLD.sub(b" ", block[: gap.start()]).decode("latin-1"), block[gap.end() :]
+        http_head, block = FOLD.sub(b" ", block[: gap.start()]).decode("latin-1"), block[gap.end() :]
     return *(fields.get(name) or None for name in _FIELDS.values()), error, http_head, block
 
 
-def _read_fields(stream: io.BufferedIOBase) -> dict[str, str]:
-    """The header fields up to the next blank line, by their names in lower case."""
-    fields, name = {}, None
-    while (line := stream.readline().decode(errors="replace")).strip():
-        if name and line[0] in " \t":
-            line = f"{name}:{fields[name]} {line.strip()}"
-        name, _, value = line.partition(":")
-        name = name.lower()
-        fields[name] = value.strip()
-    return fields
-
-
-def _frames(archive: bytes) -> Iterator[tuple]:
-    """Each record of a file. Records are framed by their declared lengths, so a payload may hold any bytes."""
-    stream = gzip.GzipFile(fileobj=io.BytesIO(archive)) if archive.startswith(b"\x1f\x8b") else io.BytesIO(archive)
-    is_lost = False
-    try:
-        for line in stream:
-            if line.startswith(b"WARC/"):
-                fields = _read_fields(stream)
-                length = re.fullmatch("[0-9]{1,10}", fields.get("content-length", ""))
-                block = stream.read(int(length[0])) if length else b""
-                if is_lost := not length or len(block) < int(length[0]):
-                    yield _frame(fields, error="cut short" if length else "no Content-Length")
-                else:
-                    yield _frame(fields, block)
-            elif line.strip() and not is_lost:
-                is_lost = True
-                yield _frame({}, error="bytes outside any record")
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield _frame({}, error="broken compression")
-
-
-def _frame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    frames, size = [], 0
-    for archive in (archive for batch in batches for archive in batch["content"]):
-        for frame in _frames(archive.as_py() or b""):
-            frames.append(frame)
-            size += sum(map(len, filter(None, frame)))
-            if size >= _BATCH_BYTES:
-                yield pa.record_batch(list(zip(*frames)), schema=_FRAMES)
-                frames, size = [], 0
-    if frames:
-        yield pa.record_batch(list(zip(*frames)), schema=_FRAMES)
+def _frames_of_content(content: bytes | None) -> Iterator[Frame]:
+    content = content or b""
+    return frames(ByteRange(content, len(content)), is_compressed(content))
+
+
+def _frames_of_range(uri: str, start: int, size: int) -> Iterator[Frame]:
+    file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    with file_system.open_input_file(path) as file:
+
+        def read(offset: int, length: int) -> bytes:
+            length = min(length, file.size() - start - offset)
+            return file.read_at(length, start + offset) if length > 0 else b""
+
+        source = ByteRange(read(0, size + LOOK_AHEAD), size, start == 0, read)
+        yield from frames(source, is_compressed(read(-start, LOOK_AHEAD)))
+
+
+def _records(sources: DataFrame, frames_of: Callable[..., Iterator[Frame]]) -> DataFrame:
+    """The table of the records that `frames_of` finds, given the columns of each row of `sources`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for source in (cells for batch in batches for cells in zip(*batch.columns)):
+            for frame in frames_of(*(cell.as_py() for cell in source)):
+                rows.append(_row(frame))
+                size += sum(map(len, filter(None, rows[-1])))
+                if size >= _BATCH_BYTES:
+                    yield pa.record_batch(list(zip(*rows)), schema=_FRAMES)
+                    rows, size = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=_FRAMES)
+
+    return sources.mapInArrow(run, from_arrow_schema(_FRAMES)).withColumns(
+        {
+            "record_type": F.lower("record_type"),
+            "target_uri": F.btrim("target_uri", F.lit("<>")),
+            "captured_at": F.col("captured_at").try_cast("timestamp"),
+            "is_truncated": F.isnotnull("is_truncated"),
+            "http_status": F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int"),
+        }
+    )
 
 
 def header_value(head: Column, name: str) -> Column:
@@ -104,21 +103,22 @@ def parse_archives(archives: DataFrame) -> DataFrame:
     """A row for each record in the binary column `content`, whose values are WARC files, plain or in gzip members.
 
     The columns are `record_id`, `record_type`, `target_uri`, `captured_at`, `profile`, `payload_digest`,
-    `is_truncated`, `error`, `http_head`, `payload` and `http_status`; what a record lacks is null. A damaged record or
-    stretch becomes a row with an `error`, and reading goes on at the next record. A null or empty file has no rows.
+    `is_truncated`, `error`, `http_head`, `payload` and `http_status`; what a record lacks is null. A damaged stretch
+    becomes one row with an `error` and no payload, and reading goes on at the next whole record. A gzip member must
+    hold whole records, and is unpacked in memory. A null or empty file has no rows.
     """
-    frames = archives.select(F.col("content").cast("binary")).mapInArrow(_frame_batches, from_arrow_schema(_FRAMES))
-    return frames.withColumns(
-        {
-            "record_type": F.lower("record_type"),
-            "target_uri": F.btrim("target_uri", F.lit("<>")),
-            "captured_at": F.col("captured_at").try_cast("timestamp"),
-            "is_truncated": F.isnotnull("is_truncated"),
-            "http_status": F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int"),
-        }
-    )
+    return _records(archives.select(F.col("content").cast("binary")), _frames_of_content)
+
 
+def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """`parse_archives` of the files at `path`, which may be of any size.
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """`parse_archives` of the files at `path`. A task holds one file as stored, and unpacks a record at a time."""
-    return parse_archives(spark.read.format("binaryFile").load(path))
+    Spark reads files of up to `range_bytes`. Larger ones are read in ranges of that size by as many tasks, and must be
+    on a file system that Arrow can open. Where a range begins inside a payload that is itself an archive, stored
+    unchanged, that archive's later records are taken for the file's own.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
+    ranges = files.where(F.col("length") > range_bytes).select("_metadata.file_path", starts, F.lit(range_bytes))
+    in_ranges = _records(ranges.repartition(parallelism(spark, 4), *ranges.columns[:2]), _frames_of_range)
+    return parse_archives(files.where(F.col("length") <= range_bytes)).union(in_ranges)

@@ -1,11 +1,14 @@
 """Reading archives and resolving revisits. All records, the damaged ones too, are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from chronopanel.llm.queries import archive_revisits
 from chronopanel.llm.revisits import resolve_revisits, with_canonical_url
 from chronopanel.llm.warc import parse_archives, read_archives
 from chronopanel.session import small_table
@@ -51,6 +54,56 @@ def test_damage_is_reported_and_reading_goes_on(spark):
     assert errors == ["", "", "broken compression", "bytes outside any record", "cut short", "no Content-Length"]
 
 
+def flipped(data, place):
+    return data[:place] + bytes([data[place] ^ 0xFF]) + data[place + 1 :]
+
+
+def with_length(data, change):
+    declared = int(data.partition(b"Content-Length: ")[2].partition(b"\r")[0])
+    return data.replace(b"Length: %d" % declared, b"Length: %d" % (declared + change), 1)
+
+
+def with_digest(data):
+    digest = base64.b32encode(hashlib.sha1(data.partition(b"\r\n\r\n")[2][:-4]).digest())
+    return data.replace(b"\r\n", b"\r\nWARC-Block-Digest: sha1:" + digest + b"\r\n", 1)
+
+
+# How records are stored, and what then happens to one of them.
+DAMAGES = {
+    "checksum": (gzip.compress, lambda member: flipped(member, len(member) - 6)),
+    "deflated": (gzip.compress, lambda member: flipped(member, 40)),
+    "stored": (lambda data: gzip.compress(data, 0), lambda member: flipped(member, len(member) - 20)),
+    "magic": (gzip.compress, lambda member: flipped(member, 0)),
+    "halved": (gzip.compress, lambda member: member[: len(member) // 2]),
+    "version": (bytes, lambda data: flipped(data, 1)),
+    "short": (bytes, lambda data: with_length(data, -9)),
+    "long": (bytes, lambda data: with_length(data, 1000)),
+    "blank": (bytes, lambda data: with_length(data, 4 + data.index(b"\r\n\r\n"))),
+    "endless": (bytes, lambda data: with_length(data, 10**9)),
+    "digest": (with_digest, lambda data: flipped(data, len(data) - 20)),
+}
+
+
+@pytest.mark.parametrize("range_bytes", [10**6, 777])
+def test_one_damaged_record_costs_no_other_however_files_are_split(spark, tmp_path, range_bytes):
+    bodies = [random.Random(number).randbytes(2000 if number == 50 else 200) for number in range(100)]
+    for name, (store, damage) in DAMAGES.items():
+        stored = [store(response(f"{name} {at}", "http://a.test/", 0, body=body)) for at, body in enumerate(bodies)]
+        (tmp_path / f"with {name}.warc").write_bytes(b"".join([*stored[:2], damage(stored[2]), *stored[3:]]))
+    rows = read_archives(spark, str(tmp_path), range_bytes).collect()
+    whole = sorted((row.record_id, row.payload) for row in rows if not row.error)
+    assert whole == sorted((f"{name} {at}", body) for name in DAMAGES for at, body in enumerate(bodies) if at != 2)
+    assert [row.payload for row in rows if row.error] == [None] * len(DAMAGES)
+
+
+def test_a_revisit_in_another_file_passes_over_a_corrupt_response(spark, tmp_path):
+    old, new = (gzip.compress(response(name, "http://a.test/", at)) for at, name in enumerate(["old", "new"]))
+    (tmp_path / "first.warc.gz").write_bytes(old + flipped(new, len(new) - 6))
+    (tmp_path / "second.warc").write_bytes(revisit("again", "http://a.test/", 5))
+    found = archive_revisits(spark, str(tmp_path), range_bytes=100).select("record_id", "outcome", "payload")
+    assert found.collect() == [("again", "resolved", b"old")]
+
+
 def test_canonical_urls(spark):
     spellings = {
         "HTTP://User@Example.TEST:80?b=2&utm_source=x&a=1#top": "http://example.test/?a=1&b=2",
