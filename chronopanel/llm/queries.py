@@ -19,9 +19,11 @@ from chronopanel.llm.mixing import Mixture, cyclic_weights, document_sizes
 from chronopanel.llm.periodic_runs import RunFinder, run_report
 from chronopanel.llm.phrase_counts import PhraseCounter
 from chronopanel.llm.quality import CoTraining
-from chronopanel.llm.secret_scan import PATTERNS, RANDOM, scan_secrets
+from chronopanel.llm.revisits import resolve_revisits
+from chronopanel.llm.secret_scan import MIN_LENGTH, PATTERNS, RANDOM, scan_secrets
 from chronopanel.llm.token_counts import characters_within, index_prefixes, tokens_in_prefix
 from chronopanel.llm.token_files import TokenWriter
+from chronopanel.llm.warc import RANGE_BYTES, read_archives
 from chronopanel.sources.storage import output_folder
 
 # The weights that sources get in turn, in the order of their names.
@@ -49,7 +51,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_spans(spark: SparkSession, data_dir: str, *, min_length: int = MIN_LENGTH) -> DataFrame:
     """Where each document holds secrets, as `kind:start:end`, with counts and a digest of those found by pattern."""
 
     def of_kinds(*kinds: str) -> Column:
@@ -60,7 +62,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(places, ",")
 
     counts = {kind: F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in (*PATTERNS, RANDOM)}
-    return scan_secrets(DOCUMENTS.read(spark, data_dir)).select(
+    return scan_secrets(DOCUMENTS.read(spark, data_dir), min_length=min_length).select(
         "doc_id",
         *map(counts.get, PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
@@ -117,6 +119,11 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return CrossEntropyDifference().score(DOCUMENTS.read(spark, data_dir), target)
 
 
+def archive_revisits(spark: SparkSession, archives_dir: str, *, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Every not-modified revisit in a folder of WARC files, with the headers and payload that it stands for."""
+    return resolve_revisits(read_archives(spark, archives_dir, range_bytes))
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many have the very same text, and which of them stays."""
     return exact_copies(DOCUMENTS.read(spark, data_dir))

@@ -26,6 +26,12 @@ _SYMBOLS = {
 }
 
 
+def _common_letters(alphabet: str) -> set[str]:
+    """The ten letters that make up most of the words in European languages, in the case that an alphabet has."""
+    letters = "etaoinsrld"
+    return set(letters).intersection(alphabet) or set(letters.upper()).intersection(alphabet)
+
+
 def infer_encoding(candidate: str) -> str | None:
     """The narrowest encoding that can have written `candidate`.
 
@@ -58,6 +64,17 @@ def uniformity_test(values: list[int], size: int) -> float:
     return chi_squared_tail(statistic, n_cells - 1)
 
 
+def letter_test(candidate: str, alphabet: str) -> float:
+    """Chi-squared test of uniformity with only two cells, the common letters and the rest.
+
+    Names like `DecisionTreeModel` spread evenly over neighbouring symbols, but not over these.
+    """
+    common = _common_letters(alphabet)
+    share, n = len(common) / len(alphabet), len(candidate)
+    excess = sum(character in common for character in candidate) - n * share
+    return chi_squared_tail(excess**2 / (n * share * (1 - share)), 1)
+
+
 def runs_test(kinds: list[str], shares: list[float]) -> float:
     """Two-sided test of the number of runs of one character class, given the classes' shares of the alphabet."""
     pair, triple = (sum(share**length for share in shares) for length in (2, 3))
@@ -75,9 +92,10 @@ def serial_test(values: list[int], size: int) -> float:
 
 
 def randomness_p_value(candidate: str, encoding: str) -> float:
-    """The three tests combined by Fisher's method: about uniform for random strings, and near 0 for others."""
+    """The four tests combined by Fisher's method: about uniform for random strings, and near 0 for others."""
     size = len(_SYMBOLS[encoding])
     values, kinds = map(list, zip(*(_SYMBOLS[encoding][character] for character in candidate)))
     shares = [len(members) / size for members in ENCODINGS[encoding]]
     p_values = uniformity_test(values, size), runs_test(kinds, shares), serial_test(values, size)
+    p_values += (letter_test(candidate, "".join(ENCODINGS[encoding])),)
     return chi_squared_tail(-2 * sum(math.log(max(p_value, 1e-300)) for p_value in p_values), 2 * len(p_values))

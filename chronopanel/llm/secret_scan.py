@@ -32,7 +32,8 @@ PATTERNS = {
 }
 RANDOM = "random"
 
-_CANDIDATE = r"([A-Za-z0-9+/_-]{20,})={0,2}"
+# The shortest run of key-like characters that is tested, unless the caller chooses otherwise.
+MIN_LENGTH = 20
 
 # P-values are counted on a logarithmic grid, so that no step has to sort them all.
 _LEVELS_PER_DECADE = 20
@@ -46,12 +47,12 @@ def _search(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
-def _findings(docs: DataFrame) -> DataFrame:
+def _findings(docs: DataFrame, min_length: int) -> DataFrame:
     """Per row: `doc_id`, and as `secrets` all pattern matches and all candidates with their p-values."""
     schema = StructType.fromDDL(
         "doc_id bigint, secrets array<struct<kind: string, start: int, end: int, encoding: string, p_value: double>>"
     )
-    fields = to_arrow_schema(schema)
+    fields, candidate = to_arrow_schema(schema), f"([A-Za-z0-9+/_-]{{{min_length},}})={{0,2}}"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -60,7 +61,7 @@ def _findings(docs: DataFrame) -> DataFrame:
                 for row, match in _search(batch["text"], pattern):
                     if len(match[1]) >= least_length:
                         found[row].append((kind, *match.span(1), None, None))
-            for row, match in _search(batch["text"], _CANDIDATE):
+            for row, match in _search(batch["text"], candidate):
                 if encoding := infer_encoding(match[1]):
                     found[row].append((RANDOM, *match.span(), encoding, randomness_p_value(match[1], encoding)))
             in_order = [sorted(spans, key=lambda span: span[1]) for spans in found]
@@ -91,17 +92,20 @@ def _dismissal_levels(findings: DataFrame, rate: float) -> dict[str, int]:
     return dict(significant.groupBy("stratum").agg(F.min("level")).collect())
 
 
-def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, min_length: int = MIN_LENGTH) -> DataFrame:
     """Per row: `doc_id` and `secrets`, each with `kind`, `start`, `end`, `encoding` and `p_value`.
 
     Kinds are those of `PATTERNS`, whose matches always stay, and "random", which alone has the last two fields. Places
     count code points from 0, and `end` is exclusive. Secrets are ordered by start, then by kind in that order; those of
     different kinds may overlap. Of the candidates that are dismissed, at most about `false_discovery_rate` are expected
     to be random after all. A null text has no secrets, and a repeated row is scanned each time.
+
+    Candidates are the runs of `min_length` or more key-like characters. A lower one finds shorter keys, but the
+    shorter a string, the less the tests can tell it from a word, and the more ordinary ones are reported.
     """
-    if not 0 < false_discovery_rate < 1:
-        raise ValueError("false_discovery_rate must lie between 0 and 1")
-    findings = materialize(_findings(docs))
+    if not 0 < false_discovery_rate < 1 or not 4 <= min_length <= 1000:
+        raise ValueError("false_discovery_rate must lie between 0 and 1, and min_length be from 4 to 1000")
+    findings = materialize(_findings(docs, min_length))
     levels = _dismissal_levels(findings, false_discovery_rate)
     thresholds = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values()))).cast("map<string, bigint>")
 
@@ -113,7 +117,10 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
 
 def redact_secrets(docs: DataFrame, scan: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """The rows of `docs` with `mask` in place of each stretch of `text` that the secrets of its id in `scan` cover."""
+    """The rows of `docs` with `mask` in place of each stretch of `text` that the secrets of its id in `scan` cover.
+
+    A null text stays null. Different texts under one id are all masked at the places of each other's secrets too.
+    """
     secrets = scan.groupBy("doc_id").agg(F.flatten(F.collect_set("secrets")).alias("secrets"))
     spans = F.sort_array(F.transform("secrets", lambda secret: F.array(secret["start"], secret["end"])))
     rows = packed(docs).join(secrets, "doc_id")

@@ -2,7 +2,10 @@
 
 import base64
 import hashlib
+import math
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -17,6 +20,8 @@ NOT_SECRET = [
     "internationalization",
     "Donaudampfschifffahrtsgesellschaft",
     "AbstractSingletonProxyFactoryBean",
+    "OneVsRestModelReader",
+    "getHttpUrlForUserIdV2",
     "MAXIMUM_NUMBER_OF_RETRIES",
     "/usr/local/share/applications",
     "12345678901234567890123",
@@ -85,12 +90,46 @@ def test_the_threshold_follows_the_rest_of_the_same_length(spark):
     assert is_reported(keys + ["z" * 80] * 500)
 
 
+def brute_force(texts, rate, min_length):
+    """Every pattern tried on every text, and Benjamini-Hochberg on each stratum's sorted p-values."""
+    assign = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    patterns = [("assign", f"(?ia){assign}", 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
+    found, strata = set(), defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        for kind, pattern, least in patterns:
+            found |= {(doc_id, kind, *match.span(1)) for match in re.finditer(pattern, text) if len(match[1]) >= least}
+        for match in re.finditer("([A-Za-z0-9+/_-]+)={0,2}", text):
+            if len(match[1]) >= min_length and (encoding := randomness.infer_encoding(match[1])):
+                exact = max(randomness.randomness_p_value(match[1], encoding), 1e-20)
+                tested = 10 ** (math.ceil(20 * math.log10(exact)) / 20), (doc_id, "random", *match.span())
+                strata[encoding, (len(match[0]) ** 2).bit_length()].append(tested)
+    for tests in map(sorted, strata.values()):
+        ranks = [rank for rank, (p_value, _) in enumerate(tests, start=1) if p_value <= rate * rank / len(tests)]
+        found |= {span for _, span in tests[max(ranks, default=0) :]}
+    return found
+
+
+@pytest.mark.parametrize(("rate", "min_length"), [(0.01, 20), (0.3, 9)])
+def test_the_scan_equals_brute_force(spark, rate, min_length):
+    draw, alphabets = random.Random(4), ["".join(classes) for classes in randomness.ENCODINGS.values()]
+
+    def string():
+        key = "".join(draw.choices(draw.choice(alphabets), k=draw.randrange(40)))
+        return draw.choice(["", "", "AKIA", "Token = '", "é"]) + key + draw.choice(["", "==", "Reader", "internal"])
+
+    texts = [" ".join(string() for _ in range(20)) for _ in range(150)]
+    scan = scan_secrets(documents(spark, texts), rate, min_length).collect()
+    assert {(row.doc_id, *secret[:3]) for row in scan for secret in row.secrets} == brute_force(texts, rate, min_length)
+
+
 def test_redaction_masks_overlapping_secrets_once(spark):
-    docs = documents(spark, ["é token=aaaaaaaaaaaaaaaa.xyz and 0000000000000000", "clean", None])
+    long = "x " * 500_000
+    docs = documents(spark, ["é token=aaaaaaaaaaaaaaaa.xyz and 0000000000000000", "clean", None, long + "f" * 16])
     docs = with_odd_rows(docs, 0)
     rows = redact_secrets(docs, scan_secrets(docs)).orderBy("doc_id").collect()
-    assert [row.text for row in rows] == ["é token=[SECRET] and [SECRET]"] * 2 + ["clean", None]
+    assert [row.text for row in rows] == ["é token=[SECRET] and [SECRET]"] * 2 + ["clean", None, long + "[SECRET]"]
 
 
 def test_an_empty_table(spark):
-    assert ids(scan_secrets(documents(spark, []))) == []
+    scan = scan_secrets(documents(spark, []))
+    assert ids(scan) == ids(redact_secrets(documents(spark, []), scan)) == []
