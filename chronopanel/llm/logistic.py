@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +13,14 @@ from chronopanel.llm import arrays
 
 # A feature is kept if its G statistic against the label exceeds this, which chance does about once in 10,000 times.
 _MIN_ASSOCIATION = 15.0
-_MAX_FEATURES = 50_000
 _PENALTY = 0.05
-_STEPS = 100
+
+# The bias is held near the base rate, so that a row without any telling feature is not judged with confidence.
+_BIAS_PENALTY = 1.0
+
+# A fit ends when no slope of its loss is steeper than this. A wholly misjudged example adds 1 to a slope.
+_TOLERANCE = 1e-3
+_MAX_STEPS = 500
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -38,10 +44,52 @@ def _telling_features(values: np.ndarray, offsets: np.ndarray, labels: np.ndarra
 
     apart = likelihood(positive, holders) + likelihood(labels.sum() - positive, len(labels) - holders)
     statistic = 2 * (apart - likelihood(labels.sum(), len(labels)))
-    strongest = np.argsort(-statistic, kind="stable")[:_MAX_FEATURES]
+    strongest = np.argsort(-statistic, kind="stable")
     return features[strongest[statistic[strongest] > _MIN_ASSOCIATION]]
 
 
+def _solve_roughly(times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The x for which `times(x)` comes within a tenth of `target`, by preconditioned conjugate gradients."""
+    solution, rest, direction = np.zeros(len(target)), target, target / diagonal
+    size = first_size = rest @ direction
+    while size > 0.01 * first_size:
+        image = times(direction)
+        distance = size / (direction @ image)
+        solution, rest, last_size = solution + distance * direction, rest - distance * image, size
+        size = rest @ (rest / diagonal)
+        direction = rest / diagonal + size / last_size * direction
+    return solution
+
+
+def _minimise_loss(owners: np.ndarray, columns: np.ndarray, n_features: int, labels: np.ndarray) -> np.ndarray:
+    """The weights, and last the bias, of a sparse logistic regression, by a truncated Newton method."""
+    ridge = np.append(np.full(n_features, _PENALTY), _BIAS_PENALTY)
+    best = prior = np.append(np.zeros(n_features), prior_logit(labels))
+
+    def by_row(parameters: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, parameters[columns], len(labels)) + parameters[-1]
+
+    def by_parameter(values: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(columns, values[owners], n_features), values.sum())
+
+    def improved(start: np.ndarray, logits: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        doubt = sigmoid(logits) * sigmoid(-logits)
+        diagonal = by_parameter(doubt) + ridge
+        step = _solve_roughly(lambda x: by_parameter(doubt * by_row(x)) + ridge * x, diagonal, gradient)
+        shares = 0.5 ** np.arange(-1, 20)[:, None]
+        trials, fitted = start - shares * step, logits - shares * by_row(step)
+        misfits = (np.logaddexp(0, fitted) - labels * fitted).sum(axis=1)
+        return trials[np.argmin(misfits + (trials - prior) ** 2 @ ridge / 2)]
+
+    for _ in range(_MAX_STEPS):
+        fit = by_row(best)
+        slopes = by_parameter(sigmoid(fit) - labels) + ridge * (best - prior)
+        if np.abs(slopes).max() < _TOLERANCE:
+            return best
+        best = improved(best, fit, slopes)
+    raise ArithmeticError(f"the classifier's fit did not converge in {_MAX_STEPS} steps")
+
+
 class FeatureModel(NamedTuple):
     """Log odds that are a `bias` plus the `weights` of those `features` that a row has."""
 
@@ -51,18 +99,11 @@ class FeatureModel(NamedTuple):
 
     @classmethod
     def fit(cls, rows: pa.ChunkedArray, labels: np.ndarray) -> FeatureModel:
-        """Choose the telling features of `rows` and fit their weights, by Adam with a ridge penalty."""
+        """Choose all telling features of `rows`, and find their best weights under a ridge penalty."""
         features = _telling_features(*arrays.ragged(rows), labels)
-        owners, columns = _occurrences(features, rows)
-        parameters = np.append(np.zeros(len(features)), prior_logit(labels))
-        mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-        for step in range(1, _STEPS + 1) if len(features) else ():
-            errors = sigmoid(np.bincount(owners, parameters[columns], len(labels)) + parameters[-1]) - labels
-            slopes = np.bincount(columns, errors[owners], len(features)) + _PENALTY * parameters[:-1]
-            gradient = np.append(slopes, errors.sum())
-            mean, square = 0.8 * mean + 0.2 * gradient, 0.95 * square + 0.05 * gradient**2
-            rate = 0.4 * (1 - step / _STEPS)
-            parameters -= rate * mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
+        if not len(features):
+            return cls(features, np.zeros(0), prior_logit(labels))
+        parameters = _minimise_loss(*_occurrences(features, rows), len(features), labels)
         return cls(features, parameters[:-1], float(parameters[-1]))
 
     def logits(self, rows: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -1,12 +1,14 @@
-"""Held-out accuracy, and a corpus on which only the exchange of labels can succeed."""
+"""Held-out accuracy, a plain one-process version, and a corpus on which only the exchange of labels can succeed."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chronopanel.llm.corpus import DOCUMENTS
-from chronopanel.llm.logistic import calibrate, sigmoid
+from chronopanel.llm.logistic import FeatureModel, calibrate, sigmoid
 from chronopanel.llm.quality import CoTraining
+from chronopanel.llm.quality_views import document_views
 from chronopanel.llm.queries import quality_criteria
 from chronopanel.session import small_table
 from tests.comparison import assert_same_rows
@@ -41,6 +43,81 @@ def test_the_page_view_teaches_the_content_view_words_that_no_label_shows(spark)
     assert_same_rows(CoTraining(("source",)).classify(docs.repartition(5), labels.repartition(2)), together)
 
 
+def dense_logistic(design, labels, ridge, centre):
+    """Damped Newton steps on a dense design, whose last column is the intercept."""
+    weights = np.array(centre, dtype=float)
+    for _ in range(150):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * (chances * (1 - chances)) @ design + np.diag(ridge)
+        step = np.linalg.solve(curvature, design.T @ (chances - labels) + ridge * (weights - centre))
+        weights -= step / max(2, np.abs(step).max())
+    return weights
+
+
+def g_statistic(has, labels):
+    table = np.array([[np.sum((has == row) & (labels == column)) for column in (0, 1)] for row in (0, 1)])
+    expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / len(labels)
+    return 2 * np.sum(table[table > 0] * np.log(table[table > 0] / expected[table > 0]))
+
+
+def plain_co_training(views, labels, settings):
+    """Each document's log odds by view and by both, from sets of features and from labels in their drawn order."""
+    held_out, ones = dict(list(labels.items())[3::4]), np.ones(len(views[0]))
+    taught, settled = [{doc: label for doc, label in labels.items() if doc not in held_out} for _ in views], set(labels)
+
+    def raw_logits(sets, examples):
+        docs, known = list(examples), np.array(list(examples.values()))
+        columns = [np.array([feature in own for own in sets]) for feature in set().union(*sets)]
+        design = np.column_stack([*(has for has in columns if g_statistic(has[docs], known) > 15), ones])
+        zeros, base_rate = np.zeros(design.shape[1] - 1), np.log((known.sum() + 1) / ((1 - known).sum() + 1))
+        return design @ dense_logistic(design[docs], known, np.r_[zeros + 0.05, 1], np.r_[zeros, base_rate])
+
+    def calibrated(*logits):
+        design, centre = np.column_stack([*logits, ones]), np.r_[np.full(len(logits), 1 / len(logits)), 0]
+        return design @ dense_logistic(design[list(held_out)], list(held_out.values()), np.ones(len(centre)), centre)
+
+    base = np.log((sum(held_out.values()) + 1) / (len(held_out) - sum(held_out.values()) + 1))
+    sure = np.log(settings.confidence / (1 - settings.confidence))
+    for _ in range(settings.exchanges):
+        logits = [calibrated(raw_logits(*view)) for view in zip(views, taught)]
+        unsettled = sorted(set(range(len(ones))) - settled)
+        for pupil, label, sign in ((0, 0, -1), (0, 1, 1), (1, 0, -1), (1, 1, 1)):
+            belief, agreement = sign * logits[1 - pupil], (sign * logits[pupil]).round(9)
+            offered = [doc for doc in unsettled if belief[doc] >= max(sure, sign * base + 1) and agreement[doc] > -sure]
+            taught[pupil] |= dict.fromkeys(sorted(offered, key=agreement.item)[: settings.pseudo_labels], label)
+        settled = settled.union(*taught)
+    assert all(len(examples) > len(labels) - len(held_out) for examples in taught)
+    raw = [raw_logits(*view) for view in zip(views, taught)]
+    return *map(calibrated, raw), calibrated(*raw)
+
+
+def test_scores_equal_those_of_plain_co_training_in_one_process(spark):
+    draw = np.random.default_rng(1)
+    truth = draw.integers(2, size=900)
+    words = [[f"cue{n}" for n in range(4) if draw.random() < (0.15, 0.85 - 0.07 * n)[good]] for good in truth]
+    sources = [draw.choice(3, p=((0.7, 0.25, 0.05), (0.04, 0.2, 0.76))[good]) for good in truth]
+    rows = [(doc, " ".join([*words[doc], *prose(doc, 30, 40)]), f"s{sources[doc]}") for doc in range(900)]
+    docs = small_table(spark, rows, "doc_id bigint, text string, source string")
+    labels = small_table(spark, list(enumerate(truth[:500].tolist())), LABELS)
+
+    settings = CoTraining(("source",), pseudo_labels=20, confidence=0.85)
+    views = document_views(docs, ["source"]).orderBy("doc_id").toPandas()
+    drawn = dict(labels.orderBy(F.hash("doc_id")).collect())
+    expected = plain_co_training([list(map(set, views[view])) for view in ("content", "page")], drawn, settings)
+    scores = settings.classify(docs, labels).orderBy("doc_id").toPandas()
+    found = scores[["good_content", "good_page", "good_score"]].T.to_numpy()
+    assert found == pytest.approx(sigmoid(np.array(expected)), abs=1e-3)
+
+
+def test_every_telling_feature_is_kept_and_the_fit_ends_at_its_minimum():
+    labels = np.arange(40) % 2
+    rows = pa.chunked_array([[np.arange(30_000) + 30_000 * label for label in labels]])
+    model = FeatureModel.fit(rows, labels)
+    errors = sigmoid(model.logits(rows)) - labels
+    slopes = np.where(model.features < 30_000, errors[::2].sum(), errors[1::2].sum()) + 0.05 * model.weights
+    assert len(model.features) == 60_000 and np.abs(slopes).max() < 1e-3
+
+
 def test_calibration_undoes_overconfidence():
     draw = np.random.default_rng(0)
     truth = draw.normal(1, 2, 20_000)
