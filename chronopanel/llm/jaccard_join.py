@@ -7,6 +7,9 @@ Two sets can only be similar enough if they meet early in the order, so only suc
 copies would still make all its pairs meet. The join therefore runs in two passes: each set is first held against the
 most typical set that it meets, which connects most groups with one pair per member, and then every remaining pair that
 meets is counted unless it is connected already. No component can be missed that way.
+
+Pages from one template all meet without being similar. Bitmaps that grow with the sets bound the overlap of such pairs,
+exactly, and rule them out before any segment is moved.
 """
 
 from __future__ import annotations
@@ -27,6 +30,20 @@ def _ranks_below(pivot: int) -> Column:
     return F.size(F.filter("ranks", lambda rank: rank < pivot))
 
 
+def _differing_bits(first: str, second: str) -> Column:
+    """In how many bits two bitmaps differ once the longer is folded to the length of the shorter."""
+    n_words = F.least(F.size(first), F.size(second))
+
+    def folded(bitmap: str, place: Column) -> Column:
+        places = F.sequence(place, F.size(bitmap) - 1, n_words)
+        return F.aggregate(places, F.lit(0).cast("bigint"), lambda word, at: word.bitwiseXOR(F.col(bitmap)[at]))
+
+    def add_word(count: Column, place: Column) -> Column:
+        return count + F.bit_count(folded(first, place).bitwiseXOR(folded(second, place)))
+
+    return F.aggregate(F.sequence(F.lit(0), n_words - 1), F.lit(0).cast("bigint"), add_word)
+
+
 def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
     """`doc_id`, `n_shingles` and the label of its signature for each row. One without a signature has its own id."""
     rows, label = sets.select("signature", "doc_id", "n_shingles"), labels.columns[-1]
@@ -87,7 +104,7 @@ class JaccardJoin:
     def _sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The set of each row, and once under its smallest id each set that shares enough to have a partner."""
         sets = materialize(ranked_shingle_sets(docs, self.width, self.percent, self.block_bytes))
-        alike = [F.first(name).alias(name) for name in ("n_shingles", "typicality", "parities", "ranks")]
+        alike = [F.first(name).alias(name) for name in ("n_shingles", "typicality", "parities", "bitmap", "ranks")]
         sharing = sets.where(F.isnotnull("signature"))
         return sets, materialize(sharing.groupBy("signature").agg(F.min("doc_id").alias("doc_id"), *alike))
 
@@ -113,7 +130,7 @@ class JaccardJoin:
         """The pairs (`doc_id`, `other_id`) whose partial overlaps add up to enough, with their `similarity`."""
         pairs = materialize(pairs)
         others = segments.toDF("other_id", "other_set", "other_size", "fragment", "other_segment")
-        halves = materialize(skew_join(pairs, segments, ["doc_id"], spread_by="other_id"))
+        halves = skew_join(pairs, segments, ["doc_id"], spread_by="other_id")
         partial_overlap = F.size(F.array_intersect("segment", "other_segment"))
         overlap, size, other_size = map(F.col, ("overlap", "n_shingles", "other_size"))
         return (
@@ -173,9 +190,22 @@ class JaccardJoin:
         differing = [F.col("parities")[at].bitwiseXOR(F.col("other.parities")[at]) for at in range(PARITY_WORDS)]
         most_shared = (F.col("n_ranks") + F.col("other.n_ranks") - sum(map(F.bit_count, differing))) / 2
         is_larger = F.struct("n_shingles", "doc_id") > F.struct("other.n_shingles", "other.doc_id")
-        return (
+        met = (
             skew_join(seekers, smaller, ["rank", "side"], spread_by="doc_id")
             .where((F.col("group") != F.col("other.group")) & is_larger & self._may_link(most_shared))
             .select("doc_id", F.col("other.doc_id").alias("other_id"))
             .distinct()
         )
+        return self._within_bitmap_bound(materialize(met), sets)
+
+    def _within_bitmap_bound(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The `pairs` that would link if their sets differed in no more ranks than their bitmaps do in bits."""
+        bitmaps = sets.select("doc_id", "n_shingles", F.size("ranks").cast("bigint").alias("n_ranks"), "bitmap")
+        others = bitmaps.select(F.col("doc_id").alias("other_id"), F.struct("*").alias("other"))
+        most_shared = (F.col("n_ranks") + F.col("other.n_ranks") - _differing_bits("bitmap", "other.bitmap")) / 2
+        return (
+            skew_join(skew_join(pairs, bitmaps, ["doc_id"], "other_id"), others, ["other_id"], "doc_id")
+            .where(self._suffices(most_shared, F.col("n_shingles"), F.col("other.n_shingles")))
+            .select("doc_id", "other_id")
+            .distinct()
+        )

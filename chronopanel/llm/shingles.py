@@ -22,13 +22,13 @@ PARITY_WORDS = 4
 
 
 def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int, block_bytes: int) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles`, `ranks`, `signature`, `parities` and `typicality`.
+    """Per row: `doc_id`, `n_shingles`, `ranks`, `signature`, `parities`, `bitmap` and `typicality`.
 
     `ranks` are the ascending places in the global order of those shingles that another row may hold too; the others
     would come first and can add to no overlap. A row that shares less than `min_shared_percent` of its shingles has no
     ranks and no signature. Equal sets have equal signatures. Each rank flips one of the bits in `parities`, so two rows
-    differ in at least as many ranks as bits. `typicality` is the mean frequency class of the set, which is highest for
-    the original among edited copies.
+    differ in at least as many ranks as bits. `bitmap` is the same with two to four bits per rank, in a power of two of
+    words. `typicality` is the mean frequency class of the set, which is highest for the original among edited copies.
     """
     texts = texts_of(docs)
     n_bytes = text_bytes(texts)
@@ -41,7 +41,7 @@ def ranked_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int, bl
         [partial(_count_holders, width=width, key_bits=key_bits)],
         partial(_rank_sets, width=width, key_bits=key_bits, min_shared_percent=min_shared_percent),
         "doc_id bigint, n_shingles bigint, ranks array<bigint>, signature binary, parities array<bigint>, "
-        "typicality double",
+        "bitmap array<bigint>, typicality double",
     )
 
 
@@ -74,6 +74,14 @@ def _count_holders(rows: pa.Table, width: int, key_bits: int) -> np.ndarray:
     return np.stack([keys[opens], np.bincount((np.cumsum(opens) - 1)[members])])
 
 
+def _parities(ranks: np.ndarray, offsets: np.ndarray, n_words: np.ndarray) -> pa.ListArray:
+    """For each row, so many words of 64 bits, in which each of its ranks has flipped the bit at its remainder."""
+    rows, word_offsets = arrays.row_numbers(offsets), arrays.offsets_of(n_words)
+    flips = np.zeros(64 * word_offsets[-1], np.uint8)
+    np.add.at(flips, 64 * word_offsets[rows] + ranks % (64 * n_words[rows]), np.uint8(1))
+    return arrays.list_array(np.packbits(flips & 1).view(np.int64), word_offsets)
+
+
 def _rank_sets(rows: pa.Table, holders: np.ndarray, width: int, key_bits: int, min_shared_percent: int) -> pa.Table:
     distinct, members, offsets = _sets(rows, width)
     frequencies = holders[0][np.cumsum(arrays.is_new(distinct >> _HASH_BITS - key_bits)) - 1]
@@ -90,17 +98,15 @@ def _rank_sets(rows: pa.Table, holders: np.ndarray, width: int, key_bits: int, m
             ranks[start:end].sort()
         signatures.append(hashlib.sha256(ranks[start:end]).digest() if shares else None)
     shared = ranks[arrays.ranges(offsets[1:] - n_shared, n_shared)]
-    n_bits, shared_offsets = 64 * PARITY_WORDS, arrays.offsets_of(n_shared)
-    flips = np.zeros(rows.num_rows * n_bits, np.uint8)
-    np.add.at(flips, arrays.row_numbers(shared_offsets) * n_bits + shared % n_bits, np.uint8(1))
-    parities = np.packbits(flips & 1).view(np.int64)
+    shared_offsets = arrays.offsets_of(n_shared)
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "n_shingles": sizes,
             "ranks": arrays.list_array(shared, shared_offsets),
             "signature": pa.array(signatures, pa.binary()),
-            "parities": arrays.list_array(parities, PARITY_WORDS * np.arange(rows.num_rows + 1)),
+            "parities": _parities(shared, shared_offsets, np.full(rows.num_rows, PARITY_WORDS)),
+            "bitmap": _parities(shared, shared_offsets, 1 << np.frexp(n_shared // 32)[1].astype(np.int64)),
             "typicality": arrays.row_sums(ranks >> _HASH_BITS, offsets) / np.maximum(sizes, 1),
         }
     )

@@ -84,6 +84,22 @@ def test_large_groups_cost_few_pairs_whether_or_not_they_link(spark, monkeypatch
     assert sum(counted) <= 3 * len(texts)
 
 
+@pytest.mark.parametrize("n_pages", [150, 300])
+def test_pages_from_one_pool_of_paragraphs_are_not_all_compared(spark, monkeypatch, n_pages):
+    pool, draw = [" ".join(prose(seed, 100)) for seed in range(60)], random.Random(0)
+    pages = [draw.sample(pool, 20) for _ in range(n_pages)]
+    # These link with their originals, and are just long enough for a bitmap of twice the size.
+    pages += [[*page[:-1], *draw.sample(sorted(set(pool) - set(page)), 3)] for page in pages[:20]]
+    texts, counted, count_overlaps = list(map(" ".join, pages)), [], JaccardJoin._links
+    monkeypatch.setattr(
+        JaccardJoin, "_links", lambda *arguments: counted.append(arguments[1].count()) or count_overlaps(*arguments)
+    )
+    expected = brute_force(texts, 5, 75)
+    assert len({component for *_, component in expected}) == n_pages
+    assert sorted(JaccardJoin().components(documents(spark, texts)).collect()) == expected
+    assert sum(counted) <= 2 * len(texts) + 20
+
+
 def test_an_empty_table(spark):
     assert ids(JaccardJoin().components(documents(spark, []))) == []
 
