@@ -30,7 +30,7 @@ from chronopanel.session import parallelism
 FAN_OUT = 256
 
 _BLOCKS_PER_TASK = 8
-_MESSAGES = "receiver bigint, sender bigint, n_rows int, n_entries bigint, entries binary"
+_MESSAGES = "receiver bigint, sender bigint, widths binary, n_entries bigint, entries binary"
 
 
 def block_count(spark: SparkSession, size: int, block_size: int) -> int:
@@ -49,23 +49,24 @@ def strides(n_places: int, fan_out: int) -> list[int]:
     return [base**power for power in range(n_steps, -1, -1)]
 
 
-def _pack(entries: np.ndarray, sender: int, receivers: np.ndarray) -> pa.Table:
-    """A message for each run of equal `receivers`, with its columns of the integer matrix `entries`.
+def _pack(entries: Sequence[np.ndarray], sender: int, receivers: np.ndarray) -> pa.Table:
+    """A message for each run of equal `receivers`, with its columns of `entries`, which are rows of natural numbers.
 
-    Bytes of equal significance stand together, so that shuffle compression drops the unused ones. The first row keeps
-    only the bits in which a value differs from the one before it.
+    Bytes of equal significance stand together, and a row has only as many of those planes as it needs. The first row
+    keeps only the bits in which a value differs from the one before it, which shuffle compression makes the most of.
     """
-    opens = is_new(receivers)
-    bounds = np.append(np.flatnonzero(opens), len(receivers))
-    entries = np.array(entries, "<i8", order="C")
-    entries[0, 1:] ^= entries[0, :-1] * ~opens[1:]
-    planes = entries[:, :, None].view(np.uint8).transpose(0, 2, 1).copy()
-    packed = [planes[:, :, start:end].tobytes() for start, end in itertools.pairwise(bounds)]
+    starts = np.flatnonzero(is_new(receivers))
+    bounds, changes = np.append(starts, len(receivers)), entries[0] ^ np.roll(entries[0], 1)
+    changes[starts] = entries[0][starts]
+    rows = [np.ascontiguousarray(row, "<i8") for row in (changes, *entries[1:])]
+    widths = bytes((int(row.max(initial=1)).bit_length() + 7) // 8 for row in rows)
+    planes = np.stack([row.view(np.uint8)[byte::8] for row, width in zip(rows, widths) for byte in range(width)])
+    packed = [planes[:, start:end].tobytes() for start, end in itertools.pairwise(bounds)]
     return pa.table(
         {
-            "receiver": receivers[opens],
+            "receiver": receivers[starts],
             "sender": np.full(len(packed), sender),
-            "n_rows": np.full(len(packed), len(entries), np.int32),
+            "widths": pa.repeat(widths, len(packed)),
             "n_entries": np.diff(bounds),
             "entries": pa.array(packed, pa.binary()),
         }
@@ -76,15 +77,18 @@ def _unpack(messages: pa.Table) -> np.ndarray:
     """The entries of all `messages` side by side, in the order of their senders; of shape (2, 0) if there are none."""
     if not messages.num_rows:
         return np.zeros((2, 0), np.int64)
-    messages, n_rows = messages.sort_by("sender"), messages["n_rows"][0].as_py()
+    messages = messages.sort_by("sender")
     offsets = offsets_of(messages["n_entries"].to_numpy())
-    parts = [np.frombuffer(packed, np.uint8).reshape(n_rows, 8, -1) for packed in messages["entries"].to_pylist()]
-    planes, cells = np.concatenate(parts, axis=2), np.zeros((n_rows, offsets[-1], 8), np.uint8)
-    for row, byte in np.argwhere(planes.max(axis=2)):
-        cells[row, :, byte] = planes[row, byte]
-    entries = cells.view("<i8")[:, :, 0]
-    running = np.bitwise_xor.accumulate(np.append(0, entries[0]))
-    entries[0] = running[1:] ^ np.repeat(running[offsets[:-1]], np.diff(offsets))
+    has_plane = np.array(list(map(list, messages["widths"].to_pylist())))[:, :, None] > np.arange(8)
+    is_used = has_plane.any(axis=0)
+    planes = np.zeros((is_used.sum(), offsets[-1]), np.uint8)
+    for own, (start, end), packed in zip(has_plane[:, is_used], itertools.pairwise(offsets), messages["entries"]):
+        planes[own, start:end] = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, end - start)
+    entries = np.zeros((len(is_used), offsets[-1]), "<i8")
+    for (row, byte), plane in zip(np.argwhere(is_used), planes):
+        entries[row].view(np.uint8)[byte::8] = plane
+    entries[0, offsets[1:-1]] ^= np.bitwise_xor.reduceat(entries[0], offsets[:-1])[:-1]
+    np.bitwise_xor.accumulate(entries[0], out=entries[0])
     return entries
 
 
@@ -99,7 +103,7 @@ class _Route:
     strides: Sequence[int]
     width: int
 
-    def send(self, entries: np.ndarray, sender: int, step: int = 0) -> pa.Table:
+    def send(self, entries: Sequence[np.ndarray], sender: int, step: int = 0) -> pa.Table:
         """The messages that carry `entries`, sorted by destination, one step on."""
         outer, inner = self.strides[step : step + 2]
         return _pack(entries, sender, entries[0] // (self.width * inner) * inner + sender % outer // (outer // inner))
@@ -113,8 +117,8 @@ class _Route:
 
 def _ask(route: _Route, count: Callable[..., np.ndarray], rows: pa.Table, *totals: np.ndarray) -> pa.Table:
     """What `count` makes of one block, with the block's number after the keys, on its way to the shards."""
-    block = rows["block"][0].as_py()
-    return route.send(np.insert(count(rows, *totals), 1, block, axis=0), block)
+    block, (keys, *counts) = rows["block"][0].as_py(), count(rows, *totals)
+    return route.send([keys, np.full(len(keys), block), *counts], block)
 
 
 def _answer(route: _Route, requests: pa.Table) -> pa.Table:
@@ -124,7 +128,7 @@ def _answer(route: _Route, requests: pa.Table) -> pa.Table:
     totals = np.zeros((len(counts), len(distinct)), np.int64)
     for total, count in zip(totals, counts):
         np.add.at(total, places, count)
-    return route.send(np.vstack([blocks, totals.take(places, axis=1)]), requests["receiver"][0].as_py())
+    return route.send([blocks, *totals.take(places, axis=1)], requests["receiver"][0].as_py())
 
 
 def _received(messages: DataFrame, n_tasks: int) -> GroupedData:
