@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronopanel.llm.corpus_counts import strides
 from chronopanel.llm.phrase_counts import PhraseCounts
 from chronopanel.session import parallelism
 from chronopanel.sources.storage import materialize
 
+_HEATS_MERGED = 256
+
 
 def _part(start: Column | int, length: Column | int) -> Column:
     """The gram of the row's language and `length` of its words, from the one at `start`, counted from 0."""
@@ -58,11 +61,10 @@ def collocations(counts: PhraseCounts, nested_percent: int = 100) -> DataFrame:
 
 def strongest(phrases: DataFrame, places: int) -> DataFrame:
     """Each language's best `collocations` with their `rank` from 1: by score, then count, then the phrase's bytes."""
-
-    def ranked(rows: DataFrame, *within: Column) -> DataFrame:
-        best_first = Window.partitionBy("lang", *within).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        return rows.withColumn("rank", F.row_number().over(best_first).cast("bigint")).where(F.col("rank") <= places)
-
-    # Heats come first, so that no task ranks all phrases of a language.
-    heat = F.pmod(F.xxhash64("phrase"), F.lit(parallelism(phrases.sparkSession)))
-    return ranked(ranked(phrases, heat)).select("lang", "rank", *phrases.drop("lang").columns)
+    ranked = phrases
+    # The winners of ever fewer heats go on, so that no task ranks all phrases of a language.
+    for n_heats in strides(parallelism(phrases.sparkSession), _HEATS_MERGED):
+        heat = F.pmod(F.xxhash64("phrase"), F.lit(n_heats))
+        best_first = Window.partitionBy("lang", heat).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= places)
+    return ranked.select("lang", F.col("rank").cast("bigint"), *phrases.drop("lang").columns)
