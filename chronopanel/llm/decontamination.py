@@ -84,7 +84,10 @@ class Decontaminator:
         return keep_documents(docs, self.report(docs, benchmark).where("NOT contaminated"))
 
     def remove_spans(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows of `docs` with every hit word, and the punctuation and space before it, cut out of `text`."""
+        """The rows of `docs` with every hit word, and the punctuation and space before it, cut out of `text`.
+
+        A null text stays null. Different texts under one id also lose their words at the places of each other's hits.
+        """
         spans = self.report(docs, benchmark).select("doc_id", "spans")
         text, is_hit = F.col("row.text"), F.size("spans") > 0
         rows = packed(docs).join(spans, "doc_id")

@@ -44,6 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many words as came in, by source weight: a row per document and `epoch`, and a `mix_key` to sort by.
 
     The null source has a weight like any other. Texts without words are not taken, and of one id only one row is.
+    `n_chars` is counted anew, since one text per source may be cut short. Columns named like these three, in any letter
+    case, are replaced.
     """
     mixture, sizes = Mixture(), document_sizes(docs)
     plan = mixture.plan(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS))

@@ -62,6 +62,13 @@ def test_spans_are_cut_out_and_the_rest_is_untouched(spark):
     assert rows[0].spans == "own spans"
 
 
+def test_spans_are_cut_out_of_repeated_rows_and_very_long_texts(spark):
+    docs = with_odd_rows(documents(spark, ["a secret b", "x " * 200_000 + "secret."]), 0)
+    rows = Decontaminator().remove_spans(docs, benchmark(spark, [(1, "secret")])).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == ["a b", "a b", "x " * 199_999 + "x."]
+
+
 def test_empty_tables(spark):
+    assert ids(Decontaminator().remove_spans(documents(spark, []), benchmark(spark, [(1, "a")]))) == []
     assert ids(Decontaminator().drop_documents(documents(spark, ["a"]), benchmark(spark, []))) == [0]
     assert ids(Decontaminator().report(documents(spark, []), benchmark(spark, [(1, "a")]))) == []

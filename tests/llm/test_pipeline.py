@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from chronopanel.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from chronopanel.session import small_table
-from tests.llm.samples import ids, prose
+from tests.llm.samples import CLASHING, documents, ids, prose
 
 
 def write_corpus(spark, folder, docs, labels, items):
@@ -36,6 +36,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert mix.where(F.length("text") == F.col("n_chars")).count() == mix.count()
 
 
+def test_every_stage_takes_odd_texts_and_keeps_extra_columns(spark, tmp_path):
+    write_corpus(spark, tmp_path, [], [], [(1, "never seen")])
+    texts = [None, "", " ", "two words", " ".join(prose(0, 100_000))]
+    docs = documents(spark, texts).withColumnRenamed("epoch", "Epoch")
+    docs = docs.withColumns(dict.fromkeys(["lang", "source", "MIX_KEY"], F.lit(None).cast("string")))
+    for (name, stage), kept in zip(corpus_pipeline.STAGES, ([0, 1, 2, 3, 4], *[[1, 2, 3, 4]] * 3, [3, 4])):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        assert sorted(docs.select("doc_id", "text").collect()) == [(doc_id, texts[doc_id]) for doc_id in kept]
+    row = docs.where("doc_id = 3").first()
+    assert [row[name] for name in CLASHING] == [0 if name == "epoch" else f"own {name}" for name in CLASHING]
+
+
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
