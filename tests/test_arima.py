@@ -361,6 +361,7 @@ def test_order_scores_are_stored_once_and_match_a_random_walk(spark, awkward_dir
 def test_arima_order_search(spark, awkward_dir):
     results = grouped(backtests.arima_order_search(spark, awkward_dir), "site_id", "place")
     for site, days in weather_days(awkward_dir, "y", "damp").items():
+        days, absent = days.assign(rain=0.0), ([1, 2, 2], 0)
         folds = [(train, test) for _, train, test in folds_of(days) if len(test) and is_fit_for(train.y, 60)]
         if not folds:
             continue
@@ -373,6 +374,9 @@ def test_arima_order_search(spark, awkward_dir):
             for train, test in folds:
                 fit = ArimaFit(ArimaOrder(row.p, row.d, 0), train.y.to_numpy(), np.r_[train.damp, test.damp][None])
                 mapes.append(scores(np.exp(test.y.to_numpy()), np.exp(fit.forecast()[0]))[2])
+                if (row.p, row.d) == (1, 1):
+                    assert_at_a_peak(lambda at, days=train: daily_loglik(days, np.insert(at, *absent)), fit.estimates)
+                    assert_allclose(fit.forecast(), daily_forecast(train, test, np.insert(fit.estimates, *absent)))
             assert_allclose(row.mean_mape, np.mean(mapes), rtol=0.01)
     assert not results
 

@@ -11,7 +11,16 @@ from numpy.testing import assert_allclose
 from chronopanel import cli
 from chronopanel.jobs import exports, forecasts, reports
 from chronopanel.plans import diagnostics, evaluation, features, preparation, profiling, readings
-from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS, ISSUED_FORECASTS, UPLOAD_LINES
+from chronopanel.sources.tables import (
+    DAILY_READINGS,
+    HOLIDAY_DATES,
+    HOURLY_READINGS,
+    INTERVENTIONS,
+    ISSUED_FORECASTS,
+    MONTHLY_COUNTS,
+    SITES,
+    UPLOAD_LINES,
+)
 from chronopanel.streaming.readings import stream_sliding_bands
 from tests.awkward_network import write_rows
 from tests.comparison import grouped, rows_by
@@ -56,6 +65,19 @@ def one_site(tmp_path_factory):
             | {"cutoff_date": FIRST + timedelta(day - 1), "target_date": FIRST + timedelta(day)}
             for at, (model, day, yhat) in enumerate(issues)
         ],
+        SITES: [{"country_code": "XA"}],
+        HOLIDAY_DATES: [
+            {"country_code": code, "holiday_date": FIRST + timedelta(day), "holiday_name": name}
+            for code, day, name in [("XA", 1, "b"), ("XA", 1, "a"), ("XA", 2, "c"), ("xa", 3, "d")]
+        ],
+        INTERVENTIONS: [
+            {"intervention_id": at, "effect_kind": kind, "start_date": FIRST + timedelta(day)}
+            for at, (kind, day) in enumerate([(" Step", 2), ("impulse", 4), ("audit", 0)])
+        ],
+        MONTHLY_COUNTS: [
+            {"route_name": "r", "month_text": text, "passengers": count}
+            for text, count in [("2010-11", 1), ("2010-11", 2), ("2010-13", 9), ("2011-01", 3), ("2011-02", 4)]
+        ],
     }
     for table, rows in tables.items():
         write_rows(folder / f"{table.name}.parquet", table, [{"site_id": 1, **row} for row in rows])
@@ -97,6 +119,17 @@ ANSWERS = [
     (evaluation.forecast_accuracy, "true", "model", {"rmse": [math.sqrt(5), 3], "mape": [140 / 3, 100]}),
     (evaluation.directional_accuracy, "true", "model", {"mda": [0.5, 0]}),
     (evaluation.model_leaderboard, "true", "place", {"model": ["A", "B"], "n_cases": [1, 1], "mae": [1, 3]}),
+    (evaluation.history_with_forecast, "origin = 'forecast'", "model", {"model": ["A", "B"], "pm_centre": [8, 0]}),
+    (features.holiday_features, "true", "obs_date", {"is_holiday": [0, 1, 0, 0, 0]}),
+    (features.intervention_regressors, "effect_kind = 'step'", "obs_date", {"regressor": [0, 0, 1, 1, 1]}),
+    (features.intervention_regressors, "effect_kind <> 'step'", "obs_date", {"regressor": [0, 0, 0, 1, 0]}),
+    (exports.weekly_modelling_table, "true", "week_end", {"precip": [0, 0], "log_pm_centre": [0, math.log(13.5)]}),
+    (
+        preparation.regular_series_index,
+        "true",
+        "pos",
+        {"passengers": [1.5, 3, 4], "cycle_year": [2010, 2010, 2011], "phase": [11, 12, 1]},
+    ),
 ]
 
 
@@ -107,6 +140,32 @@ def test_one_small_site(spark, one_site, query, chosen, order, expected):
         assert rows[column].to_pylist() == pytest.approx(values), column
 
 
+def test_kpss_of_an_alternating_series(spark, tmp_path):
+    # Half of the twelve running sums are 1 and half 0, and the long-run variance over eight lags is 1/9.
+    (row,) = diagnostics.kpss_test(spark, daily_table(tmp_path, pm_centre=[6.0, 4.0] * 6)).collect()
+    assert row[1:] == pytest.approx((12, 8, 6 * 9 / 144, 0.1 - 0.05 * 0.028 / 0.116))
+
+
+def test_the_density_of_errors_of_plus_and_minus_one(spark, tmp_path):
+    days = [{"cutoff_date": FIRST + timedelta(at - 1), "target_date": FIRST + timedelta(at)} for at in range(4)]
+    issues = [{"site_id": 1, "model_type": "a", "yhat": 5, **day} for day in days]
+    write_rows(tmp_path / "issued_forecasts.parquet", ISSUED_FORECASTS, issues)
+    rows = rows_by(evaluation.residual_density(spark, daily_table(tmp_path, pm_centre=[6.0, 4.0] * 2)), "grid_no")
+    assert {place: row.n_in_bin for place, row in rows.items() if row.n_in_bin} == {-3: 2, 3: 2}
+    assert rows[0].kernel_density == pytest.approx(4**0.2 * math.exp(-0.75 * 4**0.4 / 2) / math.sqrt(2 * math.pi))
+
+
+def test_the_side_tables_of_the_exploration_report(spark, one_site, tmp_path):
+    def main(table, column):
+        return [row[column] for row in spark.read.parquet(f"{tmp_path}/exploration/{table}").where(MAIN).collect()]
+
+    # The two days average 1 and 7.
+    reports.exploration_report(spark, one_site, str(tmp_path))
+    assert (main("missing_counts", "n_missing"), main("monthly_bands", "mean")) == ([1], [4])
+    assert main("periodograms", "density") == pytest.approx([18]) and main("decompositions", "trend") == []
+    assert len(main("histograms", "bin_no")) == 10 and set(main("box_plots", "median")) == {1, 4, 7}
+
+
 def test_day_first_dates(spark, tmp_path):
     april = date(2012, 4, 3)
     unreadable = ("04/13/2012", "30/02/2012", "3/4/12", "1/1/0000", "2012-4-3", "3/4/2012 9:00")
