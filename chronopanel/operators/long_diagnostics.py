@@ -1,21 +1,30 @@
-"""Correlograms, cross-correlations and unit-root tests of series of any length.
+"""Correlograms, cross-correlations, unit-root and stationarity tests of series of any length.
 
 They give what their namesakes for panels give, but no task sees more than one tile of a series.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronopanel.functions.values import finite
+from chronopanel.functions.values import finite, is_flat
 from chronopanel.operators.autocorrelation import CORRELOGRAM, correlogram_of
 from chronopanel.operators.factors import FACTOR, merge_factors, square, triangular_factor
 from chronopanel.operators.least_squares import LeastSquares, lag_matrix
-from chronopanel.operators.long_series import LongSeries, Tile
+from chronopanel.operators.long_series import PART, LongSeries, Tile
 from chronopanel.operators.per_series import Columns, Record, Series, map_records, map_series, one_row
-from chronopanel.operators.stationarity import ADF_COLUMNS, adf_by_aic, widest_adf_lag
+from chronopanel.operators.stationarity import (
+    ADF_COLUMNS,
+    KPSS_PROBABILITIES,
+    KPSS_STATISTICS,
+    adf_by_aic,
+    schwert_lags,
+    widest_adf_lag,
+)
 from chronopanel.panel import Panel
 
 # A tile's regression is factored so many rows at a time, since a very long series has over a thousand lags.
@@ -122,3 +131,52 @@ def adf(series: LongSeries, value: str, min_length: int = 24) -> DataFrame:
     factors = series.map_tiles([value], reach, factorise, f"n bigint, head array<double>, {FACTOR} array<double>")
     merged = merge_factors(factors, series.keys, series.most_tiles)
     return map_records(merged, series.keys, test, "n bigint, " + ADF_COLUMNS.format(count="bigint"))
+
+
+def _kpss_p_value(statistic: Column) -> Column:
+    """The line through the tabulated points, level beyond them."""
+    falls = [
+        (F.least(F.greatest(statistic, F.lit(low)), F.lit(high)) - low) * (at_high - at_low) / (high - low)
+        for (low, at_low), (high, at_high) in pairwise(zip(KPSS_STATISTICS, KPSS_PROBABILITIES))
+    ]
+    return F.when(statistic.isNotNull(), F.round(sum(falls, KPSS_PROBABILITIES[0]), 12))
+
+
+def kpss(series: LongSeries, value: str, min_length: int = 12) -> DataFrame:
+    """The KPSS test around a level: `n`, `n_lags`, and a `statistic` and `p_value` unless too short or constant.
+
+    The statistic squares the running sum of the whole series. A tile reports the mean and scatter of its own running
+    sum, which the total of the tiles before it only shifts, so one pass is enough.
+    """
+
+    def summarise(tile: Tile) -> Columns:
+        lags = schwert_lags(tile.n)
+        values, lead = tile.with_earlier(value, lags), min(tile.lead, lags)
+        centred = values - tile.means[value]
+        products, running = _lag_products(centred, centred, lead, lags), np.cumsum(centred[lead:])
+        return one_row(
+            {
+                "n": tile.n,
+                "n_lags": lags,
+                "rows": len(running),
+                "total": running[-1],
+                "centre": running.mean(),
+                "scatter": running.var(),
+                "long_run": 2 * products.dot(1 - np.arange(lags + 1) / (lags + 1)) - products[0],
+                "low": values.min(),
+                "high": values.max(),
+            }
+        )
+
+    sums = ", ".join(f"{name} double" for name in ("total", "centre", "scatter", "long_run", "low", "high"))
+    reach = schwert_lags(series.longest_divided)
+    tiles = series.map_tiles([value], reach, summarise, f"n bigint, n_lags int, rows bigint, {sums}")
+    before = F.sum("total").over(Window.partitionBy(series.keys).orderBy(PART)) - F.col("total")
+    is_testable = (F.col("n") >= min_length) & ~is_flat(F.min("low"), F.max("high"))
+    statistic = F.when(is_testable, finite(F.try_divide(F.sum("squares"), F.col("n") * F.sum("long_run"))))
+    return (
+        tiles.withColumn("squares", F.col("rows") * (F.col("scatter") + (before + F.col("centre")) ** 2))
+        .groupBy(*series.keys, "n", "n_lags")
+        .agg(statistic.alias("statistic"))
+        .withColumn("p_value", _kpss_p_value(F.col("statistic")))
+    )

@@ -62,7 +62,8 @@ def series_status(df: DataFrame, panel: Panel, value: str, min_length: int) -> D
     )
 
 
-def _schwert_lags(n: int) -> int:
+def schwert_lags(n: int) -> int:
+    """Schwert's rule for how many lags a series of this length needs."""
     return math.ceil(12 * (n / 100) ** 0.25)
 
 
@@ -85,7 +86,7 @@ def mackinnon_p_value(statistic: float) -> float:
 
 def widest_adf_lag(n: int) -> int:
     """The most earlier changes that the unit-root test tries for a series of this length."""
-    return min(_schwert_lags(n), n // 2 - 2)
+    return min(schwert_lags(n), n // 2 - 2)
 
 
 def adf_by_aic(n: int, regression: Callable[[int], LeastSquares]) -> dict[str, float]:
@@ -151,7 +152,7 @@ def adf_with_trend(df: DataFrame, panel: Panel, value: str, min_length: int = 12
 
 def _kpss(values: np.ndarray, min_length: int) -> dict[str, float]:
     n = len(values)
-    lags = _schwert_lags(n)
+    lags = schwert_lags(n)
     if n < min_length or not varies(values):
         return {"n": n, "n_lags": lags}
     products = lag_products(values, lags)

@@ -7,6 +7,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from chronopanel.jobs import raw_readings
+from chronopanel.operators import long_diagnostics
 from chronopanel.operators.cycles import power_at_periods
 from chronopanel.operators.long_series import LongSeries
 from chronopanel.operators.per_series import one_row
@@ -72,6 +73,38 @@ def test_raw_reading_diagnostics(spark, request, folder, tile_rows, tmp_path):
     assert not results
 
 
+def textbook_kpss(x: np.ndarray) -> tuple[float, float]:
+    errors, n, lags = x - x.mean(), len(x), int(np.ceil(12 * (len(x) / 100) ** 0.25))
+    weighted = [(1 - lag / (lags + 1)) * errors[lag:] @ errors[:-lag] for lag in range(1, lags + 1)]
+    statistic = np.sum(np.cumsum(errors) ** 2) / (n * (errors @ errors + 2 * sum(weighted)))
+    return statistic, np.interp(statistic, [0.347, 0.463, 0.574, 0.739], [0.1, 0.05, 0.025, 0.01])
+
+
+def test_kpss_holds_with_tiles_shorter_than_its_lags(spark):
+    noise = np.random.default_rng(0).normal(size=400)
+    values = {f"slope {slope}": noise + slope * np.arange(400) / 4000 for slope in range(-6, 7)}
+    values |= {"short": noise[:11], "flat": np.full(50, 0.1), "single": noise[:1]}
+    rows = pd.DataFrame([(name, *row) for name, x in values.items() for row in enumerate(x)], columns=[*"ktx"])
+    series = LongSeries.of(spark.createDataFrame(pa.table(rows)), ["k"], ["t"], ["x"], tile_rows=7)
+    found = rows_by(long_diagnostics.kpss(series, "x"), "k")
+    assert sum(0.01 < (row.p_value or 0) < 0.1 for row in found.values()) >= 2
+    for name, x in values.items():
+        assert found[name][-2:] == (pytest.approx(textbook_kpss(x)) if "slope" in name else (None, None))
+
+
+@pytest.mark.parametrize(("folder", "tile_rows"), [("awkward_dir", 40), ("small_dir", 100_000)])
+def test_raw_stationarity_tests(spark, request, folder, tile_rows):
+    data_dir, verdicts = request.getfixturevalue(folder), ["undecided", "unit_root", "stationary", "moving_level"]
+    results = rows_by(raw_readings.raw_stationarity_tests(spark, data_dir, tile_rows=tile_rows), "site_id")
+    for site, readings in site_readings(data_dir).items():
+        if is_fit_for(x := readings.x.to_numpy(), 24):
+            row = results.pop(site)
+            assert (row.n, row.kpss_statistic, row.kpss_p_value) == pytest.approx((len(x), *textbook_kpss(x)))
+            if row.adf_p_value is not None:
+                assert row.verdict == verdicts[2 * (row.adf_p_value < 0.05) + (row.kpss_p_value < 0.05)]
+    assert all(row.kpss_statistic is row.verdict is None for row in results.values())
+
+
 def test_raw_autoregression_fit(spark, awkward_dir):
     results = grouped(raw_readings.raw_autoregression_fit(spark, awkward_dir, tile_rows=100), "site_id", "term")
     for site, readings in site_readings(awkward_dir).items():
