@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronopanel.functions.distributions import chi_squared_tail, normal_two_sided
-from chronopanel.models.arima_store import StoredArima, model_table
-from chronopanel.models.validation import FORECAST_COLUMNS, predict_folds
+from chronopanel.models.arima_order import ArimaOrder
+from chronopanel.models.arima_store import StoredArima, drift, model_table
+from chronopanel.models.validation import FORECAST_COLUMNS, Forecaster, WithoutForesight, predict_folds
 from chronopanel.operators.future_regressors import SERIES_MEAN, future_regressors
 from chronopanel.operators.gaps import extend
 from chronopanel.operators.scoring import leaderboard
@@ -51,6 +52,53 @@ def _forecast(contender: Contender, history: DataFrame, future: DataFrame, data_
     return future.join(contender.on_original_scale(predictions.select(*SITE_DAYS.index, *results)), SITE_DAYS.index)
 
 
+def _fold_predictions(name: str, contender: Contender, days: DataFrame, schedule: WalkForward) -> DataFrame:
+    """The `actual` and `yhat` of every fold's test days on the original scale, with `name` as their `model`."""
+    folds = predict_folds(with_logs(days, contender.logged), SITE_DAYS, TARGET, contender.model, schedule)
+    return contender.on_original_scale(folds.select(*SITE_FOLDS.index, F.lit(name).alias("model"), "actual", "yhat"))
+
+
+def _ranking(predictions: Sequence[DataFrame], folder: str) -> DataFrame:
+    """Write the models' `fold_predictions`, and their `ranking` at each site on the test days that all predicted."""
+    stored = write_table(reduce(DataFrame.union, predictions), f"{folder}/fold_predictions")
+    return write_table(leaderboard(stored, ["site_id"], [CUTOFF, "obs_date"]), f"{folder}/ranking")
+
+
+def _ranked_variants(
+    contender: Contender, variants: Mapping[str, Forecaster], days: DataFrame, schedule: WalkForward, folder: str
+) -> DataFrame:
+    """The `_ranking` of models that each take the place of the contender's own."""
+    rivals = {name: replace(contender, model=model) for name, model in variants.items()}
+    return _ranking([_fold_predictions(name, rival, days, schedule) for name, rival in rivals.items()], folder)
+
+
+def _site_models(contender: Contender, days: DataFrame, train_end: date | None, version: int = 1) -> DataFrame:
+    models = model_table(contender.model, with_logs(days, contender.logged), SITE_DAYS, TARGET, train_end, version)
+    return models.withColumn("logged", F.lit(list(contender.logged)).cast("array<string>"))
+
+
+def _opened_run(spark: SparkSession, folder: str) -> tuple[StoredArima, Contender]:
+    """The newest models in a run's folder, and the settings of its newest fit; the usual ones if it has no rows."""
+    versions, usual = spark.read.parquet(f"{folder}/models"), contender_named("SARIMA")
+    newest_order = F.max_by("order", F.struct("version", "order"))
+    inputs = versions.groupBy("regressors", "logged").agg(newest_order).take(2)
+    if len(inputs) > 1:
+        raise ValueError(f"the models in {folder} must all take the same measures on the same scale")
+    if not inputs:
+        return StoredArima(versions, SITE_DAYS), usual
+    regressors, logged, order = inputs[0]
+    model = replace(usual.model, order=ArimaOrder(**order.asDict()), regressors=tuple(regressors))
+    return StoredArima.newest(versions, SITE_DAYS), Contender(model, tuple(logged))
+
+
+def _folder_with_models(spark: SparkSession, data_dir: str, output_dir: str | None, run_name: str) -> str:
+    """The output folder, after storing the run's models with the usual settings if it has none."""
+    folder = output_folder(spark, output_dir)
+    if not exists(spark, f"{folder}/{run_name}/models"):
+        store_arima_models(spark, data_dir, folder, run_name=run_name)
+    return folder
+
+
 def store_arima_models(
     spark: SparkSession,
     data_dir: str,
@@ -72,10 +120,8 @@ def store_arima_models(
     contender = contender_named("SARIMA").with_settings(
         order=order, seasonal_order=seasonal_order, trend=trend, regressors=regressors, logged=logged
     )
-    days = with_logs(contender.days(DAILY_READINGS.read_checked(spark, data_dir), data_dir), logged)
-    models = model_table(contender.model, days, SITE_DAYS, TARGET, train_end)
-    path = f"{output_folder(spark, output_dir)}/{run_name}/models"
-    return write_table(models.withColumn("logged", F.lit(list(logged)).cast("array<string>")), path)
+    models = _site_models(contender, contender.days(DAILY_READINGS.read_checked(spark, data_dir), data_dir), train_end)
+    return write_table(models, f"{output_folder(spark, output_dir)}/{run_name}/models")
 
 
 def forecast_from_stored_models(
@@ -88,7 +134,7 @@ def forecast_from_stored_models(
     level: float = 0.5,
     weather_path: str | None = None,
 ) -> DataFrame:
-    """Follow the days since `store_arima_models` ran, and forecast the next ones, without fitting anything.
+    """Follow the days since each site's newest stored fit, and forecast the next ones, without fitting anything.
 
     New days have `step` 0 and are predicted from the days before them. `observed`, `expected`, `std_error` and
     `residual` are on the model's scale, and `yhat` with its bounds on the original one. Models with regressors get
@@ -96,12 +142,8 @@ def forecast_from_stored_models(
     `sites_without_model` that have readings.
     """
     folder, readings = f"{output_dir}/{run_name}", DAILY_READINGS.read_checked(spark, readings_dir)
-    models = StoredArima(spark.read.parquet(f"{folder}/models"), SITE_DAYS)
-    inputs = models.table.select("regressors", "logged").distinct().take(2) or [([], [])]
-    if len(inputs) > 1:
-        raise ValueError(f"the models in {folder} must all take the same measures on the same scale")
-    regressors, logged = inputs[0]
-
+    models, contender = _opened_run(spark, folder)
+    regressors, logged = contender.regressors, contender.logged
     rows = _model_rows(*_history_and_future(readings, regressors, logged, horizon, weather_path), logged)
     unlogged = map(F.exp if TARGET in logged else F.col, ("expected", "lower", "upper"))
     forecasts = models.follow(rows, TARGET, level).withColumns(dict(zip(FORECAST_COLUMNS, unlogged)))
@@ -131,24 +173,71 @@ def stored_model_drift(
     `variance_ratio` their mean square; `is_stale` says that the one is not 0 or the other above 1. If the run has no
     models yet, they are first stored with the usual settings.
     """
-    folder = output_folder(spark, output_dir)
-    if not exists(spark, f"{folder}/{run_name}/models"):
-        store_arima_models(spark, data_dir, folder, run_name=run_name)
+    folder = _folder_with_models(spark, data_dir, output_dir, run_name)
     followed = forecast_from_stored_models(spark, data_dir, folder, run_name=run_name)
-    z, n = F.try_divide("residual", "std_error"), F.col("n_new_days")
-    p_values = {
-        "bias_p_value": normal_two_sided(F.col("bias") * F.sqrt(n)),
-        "variance_p_value": chi_squared_tail(F.col("variance_ratio") * n, n),
-    }
-    return (
-        followed.where("step = 0")
-        .groupBy("site_id")
-        .agg(F.count(z).alias("n_new_days"), F.avg(z).alias("bias"), F.avg(z * z).alias("variance_ratio"))
-        .withColumns(p_values)
-        .withColumn("is_stale", F.least(*p_values) < significance / len(p_values))
+    return drift(followed, SITE_DAYS, significance).withColumnRenamed("n_new", "n_new_days")
+
+
+def refresh_stored_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_name: str = STORED_RUN,
+    significance: float = 0.01,
+    max_new_days: int = 365,
+) -> DataFrame:
+    """Fit again only the sites that need it, each to all its days, and list them with their `reason` and new fit.
+
+    A site's model is 'stale' as in `stored_model_drift`, or 'old' after more than `max_new_days` valued days; or there
+    is 'no_model' yet. Fits that succeed join the run's `models` as their next `version`, which later forecasts use.
+    The others have a null `version`, and leave their site as it was. A rerun on the same readings adds no model. If the
+    run has no models yet, they are first stored with the usual settings.
+    """
+    folder = f"{_folder_with_models(spark, data_dir, output_dir, run_name)}/{run_name}"
+    readings, (models, contender) = DAILY_READINGS.read_checked(spark, data_dir), _opened_run(spark, folder)
+    days = materialize(contender.days(readings, data_dir))
+    tested = drift(models.follow(with_logs(days, contender.logged), TARGET), SITE_DAYS, significance)
+    reason = F.when(F.col("is_stale"), "stale").when(F.col("n_new") > max_new_days, "old").alias("reason")
+    lacking = models.lacking(readings).withColumn("reason", F.lit("no_model"))
+    due = materialize(tested.select("site_id", reason).dropna().union(lacking))
+
+    version = (models.table.agg(F.max("version")).first()[0] or 0) + 1
+    fits = materialize(_site_models(contender, days.join(due, "site_id", "left_semi"), None, version))
+    fits.where(F.isnotnull("params")).write.mode("append").parquet(f"{folder}/models")
+    return due.join(fits, "site_id", "left").select(
+        "site_id",
+        "reason",
+        F.coalesce("status", F.lit("no_training_values")).alias("status"),
+        F.when(F.isnotnull("params"), F.col("version")).alias("version"),
+        "train_end",
+        "params",
     )
 
 
+def backtest_stored_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_name: str = STORED_RUN,
+    start: date = FIRST_CUTOFF,
+    step: int = 15,
+    horizon: int = 15,
+) -> DataFrame:
+    """What each site loses by not fitting again: its 'STORED' model ranked against one 'REFITTED' for every fold.
+
+    Both see all days through a fold's cutoff. Folds that the stored model was trained on do not count, and where that
+    leaves it none, only the other is listed. The run's folder gets the `fold_predictions` and the `ranking`. If the run
+    has no models yet, they are first stored with the usual settings.
+    """
+    schedule = WalkForward(start, step, horizon)
+    folder = f"{_folder_with_models(spark, data_dir, output_dir, run_name)}/{run_name}"
+    models, contender = _opened_run(spark, folder)
+    days = materialize(contender.days(DAILY_READINGS.read_checked(spark, data_dir), data_dir))
+    return _ranked_variants(contender, {"STORED": models, "REFITTED": contender.model}, days, schedule, folder)
+
+
 def sarimax_weather_outlook(
     spark: SparkSession,
     data_dir: str,
@@ -176,6 +265,36 @@ def sarimax_weather_outlook(
     return write_table(_forecast(contender, history, future, data_dir), f"{folder}/forecasts")
 
 
+def backtest_weather_sources(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_name: str = "weather_sources",
+    model: str = "SARIMAX",
+    regressors: tuple[str, ...] = ("humidity", "precip_cum"),
+    logged: tuple[str, ...] = (TARGET, "humidity"),
+    start: date = FIRST_CUTOFF,
+    step: int = 15,
+    horizon: int = 15,
+) -> DataFrame:
+    """What a weather forecast would be worth to each site: one model ranked by what it knows of the test days' weather.
+
+    'OBSERVED_WEATHER' has a perfect forecast. 'USUAL_WEATHER' has the means that `sarimax_weather_outlook` falls back
+    on, from each fold's training days alone. 'NO_WEATHER' has no regressors. All run on the same days and folds. The
+    run's folder gets the `fold_predictions` and the `ranking`.
+    """
+    contender = contender_named(model).with_settings(regressors=regressors, logged=logged)
+    variants = {
+        "OBSERVED_WEATHER": contender.model,
+        "USUAL_WEATHER": WithoutForesight(contender.model, regressors, logged),
+        "NO_WEATHER": contender.with_settings(regressors=()).model,
+    }
+    schedule, folder = WalkForward(start, step, horizon), f"{output_folder(spark, output_dir)}/{run_name}"
+    days = materialize(contender.days(DAILY_READINGS.read_checked(spark, data_dir), data_dir))
+    return _ranked_variants(contender, variants, days, schedule, folder)
+
+
 def best_model_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -196,15 +315,13 @@ def best_model_forecast(
     """
     folder, readings = f"{output_folder(spark, output_dir)}/{run_name}", DAILY_READINGS.read_checked(spark, data_dir)
     contenders = {name.upper(): contender_named(name).with_settings(level=level) for name in models}
+    schedule = WalkForward(start, step, horizon)
     needs = {name: (contender.regressors, contender.logged) for name, contender in contenders.items()}
     inputs = {need: _history_and_future(readings, *need, horizon) for need in dict.fromkeys(needs.values())}
 
     def tested(name: str) -> DataFrame:
         contender, (history, _) = contenders[name], inputs[needs[name]]
-        days = contender.enriched(with_logs(history, contender.logged), data_dir)
-        folds = predict_folds(days, SITE_DAYS, TARGET, contender.model, WalkForward(start, step, horizon))
-        named = folds.select(*SITE_FOLDS.index, F.lit(name).alias("model"), "actual", "yhat")
-        return contender.on_original_scale(named)
+        return _fold_predictions(name, contender, contender.enriched(history, data_dir), schedule)
 
     def forecast(name: str, winners: DataFrame) -> DataFrame:
         won = winners.where(F.col("model") == name).select("site_id", "model", "n_cases", "mape")
@@ -212,8 +329,7 @@ def best_model_forecast(
         forecasts = _forecast(contenders[name], history, future, data_dir)
         return forecasts.select(*SITE_DAYS.index, "step", *FORECAST_COLUMNS).join(won, "site_id")
 
-    predictions = write_table(reduce(DataFrame.union, map(tested, contenders)), f"{folder}/fold_predictions")
-    ranking = write_table(leaderboard(predictions, ["site_id"], [CUTOFF, "obs_date"]), f"{folder}/ranking")
+    ranking = _ranking(list(map(tested, contenders)), folder)
     tables = {
         "forecasts": reduce(DataFrame.union, map(partial(forecast, winners=ranking.where("place = 1")), contenders)),
         "unranked_sites": readings.select("site_id").distinct().join(ranking, "site_id", "left_anti"),

@@ -1,7 +1,8 @@
 """ARIMA models that are fitted once, kept as a table, and applied to ever newer data without being fitted again.
 
 A row of the table holds all that its series' model needs, so the tables of fits with different orders or training ends
-can be put together. Applying it costs one filter pass per series, where a fit takes hundreds.
+can be put together. Applying it costs one filter pass per series, where a fit takes hundreds. A series that is fitted
+again gains a row with a higher `version`, so the table is only ever appended to and keeps its history.
 """
 
 from __future__ import annotations
@@ -14,35 +15,73 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronopanel.functions.distributions import chi_squared_tail, normal_two_sided
 from chronopanel.models.arima import Arima, regressor_rows
 from chronopanel.models.arima_order import ArimaOrder
 from chronopanel.models.arima_series import ArimaFilter
+from chronopanel.models.validation import FORECAST_COLUMNS
 from chronopanel.operators.per_series import Columns, Record, Series, map_series_with
+from chronopanel.operators.scoring import latest
 from chronopanel.panel import Panel
 
 
-def model_table(model: Arima, df: DataFrame, panel: Panel, target: str, train_end: date) -> DataFrame:
+def model_table(
+    model: Arima, df: DataFrame, panel: Panel, target: str, train_end: date | None = None, version: int = 1
+) -> DataFrame:
     """Fit every series to its rows through `train_end`: a row each with settings, `status` and `params`.
 
-    `terms` names the `params`, which are null for a series that could not be fitted (see `ArimaModels`).
+    Without a `train_end`, each series is trained through its own last value, and `df` is read twice. `terms` names the
+    `params`, which are null for a series that could not be fitted (see `ArimaModels`).
     """
-    fits = model.fit(df.where(F.col(panel.time) <= train_end), panel, target, diagnose=False)
+    training = df.where(F.col(panel.time) <= train_end) if train_end else df
+    fits = model.fit(training, panel, target, diagnose=False).summary()
+    if train_end:
+        fits = fits.withColumn("train_end", F.lit(train_end))
+    else:
+        ends = df.where(F.isnotnull(target)).groupBy(*panel.keys).agg(F.max(panel.time).alias("train_end"))
+        fits = fits.join(ends, list(panel.keys), "left")
     settings = {
-        "train_end": F.lit(train_end),
         "order": F.struct(*[F.lit(value).alias(name) for name, value in asdict(model.order).items()]),
         "regressors": F.lit(list(model.regressors)).cast("array<string>"),
         "terms": F.lit(model.terms),
+        "version": F.lit(version),
     }
-    return fits.summary().withColumns(settings)
+    return fits.withColumns(settings)
+
+
+def drift(followed: DataFrame, panel: Panel, significance: float) -> DataFrame:
+    """Per series of `StoredArima.follow` that has new values: whether its model still describes those `n_new`.
+
+    A sound model's standardised residuals are independent with mean 0 and variance 1. `bias` is their mean and
+    `variance_ratio` their mean square; `is_stale` says that the one is not 0 or the other above 1.
+    """
+    z, n = F.try_divide("residual", "std_error"), F.col("n_new")
+    p_values = {
+        "bias_p_value": normal_two_sided(F.col("bias") * F.sqrt(n)),
+        "variance_p_value": chi_squared_tail(F.col("variance_ratio") * n, n),
+    }
+    return (
+        followed.where("step = 0")
+        .groupBy(*panel.keys)
+        .agg(F.count(z).alias("n_new"), F.avg(z).alias("bias"), F.avg(z * z).alias("variance_ratio"))
+        .withColumns(p_values)
+        .withColumn("is_stale", F.least(*p_values) < significance / len(p_values))
+    )
 
 
 @dataclass(frozen=True)
 class StoredArima:
-    """A `model_table`, as it was made or as read back, for the series of `panel`."""
+    """A `model_table` with one row for each series of `panel`, as it was made or as read back."""
 
     table: DataFrame
     panel: Panel
 
+    @classmethod
+    def newest(cls, versions: DataFrame, panel: Panel) -> StoredArima:
+        """Each series' highest `version` that has parameters, so that a failed fit displaces no working model."""
+        ranked = versions.withColumn("_is_fitted", F.isnotnull("params"))
+        return cls(latest(ranked, panel.keys, ["_is_fitted", "version", "train_end"]).drop("_is_fitted"), panel)
+
     def follow(self, df: DataFrame, target: str, level: float = 0.95) -> DataFrame:
         """Each period after a series' training end, as its model expects it from all values before it.
 
@@ -76,6 +115,17 @@ class StoredArima:
             {"lower": expected - margin, "upper": expected + margin, "residual": F.col("observed") - expected}
         )
 
+    def predict(self, df: DataFrame, panel: Panel, target: str) -> DataFrame:
+        """Forecast the rows that have no target, with 95% intervals, so that these models can be validated like any.
+
+        `panel` may have further keys, such as a fold. Where the rows to forecast begin within the model's training
+        span, it may have seen their values, and gives none.
+        """
+        starts = df.where(F.isnull(target)).groupBy(*panel.keys).agg(F.min(panel.time).alias("_start"))
+        unspoilt = starts.join(self.table, list(self.panel.keys)).where(F.col("_start") > F.col("train_end"))
+        ahead = StoredArima(unspoilt, panel).follow(df, target).where("step > 0")
+        return ahead.select(*panel.index, "expected", "lower", "upper").toDF(*panel.index, *FORECAST_COLUMNS)
+
     def lacking(self, df: DataFrame) -> DataFrame:
         """The keys in `df` that have no model, with the `reason`: their fit's status, or 'no_training_values'."""
         keys = list(self.panel.keys)

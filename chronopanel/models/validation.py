@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.functions.values import undo_offset_log
+from chronopanel.operators.future_regressors import with_usual_regressors
 from chronopanel.operators.gaps import fill_gaps
 from chronopanel.operators.per_series import Series, map_series
 from chronopanel.operators.splits import CUTOFF, SPLIT, WalkForward, is_training
@@ -60,6 +61,26 @@ class SuppliedModel:
         return map_series(df, panel, [target, *self.regressors], compute, schema)
 
 
+@dataclass(frozen=True)
+class WithoutForesight:
+    """Makes `model` forecast from the usual values of its `regressors`, as it must when their future is not known.
+
+    A backtest that hands a model the regressors observed on its test days flatters it. Regressors that are `logged`
+    are averaged on their original scale.
+    """
+
+    model: Forecaster
+    regressors: tuple[str, ...]
+    logged: tuple[str, ...] = ()
+
+    def predict(self, df: DataFrame, panel: Panel, target: str) -> DataFrame:
+        """The model's predictions for `with_usual_regressors`."""
+        logged = [name for name in self.regressors if name in self.logged]
+        plain = df.withColumns({name: F.exp(name) for name in logged})
+        usual = with_usual_regressors(plain, panel, target, self.regressors)
+        return self.model.predict(usual.withColumns({name: F.log(name) for name in logged}), panel, target)
+
+
 def hide_test_values(rows: DataFrame, target: str) -> DataFrame:
     """Rows with a `split`, as a model may see them: `target` is null on test rows."""
     return rows.withColumn(target, F.when(is_training(), F.col(target))).drop(SPLIT)

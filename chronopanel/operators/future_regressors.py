@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronopanel.operators.gaps import extend
@@ -13,6 +13,10 @@ from chronopanel.panel import Panel
 CALENDAR_DAY, SERIES_MEAN = "calendar_day", "series_mean"
 
 
+def _day_of_year(time: str) -> Column:
+    return 100 * F.month(time) + F.dayofmonth(time)
+
+
 def future_regressors(
     history: DataFrame,
     panel: Panel,
@@ -31,7 +35,7 @@ def future_regressors(
         named = [value.cast("double").alias(name) for name, value in zip(regressors, values)]
         return F.struct(*named, F.lit(source).alias("source")).alias("_offer")
 
-    day_of_year = (100 * F.month(panel.time) + F.dayofmonth(panel.time)).alias("_day_of_year")
+    day_of_year = _day_of_year(panel.time).alias("_day_of_year")
     complete, means = history.dropna(subset=list(regressors)), [F.avg(name) for name in regressors]
     given = {name: rows.dropna(subset=list(regressors)) for name, rows in (known or {}).items()}
     sources = [
@@ -44,3 +48,17 @@ def future_regressors(
         offered = future.join(source, source.drop("_offer").columns, "left")
         future = offered.withColumn("_taken", F.coalesce("_taken", "_offer")).drop("_offer")
     return future.select(*panel.index, "step", "_taken.*")
+
+
+def with_usual_regressors(df: DataFrame, panel: Panel, target: str, regressors: Sequence[str]) -> DataFrame:
+    """`df` with the `regressors` of rows that have no `target` replaced by the means that `future_regressors` gives.
+
+    The means come from the series' complete rows alone. A panel that is partitioned by series is not shuffled.
+    """
+    is_complete = F.forall(F.array(*map(F.isnotnull, (target, *regressors))), lambda is_present: is_present)
+    scopes = Window.partitionBy(*panel.keys, _day_of_year(panel.time)), panel.whole
+
+    def usual(name: str) -> Column:
+        return F.coalesce(*[F.avg(F.when(is_complete, F.col(name))).over(scope) for scope in scopes])
+
+    return df.withColumns({name: F.when(F.isnull(target), usual(name)).otherwise(F.col(name)) for name in regressors})

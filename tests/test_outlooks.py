@@ -14,9 +14,11 @@ from chronopanel.models import arima_series, arma_likelihood
 from chronopanel.models.arima import Arima
 from chronopanel.models.arima_order import ArimaOrder
 from chronopanel.models.arima_store import StoredArima, model_table
+from chronopanel.operators.future_regressors import with_usual_regressors
 from chronopanel.operators.gaps import with_future
 from chronopanel.plans import series_sql
 from chronopanel.plans.series import FIRST_CUTOFF, SITE_DAYS, valued_days
+from chronopanel.session import small_table
 from chronopanel.sources.storage import materialize
 from chronopanel.sources.tables import DAILY_READINGS, INTERVENTIONS
 from tests import awkward_network as network
@@ -97,6 +99,91 @@ def test_a_model_is_stale_once_its_site_has_changed(spark, awkward_dir, tmp_path
     assert sorted(found.collect()) == [(1, 60, False), (2, 60, True), (3, 60, True)]
 
 
+def test_a_refresh_fits_only_the_sites_that_need_it_and_only_once(spark, awkward_dir, tmp_path):
+    noise = np.random.default_rng(1).normal(0, 0.1, 600)
+    logs = {1: noise, 2: noise * (1 + 2 * (np.arange(600) >= 540)), 3: noise[-90:], 4: noise[-20:]}
+    data_dir = made_up_network(tmp_path, awkward_dir, {site: {"pm_centre": np.exp(3 + y)} for site, y in logs.items()})
+    run, models = (spark, data_dir, str(tmp_path)), f"{tmp_path}/stored_arima/models"
+    first = rows_by(outlooks.store_arima_models(*run, order=(1, 0, 0), trend="c"), "site_id")
+
+    refreshed = rows_by(outlooks.refresh_stored_models(*run), "site_id")
+    outcomes = {2: ("stale", "ok", 2), 3: ("no_model", "ok", 2), 4: ("no_model", "too_short", None)}
+    assert {site: row[1:4] for site, row in refreshed.items()} == outcomes
+    for site in (2, 3):
+        y, row = 3 + logs[site], refreshed[site]
+        assert row.train_end == network.LAST_DAY
+        assert_at_a_peak(lambda at, y=y: textbook.arma_loglik(y - at[0], [1, -at[1]], [1], at[2]), row.params)
+
+    followed = grouped(outlooks.forecast_from_stored_models(*run), "site_id", "obs_date")
+    used = {site: (len(rows), list(rows.params[0])) for site, rows in followed.items()}
+    assert used == {1: (75, first[1].params), 2: (15, refreshed[2].params), 3: (15, refreshed[3].params)}
+    assert [row.site_id for row in outlooks.refresh_stored_models(*run).collect()] == [4]
+    assert rows_by(outlooks.refresh_stored_models(*run, max_new_days=59), "site_id")[1][1:4] == ("old", "ok", 3)
+    versions = spark.read.parquet(models).select("site_id", "version")
+    assert sorted(versions.collect()) == [(1, 1), (1, 3), (2, 1), (2, 2), (3, 1), (3, 2)]
+
+
+def test_a_failed_fit_displaces_no_working_model(spark):
+    rows = [(1, 1, [0.1]), (1, 2, [0.2]), (1, 2, [0.2]), (1, 3, None), (2, 1, None)]
+    versions = small_table(spark, rows, "site_id bigint, version int, params array<double>")
+    newest = StoredArima.newest(versions.selectExpr("*", "date'2015-01-01' AS train_end"), SITE_DAYS)
+    assert sorted(newest.table.drop("train_end").collect()) == [(1, 2, [0.2]), (2, 1, None)]
+
+
+def test_stored_models_are_backtested_only_on_days_that_they_never_saw(spark, awkward_dir, tmp_path):
+    y = 3 + np.random.default_rng(6).normal(0, 0.1, 300).cumsum()
+    run = spark, made_up_network(tmp_path, awkward_dir, {1: {"pm_centre": np.exp(y)}}), str(tmp_path)
+    stored = outlooks.store_arima_models(*run, order=(1, 1, 0), train_end=FIRST_CUTOFF + timedelta(20))
+    ar1, sigma2 = stored.first().params
+    ranking = rows_by(outlooks.backtest_stored_models(*run), "model")
+    means = [textbook.arima_forecast(y[:n_train], 1, [1, -ar1], [1], sigma2, 15)[0] for n_train in (270, 285)]
+    assert ranking["STORED"].n_cases == ranking["REFITTED"].n_cases == 30
+    assert_allclose(ranking["STORED"][3:5], scores(np.exp(y[270:]), np.exp(np.concatenate(means)))[::2], rtol=1e-7)
+    assert ranking["STORED"].mape != ranking["REFITTED"].mape
+
+
+def test_usual_regressors_come_from_complete_training_rows_alone(spark):
+    rows = [
+        (1, date(2013, 5, 1), 1.0, 10.0, 1.0),
+        (1, date(2014, 5, 1), 1.0, 20.0, 3.0),
+        (1, date(2014, 5, 2), 1.0, 999.0, None),
+        (1, date(2014, 5, 3), 1.0, 60.0, 5.0),
+        (1, date(2015, 5, 1), None, 999.0, 999.0),
+        (1, date(2015, 5, 2), None, None, None),
+        (2, date(2015, 5, 1), None, 999.0, 999.0),
+    ]
+    days = small_table(spark, rows, "site_id bigint, obs_date date, y double, a double, b double")
+    found = sorted(with_usual_regressors(days, SITE_DAYS, "y", ["a", "b"]).collect())
+    assert found[:4] == rows[:4] and [row[3:] for row in found[4:]] == [(15, 2), (30, 3), (None, None)]
+
+
+def test_a_backtest_with_usual_weather_predicts_what_the_outlook_did_at_its_cutoff(spark, awkward_dir, tmp_path):
+    rng = np.random.default_rng(7)
+    humidity, rain = rng.uniform(40, 90, 900), rng.exponential(1, 900)
+    pollution = np.exp(np.log(humidity) - 0.1 * rain + rng.normal(0, 0.02, 900))
+    columns = pd.DataFrame({"pm_centre": pollution, "humidity": humidity, "precip_cum": rain})
+    data_dir = made_up_network(tmp_path, awkward_dir, {1: columns, 2: columns[-200:]})
+    ranking = rows_by(outlooks.backtest_weather_sources(spark, data_dir, str(tmp_path)), "site_id", "model")
+    assert len(ranking) == 6 and {row.n_cases for row in ranking.values()} == {60}
+    assert all(row.mape < 3 if model == "OBSERVED_WEATHER" else row.mape > 15 for (_, model), row in ranking.items())
+
+    past = DAILY_READINGS.read(spark, data_dir).where(f"obs_date <= '{FIRST_CUTOFF}'")
+    past.write.parquet(DAILY_READINGS.path(f"{tmp_path}/past"))
+    folds = spark.read.parquet(f"{tmp_path}/weather_sources/fold_predictions")
+    first_fold = folds.where(f"model = 'USUAL_WEATHER' AND cutoff_date = '{FIRST_CUTOFF}'")
+    outlook = outlooks.sarimax_weather_outlook(spark, f"{tmp_path}/past")
+    tested, issued = (rows.orderBy(*SITE_DAYS.index).select("yhat").collect() for rows in (first_fold, outlook))
+    assert len(issued) == 30
+    assert_allclose(tested, issued, rtol=1e-4)
+
+
+@pytest.mark.parametrize(
+    "job", [outlooks.refresh_stored_models, outlooks.backtest_stored_models, outlooks.backtest_weather_sources]
+)
+def test_a_network_without_readings_has_nothing_to_refresh_or_rank(spark, awkward_dir, tmp_path, job):
+    assert job(spark, made_up_network(tmp_path, awkward_dir, {})).count() == 0
+
+
 def test_future_weather_comes_from_the_first_source_that_has_it(spark, awkward_dir, tmp_path):
     rng = np.random.default_rng(2)
     humidity, rain = rng.uniform(40, 90, 803), rng.exponential(1, 803)
