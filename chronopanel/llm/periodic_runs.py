@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,22 @@ def _covered(n_places: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(opened - closed) > 0
 
 
+class _Words(NamedTuple):
+    """The words of texts that stand end to end, the first byte and size of each, and the `offsets` of the texts."""
+
+    strings: pa.Array
+    firsts: np.ndarray
+    sizes: np.ndarray
+    offsets: np.ndarray
+
+
+def _split(data: np.ndarray, byte_offsets: np.ndarray) -> _Words:
+    inside = ~arrays.is_space(data)
+    firsts, sizes = arrays.find_runs(byte_offsets, inside)
+    strings = arrays.byte_strings(data[inside], arrays.offsets_of(sizes)).view(pa.string())
+    return _Words(strings, firsts, sizes, np.searchsorted(firsts, byte_offsets))
+
+
 @dataclass(frozen=True)
 class RunFinder:
     """Finds the runs of at least `min_words` words and `min_repeats` periods.
@@ -60,18 +77,40 @@ class RunFinder:
         schema = f"doc_id bigint, n_words bigint, runs array<struct<{run}>>, collapsed string"
         return valid_texts_of(docs).mapInArrow(scan, schema)
 
+    def remove_repeats(self, docs: DataFrame) -> DataFrame:
+        """All rows and columns of `docs`, with each run in `text` cut down to its first period.
+
+        The words that stay are those of `collapsed`, but a word takes only the white space before it along, so lines
+        and paragraphs survive. A null text stays null, and one without runs is unchanged but for invalid UTF-8.
+        """
+
+        @F.arrow_udf("string")
+        def shortened(texts: pa.Array) -> pa.Array:
+            slices = arrays.text_slices([pa.record_batch({"text": texts})])
+            return pa.chunked_array([self._shorten(rows["text"]) for rows in slices], pa.string()).combine_chunks()
+
+        valid = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+        return docs.withColumn("text", F.when(F.isnotnull("text"), shortened(valid)))
+
+    def _runs(self, data: np.ndarray, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts, counted through all `words`, the lengths and the periods of the runs."""
+        firsts, sizes = self._repetitive_stretches(arrays.hash_spans(data, words.firsts, words.sizes), words.offsets)
+        places = arrays.ranges(firsts, sizes)
+        runs = maximal_runs(words.strings.take(places).dictionary_encode().indices.to_numpy(), arrays.offsets_of(sizes))
+        starts, lengths, periods = runs[runs[:, 1] >= np.maximum(self.min_words, self.min_repeats * runs[:, 2])].T
+        return places[starts], lengths, periods
+
+    def _shorten(self, texts: pa.Array) -> pa.Array:
+        data, byte_offsets = arrays.utf8(texts)
+        words = _split(data, byte_offsets)
+        (starts, lengths, periods), ends = self._runs(data, words), words.firsts + words.sizes
+        is_kept = ~_covered(len(data), ends[starts + periods - 1], ends[starts + lengths - 1])
+        return arrays.byte_strings(data[is_kept], arrays.offsets_of(is_kept)[byte_offsets]).view(pa.string())
+
     def _scan(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         data, byte_offsets = arrays.utf8(rows["text"])
-        inside = ~arrays.is_space(data)
-        firsts, sizes = arrays.find_runs(byte_offsets, inside)
-        words = arrays.byte_strings(data[inside], arrays.offsets_of(sizes)).view(pa.string())
-        offsets = np.searchsorted(firsts, byte_offsets)
-
-        stretches = self._repetitive_stretches(arrays.hash_spans(data, firsts, sizes), offsets)
-        places = arrays.ranges(*stretches)
-        runs = maximal_runs(words.take(places).dictionary_encode().indices.to_numpy(), arrays.offsets_of(stretches[1]))
-        starts, lengths, periods = runs[runs[:, 1] >= np.maximum(self.min_words, self.min_repeats * runs[:, 2])].T
-        starts = places[starts]
+        split = _split(data, byte_offsets)
+        words, offsets, (starts, lengths, periods) = split.strings, split.offsets, self._runs(data, split)
 
         kept = np.flatnonzero(~_covered(len(words), starts + periods, starts + lengths))
         run_offsets = np.searchsorted(starts, offsets)

@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+from collections import Counter
 from fractions import Fraction
 from itertools import groupby, product
 
@@ -91,3 +93,21 @@ def test_the_report_breaks_ties_by_start_and_takes_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert ids(run_report(RunFinder().find(documents(spark, [])))) == []
+    assert ids(RunFinder().remove_repeats(documents(spark, []))) == []
+
+
+def without_repeats(text):
+    runs = all_runs(text.split(), 24, 3)
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return "".join(piece for place, piece in enumerate(re.findall(r"\s*\S+|\s+", text)) if place not in dropped)
+
+
+def test_removing_repeats_keeps_the_layout_and_all_other_columns(spark):
+    draw, spaces = random.Random(2), [" ", "\n\n", "\t "]
+    texts = ["".join(word + draw.choice(spaces) for word in ["", *nested_loops(draw, 3)]) for _ in range(200)]
+    by_hand = {None: None, "": "", "Title\n\n" + "buy now " * 100_000 + "\nEnd": "Title\n\nbuy now \nEnd"}
+    expected = {text: without_repeats(text) for text in texts} | by_hand
+    assert sum(text != shorter for text, shorter in expected.items()) > 50
+    docs = with_odd_rows(documents(spark, [*texts, *by_hand]), 1)
+    found = Counter(RunFinder().remove_repeats(docs).collect())
+    assert found == Counter(tuple({**row.asDict(), "text": expected[row.text]}.values()) for row in docs.collect())
