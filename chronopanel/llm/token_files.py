@@ -36,7 +36,8 @@ MAX_SHARDS = 200_000
 # Each distinct word is looked up once in so many bytes of text.
 _BATCH_BYTES = 16 << 20
 
-_INDEXED = ("shard", "offset", "n_ids", "first_doc_id", "last_doc_id", "block_ids", "plane_bits", "n_bytes")
+_ID_RANGE = ("first_doc_id", "last_doc_id")
+_INDEXED = ("shard", "offset", "n_ids", *_ID_RANGE, "block_ids", "plane_bits", "n_bytes")
 _CHUNKS = pa.schema(
     {
         **dict.fromkeys(_INDEXED, pa.int64()),
@@ -128,6 +129,13 @@ def _restore(chunk: dict, start: int, end: int) -> np.ndarray:
     return np.concatenate(blocks)[start % size :][: end - start]
 
 
+def _is_whole(chunk: dict) -> bool:
+    try:
+        return len(_restore(chunk, 0, chunk["n_ids"])) == sum(chunk["lengths"])
+    except (zstandard.ZstdError, ValueError, IndexError):
+        return False
+
+
 @dataclass(frozen=True)
 class TokenFiles:
     """The token files in `folder`. Reading needs no tokenizer and no shuffle of ids, and raises on a damaged plane."""
@@ -144,6 +152,29 @@ class TokenFiles:
         schema = ", ".join(f"{name} bigint" for name in (*_INDEXED, "start"))
         return self.spark.read.schema(schema).parquet(f"{self.folder}/index")
 
+    def faults(self) -> DataFrame:
+        """The chunks that are 'missing', 'damaged', 'repeated' or 'not_indexed'; none if the files are sound.
+
+        Each has its `shard`, `offset` and `fault`, and from the index its `start` and range of document ids. Reading
+        does not notice a lost or doubled file, so ask this after copying a folder. It unpacks every block.
+        """
+
+        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                is_whole = pa.array([_is_whole(chunk) for chunk in arrays.single_rows([batch])], pa.bool_())
+                yield batch.select(["shard", "offset"]).append_column("is_whole", is_whole)
+
+        checked = self.chunks().mapInArrow(check, "shard bigint, offset bigint, is_whole boolean")
+        stored = checked.groupBy("shard", "offset").agg(F.count("*").alias("copies"), F.every("is_whole").alias("ok"))
+        fault = (
+            F.when(F.isnull("copies"), "missing")
+            .when(F.isnull("start"), "not_indexed")
+            .when(~F.col("ok"), "damaged")
+            .when(F.col("copies") > 1, "repeated")
+        )
+        compared = self.index().join(stored, ["shard", "offset"], "full").withColumn("fault", fault)
+        return compared.dropna(subset="fault").select("shard", "offset", "fault", "start", *_ID_RANGE)
+
     def _located(self, chunks: DataFrame) -> DataFrame:
         firsts = self.index().where("offset = 0").select("shard", "start")
         return chunks.join(F.broadcast(firsts), "shard").withColumn("start", F.col("start") + F.col("offset"))

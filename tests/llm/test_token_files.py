@@ -89,6 +89,21 @@ def test_the_files_can_be_read_by_their_description_alone(spark, tmp_path):
         zstandard.decompress(bytes(chunk.blocks[0][0][:-4]) + bytes(4))
 
 
+def test_a_bad_copy_has_each_of_its_faults_listed(spark, tmp_path):
+    texts = [" ".join(prose(seed, 300)) for seed in range(20)]
+    files = TokenWriter(path_of(), 1, chunk_ids=100).write(documents(spark, texts), f"{tmp_path}/sound")
+    assert files.faults().count() == 0
+
+    # The damage is made up: one chunk is lost, one gets a wrong checksum, one is doubled, and one is a stranger.
+    lost, damaged, doubled, *others = files.chunks().orderBy("shard", "offset").toArrow().to_pylist()
+    damaged["blocks"][0][0] = damaged["blocks"][0][0][:-4] + bytes(4)
+    copied = [damaged, doubled, doubled, *others, {**lost, "shard": 10**6}]
+    spark.createDataFrame(copied, files.chunks().schema).write.parquet(f"{tmp_path}/copy/chunks")
+    files.index().write.parquet(f"{tmp_path}/copy/index")
+    faults = TokenFiles(spark, f"{tmp_path}/copy").faults().select("fault", "first_doc_id")
+    assert sorted(faults.collect()) == [("damaged", 1), ("missing", 0), ("not_indexed", None), ("repeated", 2)]
+
+
 def test_the_query_gives_the_librarys_checksums(spark, tiny_dir):
     doc_ids, texts = zip(*sorted(DOCUMENTS.read(spark, tiny_dir).select("doc_id", "text").collect()))
     ids = library_ids(texts)
@@ -100,5 +115,6 @@ def test_the_query_gives_the_librarys_checksums(spark, tiny_dir):
 def test_an_empty_table_gives_empty_files_which_are_not_overwritten(spark, tmp_path):
     writer = TokenWriter(path_of(), 1)
     assert writer.write(documents(spark, []), str(tmp_path)).documents().count() == 0
+    assert TokenFiles(spark, str(tmp_path)).faults().count() == 0
     with pytest.raises(AnalysisException, match="already exists"):
         writer.write(documents(spark, ["a"]), str(tmp_path))
