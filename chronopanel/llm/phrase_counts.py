@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ from chronopanel.llm.corpus import text_bytes, valid_texts_of
 from chronopanel.llm.corpus_counts import block_count, map_with_corpus_counts, strides
 from chronopanel.llm.phrase_shards import Shard
 from chronopanel.operators.blocks import cut_into_blocks, running_totals
-from chronopanel.session import parallelism
+from chronopanel.session import parallelism, small_table
 from chronopanel.sources.storage import materialize
 
 UNKNOWN_LANGUAGE = "und"
@@ -40,6 +40,7 @@ _SAMPLES_PER_SHARD = 64
 _PIECES = "range bigint, lane bigint, automaton binary"
 
 Fences = list[list[str]]
+_FENCES = "gram array<string>"
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,19 @@ class PhraseCounts:
     table: DataFrame
     fences: Fences
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> PhraseCounts:
+        """The counts that `write` left in `folder`. Looking up and scoring phrases then needs no corpus."""
+        fences = sorted(row.gram for row in spark.read.schema(_FENCES).parquet(f"{folder}/fences").collect())
+        return cls(spark.read.schema(_PIECES).parquet(f"{folder}/automata").drop("lane"), fences)
+
+    def write(self, folder: str) -> PhraseCounts:
+        """Keep these counts in a `folder` that holds none yet. The fences come last, so half a copy cannot be read."""
+        spark = self.table.sparkSession
+        self.table.write.parquet(f"{folder}/automata")
+        small_table(spark, [(fence,) for fence in self.fences], _FENCES).write.parquet(f"{folder}/fences")
+        return self.read(spark, folder)
+
     def grams(self) -> DataFrame:
         """`range`, `gram` and `count` of every frequent gram."""
 

@@ -102,6 +102,15 @@ def test_collocations_equal_brute_force(spark, counter, nested_percent):
     assert sorted(strongest(collocations(counts, nested_percent), 150).collect()) == expected
 
 
+@pytest.mark.parametrize("rows", [awkward_rows()[:-1], []], ids=["awkward", "empty"])
+def test_stored_counts_answer_a_later_session(spark, tmp_path, rows):
+    PhraseCounter(5, range_grams=5000).count(corpus(spark, rows)).write(str(tmp_path))
+    later, counts = spark.newSession(), {("en", "unseen"): 0, **count_all(rows, 3)}
+    questions = small_table(later, [(list(gram),) for gram in counts], "gram array<string>")
+    answers = PhraseCounts.read(later, str(tmp_path)).look_up(questions).collect()
+    assert {tuple(gram): n for gram, n in answers} == {gram: n * (n >= 5) for gram, n in counts.items()}
+
+
 def test_the_query_equals_brute_force(spark, small_dir):
     expected = brute_force(DOCUMENTS.read(spark, small_dir).select("text", "lang").collect(), 100, 5, 2000)
     assert expected and sorted(top_collocations(spark, small_dir).collect()) == expected
