@@ -19,6 +19,9 @@ from chronopanel.operators.skew import skew_join
 from chronopanel.panel import Panel
 from chronopanel.sources.storage import materialize
 
+# Bounds the ranks that are broadcast, of all measures together, to 32 MB.
+MAX_BROADCAST_RANKS = 4_000_000
+
 
 def _cells(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each row once for every measure (`_place`) in which it has a `_value`."""
@@ -39,12 +42,21 @@ def _mid_ranks(values: DataFrame, measures: Sequence[str], block_rows: int) -> D
     return totals.select("_place", "_value", F.array(*ranks).alias("_ranks"))
 
 
-def _with_ranks(rows: DataFrame, measures: Sequence[str], block_rows: int) -> DataFrame:
+def _ranked_in_place(rows: DataFrame, measures: Sequence[str], ranks: DataFrame) -> DataFrame:
     """Each row's `_values`, and `_ranks[a][b]`: the rank of value a among the rows that also have value b."""
+    names = [f"_ranks{place}" for place in range(len(measures))]
+    for place, (measure, name) in enumerate(zip(measures, names)):
+        own = ranks.where(F.col("_place") == place).select("_value", "_ranks").toDF(measure, name)
+        rows = rows.join(F.broadcast(own), measure, "left")
+    return rows.select(F.array(*measures).alias("_values"), F.array(*names).alias("_ranks"))
+
+
+def _ranked_by_cell(rows: DataFrame, measures: Sequence[str], ranks: DataFrame) -> DataFrame:
+    """What `_ranked_in_place` gives, for any number of distinct values."""
     # Stored row numbers stay the same when a task is redone.
     rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     cells = _cells(rows, measures).select("_row", "_place", "_value")
-    ranked = skew_join(cells, _mid_ranks(rows, measures, block_rows), ["_place", "_value"], spread_by="_row")
+    ranked = skew_join(cells, ranks, ["_place", "_value"], spread_by="_row")
     by_place = F.map_from_entries(F.collect_list(F.struct("_place", F.struct("_value", "_ranks"))))
     # A row's cells come from different tasks, so there is nothing to combine before the shuffle.
     regrouped = ranked.repartition("_row").groupBy("_row").agg(by_place.alias("_cells"))
@@ -55,12 +67,15 @@ def _with_ranks(rows: DataFrame, measures: Sequence[str], block_rows: int) -> Da
     )
 
 
-def correlate_pairs(df: DataFrame, measures: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def correlate_pairs(
+    df: DataFrame, measures: Sequence[str], block_rows: int = BLOCK_ROWS, max_broadcast_ranks: int = MAX_BROADCAST_RANKS
+) -> DataFrame:
     """Pearson and Spearman correlation of each pair of measures over the rows where both are finite.
 
-    Ranks are taken within each pair's own rows, from value counts. The table's cells are shuffled twice, however many
-    measures there are: to meet their ranks, with common values salted, and back into rows. A row is expanded into its
-    pairs only inside the aggregating stage.
+    Ranks are taken within each pair's own rows, from value counts, so `df` is read twice. Instruments have a fixed
+    resolution, and so few distinct values however many rows there are: up to `max_broadcast_ranks` ranks are broadcast,
+    and no row is shuffled. Beyond that the table's cells are shuffled twice, with the same result: to meet their ranks,
+    with common values salted, and back into rows. A row is expanded into its pairs only inside the aggregating stage.
     """
     measures = sorted(measures)
     rows = df.select(*[finite(measure).cast("double").alias(measure) for measure in measures])
@@ -68,8 +83,10 @@ def correlate_pairs(df: DataFrame, measures: Sequence[str], block_rows: int = BL
     every_pair = F.inline(F.arrays_zip(F.lit(firsts).alias("a"), F.lit(seconds).alias("b")))
     value_a, value_b = F.get("_values", "a"), F.get("_values", "b")
     rank_a, rank_b = F.get(F.get("_ranks", "a"), "b"), F.get(F.get("_ranks", "b"), "a")
+    ranks = materialize(_mid_ranks(rows, measures, block_rows))
+    ranked = _ranked_in_place if ranks.count() * len(measures) <= max_broadcast_ranks else _ranked_by_cell
     found = (
-        _with_ranks(rows, measures, block_rows)
+        ranked(rows, measures, ranks)
         .select("*", every_pair)
         .where(value_a.isNotNull() & value_b.isNotNull())
         .groupBy("a", "b")
