@@ -10,19 +10,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronopanel.models.additive_store import StoredAdditive
 from chronopanel.models.arima_order import ArimaOrder
 from chronopanel.models.arima_store import StoredArima, drift, model_table
 from chronopanel.models.validation import FORECAST_COLUMNS, Forecaster, WithoutForesight, predict_folds
-from chronopanel.operators.future_regressors import SERIES_MEAN, future_regressors
-from chronopanel.operators.gaps import extend
+from chronopanel.operators.future_regressors import SERIES_MEAN, future_regressors, with_expected_regressors
+from chronopanel.operators.gaps import extend, with_future
 from chronopanel.operators.scoring import leaderboard
 from chronopanel.operators.splits import CUTOFF, WalkForward
 from chronopanel.plans.contenders import Contender, contender_named
-from chronopanel.plans.series import FIRST_CUTOFF, SITE_DAYS, SITE_FOLDS, TARGET, daily_means, with_logs
+from chronopanel.plans.series import FIRST_CUTOFF, SITE_DAYS, SITE_FOLDS, TARGET, daily_means, usable_days, with_logs
 from chronopanel.sources.storage import exists, materialize, output_folder, write_table, write_tables
-from chronopanel.sources.tables import DAILY_READINGS
+from chronopanel.sources.tables import DAILY_MEASURES, DAILY_READINGS
 
-STORED_RUN = "stored_arima"
+STORED_RUN, STORED_ADDITIVE_RUN = "stored_arima", "stored_additive"
 
 
 def _history_and_future(
@@ -238,6 +239,105 @@ def backtest_stored_models(
     return _ranked_variants(contender, {"STORED": models, "REFITTED": contender.model}, days, schedule, folder)
 
 
+def store_additive_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_name: str = STORED_ADDITIVE_RUN,
+    changepoints: int = 20,
+    change_scale: float = 0.05,
+    regressors: tuple[str, ...] = (),
+    logged: tuple[str, ...] = (TARGET,),
+    train_end: date = FIRST_CUTOFF,
+) -> DataFrame:
+    """Fit each site's trend, season and holiday model through `train_end`, and keep it for `stored_additive_forecast`.
+
+    The table `models` in the run's folder gets a row of coefficients for each site with two years of varying values.
+    """
+    contender = contender_named("ADDITIVE").with_settings(
+        changepoints=changepoints, change_scale=change_scale, regressors=regressors, logged=logged, allow_drift=True
+    )
+    readings = DAILY_READINGS.read_checked(spark, data_dir).where(F.col("obs_date") <= train_end)
+    models = contender.model.fit(with_logs(contender.days(readings, data_dir), logged), SITE_DAYS, TARGET)
+    path = f"{output_folder(spark, output_dir)}/{run_name}/models"
+    return StoredAdditive(models, train_end, logged).write(path).models.table
+
+
+def _days_after_fit(stored: StoredAdditive, readings: DataFrame, horizon: int, weather_path: str | None) -> DataFrame:
+    """The usable days after the training end, with `step` 0, and the `horizon` days after each site's last one."""
+    regressors, is_new = stored.models.model.regressors, F.col("obs_date") > stored.train_end
+    if regressors:
+        history, future = _history_and_future(readings, regressors, stored.logged, horizon, weather_path)
+    else:
+        history = materialize(usable_days(readings.where(is_new), [TARGET], stored.logged))
+        known = history.select(SITE_DAYS.index).union(stored.models.table.select("site_id", "last_date"))
+        future = extend(known, SITE_DAYS, horizon).where("step > 0")
+    return future.unionByName(history.where(is_new).withColumn("step", F.lit(0)), allowMissingColumns=True)
+
+
+def stored_additive_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_name: str = STORED_ADDITIVE_RUN,
+    horizon: int = 15,
+    level: float = 0.8,
+    weather_path: str | None = None,
+) -> DataFrame:
+    """Predict the days since the stored trend, season and holiday fit, and the next ones, without fitting again.
+
+    New days have `step` 0 and an `actual`. That and `yhat` with its bounds are on the original scale, the components on
+    the model's. Only readings after the training end are read, unless the models have regressors: those get their future
+    weather as in `sarimax_weather_outlook`. The run's folder gets the `forecasts`, and the `sites_without_model` that
+    have new days. If the run has no models yet, they are first stored with the usual settings.
+    """
+    folder = output_folder(spark, output_dir)
+    path = f"{folder}/{run_name}/models"
+    if not exists(spark, path):
+        store_additive_models(spark, data_dir, folder, run_name=run_name)
+    stored = StoredAdditive.read(spark, path)
+    models = replace(stored.models, model=replace(stored.models.model, level=level))
+    contender = replace(contender_named("ADDITIVE"), model=models.model, logged=stored.logged)
+
+    days = _days_after_fit(stored, DAILY_READINGS.read_checked(spark, data_dir), horizon, weather_path)
+    rows = contender.enriched(with_logs(days, stored.logged), data_dir).withColumnRenamed(TARGET, "actual")
+    components = ["trend", *(season.name for season in models.model.seasons), "holidays", "multiplicative_terms"]
+    columns = [*days.drop(TARGET, *contender.regressors).columns, "actual", *FORECAST_COLUMNS, *components]
+    reporting = days.where("step = 0").select("site_id").distinct()
+    tables = {
+        "forecasts": contender.on_original_scale(models.explain(rows)).select(columns),
+        "sites_without_model": reporting.join(models.table, "site_id", "left_anti"),
+    }
+    return write_tables(f"{folder}/{run_name}", tables)["forecasts"]
+
+
+def expected_weather(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    horizon: int = 15,
+    regressors: tuple[str, ...] = ("humidity", "precip_cum"),
+    positive: tuple[str, ...] = ("humidity",),
+    reach: int = 15,
+) -> DataFrame:
+    """Forecast each site's weather from its own past: the season's mean, plus the last departure from it, fading.
+
+    Days count if they have all `regressors`, with those in `positive` above zero; the forecast covers the days after a
+    site's last one. A season is the days of any year within `reach`. The result is written to `expected_weather`, and
+    can be given to any job that takes a `weather_path`.
+    """
+    if not regressors or set(regressors) - set(DAILY_MEASURES):
+        raise ValueError(f"choose regressors from {', '.join(DAILY_MEASURES)}")
+    history = materialize(usable_days(DAILY_READINGS.read_checked(spark, data_dir), regressors, positive))
+    days = with_future(history, SITE_DAYS, horizon)
+    ahead = with_expected_regressors(days, SITE_DAYS, regressors[0], regressors, reach).where("step > 0")
+    path = f"{output_folder(spark, output_dir)}/expected_weather"
+    return write_table(ahead.select(*SITE_DAYS.index, "step", *regressors), path)
+
+
 def sarimax_weather_outlook(
     spark: SparkSession,
     data_dir: str,
@@ -281,13 +381,15 @@ def backtest_weather_sources(
     """What a weather forecast would be worth to each site: one model ranked by what it knows of the test days' weather.
 
     'OBSERVED_WEATHER' has a perfect forecast. 'USUAL_WEATHER' has the means that `sarimax_weather_outlook` falls back
-    on, from each fold's training days alone. 'NO_WEATHER' has no regressors. All run on the same days and folds. The
-    run's folder gets the `fold_predictions` and the `ranking`.
+    on, and 'EXPECTED_WEATHER' the forecast of `expected_weather`, both from each fold's training days alone.
+    'NO_WEATHER' has no regressors. All run on the same days and folds. The run's folder gets the `fold_predictions` and
+    the `ranking`.
     """
     contender = contender_named(model).with_settings(regressors=regressors, logged=logged)
     variants = {
         "OBSERVED_WEATHER": contender.model,
         "USUAL_WEATHER": WithoutForesight(contender.model, regressors, logged),
+        "EXPECTED_WEATHER": WithoutForesight(contender.model, regressors, logged, with_expected_regressors),
         "NO_WEATHER": contender.with_settings(regressors=()).model,
     }
     schedule, folder = WalkForward(start, step, horizon), f"{output_folder(spark, output_dir)}/{run_name}"

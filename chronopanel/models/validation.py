@@ -66,18 +66,19 @@ class WithoutForesight:
     """Makes `model` forecast from the usual values of its `regressors`, as it must when their future is not known.
 
     A backtest that hands a model the regressors observed on its test days flatters it. Regressors that are `logged`
-    are averaged on their original scale.
+    are averaged on their original scale. `guess` may be another rule of the same form, as `with_expected_regressors`.
     """
 
     model: Forecaster
     regressors: tuple[str, ...]
     logged: tuple[str, ...] = ()
+    guess: Callable[[DataFrame, Panel, str, Sequence[str]], DataFrame] = with_usual_regressors
 
     def predict(self, df: DataFrame, panel: Panel, target: str) -> DataFrame:
-        """The model's predictions for `with_usual_regressors`."""
+        """The model's predictions for the regressors that `guess` gives."""
         logged = [name for name in self.regressors if name in self.logged]
         plain = df.withColumns({name: F.exp(name) for name in logged})
-        usual = with_usual_regressors(plain, panel, target, self.regressors)
+        usual = self.guess(plain, panel, target, self.regressors)
         return self.model.predict(usual.withColumns({name: F.log(name) for name in logged}), panel, target)
 
 

@@ -12,6 +12,8 @@ from chronopanel.panel import Panel
 
 CALENDAR_DAY, SERIES_MEAN = "calendar_day", "series_mean"
 
+_YEAR_DAYS = 366
+
 
 def _day_of_year(time: str) -> Column:
     return 100 * F.month(time) + F.dayofmonth(time)
@@ -62,3 +64,55 @@ def with_usual_regressors(df: DataFrame, panel: Panel, target: str, regressors:
         return F.coalesce(*[F.avg(F.when(is_complete, F.col(name))).over(scope) for scope in scopes])
 
     return df.withColumns({name: F.when(F.isnull(target), usual(name)).otherwise(F.col(name)) for name in regressors})
+
+
+def _seasonal_mean(value: Column, panel: Panel, reach: int) -> Column:
+    """The series' mean within `reach` days of the row's day of the year, across New Year too; else its whole mean."""
+    by_day = panel.whole.orderBy(F.dayofyear(panel.time))
+    frames = (
+        by_day.rangeBetween(-reach, reach),
+        by_day.rangeBetween(-_YEAR_DAYS, reach - _YEAR_DAYS),
+        by_day.rangeBetween(_YEAR_DAYS - reach, _YEAR_DAYS),
+    )
+    total = sum(F.coalesce(F.sum(value).over(frame), F.lit(0.0)) for frame in frames)
+    count = sum(F.count(value).over(frame) for frame in frames)
+    return F.coalesce(F.try_divide(total, count), F.avg(value).over(panel.whole))
+
+
+def with_expected_regressors(
+    df: DataFrame, panel: Panel, target: str, regressors: Sequence[str], reach: int = 15
+) -> DataFrame:
+    """`df` with the `regressors` of rows that have no `target` forecast from those of the rows that have one.
+
+    The forecast is the mean within `reach` days of that day of the year, plus the last known departure from such a
+    mean, which fades with every period. The share of it that lasts is the least-squares slope of departures on those
+    one period earlier, held between 0 and 1. Forecasts stay within the range that the series has shown, and are null if
+    it has no value. A panel that is partitioned by series is not shuffled.
+    """
+    if not 0 <= reach < _YEAR_DAYS // 2:
+        raise ValueError("reach must be at least 0 and under half a year")
+    known = {name: F.when(F.isnotnull(target), F.col(name)) for name in regressors}
+    so_far = panel.forward.rowsBetween(Window.unboundedPreceding, 0)
+    follows = panel.grain.between(F.lag(panel.time).over(panel.forward), panel.time) == 1
+
+    def recalled(name: str) -> Column:
+        departure = known[name] - F.col(f"_usual_{name}")
+        dated = F.when(departure.isNotNull(), F.struct(F.col(panel.time).alias("time"), departure.alias("departure")))
+        before = F.when(follows & departure.isNotNull(), F.lag(departure).over(panel.forward))
+        return F.struct(departure.alias("now"), before.alias("before"), F.last(dated, True).over(so_far).alias("last"))
+
+    def expected(name: str) -> Column:
+        now, before, last = (F.col(f"_departures_{name}")[field] for field in ("now", "before", "last"))
+        slope = F.try_divide(F.sum(now * before).over(panel.whole), F.sum(before * before).over(panel.whole))
+        lasting = F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0))
+        left_over = last["departure"] * lasting ** panel.grain.between(last["time"], panel.time)
+        value = F.col(f"_usual_{name}") + F.coalesce(left_over, F.lit(0.0))
+        lowest, highest = F.min(known[name]).over(panel.whole), F.max(known[name]).over(panel.whole)
+        return F.when(F.isnull(target), F.least(F.greatest(value, lowest), highest)).otherwise(F.col(name))
+
+    return (
+        df.withColumns({f"_usual_{name}": _seasonal_mean(known[name], panel, reach) for name in regressors})
+        .withColumns({f"_departures_{name}": recalled(name) for name in regressors})
+        .withColumns({name: expected(name) for name in regressors})
+        .select(df.columns)
+    )

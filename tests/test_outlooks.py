@@ -164,7 +164,7 @@ def test_a_backtest_with_usual_weather_predicts_what_the_outlook_did_at_its_cuto
     columns = pd.DataFrame({"pm_centre": pollution, "humidity": humidity, "precip_cum": rain})
     data_dir = made_up_network(tmp_path, awkward_dir, {1: columns, 2: columns[-200:]})
     ranking = rows_by(outlooks.backtest_weather_sources(spark, data_dir, str(tmp_path)), "site_id", "model")
-    assert len(ranking) == 6 and {row.n_cases for row in ranking.values()} == {60}
+    assert len(ranking) == 8 and {row.n_cases for row in ranking.values()} == {60}
     assert all(row.mape < 3 if model == "OBSERVED_WEATHER" else row.mape > 15 for (_, model), row in ranking.items())
 
     past = DAILY_READINGS.read(spark, data_dir).where(f"obs_date <= '{FIRST_CUTOFF}'")
@@ -176,6 +176,12 @@ def test_a_backtest_with_usual_weather_predicts_what_the_outlook_did_at_its_cuto
     assert len(issued) == 30
     assert_allclose(tested, issued, rtol=1e-4)
 
+    outlooks.expected_weather(spark, f"{tmp_path}/past", str(tmp_path))
+    outlook = outlooks.sarimax_weather_outlook(spark, f"{tmp_path}/past", weather_path=f"{tmp_path}/expected_weather")
+    first_fold = folds.where(f"model = 'EXPECTED_WEATHER' AND cutoff_date = '{FIRST_CUTOFF}'")
+    tested, issued = (rows.orderBy(*SITE_DAYS.index).select("yhat").collect() for rows in (first_fold, outlook))
+    assert_allclose(tested, issued, rtol=1e-4)
+
 
 @pytest.mark.parametrize(
     "job", [outlooks.refresh_stored_models, outlooks.backtest_stored_models, outlooks.backtest_weather_sources]
