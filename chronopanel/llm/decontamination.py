@@ -2,6 +2,9 @@
 
 The hashes of the benchmark's word windows are broadcast as a set, and every window of every document is looked up in
 it during the scan. Only the few that are found leave the scan, and their words are then compared with the benchmark's.
+
+A window, such as one of an instruction, may belong to most items. So a hit carries only a 128-bit digest of its window's
+set of items, and a document meets the members of each such set once, however many of its windows it hits.
 """
 
 from __future__ import annotations
@@ -50,11 +53,12 @@ class Decontaminator:
         sorted and distinct; an item without an id hits words but is not listed. Rows that repeat a `doc_id` pool
         their hits, and count the words of the longest.
         """
-        windows = materialize(self._windows(benchmark))
+        owned = materialize(self._item_windows(benchmark))
+        windows = materialize(_distinct_windows(owned))
         scanned = self._scan(docs, windows)
         suspects = scanned.where(F.isnotnull("phrase")).drop("n_words")
         hits = skew_join(suspects, windows.drop("hash"), ["phrase"], spread_by="doc_id")
-        hits = hits.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"), "item_ids")
+        hits = hits.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"), "item_set")
 
         in_order = Window.partitionBy("doc_id").orderBy("start", "end")
         reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -64,8 +68,9 @@ class Decontaminator:
         found = marked.groupBy("doc_id").agg(
             F.sort_array(F.collect_list(F.when(F.col("opens"), F.col("start")))).alias("start"),
             F.sort_array(F.collect_list(F.when(F.col("closes"), F.col("reach")))).alias("end"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+            F.collect_set("item_set").alias("item_sets"),
         )
+        found = _with_item_ids(materialize(found), windows, owned)
 
         sizes = scanned.where("start = 0").groupBy("doc_id").agg(F.max("n_words").cast("bigint").alias("n_words"))
         spans = F.coalesce(F.arrays_zip("start", "end"), F.array())
@@ -100,8 +105,8 @@ class Decontaminator:
         cleaned = F.when(is_hit, F.array_join(F.flatten(between), "")).otherwise(text)
         return unpacked(rows, text=cleaned)
 
-    def _windows(self, benchmark: DataFrame) -> DataFrame:
-        """`phrase`, `length`, `hash` and `item_ids` of each distinct window."""
+    def _item_windows(self, benchmark: DataFrame) -> DataFrame:
+        """`item_id`, `phrase`, `length` and `hash` of each item's distinct windows."""
         items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
         starts = F.sequence(F.lit(1), F.greatest(F.size("words") - self.window + 1, F.lit(1)))
         windows = items.withColumn("start", F.explode(starts)).select(
@@ -112,8 +117,7 @@ class Decontaminator:
             "length": F.size("words"),
             "hash": F.xxhash64(word_hashes(F.col("words"))),
         }
-        item_ids = F.sort_array(F.collect_set("item_id"))
-        return windows.withColumns(described).groupBy(*described).agg(item_ids.alias("item_ids"))
+        return windows.withColumns(described).select("item_id", *described).distinct()
 
     def _scan(self, docs: DataFrame, windows: DataFrame) -> DataFrame:
         """`doc_id`, `n_words` and `start` of first windows and of those in the hash set; `phrase` for the latter."""
@@ -129,3 +133,18 @@ class Decontaminator:
             kept = looked_up.where(F.isnotnull("known") | (F.col("start") == 0))
             scans.append(materialize(kept.select("doc_id", "n_words", "start", phrase.alias("phrase"))))
         return reduce(DataFrame.union, scans)
+
+
+def _distinct_windows(owned: DataFrame) -> DataFrame:
+    """`phrase`, `length` and `hash` of each window, and the digest `item_set`, which is combined on the map side."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low")]
+    return owned.groupBy("phrase", "length", "hash").agg(F.struct(*halves).alias("item_set"))
+
+
+def _with_item_ids(found: DataFrame, windows: DataFrame, owned: DataFrame) -> DataFrame:
+    """`found` with the sorted `item_ids` of each document's `item_sets`."""
+    examples = windows.groupBy("item_set").agg(F.min("phrase").alias("phrase"))
+    members = skew_join(owned, examples, ["phrase"], spread_by="item_id").select("item_set", "item_id")
+    met = found.select("doc_id", F.explode("item_sets").alias("item_set"))
+    items = skew_join(met, members, ["item_set"], spread_by="doc_id").groupBy("doc_id")
+    return found.join(items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "doc_id")

@@ -45,6 +45,18 @@ def test_hits_equal_a_brute_force_search_however_many_scans_it_takes(spark, max_
         assert [word for span in row.spans for word in range(*span)] == sorted(hit)
 
 
+def test_an_instruction_shared_by_thousands_of_items_and_hundreds_of_documents(spark):
+    instruction = prose(1, 30)
+    items = [(number, " ".join(instruction + [f"question{number}"])) for number in range(2000)]
+    items += [(None, " ".join(instruction)), (2000, " ".join(instruction[:13])), (2001, "own words"), items[5]]
+    texts = [" ".join(instruction[1:])] * 300 + [" ".join(instruction * 500), " ".join(instruction[-12:])]
+    texts += [f"{texts[-1]} question5, own words"]
+    report = Decontaminator().report(documents(spark, texts), benchmark(spark, items))
+    found = report.orderBy("doc_id").toArrow().to_pydict()
+    assert found["item_ids"] == [[*range(2000)]] * 300 + [[*range(2001)], [], [5, 2001]]
+    assert found["n_hit"] == [29] * 300 + [15_000, 0, 15]
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = prose(1, 13)
     texts = [" ".join(item + ["x"] * 247), " ".join(item + ["x"] * 248), " ".join(item[:12]), None]
