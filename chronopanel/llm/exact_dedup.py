@@ -24,6 +24,9 @@ CHUNK_BYTES = 1024
 # An identifier is the start of a chunk's SHA-256 digest: the first of these lengths that no two chunks share.
 IDENTIFIER_BYTES = (8, 16, 32)
 
+# Bounds the broadcast of the largest groups. Any other group holds less than this share of the rows.
+MAX_LISTED_GROUPS = 100_000
+
 # A fixed random number for each byte value.
 _GEAR = arrays.scramble(np.arange(1, 257, dtype=np.uint64) * arrays.GOLDEN).astype(np.uint16)
 
@@ -101,9 +104,24 @@ def exact_copies(
     )
 
 
-def drop_exact_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """One row of `docs` for each text, with the largest id that has it. Different texts under one id all stay."""
-    kept, key = exact_copies(docs, chunk_bytes).where("kept"), ["doc_id", "text_sha256"]
-    rows = packed(docs, F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")).repartition(*key)
+def _without_listed_copies(docs: DataFrame, kept: DataFrame, n_groups: int) -> DataFrame:
+    """The `packed` rows and their `text_sha256`, less the copies in the `n_groups` largest groups. No text moves."""
+    largest = kept.where("group_size > 1").orderBy(F.desc("group_size"), "text_sha256").limit(n_groups)
+    listed = largest.select(F.col("text_sha256").alias("listed"), "keep_id")
+    rows = packed(docs, F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    is_copy = (F.col("text_sha256") == F.col("listed")) & (F.col("doc_id") != F.col("keep_id"))
+    # Spark would push an anti-join below the digest, and then compute that twice.
+    return rows.join(F.broadcast(listed), is_copy, "left").where(F.isnull("listed")).select(rows.columns)
+
+
+def drop_exact_copies(
+    docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, max_listed_groups: int = MAX_LISTED_GROUPS
+) -> DataFrame:
+    """One row of `docs` for each text, with the largest id that has it. Different texts under one id all stay.
+
+    The copies in the `max_listed_groups` largest groups go during the scan, and all others after the shuffle.
+    """
+    kept, key = materialize(exact_copies(docs, chunk_bytes).where("kept")), ["doc_id", "text_sha256"]
+    rows = _without_listed_copies(docs, kept, max_listed_groups).repartition(*key)
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(F.col("row").cast("string"))))
     return rows.withColumn("place", place).where("place = 1").join(kept, key, "left_semi").select("row.*")

@@ -4,6 +4,7 @@ import hashlib
 
 import pytest
 
+from chronopanel.llm import exact_dedup
 from chronopanel.llm.exact_dedup import chunk_recipes, chunk_texts, drop_exact_copies, exact_copies
 from tests.comparison import rows_by
 from tests.llm.samples import documents, ids, prose, with_odd_rows
@@ -48,7 +49,14 @@ def test_one_row_of_each_text_stays(spark):
     assert ids(exact_copies(documents(spark, []))) == []
 
 
-def test_each_text_stays_exactly_once_when_ids_are_reused(spark):
+@pytest.mark.parametrize("n_listed", [1, exact_dedup.MAX_LISTED_GROUPS])
+def test_each_text_stays_exactly_once_when_ids_are_reused(spark, n_listed):
     docs = documents(spark, {1: "a", 2: "b", 3: "c", 4: "a"}).union(documents(spark, {1: "d", 2: "a", 3: "b", 4: None}))
-    kept = [(row.doc_id, row.text or "") for row in drop_exact_copies(docs.union(docs)).collect()]
+    rows = drop_exact_copies(docs.union(docs), max_listed_groups=n_listed).collect()
+    kept = [(row.doc_id, row.text or "") for row in rows]
     assert sorted(kept) == [(1, "d"), (3, "b"), (3, "c"), (4, ""), (4, "a")]
+
+
+def test_the_copies_in_the_largest_groups_never_reach_the_shuffle(spark):
+    docs = documents(spark, ["hot"] * 50 + ["twice", "twice", "once"])
+    assert ids(exact_dedup._without_listed_copies(docs, exact_copies(docs).where("kept"), 1)) == [49, 50, 51, 52]
