@@ -58,7 +58,7 @@ def test_ranks_of_a_measure_that_is_mostly_zero_need_no_adaptive_execution(spark
     rows = spark.range(20_000).select(rain.alias("rain"), F.when(F.col("id") % 7 > 0, F.col("id") % 50).alias("x"))
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-            (pair,) = correlate_pairs(rows, rows.columns).collect()
+            (pair,) = correlate_pairs(rows, rows.columns, max_broadcast_ranks=0).collect()
     both = rows.toPandas().dropna()
     assert pair[2:] == pytest.approx((len(both), both.corr().rain.x, both.rank().corr().rain.x))
 
