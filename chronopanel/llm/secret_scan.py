@@ -50,7 +50,8 @@ def _search(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
 def _findings(docs: DataFrame, min_length: int) -> DataFrame:
     """Per row: `doc_id`, and as `secrets` all pattern matches and all candidates with their p-values."""
     schema = StructType.fromDDL(
-        "doc_id bigint, secrets array<struct<kind: string, start: int, end: int, encoding: string, p_value: double>>"
+        "doc_id bigint, "
+        "secrets array<struct<kind: string, start: int, end: int, encoding: string, p_value: double, match_start: int>>"
     )
     fields, candidate = to_arrow_schema(schema), f"([A-Za-z0-9+/_-]{{{min_length},}})={{0,2}}"
 
@@ -60,10 +61,11 @@ def _findings(docs: DataFrame, min_length: int) -> DataFrame:
             for kind, (pattern, least_length) in PATTERNS.items():
                 for row, match in _search(batch["text"], pattern):
                     if len(match[1]) >= least_length:
-                        found[row].append((kind, *match.span(1), None, None))
+                        found[row].append((kind, *match.span(1), None, None, match.start()))
             for row, match in _search(batch["text"], candidate):
                 if encoding := infer_encoding(match[1]):
-                    found[row].append((RANDOM, *match.span(), encoding, randomness_p_value(match[1], encoding)))
+                    p_value = randomness_p_value(match[1], encoding)
+                    found[row].append((RANDOM, *match.span(), encoding, p_value, match.start()))
             in_order = [sorted(spans, key=lambda span: span[1]) for spans in found]
             yield pa.record_batch([batch["doc_id"], pa.array(in_order, fields[1].type)], schema=fields)
 
@@ -93,9 +95,12 @@ def _dismissal_levels(findings: DataFrame, rate: float) -> dict[str, int]:
 
 
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Per row: `doc_id` and `secrets`, each with `kind`, `start`, `end`, `encoding` and `p_value`.
+    """Per row: `doc_id` and `secrets`, each with `kind`, `start`, `end`, `encoding`, `p_value` and `match_start`.
 
-    Kinds are those of `PATTERNS`, whose matches always stay, and "random", which alone has the last two fields. Places
+    `start` is where the secret itself begins, and `match_start` where its whole match does: for an assignment, at the
+    name that it is assigned to.
+
+    Kinds are those of `PATTERNS`, whose matches always stay, and "random", which alone has encoding and p-value. Places
     count code points from 0, and `end` is exclusive. Secrets are ordered by start, then by kind in that order; those of
     different kinds may overlap. Of the candidates that are dismissed, at most about `false_discovery_rate` are expected
     to be random after all. A null text has no secrets, and a repeated row is scanned each time.

@@ -39,11 +39,29 @@ def test_patterns_count_code_points_and_drop_failing_matches(spark, tmp_path):
     ]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     rows = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
-    assert [row.spans for row in rows] == ["assign:15:31,hex:15:31,access:33:51", "", "", "assign:1000007:1000019"]
+    assert [row.spans for row in rows] == ["assign:3:31,hex:15:31,access:33:51", "", "", "assign:1000000:1000019"]
     assert [row[1:4] for row in rows] == [(1, 1, 1), (0, 0, 0), (0, 0, 0), (1, 0, 0)]
     assert all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in rows)
 
 
+def test_reported_spans_are_whole_matches_in_order_of_their_starts(spark, tmp_path):
+    assign = r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    patterns = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
+    pieces = ["apikey=", "TOKEN' : '", "AKIA", "0123456789", "abcdef", "XYZ", " ", "\n", "\0", "\U0001f600", "\u0130"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(pieces, k=60)) for _ in range(300)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    for text, row in zip(texts, secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect(), strict=True):
+        spans = sorted(
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+            for rank, (kind, pattern, least) in enumerate(patterns)
+            for match in re.finditer(pattern, text)
+            if len(match[1]) >= least
+        )
+        assert row[1:4] == tuple(sum(span[1] == rank for span in spans) for rank in range(3))
+        assert row.base_sha256 == hashlib.sha256(",".join(span[2] for span in spans).encode()).hexdigest()
+
+
 @pytest.mark.parametrize(("statistic", "degrees"), [(3.841, 1), (5.991, 2), (11.070, 5), (82.529, 63)])
 def test_chi_squared_tail_at_tabulated_points(statistic, degrees):
     assert randomness.chi_squared_tail(statistic, degrees) == pytest.approx(0.05, abs=1e-4)
