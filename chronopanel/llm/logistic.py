@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from chronopanel.llm import arrays
 
@@ -22,6 +23,9 @@ _BIAS_PENALTY = 1.0
 _TOLERANCE = 1e-3
 _MAX_STEPS = 500
 
+# Features are looked up and summed for so many rows at a time, which keeps the temporary arrays small.
+_ROWS_AT_ONCE = 256
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The probabilities with these log odds."""
@@ -33,11 +37,39 @@ def prior_logit(labels: np.ndarray) -> float:
     return float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
 
 
-def _telling_features(values: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
+class _Occurrences(NamedTuple):
+    """For a slice of `rows`: how many of some features each has, and the places of those features, row after row."""
+
+    rows: slice
+    counts: np.ndarray
+    columns: np.ndarray
+
+
+def _occurrences(features: np.ndarray, rows: pa.Array | pa.ChunkedArray) -> Iterator[_Occurrences]:
+    index = pd.Index(features)
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        values, offsets = arrays.ragged(rows.slice(start, _ROWS_AT_ONCE))
+        columns = index.get_indexer(values)
+        known = np.flatnonzero(columns >= 0)
+        counts = np.diff(np.searchsorted(known, offsets))
+        yield _Occurrences(slice(start, start + len(counts)), counts, columns[known].astype(np.int32))
+
+
+def _row_sums(weights: np.ndarray, occurrences: Iterable[_Occurrences]) -> np.ndarray:
+    sums = (
+        np.bincount(np.arange(len(counts)).repeat(counts), weights.take(columns), len(counts))
+        for _, counts, columns in occurrences
+    )
+    return np.concatenate([[], *sums])
+
+
+def _telling_features(rows: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> np.ndarray:
     """The features whose presence is significantly tied to the label, strongest first."""
-    codes, features = pd.factorize(values)
-    holders = np.bincount(codes, minlength=len(features))
-    positive = np.bincount(codes[np.repeat(labels == 1, np.diff(offsets))], minlength=len(features))
+    features = pc.unique(pc.list_flatten(rows)).to_numpy()
+    holders, positive = np.zeros((2, len(features)), np.int64)
+    for part, counts, columns in _occurrences(features, rows):
+        np.add.at(holders, columns, 1)
+        np.add.at(positive, columns[np.repeat(labels[part] == 1, counts)], 1)
 
     def likelihood(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
         return sum(part * np.log(np.maximum(part, 1) / np.maximum(total, 1)) for part in (ones, total - ones))
@@ -61,16 +93,19 @@ def _solve_roughly(times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarr
     return solution
 
 
-def _minimise_loss(owners: np.ndarray, columns: np.ndarray, n_features: int, labels: np.ndarray) -> np.ndarray:
+def _minimise_loss(occurrences: Sequence[_Occurrences], n_features: int, labels: np.ndarray) -> np.ndarray:
     """The weights, and last the bias, of a sparse logistic regression, by a truncated Newton method."""
     ridge = np.append(np.full(n_features, _PENALTY), _BIAS_PENALTY)
     best = prior = np.append(np.zeros(n_features), prior_logit(labels))
 
     def by_row(parameters: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, parameters[columns], len(labels)) + parameters[-1]
+        return _row_sums(parameters, occurrences) + parameters[-1]
 
     def by_parameter(values: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(columns, values[owners], n_features), values.sum())
+        sums = np.zeros(n_features)
+        for part, counts, columns in occurrences:
+            np.add.at(sums, columns, values[part].repeat(counts))
+        return np.append(sums, values.sum())
 
     def improved(start: np.ndarray, logits: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         doubt = sigmoid(logits) * sigmoid(-logits)
@@ -100,24 +135,15 @@ class FeatureModel(NamedTuple):
     @classmethod
     def fit(cls, rows: pa.ChunkedArray, labels: np.ndarray) -> FeatureModel:
         """Choose all telling features of `rows`, and find their best weights under a ridge penalty."""
-        features = _telling_features(*arrays.ragged(rows), labels)
+        features = _telling_features(rows, labels)
         if not len(features):
             return cls(features, np.zeros(0), prior_logit(labels))
-        parameters = _minimise_loss(*_occurrences(features, rows), len(features), labels)
+        parameters = _minimise_loss(list(_occurrences(features, rows)), len(features), labels)
         return cls(features, parameters[:-1], float(parameters[-1]))
 
     def logits(self, rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The log odds of each row."""
-        owners, columns = _occurrences(self.features, rows)
-        return np.bincount(owners, self.weights[columns], len(rows)) + self.bias
-
-
-def _occurrences(features: np.ndarray, rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the place in `features` of each feature that a row has."""
-    values, offsets = arrays.ragged(rows)
-    columns = pd.Index(features).get_indexer(values)
-    known = np.flatnonzero(columns >= 0)
-    return np.searchsorted(offsets, known, side="right") - 1, columns[known]
+        return _row_sums(self.weights, _occurrences(self.features, rows)) + self.bias
 
 
 def calibrate(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -16,10 +16,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronopanel.llm import arrays
 from chronopanel.llm.corpus import keep_documents
 from chronopanel.llm.logistic import FeatureModel, calibrate, prior_logit
 from chronopanel.llm.quality_views import VIEWS, document_views
@@ -57,17 +57,29 @@ _MODEL_SCHEMA = (
 )
 
 
+def _taken(lists: pa.ChunkedArray, rows: np.ndarray) -> pa.ListArray:
+    """These `rows` of a column of lists, copied once.
+
+    Arrow's own `take` needs several times their size, which its allocator then keeps for the life of the worker.
+    """
+    pieces = [piece for chunk in lists.chunks for piece in np.split(*arrays.ragged(chunk))[1:-1]]
+    chosen = [pieces[row] for row in rows]
+    values = np.concatenate([np.zeros(0, lists.type.value_type.to_pandas_dtype()), *chosen])
+    return arrays.list_array(values, arrays.offsets_of(list(map(len, chosen))))
+
+
 def _fit_criterion(examples: pa.Table) -> pa.Table:
     """Fit each view to the true labels and its own pseudo-labels, and calibrate on labels that neither has seen."""
-    examples = examples.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
-    labelled = examples.filter(pc.field("pupil").is_null())
-    is_held_out = np.arange(labelled.num_rows) % _HOLDOUT == _HOLDOUT - 1
-    held_out, classifiers = labelled.filter(is_held_out), {}
+    order = np.lexsort([examples[name].to_numpy() for name in ("doc_id", "draw")])
+    pupils, given = examples["pupil"].fill_null("").to_numpy()[order], examples["label"].to_numpy()
+    labelled = order[pupils == ""]
+    is_held_out = np.arange(len(labelled)) % _HOLDOUT == _HOLDOUT - 1
+    held_out, classifiers = labelled[is_held_out], {}
     for view in VIEWS:
-        rows = pa.concat_tables([labelled.filter(~is_held_out), examples.filter(pc.field("pupil") == view)])
-        classifiers[view] = FeatureModel.fit(rows[view], rows["label"].to_numpy())
+        rows = np.concatenate([labelled[~is_held_out], order[pupils == view]])
+        classifiers[view] = FeatureModel.fit(_taken(examples[view], rows), given[rows])
 
-    logits, labels = [classifiers[view].logits(held_out[view]) for view in VIEWS], held_out["label"].to_numpy()
+    logits, labels = [classifiers[view].logits(_taken(examples[view], held_out)) for view in VIEWS], given[held_out]
     *joint_slopes, joint_intercept = calibrate(np.column_stack(logits), labels)
     name, shared = examples["criterion"][0].as_py(), (joint_intercept / len(VIEWS), prior_logit(labels))
     models = [
