@@ -252,7 +252,7 @@ def stationarity_review(
     days = partial_rollup(dated(HOURLY_READINGS.read_checked(spark, data_dir)), SITE_DAYS.index, recipe)
     ends = stacked("grain", {grain.name: {"period_end": grain.period_end("obs_date")} for grain in PERIODS_PER_YEAR})
     rolled = finish_rollup(merge_partials(days.select("*", ends), periods.index, recipe), recipe)
-    series = materialize(fill_gaps(as_series(rolled, periods, measures), panel, "value"))
+    series = materialize(fill_gaps(as_series(materialize(rolled), periods, measures), panel, "value"))
     year = F.coalesce(*[F.when(F.col("grain") == grain.name, length) for grain, length in PERIODS_PER_YEAR.items()])
     tables = {
         "status": stationarity.series_status(series, panel, "value", min_length),
