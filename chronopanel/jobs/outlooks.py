@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from chronopanel.models.additive_store import StoredAdditive
 from chronopanel.models.arima_order import ArimaOrder
 from chronopanel.models.arima_store import StoredArima, drift, model_table
-from chronopanel.models.validation import FORECAST_COLUMNS, Forecaster, WithoutForesight, predict_folds
+from chronopanel.models.validation import (
+    FORECAST_COLUMNS,
+    Forecaster,
+    WithoutForesight,
+    predict_folds,
+    predict_variants,
+)
 from chronopanel.operators.future_regressors import SERIES_MEAN, future_regressors, with_expected_regressors
 from chronopanel.operators.gaps import extend, with_future
 from chronopanel.operators.scoring import leaderboard
@@ -69,8 +75,8 @@ def _ranked_variants(
     contender: Contender, variants: Mapping[str, Forecaster], days: DataFrame, schedule: WalkForward, folder: str
 ) -> DataFrame:
     """The `_ranking` of models that each take the place of the contender's own."""
-    rivals = {name: replace(contender, model=model) for name, model in variants.items()}
-    return _ranking([_fold_predictions(name, rival, days, schedule) for name, rival in rivals.items()], folder)
+    predictions = predict_variants(with_logs(days, contender.logged), SITE_DAYS, TARGET, variants, schedule)
+    return _ranking([contender.on_original_scale(predictions)], folder)
 
 
 def _site_models(contender: Contender, days: DataFrame, train_end: date | None, version: int = 1) -> DataFrame:

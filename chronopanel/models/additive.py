@@ -88,6 +88,12 @@ class Additive:
         """Fit every series and forecast its rows that have no target."""
         return self.fit(df, panel, target).explain(df.where(F.isnull(target)).drop(target))
 
+    def predict_under(
+        self, df: DataFrame, panel: Panel, target: str, changed: DataFrame, original: DataFrame
+    ) -> DataFrame:
+        """Fit every series once, and forecast all `changed` versions of its `original` rows without a target."""
+        return self.fit(df, panel, target).forecasts_under(changed, original)
+
     def changepoint_rows(self, n_rows: int) -> np.ndarray:
         """The evenly spaced rows, counted from 0, at which the trend of a series of this length may bend."""
         last_row = math.floor(self.changepoint_range * n_rows + 1e-9) - 1

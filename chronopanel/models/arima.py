@@ -73,6 +73,12 @@ class Arima:
         """Fit every series and forecast its rows that have no target."""
         return self.fit(df, panel, target, diagnose=False).forecasts()
 
+    def predict_under(
+        self, df: DataFrame, panel: Panel, target: str, changed: DataFrame, original: DataFrame
+    ) -> DataFrame:
+        """Fit every series once, and forecast all `changed` versions of its `original` rows without a target."""
+        return self.fit(df, panel, target, diagnose=False).forecasts_under(changed, original)
+
 
 def regressor_rows(names: Sequence[str], series: Series) -> np.ndarray:
     """These columns of a series as the rows of a matrix, which has the series' length even if there are none."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any, Protocol
 
 import numpy as np
@@ -76,10 +77,14 @@ class WithoutForesight:
 
     def predict(self, df: DataFrame, panel: Panel, target: str) -> DataFrame:
         """The model's predictions for the regressors that `guess` gives."""
+        return self.model.predict(self.guessed(df, panel, target), panel, target)
+
+    def guessed(self, df: DataFrame, panel: Panel, target: str) -> DataFrame:
+        """`df` with those regressors in the rows that have no target."""
         logged = [name for name in self.regressors if name in self.logged]
         plain = df.withColumns({name: F.exp(name) for name in logged})
         usual = self.guess(plain, panel, target, self.regressors)
-        return self.model.predict(usual.withColumns({name: F.log(name) for name in logged}), panel, target)
+        return usual.withColumns({name: F.log(name) for name in logged})
 
 
 def hide_test_values(rows: DataFrame, target: str) -> DataFrame:
@@ -105,6 +110,37 @@ def predict_folds(df: DataFrame, panel: Panel, target: str, model: Forecaster, s
     return with_actuals(predictions, schedule.test_rows(df, panel), folds, target)
 
 
+def predict_variants(
+    df: DataFrame, panel: Panel, target: str, variants: Mapping[str, Forecaster], schedule: WalkForward
+) -> DataFrame:
+    """`predict_folds` for several models: keys, `cutoff_date`, time, the variant's name as `model`, `actual`, `yhat`.
+
+    Variants that are one model with and `WithoutForesight` all learn from the same rows. If that model can
+    `predict_under` changed regressors, they share one fit per fold.
+    """
+    folds, tested = panel.by(CUTOFF), schedule.test_rows(df, panel)
+    hidden, observed = (hide_test_values(rows, target) for rows in (schedule.tested_folds(df, panel), tested))
+
+    def test_rows(name: str) -> DataFrame:
+        variant = variants[name]
+        rows = variant.guessed(hidden, folds, target) if isinstance(variant, WithoutForesight) else observed
+        return rows.where(F.isnull(target)).drop(target).withColumn("model", F.lit(name))
+
+    sharing, predictions = {}, []
+    for name, variant in variants.items():
+        model = variant.model if isinstance(variant, WithoutForesight) else variant
+        sharing.setdefault(id(model), (model, []))[1].append(name)
+    for model, names in sharing.values():
+        if len(names) > 1 and hasattr(model, "predict_under"):
+            changed = reduce(DataFrame.unionByName, map(test_rows, names))
+            predictions.append(model.predict_under(hidden, folds, target, changed, observed))
+        else:
+            for name in names:
+                predictions.append(variants[name].predict(hidden, folds, target).withColumn("model", F.lit(name)))
+    scored = (with_actuals(rows, tested, folds, target) for rows in predictions)
+    return reduce(DataFrame.union, (rows.select(*folds.index, "model", "actual", "yhat") for rows in scored))
+
+
 def predict_filled_folds(
     df: DataFrame, panel: Panel, target: str, model: Forecaster, schedule: WalkForward
 ) -> DataFrame:
