@@ -1,11 +1,19 @@
-"""How much of a target each feature explains, according to a random forest from Spark's MLlib."""
+"""How much of a target each feature explains, according to a random forest.
+
+All trees grow together, by one level per pass over the rows (Panda et al., 2009). A task adds its rows up into a
+histogram per tree, node and feature; Spark groups those by tree, and each node takes the best split that they show.
+Bootstrap weights are drawn again from the same seed in every pass, so nothing is stored per row and tree.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +21,113 @@ from chronopanel.functions.aggregates import is_constant
 from chronopanel.session import parallelism, small_table
 from chronopanel.sources.storage import materialize
 
+_BINS = 64
+
+# About so many rows place the edges of the bins. All rows are then counted in them.
+_ROWS_FOR_EDGES = 100_000
+
+
+class _Grid(NamedTuple):
+    """The edges of each feature's bins, and the origin and unit in which the target is added up."""
+
+    edges: list[np.ndarray]
+    origin: float
+    unit: float
+
+
+class _Level(NamedTuple):
+    """Per tree and node: the feature that splits it, and the last bin that goes to the left."""
+
+    feature: np.ndarray
+    last_bin: np.ndarray
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    """Edges between about equally full bins. A very common value counts for one bin, and leaves the others free."""
+    distinct, counts = np.unique(values, return_counts=True)
+    between = distinct[:-1] / 2 + distinct[1:] / 2
+    if len(distinct) <= _BINS:
+        return between
+    for _ in range(_BINS):
+        counts = np.minimum(counts, counts.sum() / _BINS)
+    places = np.searchsorted(counts.cumsum(), counts.sum() * np.arange(1, _BINS) / _BINS)
+    return np.unique(between.take(places, mode="clip"))
+
+
+def _columns(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [np.asarray(column, dtype=float) for column in rows.columns]
+
+
+def _nodes(bins: np.ndarray, levels: Sequence[_Level], tree: int) -> np.ndarray:
+    """The node that each row reaches. Comparing bytes node by node is faster than looking up every row's split."""
+    nodes = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(levels)))
+    for level in levels:
+        goes_right = np.zeros(len(nodes), bool)
+        for node, (feature, last_bin) in enumerate(zip(level.feature[tree], level.last_bin[tree].tolist())):
+            goes_right |= (nodes == node) & (bins[feature] > last_bin)
+        nodes += nodes + goes_right
+    return nodes.astype(np.intp)
+
+
+def _histograms(
+    grid: _Grid, levels: Sequence[_Level], trees: int, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per tree, the weights and the weighted targets of one partition, summed by feature, node and bin.
+
+    The two are the real and the imaginary part of one number, so that one pass adds up both.
+    """
+    part, n_cells = TaskContext.get().partitionId(), _BINS << len(levels)
+    rng, sums = np.random.default_rng([seed, 0, part]), np.zeros((trees, len(grid.edges), n_cells), complex)
+    for batch in filter(len, batches):
+        (target, *values), size = _columns(batch), len(batch)
+        amounts = 1 + 1j * ((target - grid.origin) / grid.unit)
+        bins = np.array([np.searchsorted(edges, column) for edges, column in zip(grid.edges, values)])
+        as_bytes = bins.astype(np.uint8)
+        for tree in range(trees):
+            # A Poisson number of draws gives every row an independent Poisson weight with the mean 1.
+            weighted = np.bincount(rng.integers(size, size=rng.poisson(size)), minlength=size) * amounts
+            first_cells = _nodes(as_bytes, levels, tree) * _BINS
+            for histogram, own_bins in zip(sums[tree], bins):
+                np.add.at(histogram, first_cells + own_bins, weighted)
+    yield pa.record_batch({"tree": np.arange(trees), "part": [part] * trees, "sums": [own.tobytes() for own in sums]})
+
+
+def _best_splits(histograms: pa.Table, depth: int, features_per_split: int, seed: int) -> pa.Table:
+    """For each node of one tree, its best split and that split's `gain`. Without any, all rows go to the left."""
+    tree, n_nodes = histograms["tree"][0].as_py(), 2**depth
+    # Adding in a fixed order keeps rounding from deciding between equally good splits differently in a rerun.
+    sums = sum(np.frombuffer(part.as_py()) for part in histograms.sort_by("part")["sums"])
+    sums = sums.reshape(-1, n_nodes, _BINS, 2).transpose(3, 1, 0, 2)
+    (n_left, left), (n_right, right) = sums.cumsum(axis=-1)[..., :-1], sums[..., :0:-1].cumsum(axis=-1)[..., ::-1]
+    left, right = left / np.maximum(n_left, 1), right / np.maximum(n_right, 1)
+    gains = (left - right) ** 2 * n_left * n_right / np.maximum(n_left + n_right, 1)
+    gains[np.isclose(left, right, rtol=1e-12, atol=0)] = 0
+    turns = np.random.default_rng([seed, 1, tree, depth]).random(gains.shape[:2]).argsort(axis=1)
+    gains[turns >= features_per_split] = 0
+
+    gains = gains.reshape(n_nodes, -1)
+    (feature, last_bin), gain = np.divmod(gains.argmax(axis=1), _BINS - 1), gains.max(axis=1)
+    splits = {"feature": feature, "last_bin": np.where(gain > 0, last_bin, _BINS), "gain": gain}
+    return pa.table({"node": tree * n_nodes + np.arange(n_nodes), **splits})
+
+
+def _grow(rows: DataFrame, n_rows: int, trees: int, max_depth: int, features_per_split: int, seed: int) -> np.ndarray:
+    """Per tree and feature, the reduction in the squared error of the first column of `rows`."""
+    target, *values = _columns(rows.sample(fraction=min(1.0, _ROWS_FOR_EDGES / n_rows), seed=seed).toArrow())
+    grid, seed = _Grid(list(map(_edges, values)), np.median(target), np.ptp(target) or 1.0), seed % 2**64
+    levels, gains = [], np.zeros((trees, len(values)))
+    for depth in range(max_depth):
+        count = partial(_histograms, grid, tuple(levels), trees, seed)
+        by_tree = rows.mapInArrow(count, "tree bigint, part bigint, sums binary").groupBy("tree")
+        splits = by_tree.applyInArrow(
+            lambda histograms: _best_splits(histograms, depth, features_per_split, seed),
+            "node bigint, feature bigint, last_bin bigint, gain double",
+        )
+        _, feature, last_bin, gain = (part.to_numpy().reshape(trees, -1) for part in splits.toArrow().sort_by("node"))
+        levels.append(_Level(feature, last_bin))
+        np.add.at(gains, (np.arange(trees)[:, None], feature), gain)
+    return gains
+
 
 def feature_importance(
     df: DataFrame,
@@ -36,16 +151,9 @@ def feature_importance(
 
     shares = [0.0] * len(features)
     if n_rows and not target_is_flat and not all(features_are_flat):
-        forest = RandomForestRegressor(
-            labelCol=target,
-            numTrees=trees,
-            maxDepth=max_depth,
-            maxBins=64,
-            featureSubsetStrategy=str(min(features_per_split or len(features), len(features))),
-            seed=seed,
-        )
-        fitted = forest.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
-        shares = fitted.featureImportances.toArray().round(12).tolist()
+        gains = _grow(rows, n_rows, trees, max_depth, features_per_split or len(features), seed)
+        if len(gains := gains[gains.any(axis=1)]):
+            shares = (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0).round(12).tolist()
 
     ranked = sorted(zip(features, shares), key=lambda entry: (-entry[1], entry[0]))
     report = [(feature, n_rows, share, place) for place, (feature, share) in enumerate(ranked, start=1)]

@@ -160,6 +160,18 @@ def test_forest_finds_planted_shares_of_variance(spark):
     assert_allclose([result[place].importance for place in (1, 2, 3)], [0.8, 0.2, 0], atol=0.03)
 
 
+def test_forest_of_one_tree_is_grown_on_a_bootstrap_sample_to_its_full_depth(spark):
+    bits = [(F.floor(F.col("id") / 2**place) % 2).cast("double").alias(name) for place, name in enumerate("abcde")]
+    rows = spark.range(32_000).select(bits).withColumn("y", F.expr("5 * a + 4 * b + 3 * c + 2 * d + e"))
+    first, second = (
+        [row.importance for row in sorted(feature_importance(rows, "y", list("abcde"), trees=1, seed=seed).collect())]
+        for seed in (0, 1)
+    )
+    assert first != second
+    assert_allclose([first, second], [np.array([25, 16, 9, 4, 1]) / 55] * 2, atol=0.02)
+    assert min(first) > 0.015
+
+
 @pytest.mark.parametrize("rows", [[], [(0.1, 1.0, 2.0), (0.1, 3.0, 4.0)] * 3, [(1.0, 5.0, 5.0), (2.0, 5.0, 5.0)]])
 def test_forest_without_a_possible_split(spark, rows):
     result = feature_importance(spark.createDataFrame(rows, "y double, b double, a double"), "y", ["b", "a"])
