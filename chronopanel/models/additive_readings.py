@@ -18,9 +18,9 @@ from chronopanel.functions.values import is_finite
 from chronopanel.models.additive import MODEL_COLUMNS, Additive, AdditiveModels, names_or_null
 from chronopanel.models.additive_series import Design, posterior_mode
 from chronopanel.operators.blocks import BLOCK, Blocks, cut_into_blocks
-from chronopanel.operators.factors import FACTOR, merge_factors, square, triangular_factor
+from chronopanel.operators.factors import FACTOR, map_merged_factors, square, triangular_factor
 from chronopanel.operators.long_series import PART
-from chronopanel.operators.per_series import Columns, Record, Series, map_records, map_series_with, one_row
+from chronopanel.operators.per_series import Columns, Record, Series, map_series_with, one_row
 from chronopanel.panel import Panel
 from chronopanel.sources.storage import materialize
 
@@ -78,8 +78,8 @@ def fit_pooled(
 
     schema = ", ".join(f"{name} {kind}" for name, kind in {**_LAYOUT, FACTOR: "array<double>"}.items())
     factors = map_series_with(blocks.rows, by_block, columns, layouts, partial(_factorise, model), schema)
-    merged = merge_factors(factors.withColumn(PART, F.coalesce(BLOCK, F.lit(0))), keys, n_blocks)
-    table = map_records(merged, keys, partial(_solve, model), "n bigint, " + MODEL_COLUMNS.format(time="double"))
+    parts, solve = factors.withColumn(PART, F.coalesce(BLOCK, F.lit(0))), partial(_solve, model)
+    table = map_merged_factors(parts, keys, n_blocks, solve, "n bigint, " + MODEL_COLUMNS.format(time="double"))
     dates = {name: from_epoch_days(F.col(name)) for name in ("first_date", "last_date")}
     return AdditiveModels(model, panel, table.withColumns(dates))
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.functions.distributions import normal_two_sided
-from chronopanel.operators.factors import FACTOR, merge_factors, square, triangular_factor
+from chronopanel.operators.factors import FACTOR, map_merged_factors, square, triangular_factor
 from chronopanel.operators.least_squares import LeastSquares, lag_matrix, regress_on_lags
 from chronopanel.operators.long_series import LongSeries, Tile
-from chronopanel.operators.per_series import Columns, Record, Series, map_records, map_series, one_row
+from chronopanel.operators.per_series import Columns, Record, Series, map_series, one_row
 from chronopanel.panel import Panel
 
 _TERMS = "term string, n_obs {count}, estimate double, std_error double, sigma2 double"
@@ -66,8 +66,8 @@ def fit_long_autoregression(series: LongSeries, value: str, order: int, min_rows
         return _terms(LeastSquares(design, factor[:, -1] / scale, 1.0, merged["n_obs"]), np.r_[scale, np.ones(order)])
 
     factors = series.map_tiles([value], order, factorise, f"n_obs bigint, {FACTOR} array<double>")
-    merged = merge_factors(factors, series.keys, series.most_tiles)
-    return _tested(map_records(merged, series.keys, solve, _TERMS.format(count="bigint")), series.keys)
+    terms = map_merged_factors(factors, series.keys, series.most_tiles, solve, _TERMS.format(count="bigint"))
+    return _tested(terms, series.keys)
 
 
 def forecast_autoregressions(

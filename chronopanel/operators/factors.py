@@ -8,7 +8,7 @@ does not square the condition number, so singular and perfect fits can still be
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopanel.operators.long_series import PART
+from chronopanel.operators.per_series import Columns, Record, map_record_groups, map_records
 
 FACTOR = "_factor"
 
@@ -34,21 +35,33 @@ def square(factor: np.ndarray) -> np.ndarray:
     return factor.reshape(math.isqrt(len(factor)), -1)
 
 
-def merge_factors(parts: DataFrame, keys: Sequence[str], most_parts: int) -> DataFrame:
-    """One row per key, with the `FACTOR` of all its parts and the other columns of the first.
+def _merged(factors: Iterable[np.ndarray]) -> np.ndarray:
+    return triangular_factor(np.vstack([square(factor) for factor in factors]))
+
+
+def map_merged_factors(
+    parts: DataFrame, keys: Sequence[str], most_parts: int, compute: Callable[[Record], Columns], schema: str
+) -> DataFrame:
+    """Per key, the rows that `compute` makes of the `FACTOR` of all its parts and the other columns of the first.
 
     `PART` numbers a key's parts from 0 to under `most_parts`. They are merged in a fixed tree, so the result does not
-    depend on the cluster.
+    depend on the cluster. The last merge and `compute` are one step, since every step of a task takes a Python process.
     """
 
     def merge(group: pa.Table) -> pa.Table:
         group = group.sort_by(PART)
-        factor = triangular_factor(np.vstack([square(factor) for factor in group[FACTOR].to_numpy()]))
+        factor = _merged(group[FACTOR].to_numpy())
         return group.slice(0, 1).set_column(group.column_names.index(FACTOR), FACTOR, pa.array([factor]))
 
+    def finish(records: list[Record]) -> Columns:
+        records = sorted(records, key=lambda record: record[PART])
+        return compute({**records[0], FACTOR: _merged(record[FACTOR] for record in records)})
+
+    if most_parts == 1:
+        return map_records(parts, keys, compute, schema)
     merged = 1
-    while merged < most_parts:
+    while merged * FAN_IN < most_parts:
         merged *= FAN_IN
         numbered = parts.withColumn("_group", F.floor(F.col(PART) / merged))
         parts = numbered.groupBy(*keys, "_group").applyInArrow(merge, numbered.schema)
-    return parts.drop("_group")
+    return map_record_groups(parts.drop("_group"), keys, finish, schema)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from chronopanel.functions.values import finite, is_flat
 from chronopanel.operators.autocorrelation import CORRELOGRAM, correlogram_of
-from chronopanel.operators.factors import FACTOR, merge_factors, square, triangular_factor
+from chronopanel.operators.factors import FACTOR, map_merged_factors, square, triangular_factor
 from chronopanel.operators.least_squares import LeastSquares, lag_matrix
 from chronopanel.operators.long_series import PART, LongSeries, Tile
-from chronopanel.operators.per_series import Columns, Record, Series, map_records, map_series, one_row
+from chronopanel.operators.per_series import Columns, Record, Series, map_series, one_row
 from chronopanel.operators.stationarity import (
     ADF_COLUMNS,
     KPSS_PROBABILITIES,
@@ -27,8 +27,8 @@ from chronopanel.operators.stationarity import (
 )
 from chronopanel.panel import Panel
 
-# A tile's regression is factored so many rows at a time, since a very long series has over a thousand lags.
-_ROWS_AT_ONCE = 8192
+# A tile's regression is factored about so many cells at a time, since a very long series has over a thousand lags.
+_CELLS_AT_ONCE = 2**18
 
 
 def _lag_products(current: np.ndarray, earlier: np.ndarray, lead: int, max_lag: int) -> np.ndarray:
@@ -109,8 +109,9 @@ def adf(series: LongSeries, value: str, min_length: int = 24) -> DataFrame:
             return None
         lags = widest_adf_lag(tile.n)
         values, factor = tile.with_earlier(value, lags + 1), np.zeros((lags + 3) ** 2)
-        for start in range(0, len(values), _ROWS_AT_ONCE):
-            rows = _dickey_fuller_rows(values[start : start + _ROWS_AT_ONCE + lags + 1], lags)
+        n_rows = max(_CELLS_AT_ONCE // (lags + 3), 4 * lags)
+        for start in range(0, len(values), n_rows):
+            rows = _dickey_fuller_rows(values[start : start + n_rows + lags + 1], lags)
             factor = triangular_factor(np.vstack([square(factor), rows]))
         return one_row({"n": tile.n, "head": values[: lags + 1], FACTOR: factor})
 
@@ -129,8 +130,8 @@ def adf(series: LongSeries, value: str, min_length: int = 24) -> DataFrame:
     if reach > series.tile_rows:
         raise ValueError(f"the longest series needs tiles of at least {reach} rows")
     factors = series.map_tiles([value], reach, factorise, f"n bigint, head array<double>, {FACTOR} array<double>")
-    merged = merge_factors(factors, series.keys, series.most_tiles)
-    return map_records(merged, series.keys, test, "n bigint, " + ADF_COLUMNS.format(count="bigint"))
+    schema = "n bigint, " + ADF_COLUMNS.format(count="bigint")
+    return map_merged_factors(factors, series.keys, series.most_tiles, test, schema)
 
 
 def _kpss_p_value(statistic: Column) -> Column:

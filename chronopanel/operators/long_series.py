@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chronopanel.operators.blocks import BLOCK, BLOCK_ROWS, cut_into_blocks
 from chronopanel.operators.per_series import Columns, Record, map_records, one_row
-from chronopanel.session import parallelism
+from chronopanel.session import dealt, parallelism, tasks_for
 from chronopanel.sources.storage import materialize
 
 # Orders the stretches of a series, or numbers its tiles from 0.
@@ -70,10 +70,14 @@ class LongSeries:
         columns: Sequence[str],
         tile_rows: int = BLOCK_ROWS,
     ) -> LongSeries:
-        """The `columns` of each key's rows by `order`, which must tell them apart. `df` is read twice."""
+        """The `columns` of each key's rows by `order`, which must tell them apart. `df` is read three times.
+
+        Python gets thousands of stretches in one batch, however long they are, so it is the tasks that are kept small.
+        """
         blocks = cut_into_blocks(df, keys, order, tile_rows)
         within = F.floor((F.row_number().over(blocks.within) - 1) / tile_rows)
-        parted = blocks.rows.withColumn(PART, F.coalesce(BLOCK, F.lit(0)) * 2**32 + within)
+        by_block = dealt(blocks.rows, blocks.index, df.count())
+        parted = by_block.withColumn(PART, F.coalesce(BLOCK, F.lit(0)) * 2**32 + within)
         rows = F.sort_array(F.collect_list(F.struct(*order, *columns)))
         packed = parted.groupBy(*blocks.index, PART).agg(rows.alias("_rows"))
         lists = [F.col("_rows")[name].cast("array<double>").alias(name) for name in columns]
@@ -128,10 +132,12 @@ class LongSeries:
         end = F.least(tile_start + self.tile_rows - start, size).cast("int")
         slices = [F.slice(name, skipped + 1, end - skipped).alias(name) for name in columns]
         means = F.struct(*[F.col("_means")[name].alias(name) for name in columns]).alias("_means")
+        spark = divided.sparkSession
+        n_tasks = max(parallelism(spark), min(tasks_for(spark, self._n_placed * self.tile_rows), self._n_placed))
         return (
             divided.withColumn(PART, F.explode(numbers))
             .select(*self.keys, PART, "_n", means, F.struct(start, *slices).alias("_piece"))
-            .repartition(parallelism(divided.sparkSession), *self.keys, PART)
+            .repartition(n_tasks, *self.keys, PART)
             .groupBy(*self.keys, PART, "_n")
             .agg(F.first("_means").alias("_means"), F.sort_array(F.collect_list("_piece")).alias("_pieces"))
             .withColumns({name: F.flatten(F.col("_pieces")[name]) for name in columns})

@@ -27,6 +27,9 @@ Record = Mapping[str, Any]
 # Equally long result columns, or None for no rows.
 Columns = Mapping[str, Sequence] | None
 
+# The results of so many records are handed back together.
+_RECORDS_AT_ONCE = 256
+
 
 def spread(df: DataFrame, panel: Panel, tasks_per_core: int = 2) -> DataFrame:
     """Deal series out to many tasks before costly work, which adaptive execution would pack by size."""
@@ -116,7 +119,8 @@ def map_records(df: DataFrame, keys: Sequence[str], compute: Callable[[Record],
     output = _Output(df, keys, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        size = _RECORDS_AT_ONCE
+        for batch in (whole.slice(start, size) for whole in batches for start in range(0, len(whole), size)):
             found = zip(*(batch[name] for name in keys))
             tables = [output.table(key, compute, _record(batch, place)) for place, key in enumerate(found)]
             yield from pa.concat_tables(tables).combine_chunks().to_batches()
@@ -124,6 +128,18 @@ def map_records(df: DataFrame, keys: Sequence[str], compute: Callable[[Record],
     return df.mapInArrow(run, output.schema)
 
 
+def map_record_groups(
+    df: DataFrame, keys: Sequence[str], compute: Callable[[list[Record]], Columns], schema: str
+) -> DataFrame:
+    """`map_records` for a function of all the records of a key, which must be few. They come in any order."""
+    output = _Output(df, keys, schema)
+
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        return output.table(key, compute, [_record(rows, place) for place in range(rows.num_rows)])
+
+    return df.groupBy(*keys).applyInArrow(run, output.schema)
+
+
 def one_row(values: Mapping[str, Any]) -> Columns:
     """These values as columns of one row, or of none if there are no values. A NumPy array becomes a list."""
 

@@ -1,11 +1,14 @@
 """More rows make more tasks, not larger ones."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from chronopanel import session
+from chronopanel.operators.long_diagnostics import adf
+from chronopanel.operators.long_series import LongSeries
 from chronopanel.plans.diagnostics import decompose_additive
 from chronopanel.sources.tables import DAILY_READINGS
 from tests.awkward_network import write_rows
@@ -28,3 +31,12 @@ def test_decompositions_are_dealt_out_by_their_rows(spark, tmp_path):
     parts = decompose_additive(spark, str(tmp_path), period=4)
     assert parts.count() == len(rows)
     assert rows_of_largest_task(parts) <= 70
+
+
+def test_a_task_of_the_unit_root_test_has_few_values_and_one_python_step(spark, capsys):
+    key = F.when(F.col("id") < 500, -1).otherwise(F.floor(F.col("id") / 25))
+    rows = spark.range(2000).select(key.alias("k"), "id", F.sin(F.col("id") ** 2).alias("x"))
+    series = LongSeries.of(rows, ["k"], ["id"], ["x"], tile_rows=50)
+    assert rows_of_largest_task(series.map_tiles(["x"], 0, lambda tile: tile.values, "x double")) <= 400
+    adf(series, "x").explain()
+    assert "InArrow InArrow" not in " ".join(re.findall("InArrow|Exchange", capsys.readouterr().out))
