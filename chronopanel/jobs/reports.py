@@ -29,12 +29,13 @@ from chronopanel.plans.series import (
     SITE_DAYS,
     SITE_WEEKS,
     TARGET,
+    charted_days,
     dated,
     model_days,
-    per_day,
     valued_days,
     weekly_series,
 )
+from chronopanel.session import dealt
 from chronopanel.sources.panel_table import has_panel, open_panel, store_panel
 from chronopanel.sources.storage import materialize, output_folder, write_tables
 from chronopanel.sources.tables import DAILY_READINGS, HOURLY_MEASURES, HOURLY_READINGS
@@ -54,8 +55,9 @@ def exploration_report(
     monthly bands, decompositions and periodograms of the same daily series.
     """
     hourly = HOURLY_READINGS.read_checked(spark, data_dir)
-    days = as_series(materialize(per_day(dated(hourly), means(CHARTED_MEASURES))), SITE_DAYS, CHARTED_MEASURES)
-    unbroken = materialize(fill_gaps(days, MEASURE_DAYS, "value"))
+    days = as_series(materialize(charted_days(dated(hourly), hourly.count())), SITE_DAYS, CHARTED_MEASURES)
+    filled = materialize(fill_gaps(days, MEASURE_DAYS, "value"))
+    unbroken = dealt(filled, MEASURE_DAYS.keys, filled.count())
     description = summaries.describe(days, MEASURE_DAYS, "value")
     tables = {
         "description": description.withColumnsRenamed({"n": "n_days", "n_missing": "n_missing_days"}),

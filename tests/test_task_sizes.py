@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronopanel import session
+from chronopanel.jobs.reports import exploration_report
 from chronopanel.operators.long_diagnostics import adf
 from chronopanel.operators.long_series import LongSeries
 from chronopanel.plans.diagnostics import decompose_additive
-from chronopanel.sources.tables import DAILY_READINGS
+from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS
 from tests.awkward_network import write_rows
 
 SITES, DAYS = 60, [date(2015, 1, 1) + timedelta(place) for place in range(10)]
@@ -21,6 +22,18 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100, raising=False)
 
 
+@pytest.fixture
+def hourly_dir(tmp_path):
+    times = [{"obs_year": day.year, "obs_month": day.month, "obs_day": day.day, "obs_hour": 0} for day in DAYS]
+    rows = [
+        {"reading_id": 100 * site + place, "site_id": site, "pm_centre": float(place), **time}
+        for site in range(SITES)
+        for place, time in enumerate(times)
+    ]
+    write_rows(tmp_path / "hourly_readings.parquet", HOURLY_READINGS, rows)
+    return str(tmp_path)
+
+
 def rows_of_largest_task(df) -> int:
     return df.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().max()
 
@@ -40,3 +53,9 @@ def test_a_task_of_the_unit_root_test_has_few_values_and_one_python_step(spark,
     assert rows_of_largest_task(series.map_tiles(["x"], 0, lambda tile: tile.values, "x double")) <= 400
     adf(series, "x").explain()
     assert "InArrow InArrow" not in " ".join(re.findall("InArrow|Exchange", capsys.readouterr().out))
+
+
+def test_the_exploration_report_deals_out_its_filled_series_by_their_rows(spark, hourly_dir, tmp_path):
+    assert exploration_report(spark, hourly_dir, str(tmp_path), period=4).count() == 5 * SITES
+    for table in ("decompositions", "periodograms"):
+        assert len(list((tmp_path / "exploration" / table).glob("*.parquet"))) >= 6
