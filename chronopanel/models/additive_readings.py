@@ -71,13 +71,14 @@ def fit_pooled(
     # Days with a fraction are exact to a microsecond only.
     spans_enough = F.col("last_day") - F.col("first_day") > max(min_days - 1e-9, 0)
     layouts = materialize(layouts.where((F.col("n") >= model.min_rows) & spans_enough & F.col("varies")))
-    found = map_series_with(blocks.rows, by_block, ["n_readings"], layouts, partial(_knots, model), "knot double")
+    last_block, n_readings = layouts.agg(F.max(BLOCK), F.sum(F.when(F.col("before") == 0, F.col("n")))).first()
+    n_blocks, map_blocks = (last_block or 0) + 1, partial(map_series_with, blocks.rows, n_rows=n_readings or 0)
+    found = map_blocks(by_block, ["n_readings"], layouts, partial(_knots, model), "knot double")
     knots = found.groupBy(keys).agg(F.sort_array(F.collect_set("knot")).alias("knots"))
-    n_blocks = layouts.agg(F.max(BLOCK) + 1).first()[0] or 1
     layouts = layouts.join(knots, keys, "left").withColumn("knots", F.coalesce("knots", F.array()))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in {**_LAYOUT, FACTOR: "array<double>"}.items())
-    factors = map_series_with(blocks.rows, by_block, columns, layouts, partial(_factorise, model), schema)
+    factors = map_blocks(by_block, columns, layouts, partial(_factorise, model), schema)
     parts, solve = factors.withColumn(PART, F.coalesce(BLOCK, F.lit(0))), partial(_solve, model)
     table = map_merged_factors(parts, keys, n_blocks, solve, "n bigint, " + MODEL_COLUMNS.format(time="double"))
     dates = {name: from_epoch_days(F.col(name)) for name in ("first_date", "last_date")}

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
 from chronopanel.panel import Panel
-from chronopanel.session import parallelism
+from chronopanel.session import parallelism, tasks_for
 
 # The columns of one series in time order. Numbers are doubles with NaN for null, and dates are datetime64[D].
 Series = Mapping[str, np.ndarray]
@@ -31,9 +31,13 @@ Columns = Mapping[str, Sequence] | None
 _RECORDS_AT_ONCE = 256
 
 
-def spread(df: DataFrame, panel: Panel, tasks_per_core: int = 2) -> DataFrame:
-    """Deal series out to many tasks before costly work, which adaptive execution would pack by size."""
-    return df.repartition(parallelism(df.sparkSession, tasks_per_core), *panel.keys)
+def spread(df: DataFrame, panel: Panel, tasks_per_core: int = 2, n_rows: int = 0) -> DataFrame:
+    """Deal series out to many tasks before costly work, which adaptive execution would pack by size.
+
+    There are more of them if that many would be too few to sort `n_rows`.
+    """
+    spark = df.sparkSession
+    return df.repartition(max(parallelism(spark, tasks_per_core), tasks_for(spark, n_rows)), *panel.keys)
 
 
 def _grouped(df: DataFrame, panel: Panel, columns: Sequence[str]) -> GroupedData:
@@ -96,10 +100,12 @@ def map_series_with(
     table: DataFrame,
     compute: Callable[[Series, Record], Columns],
     schema: str,
+    n_rows: int = 0,
 ) -> DataFrame:
     """`map_series` for the series that have a row in `table`, which `compute` gets too.
 
-    The two sides are cogrouped, so that row is not copied onto every period, as a join would.
+    The two sides are cogrouped, so that row is not copied onto every period, as a join would. `n_rows` is a bound
+    on the rows of `df`, if one is known.
     """
     output, time = _Output(df, panel.keys, schema), panel.time
 
@@ -110,8 +116,8 @@ def map_series_with(
         return output.table(key, if_both, rows, own)
 
     # Renaming gives the columns identities of their own, which a table that derives from `df` needs.
-    others = spread(table.toDF(*table.columns), panel).groupBy(*panel.keys)
-    return _grouped(spread(df, panel), panel, columns).cogroup(others).applyInArrow(run, output.schema)
+    others = spread(table.toDF(*table.columns), panel, n_rows=n_rows).groupBy(*panel.keys)
+    return _grouped(spread(df, panel, n_rows=n_rows), panel, columns).cogroup(others).applyInArrow(run, output.schema)
 
 
 def map_records(df: DataFrame, keys: Sequence[str], compute: Callable[[Record], Columns], schema: str) -> DataFrame:

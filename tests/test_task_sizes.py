@@ -6,11 +6,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from chronopanel import session
+from chronopanel import Panel, session
 from chronopanel.jobs.reports import exploration_report
+from chronopanel.models.additive_readings import pooled
 from chronopanel.operators.long_diagnostics import adf
 from chronopanel.operators.long_series import LongSeries
 from chronopanel.plans.diagnostics import decompose_additive
+from chronopanel.plans.series import distinct_readings
 from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS
 from tests.awkward_network import write_rows
 
@@ -59,3 +61,12 @@ def test_the_exploration_report_deals_out_its_filled_series_by_their_rows(spark,
     assert exploration_report(spark, hourly_dir, str(tmp_path), period=4).count() == 5 * SITES
     for table in ("decompositions", "periodograms"):
         assert len(list((tmp_path / "exploration" / table).glob("*.parquet"))) >= 6
+
+
+def test_readings_lose_their_copies_and_are_pooled_in_one_shuffle_of_small_tasks(spark, hourly_dir, capsys):
+    twice = HOURLY_READINGS.read(spark, hourly_dir).withColumn("copy", F.explode(F.lit([1, 2])))
+    hours = pooled(distinct_readings(twice, ["pm_centre"]), Panel(("site_id",), "hour_no"), "pm_centre")
+    hours.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert [row.n_readings for row in hours.collect()] == [1] * SITES * len(DAYS)
+    assert rows_of_largest_task(hours) <= 100
