@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chronopanel.functions.values import finite
 from chronopanel.plans.series import TARGET, time_status
-from chronopanel.session import run_together
+from chronopanel.session import dealt, run_together
 from chronopanel.sources.delimited import read_csv_stream, write_csv
 from chronopanel.sources.deliveries import deliveries
 from chronopanel.sources.storage import append_new_rows, is_file, materialize, output_folder
@@ -59,7 +59,9 @@ def load_hourly_files(spark: SparkSession, files_dir: str, output_dir: str | Non
     writer.start(f"{folder}/hourly", "parquet", checkpointLocation=f"{folder}/hourly_progress").awaitTermination()
 
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/hourly")
-    return stored.groupBy("site_id", "status").agg(
+    # Counting distinct ids holds an entry per id, so the ids are first shared among enough tasks.
+    by_id = dealt(stored, ["reading_id"], stored.count())
+    return by_id.groupBy("site_id", "status").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("reading_id").alias("n_ids"),
         F.count_if(F.isnull(TARGET)).alias("n_null"),

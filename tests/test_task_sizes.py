@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronopanel import Panel, session
+from chronopanel.jobs.ingest import hourly_file_ingest
 from chronopanel.jobs.reports import exploration_report
 from chronopanel.models.additive_readings import pooled
 from chronopanel.operators.long_diagnostics import adf
@@ -70,3 +71,12 @@ def test_readings_lose_their_copies_and_are_pooled_in_one_shuffle_of_small_tasks
     assert capsys.readouterr().out.count("Exchange") == 1
     assert [row.n_readings for row in hours.collect()] == [1] * SITES * len(DAYS)
     assert rows_of_largest_task(hours) <= 100
+
+
+def test_loaded_ids_are_dealt_out_before_any_task_gathers_them(spark, hourly_dir, capsys):
+    report = hourly_file_ingest(spark, hourly_dir)
+    report.explain()
+    before_aggregates = capsys.readouterr().out.rpartition("HashAggregate")[2]
+    (n_tasks,) = re.findall(r"hashpartitioning\(reading_id#\w+, (\d+)\)", before_aggregates)
+    assert int(n_tasks) >= 6
+    assert [(row.n_rows, row.n_ids) for row in report.collect()] == [(len(DAYS), len(DAYS))] * SITES
