@@ -172,6 +172,13 @@ def test_forest_of_one_tree_is_grown_on_a_bootstrap_sample_to_its_full_depth(spa
     assert min(first) > 0.015
 
 
+def test_forest_sums_keep_their_precision_far_from_zero(spark):
+    bits = [(F.floor(F.col("id") / 2**place) % 2).cast("double").alias(name) for place, name in enumerate("abc")]
+    rows = spark.range(4000).select(bits).withColumn("y", F.expr("1e10 + a + 2 * c"))
+    result = sorted(feature_importance(rows, "y", list("abc"), trees=5, max_depth=3).collect())
+    assert_allclose([row.importance for row in result], [0.2, 0, 0.8], atol=0.02)
+
+
 @pytest.mark.parametrize("rows", [[], [(0.1, 1.0, 2.0), (0.1, 3.0, 4.0)] * 3, [(1.0, 5.0, 5.0), (2.0, 5.0, 5.0)]])
 def test_forest_without_a_possible_split(spark, rows):
     result = feature_importance(spark.createDataFrame(rows, "y double, b double, a double"), "y", ["b", "a"])
