@@ -6,7 +6,7 @@ residuals and forecasts are all queries on that table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from statistics import NormalDist
 
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from chronopanel.functions.distributions import normal_two_sided
 from chronopanel.models.arima_order import TRENDS, ArimaOrder
 from chronopanel.models.arima_series import ArimaFit
+from chronopanel.models.arima_stack import ArimaStack, Fitted
 from chronopanel.operators import residuals
 from chronopanel.operators.least_squares import varies
+from chronopanel.operators.per_fold import Fold, map_folds
 from chronopanel.operators.per_series import Series, map_series, spread, summarise_series
 from chronopanel.operators.splits import CUTOFF, WalkForward
 from chronopanel.panel import DAY, Panel
@@ -42,6 +44,11 @@ class Arima:
         """The names of the estimated parameters, in the order of the column `params`."""
         return [*TRENDS[self.order.trend], *self.regressors, *self.order.terms, "sigma2"]
 
+    @property
+    def fewest_rows(self) -> int:
+        """The length of the shortest series that is fitted."""
+        return max(self.min_rows, sum(self.order.difference_lags) + len(self.terms))
+
     def fit(self, df: DataFrame, panel: Panel, target: str, *, diagnose: bool = True) -> ArimaModels:
         """Fit every series. Without `diagnose`, standard errors and residuals are left out."""
         time, time_type = panel.time, dict(df.dtypes)[panel.time]
@@ -86,16 +93,21 @@ def regressor_rows(names: Sequence[str], series: Series) -> np.ndarray:
     return np.array([series[name] for name in names], dtype=float).reshape(-1, length)
 
 
+def _obstacle(model: Arima, values: np.ndarray, regressors: np.ndarray) -> str | None:
+    """The status of a series that is not worth a search; None for any other."""
+    if len(values) < model.fewest_rows:
+        return "too_short"
+    if not (np.isfinite(values).all() and np.isfinite(regressors).all()):
+        return "missing_values"
+    return None if varies(values) else "constant"
+
+
 def try_fit(
     model: Arima, values: np.ndarray, regressors: np.ndarray, start: ArimaFit | None = None
 ) -> tuple[str, ArimaFit | None]:
     """A status and, if it is 'ok' or 'not_converged', the fit. No series can raise an error."""
-    if len(values) < max(model.min_rows, sum(model.order.difference_lags) + len(model.terms)):
-        return "too_short", None
-    if not (np.isfinite(values).all() and np.isfinite(regressors).all()):
-        return "missing_values", None
-    if not varies(values):
-        return "constant", None
+    if obstacle := _obstacle(model, values, regressors):
+        return obstacle, None
     try:
         fit = ArimaFit(model.order, values, regressors, start)
     except np.linalg.LinAlgError:
@@ -105,6 +117,34 @@ def try_fit(
     return "ok" if fit.has_converged else "not_converged", fit
 
 
+class _Fitter:
+    """`try_fit` for numbered series side by side, each given as its values and regressors.
+
+    It serves all models that have the same `needs` as the one that it was made for.
+    """
+
+    def __init__(self, model: Arima, series: Mapping[int, tuple[np.ndarray, np.ndarray]]) -> None:
+        self._obstacles = {place: _obstacle(model, *own) for place, own in series.items()}
+        self._usable = [place for place, obstacle in self._obstacles.items() if not obstacle]
+        self._stack = ArimaStack(model.order, [series[place] for place in self._usable]) if self._usable else None
+
+    @staticmethod
+    def needs(model: Arima) -> tuple:
+        return tuple(model.order.difference_lags), model.order.trend, model.regressors, model.fewest_rows
+
+    @staticmethod
+    def capacity(model: Arima) -> int:
+        """How many series to take at once. The memory of each grows with the square of its columns."""
+        return 1024 // max(2, 1 + len(TRENDS[model.order.trend]) + len(model.regressors)) ** 2
+
+    def fit(self, model: Arima, starts: Mapping[int, Fitted | None]) -> Iterator[tuple[int, str, Fitted | None]]:
+        """The number, status and fit of each series."""
+        fits = self._stack.fit(model.order, [starts.get(place) for place in self._usable]) if self._usable else []
+        for place, fit in zip(self._usable, fits):
+            yield place, "failed" if not fit else "ok" if fit.has_converged else "not_converged", fit
+        yield from ((place, obstacle, None) for place, obstacle in self._obstacles.items() if obstacle)
+
+
 def information_criteria(n_parameters: Column | int) -> list[Column]:
     """`aic`, `bic` and `hqic` of a row with a `loglik` over `n_obs` values."""
     penalties = {"aic": F.lit(2), "bic": F.log("n_obs"), "hqic": F.log(F.log("n_obs")) * 2}
@@ -210,39 +250,40 @@ def predict_candidates(
 ) -> DataFrame:
     """Forecast every fold that has test rows under every model: `candidate` (its place), `cutoff_date`, time, `yhat`.
 
-    A task gets one copy of a series for all candidates that difference it alike, and slices the folds from that. Each
-    fit can then start where a related one ended: at the same candidate's previous fold, or at the best simpler
-    candidate. No fit learns from a later fold. A fold that is too short or constant gives no rows, and a fit that fails
-    or does not converge gives a null `yhat`.
+    A task gets one copy of a series for all candidates, and fits many series side by side. Each fit starts where a
+    related one of its series ended: at the same candidate's previous fold, or at the best simpler candidate. No fit
+    learns from a later fold. A fold that is too short or constant gives no rows, and a fit that fails or does not
+    converge gives a null `yhat`.
     """
     if schedule.grain != DAY:
         raise ValueError("candidates can be compared on daily series only")
-    time, horizon = panel.time, schedule.horizon
-    families = sorted({tuple(model.order.difference_lags) for model in candidates})
-
-    def compute(series: Series) -> dict[str, np.ndarray]:
-        lags = list(families[int(series["_family"][0])])
-        family = {place: model for place, model in enumerate(candidates) if model.order.difference_lags == lags}
-        fits: dict[Arima, ArimaFit] = {}
-        parts = []
-        for cutoff in sorted({cutoff for cutoffs in series["_cutoffs"] if cutoffs is not None for cutoff in cutoffs}):
-            n_train, end = np.searchsorted(series[time], [cutoff, cutoff + horizon], side="right")
-            for place, model in family.items():
-                simpler = (fit for other, fit in fits.items() if model.order.contains(other.order))
-                start = fits.get(model) or max(simpler, key=lambda fit: fit.loglik, default=None)
-                regressors = regressor_rows(model.regressors, series)[:, :end]
-                status, fit = try_fit(model, series[target][:n_train], regressors, start)
+    time = panel.time
+    nested = [[model.order.contains(other.order) for other in candidates] for model in candidates]
+
+    def start_of(candidate: int, fits: Mapping[int, Fitted]) -> Fitted | None:
+        simpler = (fit for other, fit in fits.items() if nested[candidate][other])
+        return fits.get(candidate) or max(simpler, key=lambda fit: fit.loglik, default=None)
+
+    def compute(folds: Mapping[int, Fold], latest: dict[int, dict[int, Fitted]]) -> Iterator[tuple[int, dict]]:
+        fitters = {}
+        for candidate, model in enumerate(candidates):
+            if (needs := _Fitter.needs(model)) not in fitters:
+                series = {
+                    place: (rows[target][:n_train], regressor_rows(model.regressors, rows))
+                    for place, (_, n_train, rows) in folds.items()
+                }
+                fitters[needs] = _Fitter(model, series)
+            starts = {place: start_of(candidate, latest.setdefault(place, {})) for place in folds}
+            for place, status, fit in fitters[needs].fit(model, starts):
                 if fit:
-                    fits[model] = fit
+                    latest[place][candidate] = fit
                 if fit or status == "failed":
-                    yhat = fit.forecast()[0] if status == "ok" else np.nan
-                    parts.append(np.broadcast_arrays(place, cutoff, series[time][n_train:end], yhat))
-        return dict(zip(("candidate", CUTOFF, time, "yhat"), map(np.concatenate, zip(*parts))))
-
-    copies = df.withColumn("_cutoffs", schedule.cutoffs_testing(time))
-    # The key is also an input of `compute`, and those are doubles.
-    copies = copies.withColumn("_family", F.explode(F.lit(list(map(float, range(len(families)))))))
-    columns = ["_family", "_cutoffs", target, *(name for model in candidates for name in model.regressors)]
-    schema = f"candidate int, {CUTOFF} date, {time} date, yhat double"
-    by_family = panel.by("_family")
-    return map_series(spread(copies, by_family, tasks_per_core=8), by_family, columns, compute, schema).drop("_family")
+                    times = folds[place].rows[time][folds[place].n_train :]
+                    yhat = fit.yhat if status == "ok" else [None] * len(times)
+                    yield place, {"candidate": candidate, time: times, "yhat": yhat}
+
+    columns = [name for model in candidates for name in model.regressors]
+    schema = f"candidate int, {time} array<date>, yhat array<double>"
+    at_once = min(map(_Fitter.capacity, candidates), default=1)
+    forecasts = map_folds(df, panel, target, columns, schedule, compute, schema, at_once)
+    return forecasts.select(*panel.keys, "candidate", CUTOFF, F.inline(F.arrays_zip(time, "yhat")))

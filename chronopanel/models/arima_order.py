@@ -13,6 +13,20 @@ TRENDS = {"n": {}, "c": {"mean": 0}, "t": {"drift": 1}, "ct": {"mean": 0, "drift
 # The largest squared modulus that an inverse autoregressive root may have.
 _AR_LIMIT = 1 - 1e-6
 
+# Inverse roots of less than this modulus are admissible beyond any doubt from rounding.
+_SMALL_ROOT = 1 - 1e-4
+
+
+def _has_small_roots(coefficients: np.ndarray) -> np.ndarray:
+    """Whether each polynomial, given from lag 1, has only small inverse roots, by the Schur-Cohn recursion."""
+    rest = coefficients / _SMALL_ROOT ** np.arange(1, coefficients.shape[1] + 1)
+    is_small = np.ones(len(rest), dtype=bool)
+    while rest.shape[1]:
+        is_small &= np.abs(rest[:, -1]) < _SMALL_ROOT
+        last = rest[:, -1:] * is_small[:, None]
+        rest = (rest[:, :-1] - last * rest[:, :-1][:, ::-1]) / (1 - last**2)
+    return is_small
+
 
 @dataclass(frozen=True)
 class ArimaOrder:
@@ -67,12 +81,18 @@ class ArimaOrder:
             limit, sign = (_AR_LIMIT, 1) if kind.endswith("ar") else (1.0, -1)
             if not size or np.abs(part).sum(axis=1).max() < limit:
                 continue
-            companion = np.tile(np.eye(size, k=-1), (len(part), 1, 1))
-            companion[:, 0] = sign * part
+            rows = np.flatnonzero(~_has_small_roots(-sign * part))
+            if not len(rows):
+                continue
+            companion = np.tile(np.eye(size, k=-1), (len(rows), 1, 1))
+            companion[:, 0] = sign * part[rows]
             roots = np.linalg.eigvals(companion)
             shrinkage = np.minimum(1, limit / np.abs(roots) ** 2)
-            for row in np.flatnonzero(shrinkage.min(axis=1) < 1):
-                part[row] = -sign * np.poly(roots[row] * shrinkage[row])[1:].real
+            mirrored = np.eye(1, size + 1, dtype=complex).repeat(len(rows), axis=0)
+            for root in (roots * shrinkage).T:
+                mirrored[:, 1:] -= root[:, None] * mirrored[:, :-1]
+            is_outside = shrinkage.min(axis=1) < 1
+            part[rows[is_outside]] = -sign * mirrored[is_outside, 1:].real
         return coefficients
 
     def polynomials(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from chronopanel.models.newton import Vantage, climb
 from chronopanel.operators.least_squares import varies
 
 
-def _differenced_columns(order: ArimaOrder, target: np.ndarray, regressors: np.ndarray) -> np.ndarray:
+def differenced_columns(order: ArimaOrder, target: np.ndarray, regressors: np.ndarray) -> np.ndarray:
     """The rows of the regression: the target, with zeros for its future, the trend terms and the regressors."""
     rows = np.vstack([np.pad(target, (0, regressors.shape[1] - len(target))), regressors])
     for lag in order.difference_lags:
@@ -22,7 +22,7 @@ def _differenced_columns(order: ArimaOrder, target: np.ndarray, regressors: np.n
     return np.vstack([rows[0], *trend, rows[1:]])
 
 
-def _is_estimable(differenced: np.ndarray, regressors: np.ndarray) -> np.ndarray:
+def is_estimable(differenced: np.ndarray, regressors: np.ndarray) -> np.ndarray:
     """Which trend terms and regressors add something, beyond rounding noise, to those before them."""
     originals = [None] * (len(differenced) - len(regressors)) + list(regressors)
     basis, is_kept = np.empty((0, differenced.shape[1])), np.zeros(len(differenced), dtype=bool)
@@ -48,8 +48,8 @@ class ArimaFit:
     ) -> None:
         self._order, self._target, self._regressors = order, target, regressors
         self.n_obs = len(target) - sum(order.difference_lags)
-        columns = _differenced_columns(order, target, regressors)
-        self._is_used = _is_estimable(columns[1:, : self.n_obs], regressors[:, : len(target)])
+        columns = differenced_columns(order, target, regressors)
+        self._is_used = is_estimable(columns[1:, : self.n_obs], regressors[:, : len(target)])
         self._columns = columns[np.r_[True, self._is_used]]
         self._likelihood = ArmaLikelihood(self._columns[:, : self.n_obs])
 
@@ -117,7 +117,7 @@ class ArimaFilter:
     """One series, laid out as for `ArimaFit`, under given `params`, laid out as its estimates. Nothing is searched."""
 
     def __init__(self, order: ArimaOrder, target: np.ndarray, regressors: np.ndarray, params: np.ndarray) -> None:
-        columns = _differenced_columns(order, target, regressors)
+        columns = differenced_columns(order, target, regressors)
         slopes, coefficients, (self._sigma2,) = np.split(params, [len(columns) - 1, -1])
         self._lags, self._polynomials = order.difference_lags, order.polynomials(coefficients[None])
         self._n_obs = len(target) - sum(self._lags)

@@ -19,8 +19,8 @@ from typing import NamedTuple
 import numpy as np
 
 _DOUBLINGS = 5
-_BLOCK = 2**_DOUBLINGS
-_MAX_SQUARINGS = 40
+BLOCK = 2**_DOUBLINGS
+MAX_SQUARINGS = 40
 
 # The products of the inputs grow with the square of their number. More inputs than this are filtered instead.
 _MAX_TABULATED = 32
@@ -43,7 +43,7 @@ def delayed(values: np.ndarray) -> np.ndarray:
     return np.ndarray((*values.shape, size), float, padded, size * padded.itemsize, strides).copy()
 
 
-def _companion(polynomials: np.ndarray, size: int) -> np.ndarray:
+def companion(polynomials: np.ndarray, size: int) -> np.ndarray:
     """The matrices that advance a state, held as a row, by one step of each polynomial's recursion."""
     matrices = np.eye(size, k=-1)[None].repeat(len(polynomials), axis=0)
     matrices[:, 0, : polynomials.shape[1] - 1] = -polynomials[:, 1:]
@@ -53,7 +53,7 @@ def _companion(polynomials: np.ndarray, size: int) -> np.ndarray:
 def _stationary_factor(transition: np.ndarray, gain: np.ndarray) -> np.ndarray:
     """A square root of the state's covariance. Repeated squaring sums it stably even near unit roots."""
     covariance = gain.mT * gain
-    for _ in range(_MAX_SQUARINGS):
+    for _ in range(MAX_SQUARINGS):
         if not 1e-12 < np.vdot(transition, transition) < 1e100:
             break
         covariance += transition.mT @ covariance @ transition
@@ -67,9 +67,9 @@ class ArmaLikelihood:
 
     def __init__(self, columns: np.ndarray) -> None:
         self._width, self._length = columns.shape
-        whole = self._length - self._length % _BLOCK
-        self._blocks, self._tail = columns[:, :whole].reshape(-1, _BLOCK), columns[:, whole:]
-        by_column = self._blocks.reshape(self._width, -1, _BLOCK)
+        whole = self._length - self._length % BLOCK
+        self._blocks, self._tail = columns[:, :whole].reshape(-1, BLOCK), columns[:, whole:]
+        by_column = self._blocks.reshape(self._width, -1, BLOCK)
         if self._width <= _MAX_TABULATED:
             self._input_products = (by_column[:, None].mT @ by_column).reshape(self._width**2, -1).T
 
@@ -88,7 +88,7 @@ class ArmaLikelihood:
         There is a row for each column, and then one for each loading, which has a first state but no input.
         """
         count, width, size = len(ar), self._width, max(ar.shape[1], ma.shape[1], 2) - 1
-        transition, leap = _companion(ar, size), _companion(ma, size)
+        transition, leap = companion(ar, size), companion(ma, size)
         gain = transition[:, :1] - leap[:, :1]
         from_state, to_state = -np.eye(size, 1)[None].repeat(count, axis=0), gain
         for _ in range(_DOUBLINGS):
@@ -146,8 +146,8 @@ def innovations(filtered: np.ndarray, loadings: np.ndarray) -> tuple[np.ndarray,
     """For one whitened series, each value's error given all earlier ones, and that error's deviation."""
     mean, covariance = np.zeros(len(loadings)), np.identity(len(loadings))
     errors, deviations = np.empty_like(filtered), np.empty_like(filtered)
-    for start in range(0, len(filtered), _BLOCK):
-        part = slice(start, start + _BLOCK)
+    for start in range(0, len(filtered), BLOCK):
+        part = slice(start, start + BLOCK)
         shared = loadings[:, part].T @ covariance
         root = np.linalg.cholesky(np.identity(len(shared)) + shared @ loadings[:, part])
         solved = np.linalg.solve(root, np.column_stack([filtered[part] - mean @ loadings[:, part], shared]))

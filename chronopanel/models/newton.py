@@ -1,8 +1,10 @@
-"""Newton's method for the few ARMA coefficients of one series, with derivatives by central differences."""
+"""Newton's method for the few ARMA coefficients of a series, with derivatives by central differences."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +21,13 @@ _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-4
 
 
+@cache
+def _pairs(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.tril_indices(size, -1)
+
+
 class Vantage(NamedTuple):
-    """A point, and the axes (columns) and distances along them at which to look around it."""
+    """A point, and the axes (columns) and distances along them at which to look around it; or a stack of such."""
 
     point: np.ndarray
     axes: np.ndarray
@@ -29,57 +36,82 @@ class Vantage(NamedTuple):
     @classmethod
     def at(cls, point: np.ndarray) -> Vantage:
         """A first look around `point`, before anything is known about the surface."""
-        return cls(point, np.identity(len(point)), np.full(len(point), 1e-5))
+        return cls(point, np.tile(np.identity(point.shape[-1]), (*point.shape[:-1], 1, 1)), np.full(point.shape, 1e-5))
+
+    def of(self, rows: int | np.ndarray) -> Vantage:
+        """These rows of a stack."""
+        return Vantage(self.point[rows], self.axes[rows], self.lengths[rows])
 
     def stencil(self) -> np.ndarray:
         """The point itself, one step up along each axis and pair of axes, and the same steps down."""
-        steps = (self.axes * self.lengths).T
-        up = np.concatenate([steps, *(steps[axis] + steps[:axis] for axis in range(len(steps)))])
-        return self.point + np.concatenate([np.zeros((1, len(steps))), up, -up])
+        centre, steps = self.point[..., None, :], (self.axes * self.lengths[..., None, :]).mT
+        later, earlier = _pairs(self.point.shape[-1])
+        up = np.concatenate([steps, steps[..., later, :] + steps[..., earlier, :]], axis=-2)
+        return np.concatenate([centre, centre + up, centre - up], axis=-2)
 
     def derivatives(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient and Hessian along the axes, from a function's values on the stencil."""
-        size = len(self.point)
-        up, down = (values[1:] - values[0]).reshape(2, -1)
-        bends, lower, mixed = up + down, np.tri(size, k=-1, dtype=bool), np.zeros((size, size))
-        mixed[lower] = (bends[size:] - (bends[:size, None] + bends[:size])[lower]) / 2
-        hessian = (mixed + mixed.T + np.diag(bends[:size])) / (self.lengths[:, None] * self.lengths)
-        return (up - down)[:size] / (2 * self.lengths), hessian
+        size, rises, half = self.point.shape[-1], values[..., 1:] - values[..., :1], values.shape[-1] // 2
+        up, down, (later, earlier) = rises[..., :half], rises[..., half:], _pairs(size)
+        bends = up + down
+        hessian = bends[..., :size, None] * np.identity(size)
+        mixed = (bends[..., size:] - (bends[..., later] + bends[..., earlier])) / 2
+        hessian[..., later, earlier] = hessian[..., earlier, later] = mixed
+        areas = self.lengths[..., None] * self.lengths[..., None, :]
+        return (up - down)[..., :size] / (2 * self.lengths), hessian / areas
 
 
 def climb(loglik: Batched, admissible: Batched, start: Vantage) -> tuple[Vantage, bool]:
-    """A local maximum uphill of `start`, and True; or the best point so far, and False, if iterations run out.
+    """A local maximum uphill of `start`, and True; or the best point so far, and False, if iterations run out."""
+    alone = Vantage(*(part[None] for part in start))
+    peaks, has_converged = climb_all(lambda _, points: loglik(points[0])[None], admissible, alone)
+    return peaks.of(0), bool(has_converged[0])
+
+
+def climb_all(
+    loglik: Callable[[np.ndarray, np.ndarray], np.ndarray], admissible: Batched, starts: Vantage
+) -> tuple[Vantage, np.ndarray]:
+    """`climb` on a stack of separate surfaces. `loglik` takes some of their rows, and a set of points for each.
 
     Near unit roots the curvature differs by ten orders of magnitude between directions, so each iteration looks
     along the principal axes found by the one before, at distances that suit their curvature.
     """
-    here = start
-    if not len(start.point):
-        return here, True
+    best, (count, size) = Vantage(*(part.copy() for part in starts)), starts.point.shape
+
+    def admitted(points: np.ndarray) -> np.ndarray:
+        return admissible(points.reshape(-1, size)).reshape(points.shape)
+
+    active = np.arange(count if size else 0)
     for _ in range(_MAX_ITERATIONS):
-        values = loglik(admissible(here.stencil()))
-        if here.lengths.min() < _SHORTEST_LOOK or not np.isfinite(values).all():
-            # A series without noise has no peak, and the search has run as far as the arithmetic allows.
-            return here, True
+        if not len(active):
+            break
+        here = best.of(active)
+        values = loglik(active, admitted(here.stencil()))
+        # A series without noise has no peak, and its search ends when it has run as far as the arithmetic allows.
+        is_sound = (here.lengths.min(axis=1) >= _SHORTEST_LOOK) & np.isfinite(values).all(axis=1)
+        active, here, values = active[is_sound], here.of(is_sound), values[is_sound]
         gradient, hessian = here.derivatives(values)
-        is_resolved = np.abs(hessian.diagonal() * here.lengths**2).max() < (10 * _RESOLUTION) ** 2
+        is_resolved = np.abs(hessian.diagonal(0, 1, 2) * here.lengths**2).max(axis=1) < (10 * _RESOLUTION) ** 2
         curvatures, turn = np.linalg.eigh(-hessian)
-        slopes, widths = gradient @ turn, 1 / np.sqrt(np.abs(curvatures) + 4)
-        here = Vantage(here.point, here.axes @ turn, _RESOLUTION * widths)
-
-        newton, *damped = (slopes / (np.abs(curvatures) + np.abs(slopes) / reach + 1e-6) for reach in (1, 0.03))
-        is_peak = curvatures[0] > 1
-        if is_resolved and is_peak and newton @ slopes / 2 < _TOLERANCE:
-            return here._replace(point=admissible((here.point + here.axes @ newton)[None])[0]), True
-        off_saddle = [] if is_peak else [side * widths[0] * np.eye(len(slopes))[0] for side in (-1, 1)]
-        steps = np.array([2 * newton, newton, newton / 2, newton / 5, *damped, *off_saddle]) @ here.axes.T
-        for shrinkage in (1, 1e-1, 1e-2, 1e-3):
-            trials = admissible(here.point + shrinkage * steps)
-            gains = np.nan_to_num(loglik(trials) - values[0], nan=-np.inf, posinf=-np.inf)
-            if gains.max() > _TOLERANCE / 10:
-                here = here._replace(point=trials[gains.argmax()])
-                break
-        else:
-            if is_resolved:
-                return here, True
-    return here, False
+        slopes, widths, axes = (gradient[:, None] @ turn)[:, 0], 1 / np.sqrt(np.abs(curvatures) + 4), here.axes @ turn
+        best.axes[active], best.lengths[active] = axes, _RESOLUTION * widths
+
+        newton, damped = (slopes / (np.abs(curvatures) + np.abs(slopes) / reach + 1e-6) for reach in (1, 0.03))
+        is_peak, off_saddle = curvatures[:, 0] > 1, widths * np.eye(1, size)
+        uphill = [2 * newton, newton, newton / 2, newton / 5, damped]
+        steps = np.stack([*uphill, -off_saddle, off_saddle], axis=1) @ axes.mT
+        has_arrived = is_resolved & is_peak & (np.vecdot(newton, slopes) / 2 < _TOLERANCE)
+        if has_arrived.any():
+            best.point[active[has_arrived]] = admissible((here.point + steps[:, 1])[has_arrived])
+        is_stuck, kinds = ~has_arrived, [(is_peak, steps[:, : len(uphill)]), (~is_peak, steps)]
+        for shrinkage, (is_of_kind, own_steps) in product((1, 1e-1, 1e-2, 1e-3), kinds):
+            (rows,) = (is_stuck & is_of_kind).nonzero()
+            if len(rows):
+                trials = admitted(here.point[rows, None] + shrinkage * own_steps[rows])
+                gains = loglik(active[rows], trials) - values[rows, :1]
+                gains[~np.isfinite(gains)] = -np.inf
+                has_gained = gains.max(axis=1) > _TOLERANCE / 10
+                best.point[active[rows[has_gained]]] = trials[has_gained, gains.argmax(axis=1)[has_gained]]
+                is_stuck[rows[has_gained]] = False
+        active = active[~(has_arrived | is_stuck & is_resolved)]
+    return best, np.bincount(active, minlength=count) == 0
