@@ -26,6 +26,13 @@ from chronopanel.operators.splits import CUTOFF, WalkForward
 from chronopanel.panel import DAY, Panel
 from chronopanel.sources.storage import materialize
 
+# The columns of a model table, given the type of its time axis.
+_MODEL_COLUMNS = (
+    "n int, status string, n_obs int, loglik double, params array<double>, std_errors array<double>, "
+    "times array<{time}>, observed array<double>, residual array<double>, standardised array<double>, "
+    "future_times array<{time}>, yhat array<double>, deviation array<double>"
+)
+
 
 @dataclass(frozen=True)
 class Arima:
@@ -54,8 +61,8 @@ class Arima:
         time, time_type = panel.time, dict(df.dtypes)[panel.time]
 
         def compute(series: Series) -> dict:
-            n = np.flatnonzero(~np.isnan(series[target])).max(initial=-1) + 1
-            values = series[target][:n]
+            values = _up_to_last_value(series[target])
+            n = len(values)
             status, fit = try_fit(self, values, regressor_rows(self.regressors, series))
             row = {"n": n, "status": status}
             if fit:
@@ -68,11 +75,7 @@ class Arima:
                 row["yhat"], row["deviation"] = fit.forecast()
             return row
 
-        schema = (
-            "n int, status string, n_obs int, loglik double, params array<double>, std_errors array<double>, "
-            f"times array<{time_type}>, observed array<double>, residual array<double>, standardised array<double>, "
-            f"future_times array<{time_type}>, yhat array<double>, deviation array<double>"
-        )
+        schema = _MODEL_COLUMNS.format(time=time_type)
         table = summarise_series(spread(df, panel), panel, [target, *self.regressors], compute, schema)
         return ArimaModels(self, panel, table)
 
@@ -86,6 +89,35 @@ class Arima:
         """Fit every series once, and forecast all `changed` versions of its `original` rows without a target."""
         return self.fit(df, panel, target, diagnose=False).forecasts_under(changed, original)
 
+    def fit_folds(self, df: DataFrame, panel: Panel, target: str, schedule: WalkForward) -> ArimaModels:
+        """`fit` every tested fold of daily series afresh, without diagnostics, from one copy of each series."""
+        time = panel.time
+
+        def compute(folds: Mapping[int, Fold], _: dict) -> Iterator[tuple[int, dict]]:
+            series = {
+                place: (_up_to_last_value(fold.rows[target]), regressor_rows(self.regressors, fold.rows))
+                for place, fold in folds.items()
+            }
+            for place, status, fit in _Fitter(self, series).fit(self, {}):
+                n = len(series[place][0])
+                row = {"n": n, "status": status}
+                if fit:
+                    row |= {"n_obs": fit.n_obs, "loglik": fit.loglik, "params": fit.estimates}
+                    row |= {"future_times": folds[place].rows[time][n:], "yhat": fit.yhat, "deviation": fit.deviation}
+                yield place, row
+
+        schema, at_once = _MODEL_COLUMNS.format(time="date"), _Fitter.capacity(self)
+        table = map_folds(df, panel, target, self.regressors, schedule, compute, schema, at_once)
+        return ArimaModels(self, panel.by(CUTOFF), table)
+
+    def predict_folds(self, df: DataFrame, panel: Panel, target: str, schedule: WalkForward) -> DataFrame:
+        """The forecasts of `fit_folds`."""
+        return self.fit_folds(df, panel, target, schedule).forecasts()
+
+
+def _up_to_last_value(values: np.ndarray) -> np.ndarray:
+    return values[: np.flatnonzero(~np.isnan(values)).max(initial=-1) + 1]
+
 
 def regressor_rows(names: Sequence[str], series: Series) -> np.ndarray:
     """These columns of a series as the rows of a matrix, which has the series' length even if there are none."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from chronopanel.functions.values import undo_offset_log
 from chronopanel.operators.future_regressors import with_usual_regressors
 from chronopanel.operators.gaps import fill_gaps
+from chronopanel.operators.per_fold import can_slice_folds
 from chronopanel.operators.per_series import Series, map_series
 from chronopanel.operators.splits import CUTOFF, SPLIT, WalkForward, is_training
 from chronopanel.panel import Panel
@@ -103,11 +104,17 @@ def predict_test_rows(rows: DataFrame, panel: Panel, target: str, model: Forecas
     return with_actuals(model.predict(hide_test_values(rows, target), panel, target), rows, panel, target)
 
 
+def _forecast_folds(df: DataFrame, panel: Panel, target: str, model: Forecaster, schedule: WalkForward) -> DataFrame:
+    """A model that can `predict_folds` gets each series once. Any other gets a copy of it per fold."""
+    if hasattr(model, "predict_folds") and can_slice_folds(df, panel, schedule):
+        return model.predict_folds(df, panel, target, schedule)
+    return model.predict(hide_test_values(schedule.tested_folds(df, panel), target), panel.by(CUTOFF), target)
+
+
 def predict_folds(df: DataFrame, panel: Panel, target: str, model: Forecaster, schedule: WalkForward) -> DataFrame:
     """`predict_test_rows` for every fold of `schedule` that has any, with its `cutoff_date`."""
-    folds = panel.by(CUTOFF)
-    predictions = model.predict(hide_test_values(schedule.tested_folds(df, panel), target), folds, target)
-    return with_actuals(predictions, schedule.test_rows(df, panel), folds, target)
+    predictions = _forecast_folds(df, panel, target, model, schedule)
+    return with_actuals(predictions, schedule.test_rows(df, panel), panel.by(CUTOFF), target)
 
 
 def predict_variants(
