@@ -9,6 +9,7 @@ are plain column expressions over a join with that row, so scoring needs no Pyth
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from statistics import NormalDist
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from chronopanel.functions.dates import epoch_days, from_epoch_days
 from chronopanel.models.additive_series import Design, Season, indicators, names_in, posterior_mode
 from chronopanel.operators.least_squares import varies
+from chronopanel.operators.per_fold import Fold, map_folds
 from chronopanel.operators.per_series import Series, spread, summarise_series
+from chronopanel.operators.splits import CUTOFF, SPLIT, WalkForward
 from chronopanel.panel import Panel
 from chronopanel.sources.storage import write_table
 
@@ -67,14 +70,16 @@ class Additive:
     allow_drift: bool = False
     min_rows: int = 730
 
-    def fit(self, df: DataFrame, panel: Panel, target: str) -> AdditiveModels:
-        """Fit every series. One that is too short or constant gets no model."""
-        time = panel.time
-        inputs = {
+    def _inputs(self) -> dict[str, Column]:
+        return {
             "_holidays": names_or_null(self.holidays),
             "_events": names_or_null(self.events),
             "_is_changepoint": F.coalesce(self.changepoint_flag or F.lit(False), F.lit(False)),
         }
+
+    def fit(self, df: DataFrame, panel: Panel, target: str) -> AdditiveModels:
+        """Fit every series. One that is too short or constant gets no model."""
+        time, inputs = panel.time, self._inputs()
         table = summarise_series(
             spread(df.withColumns(inputs), panel),
             panel,
@@ -94,6 +99,23 @@ class Additive:
         """Fit every series once, and forecast all `changed` versions of its `original` rows without a target."""
         return self.fit(df, panel, target).forecasts_under(changed, original)
 
+    def fit_folds(self, df: DataFrame, panel: Panel, target: str, schedule: WalkForward) -> AdditiveModels:
+        """`fit` every tested fold of daily series afresh, from one copy of each series."""
+        time, inputs = panel.time, self._inputs()
+
+        def compute(folds: Mapping[int, Fold], _: dict) -> Iterator[tuple[int, dict]]:
+            for place, fold in folds.items():
+                if row := _fit_series(self, fold.rows, time, target):
+                    yield place, row
+
+        columns, schema = [*self.regressors, *inputs], MODEL_COLUMNS.format(time="date")
+        table = map_folds(df.withColumns(inputs), panel, target, columns, schedule, compute, schema)
+        return AdditiveModels(self, panel.by(CUTOFF), table)
+
+    def predict_folds(self, df: DataFrame, panel: Panel, target: str, schedule: WalkForward) -> DataFrame:
+        """The forecasts of `fit_folds` for their test rows."""
+        return self.fit_folds(df, panel, target, schedule).explain(schedule.test_rows(df, panel).drop(target, SPLIT))
+
     def changepoint_rows(self, n_rows: int) -> np.ndarray:
         """The evenly spaced rows, counted from 0, at which the trend of a series of this length may bend."""
         last_row = math.floor(self.changepoint_range * n_rows + 1e-9) - 1

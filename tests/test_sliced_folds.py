@@ -6,6 +6,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from chronopanel.models.additive import WEEKLY, Additive
 from chronopanel.models.arima import Arima
 from chronopanel.models.arima_order import ArimaOrder
 from chronopanel.models.validation import FORECAST_COLUMNS, predict_folds, predict_test_rows
@@ -45,3 +46,8 @@ def assert_same_without_copies(days, model, monkeypatch) -> None:
 
 def test_arima_needs_no_copy_of_a_series_per_fold(days, monkeypatch):
     assert_same_without_copies(days, Arima(ArimaOrder(1, 1, 1), ("x",)), monkeypatch)
+
+
+def test_the_additive_model_needs_no_copy_of_a_series_per_fold(days, monkeypatch):
+    model = Additive(seasons=(WEEKLY,), holidays="holiday_names", regressors=("x",), min_rows=30)
+    assert_same_without_copies(days, model, monkeypatch)
