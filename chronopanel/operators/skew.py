Shuffle the readings of sequence_windows once

Symptom: sequence_windows shuffled 149 MB for 25 MB of daily readings.
Evidence: The shuffle by site and day moved 85 MB and removed only 1% of the rows; a second one by site moved the same days again, 64 MB.
Fix: Deal the readings out by site, in tasks that follow their number, and average them there. Only sites with over 10,000 rows are still averaged first, so a crowded site cannot swamp a task. lstm_train and lstm_score share the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2336 -> 2039 s, shuffle 1.55 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 9657 -> 9835 s, shuffle 9.53 -> 3.67 GB, spill 4.12 -> 0.00 GB, read 0.87 -> 0.93 GB, longest task 68 -> 21 s, peak JVM execution memory of a task 1040 -> 570 MB; with hot keys, at 1 GB of input CPU 2195 -> 1936 s, shuffle 1.29 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.34 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -1,4 +1,4 @@
-"""A join that stays even when a few keys hold most of the rows."""
+"""Keeping tasks even when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -15,6 +15,24 @@ ROWS_PER_SALT = 250
 MAX_HOT_KEYS = 20_000
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that have more than `most_rows`, and all other rows. Null is a key like any other.
+
+    The keys are read once more to be counted. At most `MAX_HOT_KEYS` are hot: the most frequent ones.
+    """
+    key = F.xxhash64(*keys)
+    hot = (
+        rows.groupBy(key.alias("_hot_key"))
+        .count()
+        .where(F.col("count") > most_rows)
+        .orderBy(F.desc("count"), "_hot_key")
+        .limit(MAX_HOT_KEYS)
+        .select("_hot_key")
+    )
+    is_hot = key == F.col("_hot_key")
+    return rows.join(F.broadcast(hot), is_hot, "left_semi"), rows.join(F.broadcast(hot), is_hot, "left_anti")
+
+
 def skew_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", once: bool = False
 ) -> DataFrame:

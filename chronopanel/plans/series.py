@@ -20,6 +20,7 @@ from chronopanel.operators.reshape import as_series
 from chronopanel.operators.rollup import ROW_COUNT, Recipe, means, rollup
 from chronopanel.operators.scoring import latest
 from chronopanel.operators.sequences import WindowLayout, prepare_features
+from chronopanel.operators.skew import split_hot_keys
 from chronopanel.operators.splits import CUTOFF
 from chronopanel.panel import WEEK, Panel
 from chronopanel.session import dealt
@@ -54,6 +55,9 @@ FIRST_CUTOFF = date(2015, 11, 1)
 # The order of a site's `distinct_readings`, across all of its devices.
 READING_ORDER = ("hour_no", "reading_id")
 
+# A site with more rows than this has several a day, or decades of days.
+CROWDED_SITE_ROWS = 10_000
+
 DATE_PARTS = ("obs_year", "obs_month", "obs_day")
 FORECAST_KEY = ("site_id", "model", "cutoff_date", "target_date")
 
@@ -104,6 +108,15 @@ def per_day(readings: DataFrame, recipe: Recipe) -> DataFrame:
     return rollup(readings.where(F.isnotnull("obs_date")), SITE_DAYS.index, recipe).drop(ROW_COUNT)
 
 
+def thinned(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Rows with the same daily means of `measures` as the readings, and few enough per site to be dealt out by site.
+
+    Only crowded sites are averaged per day for that. For the others it would cost a shuffle and save few rows.
+    """
+    crowded, others = split_hot_keys(readings.select(*SITE_DAYS.index, *measures), SITE_DAYS.keys, CROWDED_SITE_ROWS)
+    return others.unionByName(per_day(crowded, means(measures)))
+
+
 def site_days(daily: DataFrame) -> DataFrame:
     """The days on which each site has a row."""
     return daily.select(*SITE_DAYS.index).where(F.isnotnull("obs_date")).distinct()
@@ -164,9 +177,13 @@ def with_site_holidays(days: DataFrame, data_dir: str) -> DataFrame:
 
 
 def sequence_features(daily: DataFrame, layout: WindowLayout) -> DataFrame:
-    """The standardised daily features and target from which sequence windows are cut."""
+    """The standardised daily features and target from which sequence windows are cut. This counts the readings first.
+
+    They are dealt out by site before they are averaged, so the means and all later steps share one shuffle.
+    """
     measured = [name for name in (*SEQUENCE_FEATURES, TARGET) if name != "obs_month"]
-    days = spread(per_day(without_faults(daily, measured), means(measured)), SITE_DAYS)
+    readings = thinned(without_faults(daily, measured), measured)
+    days = per_day(spread(readings, SITE_DAYS, n_rows=daily.count() * len(measured)), means(measured))
     with_month = densify(days, SITE_DAYS).withColumn("obs_month", F.month("obs_date").cast("double"))
     return prepare_features(with_month, SITE_DAYS, [*SEQUENCE_FEATURES, TARGET], layout)
 
