Make all tables of exploration_report from one shuffle by site

Symptom: exploration_report shuffled 330 MB for 56 MB of hourly readings.
Evidence: Averaging the readings moved 77 MB. Checkpoints forget their partitioning, so five steps then shuffled the daily means again (152 MB) and two the filled series (100 MB).
Fix: Deal the readings out by site once, in tasks sized by the days of the filled series, and keep that partitioning through both checkpoints. Crowded sites are averaged on the map side first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1910 -> 1665 s, shuffle 3.32 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.17 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 134 -> 268 MB; at 6 GB of input CPU 8979 -> 7189 s, shuffle 20.71 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 6.98 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 1632 -> 1612 s, shuffle 3.22 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.15 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 134 -> 268 MB.

@@ -15,7 +15,7 @@ from chronopanel.models.arima_order import ArimaOrder
 from chronopanel.operators import residuals, stationarity, summaries
 from chronopanel.operators.autocorrelation import correlogram, power_spectrum
 from chronopanel.operators.decompose import decompose, periodic_stl, with_centred_trend, with_season
-from chronopanel.operators.gaps import fill_gaps
+from chronopanel.operators.gaps import count_periods, fill_gaps
 from chronopanel.operators.power import fit_yeo_johnson
 from chronopanel.operators.profile import count_nulls
 from chronopanel.operators.reshape import as_series, stacked
@@ -32,12 +32,12 @@ from chronopanel.plans.series import (
     charted_days,
     dated,
     model_days,
+    thinned,
     valued_days,
     weekly_series,
 )
-from chronopanel.session import dealt
 from chronopanel.sources.panel_table import has_panel, open_panel, store_panel
-from chronopanel.sources.storage import materialize, output_folder, write_tables
+from chronopanel.sources.storage import materialize, materialize_partitioned, output_folder, write_tables
 from chronopanel.sources.tables import DAILY_READINGS, HOURLY_MEASURES, HOURLY_READINGS
 
 PERIODS_PER_YEAR = {DAY: 365, WEEK: 52, MONTH: 12}
@@ -55,9 +55,13 @@ def exploration_report(
     monthly bands, decompositions and periodograms of the same daily series.
     """
     hourly = HOURLY_READINGS.read_checked(spark, data_dir)
-    days = as_series(materialize(charted_days(dated(hourly), hourly.count())), SITE_DAYS, CHARTED_MEASURES)
-    filled = materialize(fill_gaps(days, MEASURE_DAYS, "value"))
-    unbroken = dealt(filled, MEASURE_DAYS.keys, filled.count())
+    readings = dated(hourly)
+    # The readings are dealt out by site once, and `as_series` leaves them there because it asks for the same tasks.
+    # These have room for twice the days of the filled series, since whole sites fill them unevenly.
+    n_rows = 2 * count_periods(readings, SITE_DAYS)
+    by_site = charted_days(thinned(readings, CHARTED_MEASURES), n_rows * len(CHARTED_MEASURES), SITE_DAYS.keys)
+    days = as_series(materialize_partitioned(by_site), SITE_DAYS, CHARTED_MEASURES, n_rows)
+    unbroken = materialize_partitioned(fill_gaps(days, MEASURE_DAYS, "value"))
     description = summaries.describe(days, MEASURE_DAYS, "value")
     tables = {
         "description": description.withColumnsRenamed({"n": "n_days", "n_missing": "n_missing_days"}),

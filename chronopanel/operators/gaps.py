@@ -19,6 +19,12 @@ def _with_steps_to_next(df: DataFrame, panel: Panel, through: str | None = None)
     return df.withColumn("_gap", gap).withColumn("_step", F.explode(F.sequence(F.lit(0), F.col("_gap") - 1)))
 
 
+def count_periods(df: DataFrame, panel: Panel) -> int:
+    """How many rows all series have together once they are unbroken. `df` may have several rows per period."""
+    length = panel.grain.between(F.min(panel.time), F.max(panel.time)) + 1
+    return df.groupBy(*panel.keys).agg(length.alias("length")).agg(F.sum("length")).first()[0] or 0
+
+
 def densify(df: DataFrame, panel: Panel) -> DataFrame:
     """Add a row of nulls, marked by `is_added`, for each period between a series' rows."""
     is_original = F.col("_step") == 0

@@ -133,9 +133,12 @@ def daily_series(readings: DataFrame, measure: str = TARGET) -> DataFrame:
     return fill_gaps(valued_days(readings, measure), SITE_DAYS, measure)
 
 
-def charted_days(readings: DataFrame, n_rows: int) -> DataFrame:
-    """The means of the particle sensors and of temperature per site and day, from up to `n_rows` readings."""
-    return per_day(dealt(readings, SITE_DAYS.index, n_rows), means(CHARTED_MEASURES))
+def charted_days(readings: DataFrame, n_rows: int, dealt_by: Sequence[str] = SITE_DAYS.index) -> DataFrame:
+    """The means of the particle sensors and of temperature per site and day, in tasks for `n_rows` in all.
+
+    Readings that are `dealt_by` their site alone should be `thinned` first.
+    """
+    return per_day(dealt(readings, dealt_by, n_rows), means(CHARTED_MEASURES))
 
 
 def charted_series(readings: DataFrame) -> DataFrame:

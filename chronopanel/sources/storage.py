@@ -56,6 +56,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_partitioned(df: DataFrame) -> DataFrame:
+    """`materialize` for rows that were dealt out by some keys, so that no consumer shuffles them by those again.
+
+    A checkpoint knows its partitioning only if adaptive execution was off when it was made.
+    """
+    with setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return materialize(df)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `df` and return what it now holds."""
     df.write.mode("overwrite").parquet(path)

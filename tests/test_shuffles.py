@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronopanel import session
+from chronopanel.jobs import reports
+from chronopanel.operators.gaps import count_periods
 from chronopanel.operators.rollup import means
 from chronopanel.operators.sequences import WindowLayout
 from chronopanel.plans import series
 from chronopanel.plans.features import sequence_windows
-from chronopanel.sources.tables import DAILY_READINGS
+from chronopanel.sources.storage import write_tables
+from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS
 from tests.awkward_network import write_rows
 from tests.comparison import assert_same_rows
 
@@ -33,8 +36,28 @@ def daily_dir(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def hourly_dir(tmp_path):
+    """Made-up readings like those of `daily_dir`. Some come twice, some share an id, and some have no id or date."""
+    hours = {0: 24, None: 2, **dict.fromkeys(range(1, 6), 1)}
+    times = [(site, day, hour) for site, n in hours.items() for day in (1, 2, 3, 6, 7, 9, 32) for hour in range(n)]
+    rows = [
+        {
+            "reading_id": place if place % 11 else None,
+            "site_id": site,
+            **{"obs_year": 2015, "obs_month": 1, "obs_day": day, "obs_hour": hour},
+            "pm_centre": float(place**2 % 17) if place % 9 else float("nan"),
+            "wind_speed": float(place % 5) if place % 4 else None,
+        }
+        for place, (site, day, hour) in enumerate(times)
+    ]
+    others = [{**row, "wind_speed": 7.0} for row in rows[::6]]
+    write_rows(tmp_path / "hourly_readings.parquet", HOURLY_READINGS, [*rows, *others, *rows[::2]])
+    return str(tmp_path)
+
+
 def shuffle_keys(df) -> list[str]:
-    """What the shuffles of the plan that has run were dealt by."""
+    """What the shuffles of a plan are dealt by; of the final plan if it has run."""
     plan = df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
 
@@ -67,3 +90,38 @@ def test_sequence_features_do_not_depend_on_which_sites_are_crowded(spark, daily
     assert expected.num_rows == 21 * len(DAYS)
     monkeypatch.setattr(series, "CROWDED_SITE_ROWS", 10)
     assert_same_rows(series.sequence_features(daily, layout), expected)
+
+
+def exploration_tables(spark, data_dir, monkeypatch) -> dict:
+    """The tables of the exploration report, as they are handed over for writing."""
+    found = {}
+
+    def note_and_write(folder, tables):
+        found.update(tables)
+        return write_tables(folder, tables)
+
+    monkeypatch.setattr(reports, "write_tables", note_and_write)
+    reports.exploration_report(spark, data_dir, period=4)
+    return found
+
+
+def test_no_table_of_the_exploration_report_shuffles_the_series_again(spark, hourly_dir, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    tables = exploration_tables(spark, hourly_dir, monkeypatch)
+    assert len(tables) == 7 and not any(map(shuffle_keys, tables.values()))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_the_exploration_report_does_not_depend_on_which_sites_are_crowded(spark, hourly_dir, monkeypatch):
+    expected = exploration_tables(spark, hourly_dir, monkeypatch)
+    described = expected["description"].where("measure = 'pm_centre'").collect()
+    assert {row.site_id: row.n_days + row.n_missing_days for row in described} == dict.fromkeys([None, *range(6)], 6)
+    monkeypatch.setattr(series, "CROWDED_SITE_ROWS", 15)
+    for name, table in exploration_tables(spark, hourly_dir, monkeypatch).items():
+        assert_same_rows(table, expected[name])
+
+
+def test_periods_are_counted_with_their_gaps_and_without_repeats(spark, daily_dir):
+    daily = DAILY_READINGS.read(spark, daily_dir)
+    assert count_periods(daily, series.SITE_DAYS) == 21 * len(DAYS)
+    assert count_periods(daily.where("obs_date IS NULL"), series.SITE_DAYS) == 0
