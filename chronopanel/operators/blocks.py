Shuffle the readings of raw_reading_diagnostics once

Symptom: raw_reading_diagnostics shuffled 172 MB for 56 MB of hourly readings.
Evidence: The readings were shuffled by site and hour to drop copies (69 MB), checkpointed, and shuffled again by site and block to be put in order (75 MB).
Fix: Cut the blocks first and drop copies in the sort that orders each block, so one shuffle serves both and the readings need no checkpoint. raw_stationarity_tests and raw_autoregression_fit share the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1160 -> 1018 s, shuffle 1.91 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.53 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 4326 -> 3960 s, shuffle 12.12 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 3.16 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 1311 -> 1168 s, shuffle 1.99 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.52 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chronopanel.session import dealt
+
 BLOCK = "_block"
 BLOCK_ROWS = 100_000
 
@@ -32,6 +34,7 @@ class Blocks:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    any_cut: bool = True
 
     @property
     def index(self) -> list[str]:
@@ -78,7 +81,7 @@ def cut_into_blocks(
     )
     if cuts.num_rows == 0:
         # With a literal null here, the optimizer removes all work on seams from the plan.
-        return Blocks(df.withColumn(BLOCK, F.lit(None).cast("int")), tuple(keys), tuple(order))
+        return Blocks(df.withColumn(BLOCK, F.lit(None).cast("int")), tuple(keys), tuple(order), any_cut=False)
 
     rows = df.join(F.broadcast(df.sparkSession.createDataFrame(cuts)), list(keys), "left")
     rows = rows.withColumn(BLOCK, F.when(F.isnotnull("_cuts"), 0))
@@ -92,6 +95,20 @@ def cut_into_blocks(
     return Blocks(rows.drop("_cuts").withColumn(BLOCK, F.explode(F.array(BLOCK))), tuple(keys), tuple(order))
 
 
+def distinct_in_blocks(blocks: Blocks, n_rows: int) -> DataFrame:
+    """Each of up to `n_rows` rows once, with its `_block`. Work within the blocks then needs no shuffle or sort.
+
+    No cut falls between copies, and they are neighbours once their block is sorted. Tasks have room for twice
+    their rows, since they hold a block here and again in the work that follows.
+    """
+    # Spark drops a constant `_block` from windows, and would shuffle rows that were dealt out by it once more.
+    rows = dealt(blocks.rows, blocks.index if blocks.any_cut else blocks.keys, 2 * n_rows)
+    others = rows.drop(*blocks.index, *blocks.order).columns
+    by_all = Window.partitionBy(*blocks.index).orderBy(*blocks.order, *others)
+    is_first = F.row_number().over(by_all) == F.rank().over(by_all)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
 def running_totals(blocks: Blocks, totals: Mapping[str, str]) -> DataFrame:
     """Add each column named in `totals`: the sum of its source column up to and including the row."""
     earlier_blocks = blocks.across.rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronopanel.operators.blocks import BLOCK, BLOCK_ROWS, cut_into_blocks
+from chronopanel.operators.blocks import BLOCK, BLOCK_ROWS, Blocks, cut_into_blocks
 from chronopanel.operators.per_series import Columns, Record, map_records, one_row
 from chronopanel.session import dealt, parallelism, tasks_for
 from chronopanel.sources.storage import materialize
@@ -70,13 +70,17 @@ class LongSeries:
         columns: Sequence[str],
         tile_rows: int = BLOCK_ROWS,
     ) -> LongSeries:
-        """The `columns` of each key's rows by `order`, which must tell them apart. `df` is read three times.
+        """The `columns` of each key's rows by `order`, which must tell them apart.
 
+        Rows that have a `_block` stay in their tasks. Others are cut and dealt out here, which reads them three times.
         Python gets thousands of stretches in one batch, however long they are, so it is the tasks that are kept small.
         """
-        blocks = cut_into_blocks(df, keys, order, tile_rows)
+        if BLOCK in df.columns:
+            blocks, by_block = Blocks(df, tuple(keys), tuple(order)), df
+        else:
+            blocks = cut_into_blocks(df, keys, order, tile_rows)
+            by_block = dealt(blocks.rows, blocks.index, df.count())
         within = F.floor((F.row_number().over(blocks.within) - 1) / tile_rows)
-        by_block = dealt(blocks.rows, blocks.index, df.count())
         parted = by_block.withColumn(PART, F.coalesce(BLOCK, F.lit(0)) * 2**32 + within)
         rows = F.sort_array(F.collect_list(F.struct(*order, *columns)))
         packed = parted.groupBy(*blocks.index, PART).agg(rows.alias("_rows"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chronopanel.functions.dates import date_from_parts, hour_start, is_month_text, is_real_date
 from chronopanel.functions.values import finite, first_finite, is_finite, positive, without
+from chronopanel.operators.blocks import cut_into_blocks, distinct_in_blocks
 from chronopanel.operators.gaps import densify, fill_gaps
 from chronopanel.operators.per_series import spread
 from chronopanel.operators.regressors import with_holidays
@@ -86,15 +87,18 @@ def timed(hourly: DataFrame) -> DataFrame:
     return dated(hourly.where(_has_real_hour())).withColumn("obs_time", hour_start("obs_date", "obs_hour"))
 
 
-def distinct_readings(hourly: DataFrame, measures: Sequence[str]) -> DataFrame:
+def distinct_readings(hourly: DataFrame, measures: Sequence[str], block_rows: int | None = None) -> DataFrame:
     """Each `timed` reading once: `site_id`, `hour_no` since 1970, `reading_id`, and the finite values of `measures`.
 
     Copies are rare, so removing them before the shuffle would only make each scan hold all of its rows. The readings
-    are counted and dealt out by site and hour instead, and grouping them by those does not move them again.
+    are counted and dealt out by site and hour instead, and grouping them by those does not move them again. With
+    `block_rows` they are dealt out by site and `_block` of the `READING_ORDER`, for work that follows that order.
     """
     hour_no = (F.unix_date("obs_date") * 24 + F.col("obs_hour")).alias("hour_no")
     values = [finite(measure).alias(measure) for measure in measures]
     readings = timed(hourly).select("site_id", hour_no, "reading_id", *values)
+    if block_rows:
+        return distinct_in_blocks(cut_into_blocks(readings, ["site_id"], READING_ORDER, block_rows), hourly.count())
     return dealt(readings, ["site_id", "hour_no"], hourly.count()).distinct()
 
 

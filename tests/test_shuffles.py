@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronopanel import session
-from chronopanel.jobs import reports
+from chronopanel.jobs import raw_readings, reports
+from chronopanel.operators import long_series
+from chronopanel.operators.blocks import BLOCK
 from chronopanel.operators.gaps import count_periods
 from chronopanel.operators.rollup import means
 from chronopanel.operators.sequences import WindowLayout
 from chronopanel.plans import series
 from chronopanel.plans.features import sequence_windows
-from chronopanel.sources.storage import write_tables
+from chronopanel.sources.storage import materialize, write_tables
 from chronopanel.sources.tables import DAILY_READINGS, HOURLY_READINGS
 from tests.awkward_network import write_rows
 from tests.comparison import assert_same_rows
@@ -125,3 +127,22 @@ def test_periods_are_counted_with_their_gaps_and_without_repeats(spark, daily_di
     daily = DAILY_READINGS.read(spark, daily_dir)
     assert count_periods(daily, series.SITE_DAYS) == 21 * len(DAYS)
     assert count_periods(daily.where("obs_date IS NULL"), series.SITE_DAYS) == 0
+
+
+@pytest.mark.parametrize(("tile_rows", "dealt_by"), [(20, "site_id, _block"), (100_000, "site_id")])
+def test_raw_readings_go_from_their_files_to_their_stretches_in_one_shuffle(
+    spark, hourly_dir, monkeypatch, tile_rows, dealt_by
+):
+    kept = []
+    monkeypatch.setattr(long_series, "materialize", lambda df: kept.append(df) or materialize(df))
+    raw_readings.raw_reading_diagnostics(spark, hourly_dir, max_lag=3, max_cross_lag=2, tile_rows=tile_rows)
+    stretches = kept[0]
+    assert stretches.inputFiles() and shuffle_keys(stretches) == [dealt_by]
+
+
+@pytest.mark.parametrize("block_rows", [1, 20, 100_000])
+def test_readings_in_blocks_lose_their_copies_and_nothing_else(spark, hourly_dir, block_rows):
+    hourly, measures = HOURLY_READINGS.read(spark, hourly_dir), ["pm_centre", "wind_speed"]
+    in_blocks = series.distinct_readings(hourly, measures, block_rows).drop(BLOCK)
+    assert_same_rows(in_blocks, series.distinct_readings(hourly, measures))
+    assert series.distinct_readings(hourly.limit(0), measures, block_rows).isEmpty()
